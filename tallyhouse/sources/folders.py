@@ -1,0 +1,72 @@
+"""Folders on whatever file system Spark reads from."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system, with the few operations that DataFrames do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        head, slash, _ = self.path.rpartition("/")
+        return type(self)(self.spark, head if slash else ".")
+
+    def absolute(self) -> Folder:
+        file_system, location = self._open()
+        return type(self)(self.spark, file_system.makeQualified(location).toString())
+
+    def exists(self) -> bool:
+        file_system, location = self._open()
+        return file_system.exists(location)
+
+    def create(self) -> Folder:
+        file_system, location = self._open()
+        file_system.mkdirs(location)
+        return self
+
+    def children(self) -> list[Folder]:
+        """What the folder holds, by name, without the entries that Spark treats as hidden."""
+        file_system, location = self._open()
+        if not file_system.exists(location):
+            return []
+        names = sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        return [self / name for name in names if not name.startswith(("_", "."))]
+
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        file_system, location = self._open()
+        return file_system.getContentSummary(location).getLength()
+
+    def move_to(self, target: Folder) -> None:
+        """Rename to a path that does not exist yet."""
+        file_system, destination = target._open()
+        if file_system.exists(destination):
+            raise FileExistsError(target.path)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(self._open()[1], destination):
+            raise OSError(f"could not move {self} to {target}")
+
+    def remove(self) -> None:
+        """Delete with all contents. Only for a uniquely named folder that the caller has just made."""
+        file_system, location = self._open()
+        file_system.delete(location, True)
+
+    def _open(self):
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

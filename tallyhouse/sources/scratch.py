@@ -1,0 +1,58 @@
+"""Working space that every executor can reach and that outlives any of them.
+
+It lies in the folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The configured working folder. Only a session on one machine may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them on shared storage, for several readers or to cut lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A path in the working space that nothing else uses."""
+    return Folder(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new folder for the length of a ``with`` block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, held by the executors for the length of a ``with`` block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
