@@ -1,0 +1,68 @@
+"""Small general helpers for building DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.dates import Day, month_start, to_day
+from tallyhouse.schema import MONTH_PARTITION
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A short list of constants as a DataFrame, which unlike ``createDataFrame`` needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    one_row = spark.range(1, numPartitions=1)
+    if not rows:
+        return one_row.select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    records = F.array(*[F.struct(*[F.lit(value) for value in row]) for row in rows])
+    return one_row.select(F.inline(records.cast(ArrayType(schema))))
+
+
+def days_from_to(spark: SparkSession, start: Day, end: Day, name: str) -> DataFrame:
+    """One row per day, both ends included."""
+    start, end = to_day(start), to_day(end)
+    offsets = spark.range((end - start).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
+
+
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each DataFrame, from a single job."""
+    tagged = union_all(frame.select(F.lit(name).alias("name")) for name, frame in frames.items())
+    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial or 0))
+
+
+def of_customers(fact: DataFrame) -> DataFrame:
+    """The transactions that name a customer."""
+    return fact.where(F.col("customer_key").isNotNull())
+
+
+def within_dates(fact: DataFrame, start: Day, end: Day) -> DataFrame:
+    """The transactions of a date range, both ends included. Of a table stored by month, only those months are read."""
+    start, end = to_day(start), to_day(end)
+    if MONTH_PARTITION in fact.columns:
+        fact = fact.where(F.col(MONTH_PARTITION).between(month_start(start), end))
+    return fact.where(F.col("txn_date").between(start, end))
+
+
+def within_months(fact: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The transactions of some months, given by their first days, as filters that reach the scan."""
+    if MONTH_PARTITION in fact.columns:
+        return fact.where(F.col(MONTH_PARTITION).isin(*months))
+    return fact.where(any_of(F.col("txn_date").between(month, F.last_day(F.lit(month))) for month in months))

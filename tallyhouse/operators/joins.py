@@ -1,0 +1,90 @@
+"""Joins of row-level data that stay even when one key holds much of it.
+
+Reports avoid such joins by aggregating first. Loads cannot, because they keep every row.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyhouse.functions.columns import sum_of
+from tallyhouse.operators.frames import shuffle_partitions
+
+# Hot keys are looked for in this share of the rows. The sample decides only where rows are sent.
+_SAMPLE_FRACTION = 0.02
+# Keys with a smaller share than this are left to adaptive execution, which bounds the list at 1,000.
+_SMALLEST_HOT_SHARE = 0.001
+
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.BooleanType)
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join each row to its match in ``table``, which has at most one row per key.
+
+    The table is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Otherwise both sides are shuffled and hot keys are salted.
+    """
+    if _may_broadcast(table, table.agg(_bytes(table)).first()[0]):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join that spreads the rows of each hot key, null included, over all tasks.
+
+    The table's rows for those keys are repeated once per salt. A row's salt is the partition that
+    it comes from, which separates even identical rows and stays the same when a task is run again.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    sample = rows.select(F.xxhash64(key).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    hot_digests = sample.freqItems(["digest"], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
+    is_hot = F.xxhash64(key).isin(hot_digests)
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large stored table down, without shuffling it, to a part that holds all matches of ``rows``."""
+    return _narrowed(stored, rows, key)[0]
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows, repeats included, whose key is not in a stored table that may be far larger."""
+    candidates, only_matches = _narrowed(stored.select(key), rows, key)
+    if only_matches:
+        absent = rows.join(F.broadcast(candidates.distinct()), key, "left_anti")
+    else:
+        absent = salted_join(rows, candidates.distinct(), key, "left_anti")
+    return absent.select(*rows.columns)
+
+
+def _narrowed(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The stored rows that may match, and whether the keys of ``rows`` were few enough to broadcast.
+
+    The range of the keys is pushed down to the scan. Where ids grow with time, that alone skips
+    most of the history.
+    """
+    keys = rows.select(key)
+    lowest, highest, size = keys.agg(F.min(key), F.max(key), _bytes(keys)).first()
+    in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if _may_broadcast(keys, size):
+        return in_range.join(F.broadcast(keys), key, "left_semi"), True
+    return in_range, False
+
+
+def _bytes(table: DataFrame) -> Column:
+    """An aggregate for the size of a table's values."""
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    lengths = sum_of(F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
+    return F.sum(lengths + 8 * (len(table.columns) + 1))
+
+
+def _may_broadcast(table: DataFrame, size: int | None) -> bool:
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return (size or 0) <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

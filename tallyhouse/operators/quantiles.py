@@ -1,0 +1,60 @@
+"""Exact quantiles and moments of groups that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def tally(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """How often (``copies``) each non-null ``value`` occurs in each group."""
+    values = rows.select(group, F.col(value).alias("value")).where(F.col("value").isNotNull())
+    return values.groupBy(group, "value").agg(F.count("*").alias("copies"))
+
+
+def describe(tallies: DataFrame, group: str, quantiles: Mapping[str, float], block_width: float = 256.0) -> DataFrame:
+    """Per group of a ``tally``: value_count, mean, stddev, min_value, the named quantiles and max_value.
+
+    Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly. Spark's own
+    ``percentile`` holds all of a group's distinct values in one task's memory. Here they are ranked
+    within blocks of ``block_width``, and only the blocks' totals meet. A block of money has at most
+    25,600 distinct values, however many rows there are.
+    """
+    value, copies = F.col("value").cast("double"), F.col("copies")
+    # A struct compares null fields as equal, so a null group is joined like any other.
+    in_blocks = tallies.withColumn("block", F.struct(group, F.floor(value / block_width).alias("no")))
+
+    whole_group = Window.partitionBy(F.col("block")[group])
+    blocks = (
+        in_blocks.groupBy("block")
+        .agg(F.sum(copies).alias("size"), F.sum(copies * value).alias("sum"))
+        .select(
+            "block",
+            (F.sum("size").over(whole_group.orderBy("block.no")) - F.col("size")).alias("before_block"),
+            F.sum("size").over(whole_group).alias("n"),
+            (F.sum("sum").over(whole_group) / F.sum("size").over(whole_group)).alias("group_mean"),
+        )
+    )
+    within_block = F.sum(copies).over(Window.partitionBy("block").orderBy("value")) - copies
+    placed = in_blocks.join(blocks, "block").withColumn("place", F.col("before_block") + within_block)
+
+    def quantile(probability: float) -> Column:
+        position = (F.col("n") - 1) * Decimal(str(probability))
+        lower = F.max(F.when(F.col("place") <= F.floor(position), value))
+        upper = F.max(F.when(F.col("place") <= F.ceil(position), value))
+        return lower + (upper - lower) * F.max(position % 1).cast("double")
+
+    squares = F.sum(copies * F.pow(value - F.col("group_mean"), 2))
+    return placed.groupBy(group).agg(
+        F.max("n").alias("value_count"),
+        F.max("group_mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.max("n") - 1)).alias("stddev"),
+        F.min("value").alias("min_value"),
+        *[quantile(probability).alias(name) for name, probability in quantiles.items()],
+        F.max("value").alias("max_value"),
+    )

@@ -1,0 +1,120 @@
+"""Row numbers, keys and equal-count buckets over a whole table, without sorting it in one task."""
+
+from __future__ import annotations
+
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import sum_of
+from tallyhouse.operators.frames import shuffle_partitions
+from tallyhouse.sources.scratch import checkpoint
+
+# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
+
+
+def next_key(stored: DataFrame, key: str) -> int:
+    """The first free key above all stored ones; 1 for an empty table."""
+    return (stored.agg(F.max(key)).first()[0] or 0) + 1
+
+
+def assign_surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+    """Put consecutive keys from ``start`` in front of the rows, in ascending order with nulls last.
+
+    A row's number is its place within its sorted range plus the sizes of all earlier ranges. The
+    keys do not depend on how the input is stored or partitioned.
+    """
+    in_ranges = _sorted_into_ranges(rows, order_by)
+    sizes = dict(in_ranges.groupBy(_range_no()).count().collect())
+    first_keys = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
+    first_key = F.expr(f"array({', '.join(f'{value}L' for value in first_keys)})")[_range_no()]
+    return in_ranges.select((first_key + _place_in_partition(F.col("_slot"))).alias(key), *rows.columns)
+
+
+def assign_unique_keys(rows: DataFrame, key: str, start: int) -> DataFrame:
+    """Put unique keys from ``start`` up, with gaps, in front of rows that come straight from a shuffle.
+
+    Partitions take turns at the numbers, so nothing has to be counted or stored first, and the
+    rows keep their order. Write the result before using it: another evaluation may number it anew.
+    """
+    place = _place_in_partition(F.monotonically_increasing_id())
+    number = place * shuffle_partitions(rows.sparkSession) + F.spark_partition_id()
+    return rows.select((number + start).alias(key), *rows.columns)
+
+
+def equal_count_buckets(rows: DataFrame, measures: Mapping[str, Column], key: str, buckets: int) -> DataFrame:
+    """Set one column per measure to ``ntile(buckets)`` in the order of that measure, then of ``key``.
+
+    ``key`` must be unique. A row takes no part where its measure is null, and its bucket is null.
+    All measures go through one distributed sort, from which only the last row of each bucket is
+    fetched. Comparing with those few rows then places every row, with no join back.
+    """
+    rows = checkpoint(rows)
+    names = list(measures)
+    stacked = (
+        rows.withColumn("_measure", F.explode(F.lit(list(range(len(names))))))
+        .select("_measure", *[F.when(F.col("_measure") == no, measures[name]).alias(name) for no, name in enumerate(names)], key)
+        .dropna(how="all", subset=names)
+    )
+    in_ranges = _sorted_into_ranges(stacked, stacked.columns)
+    runs = in_ranges.groupBy("_measure", _range_no()).agg(F.min("_slot"), F.count("*")).collect()
+    last_slots = [
+        slot
+        for no in range(len(names))
+        for slot in _bucket_ends(sorted((first, size) for measure, _, first, size in runs if measure == no), buckets)
+    ]
+    last_rows = in_ranges.where(F.col("_slot").isin(last_slots)).collect()
+
+    def bucket_of(name: str) -> Column:
+        value = measures[name]
+        passed = [
+            ((value > last[name]) | ((value == last[name]) & (F.col(key) > last[key]))).cast("int")
+            for last in last_rows
+            if last[name] is not None
+        ]
+        return F.when(value.isNotNull(), sum_of(passed) + 1)
+
+    return rows.withColumns({name: bucket_of(name) for name in names})
+
+
+def _bucket_ends(runs: Sequence[tuple[int, int]], buckets: int) -> list[int]:
+    """The slots that end all buckets but the last, given the (first slot, size) of each sorted run.
+
+    The first ``count % buckets`` buckets hold one row more than the others.
+    """
+    starts = list(accumulate((size for _, size in runs), initial=0))
+    size, larger = divmod(starts[-1], buckets)
+    slots = []
+    for bucket in range(1, min(buckets, starts[-1])):
+        place = bucket * size + min(bucket, larger) - 1
+        run = bisect_right(starts, place) - 1
+        slots.append(runs[run][0] + place - starts[run])
+    return slots
+
+
+def _sorted_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The rows with ``_slot``, which encodes their range and their place within it.
+
+    Spark samples the range bounds anew on every evaluation, so the sorted rows are stored before
+    anything counts them. A long run of equal rows is split by input partition, which unlike a
+    random number stays the same when a lost task is run again.
+    """
+    order = [F.asc_nulls_last(name) for name in order_by]
+    return checkpoint(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_slot"))
+    )
+
+
+def _range_no() -> Column:
+    return F.shiftright("_slot", _PLACE_BITS).cast("int")
+
+
+def _place_in_partition(slot: Column) -> Column:
+    return slot.bitwiseAND((1 << _PLACE_BITS) - 1)
