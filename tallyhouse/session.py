@@ -19,6 +19,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine tasks are short, so what each costs before its first row matters most.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a submitted job. Master, sizes and ``spark.checkpoint.dir`` come from the cluster."""
@@ -27,16 +38,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    spark = build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            # Listing the month folders of a local disk is quicker than starting a job to do it.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    sizes = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    spark = build_session({**sizes, **LOCAL_SETTINGS, **(settings or {})})
     spark.sparkContext.setLogLevel("ERROR")
     return spark
