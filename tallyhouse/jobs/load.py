@@ -59,7 +59,7 @@ class Load:
         self._work = work
         self._calendar = calendar
         self._change = warehouse.begin()
-        self._stored = {table: warehouse.read(table) for table in (DIM_DATE, DIM_CATEGORY, DIM_CUSTOMER)}
+        self._stored = {table: warehouse.read_or_empty(table) for table in (DIM_DATE, DIM_CATEGORY, DIM_CUSTOMER)}
         self._offered: dict[Table, DataFrame] = {}
         self._staged: dict[Table, DataFrame] = {}
 
@@ -87,7 +87,7 @@ class Load:
 
     def add_fact_rows(self, rows: DataFrame, offered: DataFrame) -> DataFrame:
         """Key and stage rows that are ready for the fact table. Returns them as staged."""
-        start = next_key(self._warehouse.fact, "transaction_key")
+        start = next_key(self._warehouse.read_or_empty(FACT_TRANSACTION), "transaction_key")
         return self._stage(FACT_TRANSACTION, offered, assign_unique_keys(cluster_by_date(rows), "transaction_key", start))
 
     def quarantine(self, table: Table, rows: DataFrame) -> None:
@@ -133,7 +133,7 @@ class Load:
         for table, offered in self._offered.items():
             counted[f"{table.name} offered"] = offered
             counted[f"{table.name} staged"] = self._staged[table]
-            counted[f"{table.name} stored"] = self._warehouse.read(table)
+            counted[f"{table.name} stored"] = self._warehouse.read_or_empty(table)
             if "reason" in offered.columns:
                 counted[f"{table.name} refused"] = offered.where(F.col("reason").isNotNull())
         counts = row_counts(counted)

@@ -164,7 +164,7 @@ FACT_TRANSACTION = Table(
 # In load order: a table comes after those that it refers to.
 STAR_SCHEMA = (DIM_DATE, DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION)
 
-_LINE_NO = Field("line_no", BIGINT)
+LINE_NO = Field("line_no", BIGINT)
 _DELIVERED_ON = Field("delivered_on", DATE)
 
 CUSTOMER_FILE = Table(
@@ -204,7 +204,7 @@ TRANSACTION_FILE = Table(
     ),
 )
 
-CUSTOMER_FEED = Table("customer_feed", (_LINE_NO, *CUSTOMER_FILE.fields, _DELIVERED_ON))
+CUSTOMER_FEED = Table("customer_feed", (LINE_NO, *CUSTOMER_FILE.fields, _DELIVERED_ON))
 TRANSACTION_FEED = Table("transaction_feed", (*TRANSACTION_FILE.fields, _DELIVERED_ON))
 
 # A quarantined row keeps the CSV text that could not be read, and a digest by which a rerun knows it.

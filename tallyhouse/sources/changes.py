@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.schema import MONTH_PARTITION
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.tables import write_once
+from tallyhouse.sources.tables import is_unpartitioned, write_once
 
 _STAGED, _COMMITTED, _PUBLISHED = "_changes/staged", "_changes/committed", "_changes/published"
 
@@ -29,7 +30,6 @@ class Change:
     def __init__(self, root: Folder, name: str | None = None):
         self._root = root
         self._folder = root / _STAGED / (name or uuid.uuid4().hex)
-        self._resumable = name is not None
         self._steps = {_describe(step)[1]: step for step in self._folder.children()}
 
     def has(self, entry: str) -> bool:
@@ -39,12 +39,16 @@ class Change:
         return self._root.spark.read.parquet(self._steps[entry].path)
 
     def append(self, entry: str, rows: DataFrame) -> DataFrame:
-        """Stage rows to be added to a table. The returned rows can be read until the commit."""
-        staged = self._stage("append", entry, rows)
-        if self._resumable or not staged.isEmpty():
-            return staged
-        self._steps.pop(entry).remove()
-        return staged.limit(0)
+        """Stage rows to be added to a table, in its layout. The returned rows can be read until the commit.
+
+        No rows make a new table an empty one, and leave an existing table's files untouched.
+        """
+        table = self._root / entry
+        staged = self._stage("append", entry, rows.drop(MONTH_PARTITION) if is_unpartitioned(table) else rows)
+        if table.exists() and staged.isEmpty():
+            self._steps.pop(entry).remove()
+            return staged.limit(0)
+        return staged
 
     def replace(self, entry: str, rows: DataFrame) -> DataFrame:
         """Stage the whole new content of a table. The returned rows can be read until the commit."""
@@ -72,6 +76,8 @@ def finish_committed(root: Folder) -> None:
             table = root / entry
             if action == "replace":
                 _set_aside(table, change / "_replaced" / entry)
+            elif table.is_file():
+                table.move_to(step / "part-original.parquet")
             _move_files(step, table)
         change.move_to(root / _PUBLISHED / change.name)
 

@@ -7,23 +7,25 @@ Besides those columns every row has:
 - ``invalid_fields``: how many such texts the row has (missing values are not invalid);
 - ``malformed_line``: the whole record if it has more or fewer fields than the header, or null.
 
-A path is a file, a folder or a pattern. The files under one path must share one header, or the
-read fails; pass several paths for deliveries whose columns are ordered differently.
+A path is a file, a folder or a pattern. Every file is read by its own header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.columns import quoted, sum_of
+from tallyhouse.functions.columns import sum_of
 from tallyhouse.functions.parsing import parse, unless_missing
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import assign_surrogate_keys
-from tallyhouse.schema import BIGINT, CUSTOMER_FILE, TEXT, TRANSACTION_FILE, Field
+from tallyhouse.schema import CUSTOMER_FILE, LINE_NO, TEXT, TRANSACTION_FILE, Field
+from tallyhouse.sources.folders import first_lines
 
 Paths = str | Sequence[str]
 
@@ -31,18 +33,20 @@ Paths = str | Sequence[str]
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
 _MALFORMED = "malformed_line"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_customers_csv(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
     """Typed customer lines, led by ``line_no``: the files' own column, or else the line's place in them."""
-    texts = [_read_text(spark, path, CUSTOMER_FILE.columns, multiline) for path in _listed(paths)]
-    if all("line_no" in text.columns for text in texts):
-        fields = (Field("line_no", BIGINT), *CUSTOMER_FILE.fields)
-        return union_all(_typed(text, fields) for text in texts)
-    placed = union_all(
-        _typed(_with_place(text, path_no), CUSTOMER_FILE.fields, "_place") for path_no, text in enumerate(texts)
-    )
-    return assign_surrogate_keys(placed, "line_no", ["_place"]).drop("_place")
+    texts = [
+        (path_no, text)
+        for path_no, path in enumerate(_listed(paths))
+        for text in _read_text(spark, path, CUSTOMER_FILE.columns, multiline)
+    ]
+    if all(LINE_NO.name in text.columns for _, text in texts):
+        return _typed(union_all(text for _, text in texts), (LINE_NO, *CUSTOMER_FILE.fields))
+    placed = union_all(_with_place(text, path_no).drop(LINE_NO.name) for path_no, text in texts)
+    return assign_surrogate_keys(_typed(placed, CUSTOMER_FILE.fields, "_place"), LINE_NO.name, ["_place"]).drop("_place")
 
 
 def read_transactions_csv(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
@@ -51,10 +55,8 @@ def read_transactions_csv(spark: SparkSession, paths: Paths, multiline: bool = T
     Where a quoted field may hold a line break, each file is read by one task. If none does, turn
     ``multiline`` off and Spark splits large files among tasks.
     """
-    return union_all(
-        _typed(_read_text(spark, path, TRANSACTION_FILE.columns, multiline), TRANSACTION_FILE.fields)
-        for path in _listed(paths)
-    )
+    texts = [text for path in _listed(paths) for text in _read_text(spark, path, TRANSACTION_FILE.columns, multiline)]
+    return _typed(union_all(text.drop(LINE_NO.name) for text in texts), TRANSACTION_FILE.fields)
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
@@ -68,19 +70,27 @@ def _listed(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _read_text(spark: SparkSession, path: str, needed: Sequence[str], multiline: bool) -> DataFrame:
-    """All fields as text, under their header names in lower case."""
-    # With column pruning the parser would not notice a record with too many or too few fields.
-    reader = spark.read.options(
-        **_DIALECT, multiLine=multiline, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED
-    )
-    header = reader.csv(path).columns
-    names = [heading.strip().lower() for heading in header]
-    absent = [name for name in needed if names.count(name) != 1]
-    if absent:
-        raise ValueError(f"the header of {path} must name each of these columns once: {', '.join(absent)}")
-    text = reader.schema(StructType([StructField(name, TEXT) for name in [*header, _MALFORMED]])).csv(path)
-    return text.select(*[quoted(heading).alias(name) for heading, name in zip(header, names)], _MALFORMED, "_metadata")
+def _read_text(spark: SparkSession, path: str, needed: Sequence[str], multiline: bool) -> Iterator[DataFrame]:
+    """The needed fields, and ``line_no`` if there is one, as text: one DataFrame per distinct header.
+
+    Spark by itself would apply one file's header to all, so the headers are looked at first.
+    """
+    files_by_header = defaultdict(list)
+    for file, line in first_lines(spark, path).items():
+        files_by_header[line.removeprefix(_BYTE_ORDER_MARK).lower()].append(file)
+    if not files_by_header:
+        raise ValueError(f"{path} holds no file with a header")
+    for header, files in files_by_header.items():
+        headings = [heading.strip() for heading in next(csv.reader([header]))]
+        absent = [name for name in needed if headings.count(name) != 1]
+        if absent:
+            raise ValueError(f"the header of {files[0]} must name each of these columns once: {', '.join(absent)}")
+        wanted = [name for name in headings if name in (*needed, LINE_NO.name)]
+        names = [name if name in wanted else f"_unused_{no}" for no, name in enumerate(headings)]
+        # With column pruning the parser would not notice a record with too many or too few fields.
+        reader = spark.read.options(**_DIALECT, multiLine=multiline, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED)
+        patterns = [path] if len(files_by_header) == 1 else [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        yield reader.schema(", ".join(f"{name} string" for name in [*names, _MALFORMED])).csv(patterns).select(*wanted, _MALFORMED)
 
 
 def _with_place(text: DataFrame, path_no: int) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Folders on whatever file system Spark reads from."""
+"""Folders and files on whatever file system Spark reads from."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_OPENS = 16
+
 
 class Folder:
     """A path on a Hadoop file system, with the few operations that DataFrames do not offer."""
@@ -35,6 +39,10 @@ class Folder:
         file_system, location = self._open()
         return file_system.exists(location)
 
+    def is_file(self) -> bool:
+        file_system, location = self._open()
+        return file_system.isFile(location)
+
     def create(self) -> Folder:
         file_system, location = self._open()
         file_system.mkdirs(location)
@@ -70,3 +78,22 @@ class Folder:
     def _open(self):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of each non-empty text file, compressed or not, that Spark would read at ``path``."""
+    jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+    path_type, uri_type, io = getattr(jvm, "org.apache.hadoop.fs.Path"), jvm.java.net.URI, jvm.java.io
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration)
+
+    def first_line(uri: str) -> tuple[str, str | None]:
+        location = path_type(uri_type(uri))
+        stream, codec = location.getFileSystem(configuration).open(location), codecs.getCodec(location)
+        reader = io.BufferedReader(io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return location.toString(), reader.readLine()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
+        return {file: line for file, line in pool.map(first_line, spark.read.text(path).inputFiles()) if line is not None}

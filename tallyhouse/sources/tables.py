@@ -38,19 +38,21 @@ def append_table(rows: DataFrame, target: str) -> None:
 
     Parquet itself would take any columns, so they are first compared with the stored ones.
     """
-    spark = rows.sparkSession
-    stored_entries = Folder(spark, target).children()
-    by_month = any(entry.name.startswith(f"{MONTH_PARTITION}=") for entry in stored_entries)
-    if by_month:
-        rows = cluster_by_date(rows)
-    if stored_entries:
-        stored = spark.read.parquet(target)
+    table = Folder(rows.sparkSession, target)
+    if table.children():
+        rows = rows if is_unpartitioned(table) else cluster_by_date(rows)
+        stored = rows.sparkSession.read.parquet(target)
         if dict(stored.dtypes) != dict(rows.dtypes):
             raise ValueError(f"{target} has the columns {stored.dtypes}, not {rows.dtypes}")
         rows = rows.select(*stored.columns)
     writer_for(rows).mode("append").parquet(target)
 
 
+def is_unpartitioned(table: Folder) -> bool:
+    """Whether a table has files that are not in month folders."""
+    return any(not entry.name.startswith(f"{MONTH_PARTITION}=") for entry in table.children())
+
+
 def writer_for(rows: DataFrame) -> DataFrameWriter:
     """A writer that makes one folder per month if the rows have been clustered by date."""
     return rows.write.partitionBy(MONTH_PARTITION) if MONTH_PARTITION in rows.columns else rows.write

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, STAR_SCHEMA, Table
+from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Table
 from tallyhouse.sources.changes import Change, finish_committed, was_replaced
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import new_folder
@@ -40,17 +40,16 @@ class Warehouse:
         return bool(self._holders(table))
 
     def read(self, table: Table | str) -> DataFrame:
-        """The table as stored now. A declared table that has not been written yet is empty.
-
-        A fact table stored by month also has the month column, so that filters can prune by it.
-        """
+        """The table as stored now. A fact table stored by month also has that column, so that filters can prune by it."""
         parts = [read_table(self.spark, table, root.path) for root in self._holders(table)]
         if not parts:
-            if isinstance(table, str):
-                raise FileNotFoundError(f"{self.root} has no table {table}")
-            return literal_rows(self.spark, [], table.schema)
-        common = [name for name in parts[0].columns if all(name in part.columns for part in parts)]
-        return parts[0] if len(parts) == 1 else union_all(part.select(*common) for part in parts)
+            raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")
+        if len(parts) == 1:
+            return parts[0]
+        return union_all(part.drop(MONTH_PARTITION) for part in parts)
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.has(table) else literal_rows(self.spark, [], table.schema)
 
     def begin(self) -> Change:
         """Start a change, after finishing any that was stopped half-way."""

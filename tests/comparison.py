@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same tables."""
+"""Comparing DataFrames with expected rows, or with the result of DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -22,6 +23,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def largest_partition(frame: DataFrame) -> int:
+    return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets. Floats may differ in their last digits; all else must be exact."""
 

@@ -1,0 +1,25 @@
+"""Stopping a job at a chosen point, as the loss of its process would."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import pytest
+
+from tallyhouse.sources.folders import Folder
+
+
+@contextmanager
+def stopped_before(is_the_point: Callable[[str], bool]) -> Iterator[None]:
+    """Expect the block to fail at the first rename whose target path is picked."""
+    move_to = Folder.move_to
+
+    def failing(source: Folder, target: Folder) -> None:
+        if is_the_point(target.path):
+            raise InterruptedError("stopped by the test")
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "move_to", failing)
+        yield
