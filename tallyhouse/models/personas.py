@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
+from tallyhouse.models import topics
 from tallyhouse.models.categories import listed_categories
-from tallyhouse.operators.frames import literal_rows, of_customers
-from tallyhouse.sources.scratch import cached, checkpoint
+from tallyhouse.operators.frames import of_customers
+from tallyhouse.sources.scratch import checkpoint
+
+# Tasks carry the topic code with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(topics)
 
 # The channels that are told apart, in any case and padding. The first stands for all that are not listed.
 CHANNELS = ("other channels", "POS", "Online", "Mobile", "ATM", "Branch", "ACH")
 
-_RESULT = "customer_id bigint, segment string, persona_no int, persona string, share double, is_main boolean"
-
 # A customer weighs as at most this many debits, so that a pooled account does not get a persona to itself.
 _MAX_WEIGHT = 200.0
-# Online learning takes this many steps, each on a mini-batch of about this many customers.
-_STEPS = 25
-_BATCH_CUSTOMERS = 1500
 _HABITS_IN_NAME = 3
 
 
@@ -33,41 +32,28 @@ def spending_personas(
 ) -> DataFrame:
     """Each spending customer as a mix of personas: one row per customer and persona, with shares that add up to 1.
 
-    A habit is a category paid through a channel. Personas are the topics of a latent Dirichlet
-    allocation in which a customer is a document and the habits of its debits are the words. They
-    are numbered from the most common, and named for the habits that most set them apart.
+    A habit is a category paid through a channel, and a persona is a set of habits that go together.
+    One pass over all customers adds up how often each two habits meet; the personas are fitted to
+    that small matrix, and a second pass works out the mixes. Personas are numbered from the most
+    common, and named for the habits that most set them apart.
     """
     categories = listed_categories(dim_category)
     habits = [f"{category} by {channel}" for category in categories.values() for channel in CHANNELS]
     customers = checkpoint(
-        _habit_counts(fact, list(categories)).join(dim_customer, "customer_key").select("customer_id", "segment", "counts")
-    )
-    customer_count = customers.count()
-    if not customer_count:
-        return literal_rows(fact.sparkSession, [], _RESULT)
-
-    weight = F.least(F.lit(1.0), _MAX_WEIGHT / F.aggregate(F.map_values("counts"), F.lit(0.0), lambda total, n: total + n))
-    dense = F.expr(f"array({', '.join(f'coalesce(counts[{no}], 0) * weight' for no in range(len(habits)))})")
-    documents = customers.withColumn("weight", weight).select("customer_id", "segment", array_to_vector(dense).alias("features"))
-    learner = LDA(
-        k=personas,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, _BATCH_CUSTOMERS / customer_count),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
+        _habit_counts(fact, list(categories))
+        .join(dim_customer, "customer_key")
+        .select("customer_id", "segment", "habits", "debits")
     )
-    with cached(documents.select("features")) as training:
-        model = learner.fit(training)
+    usage = topics.fit(_co_occurrence(customers, len(habits)), personas, seed)
+    names = F.lit([", ".join(habits[no] for no in numbers) for numbers in topics.telling_habits(usage, _HABITS_IN_NAME)])
+
+    @F.pandas_udf("array<double>")
+    def mix(own_habits: pd.Series, debits: pd.Series) -> pd.Series:
+        return pd.Series(list(topics.mixes(topics.count_matrix(own_habits, debits, len(habits)), usage)))
 
-    usage = model.topicsMatrix().toArray().T
-    most_common_first = np.argsort(-usage.sum(axis=1)).tolist()
-    names = F.lit(_names(usage[most_common_first], habits))
     return (
-        model.transform(documents)
-        .select("customer_id", "segment", vector_to_array("topicDistribution").alias("topics"))
-        .withColumn("shares", F.array(*[F.col("topics")[no] for no in most_common_first]))
-        .select("customer_id", "segment", "shares", F.posexplode("shares").alias("place", "share"))
+        customers.select("customer_id", "segment", mix("habits", "debits").alias("shares"))
+        .select("*", F.posexplode_outer("shares").alias("place", "share"))
         .select(
             "customer_id",
             "segment",
@@ -80,7 +66,7 @@ def spending_personas(
 
 
 def _habit_counts(fact: DataFrame, category_keys: Sequence[int]) -> DataFrame:
-    """Per customer, a map from habit number to debits. It has at most one entry per category and channel."""
+    """Per customer, its habits' numbers and their debits. The lists have at most one entry per category and channel."""
     category_no = F.array_position(F.lit(list(category_keys)).cast("array<bigint>"), F.col("category_key")) - 1
     listed = F.lit([name.lower() for name in CHANNELS[1:]])
     channel_no = F.coalesce(F.array_position(listed, F.lower(F.trim("channel"))), F.lit(0))
@@ -90,13 +76,21 @@ def _habit_counts(fact: DataFrame, category_keys: Sequence[int]) -> DataFrame:
         .groupBy("customer_key", (category_no * len(CHANNELS) + channel_no).cast("int").alias("habit"))
         .count()
         .groupBy("customer_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("habit", "count"))).alias("counts"))
+        .agg(F.collect_list(F.struct("habit", "count")).alias("usage"))
+        .select("customer_key", F.col("usage.habit").alias("habits"), F.col("usage.count").alias("debits"))
     )
 
 
-def _names(usage: np.ndarray, habits: Sequence[str]) -> list[str]:
-    """For each persona's row of habit weights, the habits that add most to its divergence from everyone's mix."""
-    own = usage / usage.sum(axis=1, keepdims=True)
-    overall = usage.sum(axis=0) / usage.sum()
-    telling = np.argsort(-own * np.log(own / overall), axis=1)[:, :_HABITS_IN_NAME]
-    return [", ".join(habits[no] for no in numbers) for numbers in telling]
+def _co_occurrence(customers: DataFrame, width: int) -> np.ndarray:
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            total += topics.co_occurrence(topics.count_matrix(batch["habits"], batch["debits"], width), _MAX_WEIGHT)
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "weight": total.ravel()[cells]})
+
+    together = np.zeros(width * width)
+    partial_sums = customers.select("habits", "debits").mapInPandas(per_partition, "cell bigint, weight double")
+    for cell, weight in partial_sums.groupBy("cell").sum("weight").collect():
+        together[cell] = weight
+    return together.reshape(width, width)

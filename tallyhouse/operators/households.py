@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import checkpoint
 
+# A task holds this many Arrow batches of links at a time: two million links at the default batch size.
+_BATCHES_IN_MEMORY = 200
+
 
 def linked_customers(lines: DataFrame) -> DataFrame:
     """Each customer with the group that chains of shared emails or phones put it in.
@@ -46,16 +53,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that a (``low``, ``high``) link joins to another, with a label of its ``component``.
 
     Every pass merges each node into the first of its neighbours and itself, and goes on with the
-    smaller graph. The first pass goes by id, which collapses the customers of a contact at once.
-    Later ones go by a fresh hash, so that any graph is expected to shrink by a constant factor and
-    a chain takes a logarithmic number of passes (randomised contraction: Bögeholz, Brand and
+    smaller graph. Passes take turns at what comes first. One kind goes by id, after each task has
+    straightened the chains among its own links, which settles stars and small graphs at once. The
+    other goes by a fresh hash, so that any graph is expected to shrink by a constant factor and the
+    longest chain takes a logarithmic number of passes (randomised contraction: Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     links = _simplified(links)
     while not (merges and links.isEmpty()):
-        merges.append(_first_neighbours(links, seed=len(merges)))
-        links = _simplified(_relabelled(_relabelled(links, "low", merges[-1]), "high", merges[-1]))
+        by_id = len(merges) % 2 == 0
+        if by_id:
+            links = checkpoint(_as_local_stars(links))
+        merges.append(_first_neighbours(links, seed=None if by_id else len(merges)))
+        links = checkpoint(_simplified(_relabelled(_relabelled(links, "low", merges[-1]), "high", merges[-1])))
 
     # Later merges are the smaller ones, so they are chained first.
     labels = merges.pop()
@@ -75,9 +86,9 @@ def _contacts(lines: DataFrame) -> DataFrame:
     return lines.select("customer_id", F.explode(contacts).alias("contact")).where(F.col("contact").isNotNull())
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
     def rank(name: str) -> Column:
-        return F.xxhash64(name, F.lit(seed)) if seed else F.col(name)
+        return F.col(name) if seed is None else F.xxhash64(name, F.lit(seed))
 
     both_ways = links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
     first = F.when(F.min(rank("neighbour")) < rank("node"), F.min_by("neighbour", rank("neighbour")))
@@ -92,4 +103,22 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("low") != F.col("high"))
-    return checkpoint(proper.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct())
+    return proper.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct()
+
+
+def _as_local_stars(links: DataFrame) -> DataFrame:
+    """The same components, with every node linked straight to the lowest that its task can connect it to."""
+
+    def straighten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+            nodes, ends = np.unique(pd.concat(chunk).to_numpy().ravel(), return_inverse=True)
+            ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+            while (ends[:, 0] != ends[:, 1]).any():
+                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+                ends = root[ends]
+            is_leaf = root != np.arange(len(nodes))
+            yield pd.DataFrame({"low": nodes[root[is_leaf]], "high": nodes[is_leaf]})
+
+    return links.mapInPandas(straighten, links.schema)
