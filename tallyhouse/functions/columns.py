@@ -34,11 +34,6 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def single_bit(position: Column) -> Column:
-    """A 64-bit word with only bit ``position`` modulo 64 set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63).cast("int"))
-
-
 def too_long(limits: dict[str, int]) -> Column:
     """Whether any of the named text columns has more characters than its limit. Null text has none."""
     return F.coalesce(any_of(F.length(name) > limit for name, limit in limits.items()), F.lit(False))

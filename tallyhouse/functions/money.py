@@ -49,9 +49,10 @@ def total(amount: ColumnOrName) -> Column:
     million per row, so a group can hold nine trillion of the largest amounts.
     """
     whole_cents = cents(amount)
-    high = F.sum(whole_quotient(whole_cents, _SPLIT_CENTS)).cast("decimal(19,0)")
-    low = F.sum(whole_cents % _SPLIT_CENTS)
-    return ((high * _SPLIT_CENTS + low) * Decimal("0.01")).cast(TOTAL_TYPE)
+    high, low = F.sum(whole_quotient(whole_cents, _SPLIT_CENTS)), F.sum(whole_cents % _SPLIT_CENTS)
+    # Most small groups have nothing in the high word, and are spared the decimal arithmetic.
+    in_cents = F.when(high == 0, low).otherwise(high.cast("decimal(19,0)") * _SPLIT_CENTS + low)
+    return (in_cents * Decimal("0.01")).cast(TOTAL_TYPE)
 
 
 def grand_total(totals: ColumnOrName) -> Column:

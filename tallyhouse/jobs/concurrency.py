@@ -1,0 +1,32 @@
+"""Running independent steps of a job side by side, so that a small one does not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of the steps. If any fails, the others still run to their end before its error is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def shared(step: Callable[[], Result]) -> Callable[[], Result]:
+    """Run a step when it is first needed, and only once however many threads need it."""
+    lock, remembered = Lock(), cache(step)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

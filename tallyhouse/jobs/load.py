@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.concurrency import side_by_side
 from tallyhouse.operators import dimensions, facts
 from tallyhouse.operators.constraints import enforce_constraints
 from tallyhouse.operators.frames import literal_rows, row_counts
@@ -28,6 +29,7 @@ from tallyhouse.schema import (
     FACT_TRANSACTION,
     REJECTED_CUSTOMERS,
     REJECTED_TRANSACTIONS,
+    STAR_SCHEMA,
     Calendar,
     Table,
 )
@@ -72,18 +74,21 @@ class Load:
 
     def add_customers(self, lines: DataFrame) -> None:
         screened = write_table(dimensions.screen_customers(lines), self._work / "customers")
-        self._stage(DIM_CUSTOMER, screened, dimensions.new_customers(self._stored[DIM_CUSTOMER], screened))
-        self.quarantine(REJECTED_CUSTOMERS, screened.where(F.col("reason").isNotNull()))
+        side_by_side(
+            lines.sparkSession,
+            lambda: self._stage(DIM_CUSTOMER, screened, dimensions.new_customers(self._stored[DIM_CUSTOMER], screened)),
+            lambda: self.quarantine(REJECTED_CUSTOMERS, screened.where(F.col("reason").isNotNull())),
+        )
 
     def add_transactions(self, rows: DataFrame) -> None:
         """Add the rows whose id is not stored yet. Rows that repeat each other within this load all go in."""
         screened = facts.screen_transactions(rows, self._whole(DIM_CUSTOMER), self._whole(DIM_CATEGORY), self._calendar)
         screened = write_table(screened, self._work / "transactions")
-        new_rows = facts.accepted(screened)
-        if self._warehouse.has(FACT_TRANSACTION):
-            new_rows = absent_from(new_rows, self._warehouse.fact, "transaction_id")
-        self.add_fact_rows(new_rows, offered=screened)
-        self.quarantine(REJECTED_TRANSACTIONS, facts.refused(screened))
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.add_fact_rows(self._unstored(facts.accepted(screened)), offered=screened),
+            lambda: self.quarantine(REJECTED_TRANSACTIONS, facts.refused(screened)),
+        )
 
     def add_fact_rows(self, rows: DataFrame, offered: DataFrame) -> DataFrame:
         """Key and stage rows that are ready for the fact table. Returns them as staged."""
@@ -107,12 +112,7 @@ class Load:
         if not self._staged:
             self._change.commit()
             return []
-        enforce_constraints(
-            {table.name: rows for table, rows in self._staged.items()},
-            [rule for table in self._staged for rule in table.rules],
-            stored={table.name: rows for table, rows in self._stored.items()},
-        )
-        report = self._report()
+        _, report = side_by_side(self._warehouse.spark, self._validate, self._report)
         self._change.commit()
         for line in report:
             logger.info("%s", line)
@@ -127,6 +127,18 @@ class Load:
         stored = self._stored[table]
         return stored.unionByName(self._staged[table]) if table in self._staged else stored
 
+    def _unstored(self, rows: DataFrame) -> DataFrame:
+        if not self._warehouse.has(FACT_TRANSACTION):
+            return rows
+        return absent_from(rows, self._warehouse.fact, "transaction_id")
+
+    def _validate(self) -> None:
+        enforce_constraints(
+            {table.name: rows for table, rows in self._staged.items()},
+            [rule for table in self._staged for rule in table.rules],
+            stored={table.name: rows for table, rows in self._stored.items()},
+        )
+
     def _report(self) -> list[TableLoad]:
         """Counts of what was written, and not of what was meant to be."""
         counted = {}
@@ -138,7 +150,7 @@ class Load:
                 counted[f"{table.name} refused"] = offered.where(F.col("reason").isNotNull())
         counts = row_counts(counted)
         report = []
-        for table in self._offered:
+        for table in sorted(self._offered, key=STAR_SCHEMA.index):
             offered, refused, staged, stored = (
                 counts.get(f"{table.name} {kind}", 0) for kind in ("offered", "refused", "staged", "stored")
             )
@@ -162,12 +174,12 @@ def load_rows(
 ) -> list[TableLoad]:
     """Load typed categories, customer lines and transactions, or any of the three, as one batch."""
     with loading(warehouse, calendar) as load:
-        if transactions is not None:
-            load.add_calendar()
-        if categories is not None:
-            load.add_categories(categories)
-        if customers is not None:
-            load.add_customers(customers)
+        steps = [
+            (transactions, load.add_calendar),
+            (categories, lambda: load.add_categories(categories)),
+            (customers, lambda: load.add_customers(customers)),
+        ]
+        side_by_side(warehouse.spark, *[step for needed_for, step in steps if needed_for is not None])
         if transactions is not None:
             load.add_transactions(transactions)
         return load.publish()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import Day, month_of, to_day
+from tallyhouse.jobs.concurrency import shared, side_by_side
 from tallyhouse.jobs.load import load_warehouse
 from tallyhouse.operators import churn, cohorts, lifecycle, rfm, spending, trends
 from tallyhouse.operators.activity import customer_summary, merge_summaries
@@ -54,10 +55,12 @@ def publish_reports(
     finish_committed(root)
     run = Change(root, f"run{len(published_changes(root)) + 1}_{as_of}_{start}_{end}_{warehouse.size()}")
     with temporary_folder(spark, "reports") as work:
-        written = {
-            name: run.staged(name) if run.has(name) else run.replace(name, build())
-            for name, build in _report_builders(warehouse, as_of, start, end, work).items()
-        }
+        builders = _report_builders(warehouse, as_of, start, end, work)
+
+        def write(name: str) -> DataFrame:
+            return run.staged(name) if run.has(name) else run.replace(name, builders[name]())
+
+        written = dict(zip(builders, side_by_side(spark, *[partial(write, name) for name in builders])))
     if not run.has(MANIFEST):
         run.replace(MANIFEST, _manifest(written, as_of))
     run.commit()
@@ -101,16 +104,16 @@ def _report_builders(
     """How to build each report. The six about customers share one scan, made when the first needs it."""
     fact, customers = warehouse.fact, warehouse.customers
 
-    @cache
+    @shared
     def months() -> DataFrame:
         by_month = fact.withColumn("activity_month", month_of("txn_date"))
         return write_table(customer_summary(by_month, "activity_month"), work / "months")
 
-    @cache
+    @shared
     def summary() -> DataFrame:
         return write_table(merge_summaries(months()), work / "summary")
 
-    @cache
+    @shared
     def scores() -> DataFrame:
         return rfm.rfm_scores(rfm.metrics_of_summary(summary(), as_of))
 

@@ -51,16 +51,16 @@ def category_suggestion(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
         seen = counts.where(F.col("clue_no") == clue_no).select(F.col("value").alias(name), F.col("counts").alias(f"{name}_counts"))
         scored = lookup(scored, seen, name)
 
-    def score(no: int) -> Column:
-        prior = weights[no] / sum(weights)
-        result = F.lit(prior)
-        for name in clues:
-            result *= F.coalesce(F.col(f"{name}_counts")[no], F.lit(0)) / prior + _SMOOTHING
-        return result
+    priors = F.lit([weight / sum(weights) for weight in weights])
+    scores = priors
+    for name in clues:
+        evidence = F.zip_with(f"{name}_counts", priors, lambda count, prior: count / prior + _SMOOTHING)
+        # A value that training never met favours no category.
+        scores = F.zip_with(scores, F.coalesce(evidence, F.array_repeat(F.lit(1.0), len(keys))), lambda a, b: a * b)
 
     actual_place = F.array_position(F.lit(keys).cast("array<bigint>"), F.col("category_key"))
     best_place = F.array_position("scores", F.array_max("scores"))
-    return scored.withColumn("scores", F.array(*map(score, range(len(keys))))).select(
+    return scored.withColumn("scores", scores).select(
         "transaction_key",
         F.get(names, actual_place.cast("int") - 1).alias("actual_category"),
         F.get(names, best_place.cast("int") - 1).alias("suggested_category"),

@@ -14,8 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
-from tallyhouse.functions.columns import single_bit
+from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, month_of, months_apart, months_from_to, to_day
 from tallyhouse.operators.frames import of_customers
 
@@ -46,9 +45,8 @@ class CohortGrid:
 
         Any row can set the cohort, but only one for which ``counts`` holds makes its month active.
         """
-        bit = F.col("bit")
         words = [
-            F.bit_or(F.when((F.shiftright(bit, 6) == no) & counts, single_bit(bit)).otherwise(0)).alias(word)
+            bitmaps.members(F.when((bitmaps.block_of("bit") == no) & counts, F.col("bit"))).alias(word)
             for no, word in enumerate(self._words)
         ]
         return (
@@ -64,22 +62,19 @@ class CohortGrid:
 
     def members(self, bits: DataFrame) -> DataFrame:
         """The customers of the grid's cohorts, with flags ``m0``, ``m1``, ... for the months in which they were active."""
-
-        def active_in(month_number: int) -> Column:
-            position = F.col("bit") + month_number
-            return F.get("words", F.shiftright(position, 6)).bitwiseAND(single_bit(position)) != 0
-
+        places = [F.col("bit") + month_number for month_number in range(self.max_month + 1)]
+        flags = [F.get("words", bitmaps.block_of(place)).bitwiseAND(bitmaps.bit_of(place)) != 0 for place in places]
         return (
             bits.where(F.col("cohort_month").between(to_day(self.first), to_day(self.last)))
             .withColumns({"bit": self._bit_of("cohort_month"), "words": F.array(*self._words)})
-            .select("customer_key", "cohort_month", *[active_in(n).alias(f"m{n}") for n in range(self.max_month + 1)])
+            .select("customer_key", "cohort_month", *[flag.alias(f"m{no}") for no, flag in enumerate(flags)])
         )
 
     @property
     def _words(self) -> list[str]:
         first, last = to_day(self.first), to_day(self.last)
         last_bit = max((last.year - first.year) * 12 + last.month - first.month, 0) + self.max_month
-        return [f"word_{no}" for no in range(last_bit // 64 + 1)]
+        return [f"word_{no}" for no in range(last_bit // bitmaps.WORD_BITS + 1)]
 
     def _bit_of(self, day: str) -> Column:
         return months_apart(F.lit(to_day(self.first)), day)
@@ -234,19 +229,22 @@ def engagement_streaks(fact: DataFrame, min_txns: int = ENGAGED_TXNS) -> DataFra
 
 def growth_accounting(fact: DataFrame) -> DataFrame:
     """Each month's active customers as new, retained or returned, and those who lapsed. No month is skipped."""
-    previous = F.lag("activity_month").over(Window.partitionBy("customer_key").orderBy("activity_month"))
-    gap = F.col("gap")
+    in_order = Window.partitionBy("block").orderBy("activity_month")
+    follows_on = F.lag("activity_month").over(in_order) == F.add_months("activity_month", -1)
+    ever_before = F.bit_or("active").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     monthly = (
-        active_months(fact)
-        .withColumn("previous", previous)
-        .withColumn("gap", months_apart("previous", "activity_month"))
-        .groupBy("activity_month")
-        .agg(
-            F.count("*").alias("active_customers"),
-            F.count_if(gap.isNull()).alias("new_customers"),
-            F.count_if(gap == 1).alias("retained_customers"),
-            F.count_if(gap > 1).alias("returned_customers"),
+        of_customers(fact)
+        .groupBy(bitmaps.block_of("customer_key").alias("block"), month_of("txn_date").alias("activity_month"))
+        .agg(bitmaps.members("customer_key").alias("active"))
+        .withColumns(
+            {
+                "new": bitmaps.without("active", F.coalesce(ever_before, F.lit(0))),
+                "retained": F.when(follows_on, F.lag("active").over(in_order).bitwiseAND(F.col("active"))).otherwise(0),
+            }
         )
+        .groupBy("activity_month")
+        .agg(*[bitmaps.total_size(kind).alias(f"{kind}_customers") for kind in ("active", "new", "retained")])
+        .withColumn("returned_customers", F.expr("active_customers - new_customers - retained_customers"))
     )
     # From here on there is one row per month. Each stands in for the empty months that follow it.
     last_covered = F.add_months(F.lead("activity_month").over(Window.orderBy("activity_month")), -1)

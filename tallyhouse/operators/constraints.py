@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from tallyhouse.functions.columns import any_of, single_bit
+from tallyhouse.functions import bitmaps
+from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schema import Rule
 
@@ -125,10 +126,10 @@ def _values(column: DataFrame) -> DataFrame:
 
 
 def _as_bitmap(values: DataFrame) -> DataFrame:
-    """Let 64 neighbouring numbers share a tally, which shrinks the shuffle of near-consecutive keys."""
+    """Let neighbouring numbers share a tally. A text is the only member of its own."""
     if "number" not in values.columns:
         return values.withColumn("bits", F.lit(1))
-    return values.select(F.shiftright("number", 6).alias("number"), single_bit(F.col("number")).alias("bits"))
+    return values.select(bitmaps.block_of("number").alias("number"), bitmaps.bit_of("number").alias("bits"))
 
 
 def _completed(tally: DataFrame) -> DataFrame:

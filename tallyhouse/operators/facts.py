@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
+from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.columns import any_of, too_long
 from tallyhouse.functions.dates import date_key, month_of
 from tallyhouse.operators.joins import lookup
@@ -94,12 +94,22 @@ def load_totals(fact: DataFrame, first_new_key: int, first_new_customer: int) ->
     two arguments are the first transaction key and customer key that it could use.
     """
     is_added = (F.col("transaction_key") >= first_new_key) & (F.col("customer_key") >= first_new_customer)
-    return fact.groupBy(month_of("txn_date").alias("month")).agg(
-        F.count("*").alias("transactions"),
-        F.count_distinct("transaction_key").alias("distinct_keys"),
-        F.count_distinct("transaction_id").alias("distinct_ids"),
-        money.total("amount").alias("net_amount"),
-        F.count_distinct(F.when(is_added, F.col("customer_key"))).alias("added_customers"),
+
+    def per_month(rows: DataFrame, key: str, name: str, *sums: Column) -> DataFrame:
+        blocks = rows.groupBy(month_of("txn_date").alias("month"), bitmaps.block_of(key).alias("block"))
+        return blocks.agg(F.bit_count(bitmaps.members(key)).alias(name), *sums)
+
+    sums = [F.count("*").alias("transactions"), money.total("amount").alias("net_amount")]
+    return (
+        per_month(fact, "transaction_key", "distinct_keys", *sums)
+        .unionByName(per_month(fact, "transaction_id", "distinct_ids"), allowMissingColumns=True)
+        .unionByName(per_month(fact.where(is_added), "customer_key", "added_customers"), allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("transactions", "distinct_keys", "distinct_ids")],
+            money.grand_total("net_amount").alias("net_amount"),
+            F.coalesce(F.sum("added_customers"), F.lit(0)).alias("added_customers"),
+        )
     )
 
 
@@ -111,16 +121,17 @@ class Deduplicated(NamedTuple):
 def dedupe_fact(fact: DataFrame) -> Deduplicated:
     """Of fact rows that differ only in their key, keep the lowest. Removed rows get its key as ``kept_key``.
 
-    Copies are collapsed by an aggregate, not a window, so even billions of them never meet in one task.
+    Only the ids of all rows are shuffled; whole rows are compared just where an id is repeated.
+    Copies are collapsed by an aggregate, not a window, so even billions never meet in one task.
     """
     fact = fact.select(*FACT_TRANSACTION.columns)
-    groups = checkpoint(
-        fact.groupBy(*CONTENT_COLUMNS).agg(F.min("transaction_key").alias("kept_key"), F.count("*").alias("copies"))
-    )
-    content = F.struct(*CONTENT_COLUMNS).alias("content")
-    repeated = groups.where(F.col("copies") > 1).select(content, "kept_key")
-    copies = lookup(fact.select("*", content), repeated, "content", "inner")
-    return Deduplicated(
-        kept=groups.select(F.col("kept_key").alias("transaction_key"), *CONTENT_COLUMNS),
-        removed=copies.where(F.col("transaction_key") != F.col("kept_key")).select(*fact.columns, "kept_key"),
+    repeated_ids = checkpoint(fact.groupBy("transaction_id").count().where(F.col("count") > 1).drop("count"))
+    suspects = checkpoint(lookup(fact, repeated_ids, "transaction_id", "left_semi"))
+    suspects = suspects.withColumn("content", F.struct(*CONTENT_COLUMNS))
+    keepers = checkpoint(suspects.groupBy("content").agg(F.min("transaction_key").alias("kept_key")))
+    removed = checkpoint(
+        lookup(suspects, keepers, "content")
+        .where(F.col("transaction_key") != F.col("kept_key"))
+        .select(*fact.columns, "kept_key")
     )
+    return Deduplicated(lookup(fact, removed.select("transaction_key"), "transaction_key", "left_anti"), removed)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
-from tallyhouse.functions.columns import single_bit
+from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, monday_of, month_of, month_start, months_from_to
 from tallyhouse.operators.frames import of_customers
 
@@ -45,8 +44,13 @@ def trend_report(months: DataFrame) -> DataFrame:
 
 def monthly_trends(fact: DataFrame) -> DataFrame:
     """Transactions, exact active customers, spending and income of every month that has rows."""
-    months = fact.groupBy(month_of("txn_date").alias("month")).agg(
-        *volume_measures(), F.count_distinct("customer_key").alias("active_customers")
+    blocks = fact.groupBy(month_of("txn_date").alias("month"), bitmaps.block_of("customer_key")).agg(
+        *volume_measures(), bitmaps.members("customer_key").alias("customers")
+    )
+    months = blocks.groupBy("month").agg(
+        *[F.sum(name).alias(name) for name in ("total_transactions", "spending_transactions", "income_transactions")],
+        *[money.grand_total(name).alias(name) for name in ("total_spend", "total_income_received")],
+        bitmaps.total_size("customers").alias("active_customers"),
     )
     return trend_report(months).orderBy("month")
 
@@ -164,11 +168,11 @@ def _customers_per_period(fact: DataFrame) -> DataFrame:
         of_customers(fact)
         .groupBy("customer_key", F.trunc("txn_date", "year").alias("year"))
         .agg(
-            F.bit_or(single_bit(F.month("txn_date") - 1)).alias("months"),
-            F.bit_or(single_bit(F.weekday("txn_date"))).alias("weekdays"),
+            bitmaps.members(F.month("txn_date") - 1).alias("months"),
+            bitmaps.members(F.weekday("txn_date")).alias("weekdays"),
         )
         .withColumn("seen", F.coalesce(F.bit_or("weekdays").over(earlier_years), F.lit(0)))
-        .withColumn("new_weekdays", F.col("weekdays").bitwiseAND(F.bitwise_not("seen")))
+        .withColumn("new_weekdays", bitmaps.without("weekdays", "seen"))
     )
 
     def cell(grain: str, day: Column, active: Column) -> Column:
