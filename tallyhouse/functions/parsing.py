@@ -21,28 +21,32 @@ _NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 _DAY_WITH_ANY_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
 
-def unless_missing(text: Column) -> Column:
-    """The text unchanged, or null if it marks a missing value."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
+def unless_missing(column: str) -> Column:
+    """A column's text unchanged, or null if it marks a missing value."""
+    return F.expr(f"CASE WHEN `{column}` NOT IN {MISSING_MARKS} THEN `{column}` END")
 
 
-def parse(text: Column, data_type: T.DataType) -> Column:
-    """The value that ``text`` stands for, or null if it is missing, invalid or too large.
+def parse(column: str, data_type: T.DataType) -> Column:
+    """The value that a column's text stands for, or null if it is missing, invalid or too large.
 
     Strings stay as they are; other types ignore surrounding spaces. Decimals go from text straight
     to their type, with halves rounded away from zero. A time after a date is dropped unread, so
     that no time zone can move the day.
     """
+    bare = f"trim(`{column}`)"
+
+    def cast_if_shaped(shape: str, part: str) -> Column:
+        return F.expr(f"CASE WHEN {bare} RLIKE r'{shape}' THEN try_cast({part} AS {data_type.simpleString()}) END")
+
     if isinstance(data_type, T.StringType):
-        return unless_missing(text)
-    bare = F.trim(text)
+        return unless_missing(column)
     if isinstance(data_type, T.IntegralType):
-        return F.when(bare.rlike(_WHOLE_NUMBER), F.substring_index(bare, ".", 1).try_cast(data_type))
+        return cast_if_shaped(_WHOLE_NUMBER, f"substring_index({bare}, '.', 1)")
     if isinstance(data_type, T.DecimalType):
-        return F.when(bare.rlike(_NUMBER), bare.try_cast(data_type))
+        return cast_if_shaped(_NUMBER, bare)
     if isinstance(data_type, T.DateType):
-        return F.when(bare.rlike(_DAY_WITH_ANY_TIME), F.substring(bare, 1, 10).try_cast(data_type))
+        return cast_if_shaped(_DAY_WITH_ANY_TIME, f"left({bare}, 10)")
     if isinstance(data_type, T.BooleanType):
-        word = F.lower(bare)
-        return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+        word = f"lower({bare})"
+        return F.expr(f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END")
     raise TypeError(f"no rule for reading {data_type.simpleString()} from text")

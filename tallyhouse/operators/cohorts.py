@@ -61,13 +61,12 @@ class CohortGrid:
         return bits.groupBy("customer_key").agg(F.min("cohort_month").alias("cohort_month"), *words)
 
     def members(self, bits: DataFrame) -> DataFrame:
-        """The customers of the grid's cohorts, with flags ``m0``, ``m1``, ... for the months in which they were active."""
-        places = [F.col("bit") + month_number for month_number in range(self.max_month + 1)]
-        flags = [F.get("words", bitmaps.block_of(place)).bitwiseAND(bitmaps.bit_of(place)) != 0 for place in places]
+        """The customers of the grid's cohorts, with flags ``m0``, ``m1``, ... for their active months."""
+        flags = [f"bit_get(words[(bit + {n}) div 64], (bit + {n}) % 64) = 1 AS m{n}" for n in range(self.max_month + 1)]
         return (
             bits.where(F.col("cohort_month").between(to_day(self.first), to_day(self.last)))
             .withColumns({"bit": self._bit_of("cohort_month"), "words": F.array(*self._words)})
-            .select("customer_key", "cohort_month", *[flag.alias(f"m{no}") for no, flag in enumerate(flags)])
+            .selectExpr("customer_key", "cohort_month", *flags)
         )
 
     @property

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from tallyhouse.functions import bitmaps
-from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.frames import union_all
 from tallyhouse.schema import Rule
 
-_ROW_KINDS = ("not_null", "max_length", "numeric_range")
+# For each rule that a single row can break, the condition under which it does.
+_BREACHES = {
+    "not_null": "`{0.column}` IS NULL",
+    "max_length": "length(`{0.column}`) > {0.limit}",
+    "numeric_range": "`{0.column}` IS NOT NULL AND try_cast(`{0.column}` AS {0.data_type}) IS NULL",
+}
+_KINDS = (*_BREACHES, "unique", "foreign_key")
 
 
 class ConstraintViolation(Exception):
@@ -24,6 +29,21 @@ class ConstraintViolation(Exception):
         super().__init__("; ".join(f"{t}.{c} {rule}: {n} rows" for (t, c, rule), n in sorted(violations.items())))
 
 
+class _Tally(NamedTuple):
+    """What one row says about one rule, as SQL expressions.
+
+    A value is a ``number`` or a ``text``. Its ``suspects`` are violations unless some row has it as
+    a parent, and each distinct one of its ``bits`` excuses one of them.
+    """
+
+    rule_no: str
+    number: str = "bigint(NULL)"
+    text: str = "string(NULL)"
+    suspects: str = "0"
+    bits: str = "0L"
+    is_parent: str = "false"
+
+
 def check_constraints(
     tables: Mapping[str, DataFrame], rules: Sequence[Rule], stored: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -32,32 +52,37 @@ def check_constraints(
     To check an addition before it is published, pass the published rows as ``stored``. They serve
     as parents and count towards uniqueness, but are not otherwise checked again.
 
-    Every rule turns the one column that it reads into tallies of a common shape, and a single
-    aggregation settles them all. There is no join, so a hot or null key costs nothing extra.
+    Every table is turned into tallies of a common shape, and a single aggregation settles all
+    rules. There is no join, so a hot or null key costs nothing extra.
     """
     stored = stored or {}
-    spark = next(iter(tables.values())).sparkSession
-    every_rule = spark.range(len(rules), numPartitions=1).select(F.col("id").cast("int").alias("rule_no"))
-    tallies = [every_rule, *_row_tallies(tables, rules), *_key_tallies(tables, stored, rules)]
+    for rule in rules:
+        parent_tables = {parent.split(".")[0] for parent in rule.parents}
+        if rule.kind not in _KINDS or rule.table not in tables or not parent_tables <= {*tables, *stored}:
+            raise ValueError(f"cannot check {rule} on these tables")
 
-    # Rows of a value are violations unless it has a parent; each distinct unique value excuses one.
-    excess = F.sum("rows") - F.bit_count(F.bit_or("bits"))
-    counts = (
-        union_all(_completed(tally) for tally in tallies)
-        .groupBy("rule_no", "number", "text")
-        .agg(F.when(F.bool_or("is_parent"), 0).otherwise(excess).alias("violations"))
-        .groupBy("rule_no")
-        .agg(F.sum("violations").alias("violations"))
-    )
+    spark = next(iter(tables.values())).sparkSession
+    tallies = [_stacked(spark.range(len(rules), numPartitions=1), [_Tally("int(id)")])]
+    for name, table in tables.items():
+        tallies += [*_row_tallies(name, table, rules), *_key_tallies(name, table, rules, is_checked=True)]
+    for name, table in stored.items():
+        tallies += _key_tallies(name, table, rules, is_checked=False)
 
     def per_rule(values: list[str]) -> Column:
         return F.split(F.lit("\n".join(values)), "\n")[F.col("rule_no")]
 
-    return counts.select(
-        per_rule([rule.table for rule in rules]).alias("table_name"),
-        per_rule([rule.column for rule in rules]).alias("column_name"),
-        per_rule([rule.kind for rule in rules]).alias("rule_name"),
-        "violations",
+    return (
+        union_all(tallies)
+        .groupBy("rule_no", "number", "text")
+        .agg(F.expr("if(bool_or(is_parent), 0, sum(suspects) - bit_count(bit_or(bits)))").alias("violations"))
+        .groupBy("rule_no")
+        .agg(F.sum("violations").alias("violations"))
+        .select(
+            per_rule([rule.table for rule in rules]).alias("table_name"),
+            per_rule([rule.column for rule in rules]).alias("column_name"),
+            per_rule([rule.kind for rule in rules]).alias("rule_name"),
+            "violations",
+        )
     )
 
 
@@ -70,70 +95,50 @@ def enforce_constraints(
         raise ConstraintViolation({(row.table_name, row.column_name, row.rule_name): row.violations for row in broken})
 
 
-def _row_tallies(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Iterator[DataFrame]:
-    """Per table, one row for each breach of a rule that a single row can break."""
-    for name, table in tables.items():
-        types = dict(table.dtypes)
-        breaches = {
-            no: _breach(rule)
-            for no, rule in enumerate(rules)
-            if rule.table == name and rule.kind in _ROW_KINDS and rule.data_type != types[rule.column]
-        }
-        if breaches:
-            broken_rules = F.array_compact(F.array(*[F.when(breach, no) for no, breach in breaches.items()]))
-            yield table.where(any_of(breaches.values())).select(
-                F.explode(broken_rules).alias("rule_no"), F.lit(1).alias("rows")
-            )
-
-
-def _breach(rule: Rule) -> Column:
-    value = F.col(rule.column)
-    if rule.kind == "not_null":
-        return value.isNull()
-    if rule.kind == "max_length":
-        return F.length(value) > rule.limit
-    return value.isNotNull() & value.try_cast(rule.data_type).isNull()
-
-
-def _key_tallies(
-    tables: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], rules: Sequence[Rule]
-) -> Iterator[DataFrame]:
-    def whole(table: str, column: str) -> DataFrame:
-        return _values(union_all(part[table].select(column) for part in (tables, stored) if table in part))
+def _row_tallies(name: str, table: DataFrame, rules: Sequence[Rule]) -> Iterator[DataFrame]:
+    """Tallies of the few rows that break a rule by themselves. A column of the declared type is always in range."""
+    types = dict(table.dtypes)
+    breaches = {
+        no: _BREACHES[rule.kind].format(rule)
+        for no, rule in enumerate(rules)
+        if rule.table == name and rule.kind in _BREACHES and rule.data_type != types[rule.column]
+    }
+    if breaches:
+        tallies = [_Tally(str(no), suspects=f"if({breach}, 1, 0)") for no, breach in breaches.items()]
+        yield _stacked(table.where(" OR ".join(breaches.values())), tallies)
 
+
+def _key_tallies(name: str, table: DataFrame, rules: Sequence[Rule], is_checked: bool) -> Iterator[DataFrame]:
+    """Tallies of a table's unique columns, its foreign keys and the columns that are parents."""
+    tallies = []
     for no, rule in enumerate(rules):
-        counted = {"rule_no": F.lit(no), "rows": F.lit(1)}
-        if rule.kind == "unique":
-            yield _as_bitmap(whole(rule.table, rule.column)).withColumns(counted)
-        elif rule.kind == "foreign_key":
-            yield _values(tables[rule.table].select(rule.column)).withColumns(counted)
-            for parent in rule.parents:
-                yield whole(*parent.split(".")).withColumns({"rule_no": F.lit(no), "is_parent": F.lit(True)})
-        elif rule.kind not in _ROW_KINDS:
-            raise ValueError(f"unknown kind of rule: {rule.kind}")
-
-
-def _values(column: DataFrame) -> DataFrame:
-    """The non-null values of a single column, as ``number`` where that is possible and else as ``text``."""
-    (field,) = column.schema
-    value = F.col(field.name)
-    present = column.where(value.isNotNull())
-    if isinstance(field.dataType, DateType):
-        return present.select(F.unix_date(value).cast("bigint").alias("number"))
-    if isinstance(field.dataType, IntegralType):
-        return present.select(value.cast("bigint").alias("number"))
-    return present.select(value.cast("string").alias("text"))
-
-
-def _as_bitmap(values: DataFrame) -> DataFrame:
-    """Let neighbouring numbers share a tally. A text is the only member of its own."""
-    if "number" not in values.columns:
-        return values.withColumn("bits", F.lit(1))
-    return values.select(bitmaps.block_of("number").alias("number"), bitmaps.bit_of("number").alias("bits"))
-
-
-def _completed(tally: DataFrame) -> DataFrame:
-    defaults = {"number": "bigint(NULL)", "text": "string(NULL)", "rows": "0", "bits": "0L", "is_parent": "false"}
-    return tally.selectExpr(
-        "rule_no", *[name if name in tally.columns else f"{value} AS `{name}`" for name, value in defaults.items()]
-    )
+        present = f"int(`{rule.column}` IS NOT NULL)"
+        if rule.table == name and rule.kind == "unique":
+            tallies.append(_as_bitmap(_value(no, table, rule.column)._replace(suspects=present)))
+        if rule.table == name and rule.kind == "foreign_key" and is_checked:
+            tallies.append(_value(no, table, rule.column)._replace(suspects=present))
+        for parent_table, parent_column in (parent.split(".") for parent in rule.parents):
+            if parent_table == name:
+                tallies.append(_value(no, table, parent_column)._replace(is_parent="true"))
+    if tallies:
+        yield _stacked(table, tallies)
+
+
+def _value(rule_no: int, table: DataFrame, column: str) -> _Tally:
+    data_type = table.schema[column].dataType
+    if isinstance(data_type, DateType):
+        return _Tally(str(rule_no), number=f"bigint(unix_date(`{column}`))")
+    if isinstance(data_type, IntegralType):
+        return _Tally(str(rule_no), number=f"bigint(`{column}`)")
+    return _Tally(str(rule_no), text=f"string(`{column}`)")
+
+
+def _as_bitmap(tally: _Tally) -> _Tally:
+    """Let 64 neighbouring numbers share a value, each with its own bit, which shrinks the shuffle of dense keys."""
+    bit = f"shiftleft(bigint({tally.suspects}), int(coalesce({tally.number}, 0) & 63))"
+    return tally._replace(number=f"shiftright({tally.number}, 6)", bits=bit)
+
+
+def _stacked(table: DataFrame, tallies: Sequence[_Tally]) -> DataFrame:
+    fields = ", ".join(field for tally in tallies for field in tally)
+    return table.selectExpr(f"stack({len(tallies)}, {fields}) AS ({', '.join(_Tally._fields)})")

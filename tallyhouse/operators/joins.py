@@ -25,10 +25,11 @@ _FIXED_WIDTH = (T.NumericType, T.DateType, T.BooleanType)
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join each row to its match in ``table``, which has at most one row per key.
 
-    The table is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise both sides are shuffled and hot keys are salted.
+    The table is broadcast if the size of its files, or else its measured size, is within
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled and hot keys are salted.
     """
-    if _may_broadcast(table, table.agg(_bytes(table)).first()[0]):
+    limit = _broadcast_limit(table)
+    if _estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit:
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 
@@ -72,7 +73,7 @@ def _narrowed(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame,
     keys = rows.select(key)
     lowest, highest, size = keys.agg(F.min(key), F.max(key), _bytes(keys)).first()
     in_range = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if _may_broadcast(keys, size):
+    if size <= _broadcast_limit(keys):
         return in_range.join(F.broadcast(keys), key, "left_semi"), True
     return in_range, False
 
@@ -81,10 +82,15 @@ def _bytes(table: DataFrame) -> Column:
     """An aggregate for the size of a table's values."""
     varying = [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     lengths = sum_of(F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
-    return F.sum(lengths + 8 * (len(table.columns) + 1))
+    return F.coalesce(F.sum(lengths + 8 * (len(table.columns) + 1)), F.lit(0))
 
 
-def _may_broadcast(table: DataFrame, size: int | None) -> bool:
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size by which Spark itself chooses joins. It costs no job, but ignores filters and aggregates."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(table: DataFrame) -> int:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return (size or 0) <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -29,6 +29,9 @@ from tallyhouse.sources.folders import first_lines
 
 Paths = str | Sequence[str]
 
+# About 100 MB of transactions.
+ROWS_PER_FILE = 2_000_000
+
 # RFC 4180: a quote within a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
@@ -46,7 +49,8 @@ def read_customers_csv(spark: SparkSession, paths: Paths, multiline: bool = True
     if all(LINE_NO.name in text.columns for _, text in texts):
         return _typed(union_all(text for _, text in texts), (LINE_NO, *CUSTOMER_FILE.fields))
     placed = union_all(_with_place(text, path_no).drop(LINE_NO.name) for path_no, text in texts)
-    return assign_surrogate_keys(_typed(placed, CUSTOMER_FILE.fields, "_place"), LINE_NO.name, ["_place"]).drop("_place")
+    lines = _typed(placed, CUSTOMER_FILE.fields, "_place")
+    return assign_surrogate_keys(lines, LINE_NO.name, ["_place"]).drop("_place")
 
 
 def read_transactions_csv(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
@@ -59,7 +63,7 @@ def read_transactions_csv(spark: SparkSession, paths: Paths, multiline: bool = T
     return _typed(union_all(text.drop(LINE_NO.name) for text in texts), TRANSACTION_FILE.fields)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files that keep all text as it is and are small enough to be read in parallel."""
     rows.write.options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=rows_per_file
@@ -88,9 +92,15 @@ def _read_text(spark: SparkSession, path: str, needed: Sequence[str], multiline:
         wanted = [name for name in headings if name in (*needed, LINE_NO.name)]
         names = [name if name in wanted else f"_unused_{no}" for no, name in enumerate(headings)]
         # With column pruning the parser would not notice a record with too many or too few fields.
-        reader = spark.read.options(**_DIALECT, multiLine=multiline, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED)
-        patterns = [path] if len(files_by_header) == 1 else [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-        yield reader.schema(", ".join(f"{name} string" for name in [*names, _MALFORMED])).csv(patterns).select(*wanted, _MALFORMED)
+        reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, _MALFORMED])).options(
+            **_DIALECT, multiLine=multiline, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED
+        )
+        patterns = [path] if len(files_by_header) == 1 else list(map(_as_pattern, files))
+        yield reader.csv(patterns).select(*wanted, _MALFORMED)
+
+
+def _as_pattern(file: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
 
 
 def _with_place(text: DataFrame, path_no: int) -> DataFrame:
@@ -103,12 +113,12 @@ def _with_place(text: DataFrame, path_no: int) -> DataFrame:
 def _typed(text: DataFrame, fields: Sequence[Field], *kept: str) -> DataFrame:
     converted = [field.name for field in fields if field.data_type != TEXT]
     parsed = text.select(
-        *[parse(F.col(field.name), field.data_type).alias(field.name) for field in fields],
+        *[parse(field.name, field.data_type).alias(field.name) for field in fields],
         *[F.col(name).alias(f"_{name}") for name in converted],
         _MALFORMED,
         *kept,
     )
-    unread = {name: F.when(F.col(name).isNull(), unless_missing(F.col(f"_{name}"))) for name in converted}
+    unread = {name: F.when(F.col(name).isNull(), unless_missing(f"_{name}")) for name in converted}
     return parsed.select(
         *[field.name for field in fields],
         sum_of(value.isNotNull().cast("int") for value in unread.values()).alias("invalid_fields"),

@@ -2,7 +2,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import MISSING_MARKS, parse
 from tallyhouse.schema import BIGINT, BOOLEAN, CUSTOMER_FILE, DATE, INT, MONEY, TEXT, TRANSACTION_FILE
@@ -30,7 +29,7 @@ READINGS = [
 def test_how_text_is_read(spark, settings, data_type, readings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     texts = frame(spark, "text string", [(text,) for text in readings]).repartition(1)
-    assert dict(texts.select("text", parse(F.col("text"), data_type)).collect()) == readings
+    assert dict(texts.select("text", parse("text", data_type)).collect()) == readings
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
