@@ -33,6 +33,7 @@ from tallyhouse.schema import (
     Calendar,
     Table,
 )
+from tallyhouse.sources.changes import Change
 from tallyhouse.sources.csv_files import Paths, read_customers_csv, read_transactions_csv
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import temporary_folder
@@ -56,11 +57,11 @@ class TableLoad(NamedTuple):
 class Load:
     """One all-or-nothing addition to a warehouse. Add dimensions first, then transactions, then ``publish``."""
 
-    def __init__(self, warehouse: Warehouse, work: Folder, calendar: Calendar):
+    def __init__(self, warehouse: Warehouse, change: Change, work: Folder, calendar: Calendar):
         self._warehouse = warehouse
         self._work = work
         self._calendar = calendar
-        self._change = warehouse.begin()
+        self._change = change
         self._stored = {table: warehouse.read_or_empty(table) for table in (DIM_DATE, DIM_CATEGORY, DIM_CUSTOMER)}
         self._offered: dict[Table, DataFrame] = {}
         self._staged: dict[Table, DataFrame] = {}
@@ -160,9 +161,13 @@ class Load:
 
 @contextmanager
 def loading(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> Iterator[Load]:
-    """A ``Load`` whose working files are cleared away at the end of the ``with`` block."""
+    """A ``Load`` whose working files and unpublished rows are cleared away at the end of the ``with`` block."""
+    change = warehouse.begin()
     with temporary_folder(warehouse.spark, "load") as work:
-        yield Load(warehouse, work, calendar)
+        try:
+            yield Load(warehouse, change, work, calendar)
+        finally:
+            change.abandon()
 
 
 def load_rows(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Iterator
 from itertools import islice
 
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, temporary_folder
+from tallyhouse.sources.tables import write_table
 
 # A task holds this many Arrow batches of links at a time: two million links at the default batch size.
 _BATCHES_IN_MEMORY = 200
@@ -35,8 +37,8 @@ def linked_customers(lines: DataFrame) -> DataFrame:
     )
     links = lookup(contacts, shared, "contact", "inner").select("low", F.col("customer_id").alias("high"))
     members = connected_components(links)
-    groups = checkpoint(members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size")))
-    linked = lookup(members, groups, "component").withColumnRenamed("node", "customer_id")
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    linked = lookup(members, checkpoint(groups), "component").withColumnRenamed("node", "customer_id")
     return (
         identified.select("customer_id")
         .distinct()
@@ -59,20 +61,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest chain takes a logarithmic number of passes (randomised contraction: Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    links = _simplified(links)
-    while not (merges and links.isEmpty()):
-        by_id = len(merges) % 2 == 0
-        if by_id:
-            links = checkpoint(_as_local_stars(links))
-        merges.append(_first_neighbours(links, seed=None if by_id else len(merges)))
-        links = checkpoint(_simplified(_relabelled(_relabelled(links, "low", merges[-1]), "high", merges[-1])))
-
-    # Later merges are the smaller ones, so they are chained first.
-    labels = merges.pop()
-    while merges:
-        labels = checkpoint(_relabelled(merges.pop(), "component", labels))
-    return labels
+    with temporary_folder(links.sparkSession, "components") as work:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            # Unlike a checkpoint, a table also resets the size estimate, which every join would multiply.
+            return write_table(rows, work / uuid.uuid4().hex)
+
+        merges = []
+        links = _simplified(links)
+        while not (merges and links.isEmpty()):
+            by_id = len(merges) % 2 == 0
+            if by_id:
+                links = stored(_as_local_stars(links))
+            merges.append(stored(_first_neighbours(links, seed=None if by_id else len(merges))))
+            links = stored(_simplified(_relabelled(_relabelled(links, "low", merges[-1]), "high", merges[-1])))
+
+        # Later merges are the smaller ones, so they are chained first.
+        labels = merges.pop()
+        while merges:
+            labels = stored(_relabelled(merges.pop(), "component", labels))
+        return checkpoint(labels)
 
 
 def _contacts(lines: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
 
     both_ways = links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
     first = F.when(F.min(rank("neighbour")) < rank("node"), F.min_by("neighbour", rank("neighbour")))
-    return checkpoint(both_ways.groupBy("node").agg(first.otherwise(F.col("node")).alias("component")))
+    return both_ways.groupBy("node").agg(first.otherwise(F.col("node")).alias("component"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

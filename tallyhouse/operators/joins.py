@@ -64,6 +64,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return absent.select(*rows.columns)
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """One of each row that a stored table does not hold yet, comparing all columns and with null equal to null."""
+    whole_row = F.struct(*rows.columns).alias("row")
+    candidates = possible_matches(stored, rows, key).unionByName(stored.where(F.col(key).isNull()))
+    return rows.distinct().select(whole_row).join(candidates.select(whole_row), "row", "left_anti").select("row.*")
+
+
 def _narrowed(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
     """The stored rows that may match, and whether the keys of ``rows`` were few enough to broadcast.
 

@@ -11,8 +11,9 @@ from tallyhouse.operators import profiling
 from tallyhouse.operators.activity import customer_activity, customer_summary, merge_summaries
 from tallyhouse.operators.churn import with_churn_status
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lifecycle import is_loan_lead, with_tenure
-from tallyhouse.operators.rfm import rfm_scores, with_rfm_measures
+from tallyhouse.operators.rfm import METRIC_COLUMNS, rfm_scores, with_rfm_measures
 
 CORRELATED_MEASURES = (
     "age",
@@ -50,7 +51,7 @@ def credit_by_churn(churn: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def risk_value_overview(fact: DataFrame, dim_customer: DataFrame, as_of: Day | None = None) -> DataFrame:
     """The rows of two charts: customers and credit score per churn status, then customers per RFM segment."""
     measures = with_rfm_measures(customer_summary(fact), as_of)
-    scores = rfm_scores(measures.select("customer_key", "last_txn_date", "days_since_last_txn", "frequency", "monetary"))
+    scores = rfm_scores(measures.select(*METRIC_COLUMNS))
     customers = with_churn_status(scores, as_of).join(dim_customer, "customer_key")
     bars = F.stack(F.lit(2), F.lit("churn"), "churn_status", "credit_score", F.lit("rfm"), "rfm_segment", F.lit(None))
     always_shown = _every_status(fact.sparkSession, "label").withColumn("chart", F.lit("churn"))
@@ -70,7 +71,7 @@ def customer_360(fact: DataFrame, dim_customer: DataFrame, dim_category: DataFra
     All of it comes from one scan of the fact table. A customer that a report would leave out has
     null in that report's column.
     """
-    per_category = customer_summary(fact, "category_key").join(dim_category, "category_key", "left")
+    per_category = lookup(customer_summary(fact, "category_key"), dim_category, "category_key")
     is_candidate = F.col("category_name").isNotNull() & F.col("total_spend").isNotNull()
     top_category = F.min_by("category_name", F.when(is_candidate, F.struct(-F.col("total_spend"), "category_key")))
     scores = rfm_scores(with_rfm_measures(merge_summaries(per_category, top_category.alias("top_category")), as_of))
@@ -96,8 +97,7 @@ def customer_correlations(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
 
 
 def _customers_per(label: str, report: DataFrame) -> DataFrame:
-    counts = profiling.value_counts(report, [label])
-    return counts.select(F.col("column_value").alias(label), F.col("frequency").alias("customers"))
+    return report.groupBy(label).agg(F.count("*").alias("customers")).orderBy(F.desc("customers"), label)
 
 
 def _every_status(spark: SparkSession, column: str) -> DataFrame:

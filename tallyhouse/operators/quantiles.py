@@ -44,10 +44,12 @@ def describe(tallies: DataFrame, group: str, quantiles: Mapping[str, float], blo
     placed = in_blocks.join(blocks, "block").withColumn("place", F.col("before_block") + within_block)
 
     def quantile(probability: float) -> Column:
-        position = (F.col("n") - 1) * Decimal(str(probability))
-        lower = F.max(F.when(F.col("place") <= F.floor(position), value))
-        upper = F.max(F.when(F.col("place") <= F.ceil(position), value))
-        return lower + (upper - lower) * F.max(position % 1).cast("double")
+        # Positions are compared as whole multiples of the probability's denominator, so none is off by a rounding.
+        numerator, denominator = Decimal(str(probability)).as_integer_ratio()
+        position, place = (F.col("n") - 1) * numerator, F.col("place") * denominator
+        lower = F.max(F.when(place <= position, value))
+        upper = F.max(F.when(place < position + denominator, value))
+        return lower + (upper - lower) * F.max(position % denominator) / denominator
 
     squares = F.sum(copies * F.pow(value - F.col("group_mean"), 2))
     return placed.groupBy(group).agg(

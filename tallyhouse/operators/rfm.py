@@ -19,7 +19,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 _BUCKETS = 5
 _MEASURES = {"r_score": "days_since_last_txn", "f_score": "frequency", "m_score": "monetary"}
-_METRIC_COLUMNS = ["customer_key", "last_txn_date", *_MEASURES.values()]
+METRIC_COLUMNS = ["customer_key", "last_txn_date", *_MEASURES.values()]
 
 
 def with_rfm_measures(summary: DataFrame, as_of: Day | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def with_rfm_measures(summary: DataFrame, as_of: Day | None = None) -> DataFrame
 def metrics_of_summary(summary: DataFrame, as_of: Day | None = None) -> DataFrame:
     """``rfm_metrics`` from a ``customer_summary`` that is at hand already."""
     spenders = with_rfm_measures(summary, as_of).where(F.col("frequency") > 0)
-    return spenders.withColumn("last_txn_date", F.col("last_spend_date")).select(*_METRIC_COLUMNS)
+    return spenders.withColumn("last_txn_date", F.col("last_spend_date")).select(*METRIC_COLUMNS)
 
 
 def rfm_metrics(fact: DataFrame, as_of: Day | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def rfm_churn_matrix(fact: DataFrame, as_of: Day | None = None) -> DataFrame:
     """Customers and their spend per segment and churn status: how much value is on its way out."""
     spenders = with_rfm_measures(customer_summary(fact), as_of).where(F.col("frequency") > 0)
     return (
-        rfm_scores(spenders.select(*_METRIC_COLUMNS))
+        rfm_scores(spenders.select(*METRIC_COLUMNS))
         .groupBy("rfm_segment", labels.churn_status(days_since("last_txn_date", as_of)).alias("churn_status"))
         .agg(F.count("*").alias("customers"), money.grand_total("monetary").alias("total_spend"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import Day
 from tallyhouse.operators.frames import of_customers, within_dates
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import QUARTILES, describe, tally
 from tallyhouse.operators.ranking import equal_count_buckets
 
@@ -81,8 +82,7 @@ def customer_category_mix(fact: DataFrame, dim_customer: DataFrame, dim_category
     """Each customer's spending per category, with the category's share and rank."""
     customer = Window.partitionBy("customer_key")
     return (
-        spend_by(of_customers(fact), "customer_key", "category_key")
-        .join(dim_category, "category_key")
+        lookup(spend_by(of_customers(fact), "customer_key", "category_key"), dim_category, "category_key", "inner")
         .withColumn("customer_spend", F.sum("total_spend").over(customer))
         .withColumn("category_rank", F.row_number().over(customer.orderBy(F.desc("total_spend"), "category_key")))
         .withColumn("share_pct", money.percent("total_spend", "customer_spend"))
@@ -98,9 +98,9 @@ def spend_cube(fact: DataFrame, dim_customer: DataFrame, dim_category: DataFrame
     groups and 1 for all channels. A customer has one segment, so counts add up across segments and
     only half of the cube needs distinct counting.
     """
-    cells = (
-        spend_by(fact.join(dim_category, "category_key", "left"), "customer_key", "category_group", "channel")
-        .join(dim_customer.select("customer_key", "segment"), "customer_key", "left")
+    grouped = lookup(fact, dim_category.select("category_key", "category_group"), "category_key")
+    cells = spend_by(grouped, "customer_key", "category_group", "channel").join(
+        dim_customer.select("customer_key", "segment"), "customer_key", "left"
     )
     per_segment = cells.groupingSets(
         [["segment", "category_group", "channel"], ["segment", "category_group"], ["segment", "channel"], ["segment"]],

@@ -9,65 +9,56 @@ from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, monday_of, month_of, month_start, months_from_to
 from tallyhouse.operators.frames import of_customers
 
-TREND_COLUMNS = [
-    "month",
-    "total_transactions",
-    "active_customers",
-    "total_spend",
-    "avg_transaction_size",
-    "total_income_received",
-    "spending_transactions",
-    "income_transactions",
-]
-
 # How a day is labelled in each grain, as a date_format pattern.
 _MONTH_GRAINS = {"total": "'all'", "year": "yyyy", "quarter": "yyyy-'Q'Q", "month": "yyyy-MM"}
 _GRAINS = {**_MONTH_GRAINS, "weekday": "EEEE"}
 
 
-def volume_measures() -> list[Column]:
-    """The aggregates of the monthly report that can be added up. A sum of nothing is null; a count is 0."""
-    return [
-        F.count("amount").alias("total_transactions"),
-        money.total(money.spent()).alias("total_spend"),
-        money.total(money.received()).alias("total_income_received"),
-        F.count_if(money.is_spending()).alias("spending_transactions"),
-        F.count_if(money.is_income()).alias("income_transactions"),
-    ]
-
+def monthly_trends(fact: DataFrame) -> DataFrame:
+    """Transactions, exact active customers, spending and income of every month that has rows.
 
-def trend_report(months: DataFrame) -> DataFrame:
-    """The monthly report, from each month's ``volume_measures`` and ``active_customers``."""
-    average_debit = money.mean_amount("total_spend", "spending_transactions")
-    return months.withColumn("avg_transaction_size", average_debit).select(*TREND_COLUMNS)
+    A sum or mean of nothing is null; a count of nothing is 0.
+    """
+    return trends_of_blocks(monthly_blocks(fact)).orderBy("month")
 
 
-def monthly_trends(fact: DataFrame) -> DataFrame:
-    """Transactions, exact active customers, spending and income of every month that has rows."""
-    blocks = fact.groupBy(month_of("txn_date").alias("month"), bitmaps.block_of("customer_key")).agg(
-        *volume_measures(), bitmaps.members("customer_key").alias("customers")
+def monthly_blocks(transactions: DataFrame, customer: str = "customer_key") -> DataFrame:
+    """The monthly report's measures per block of 64 customers. Unlike a distinct count, a stream can keep this."""
+    return transactions.groupBy(month_of("txn_date").alias("month"), bitmaps.block_of(customer).alias("block")).agg(
+        F.count("*").alias("transactions"),
+        bitmaps.members(customer).alias("customers"),
+        money.total(money.spent()).alias("spend"),
+        money.total(money.received()).alias("income"),
+        F.count_if(money.is_spending()).alias("debits"),
+        F.count_if(money.is_income()).alias("credits"),
     )
-    months = blocks.groupBy("month").agg(
-        *[F.sum(name).alias(name) for name in ("total_transactions", "spending_transactions", "income_transactions")],
-        *[money.grand_total(name).alias(name) for name in ("total_spend", "total_income_received")],
+
+
+def trends_of_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("month").agg(
+        F.sum("transactions").alias("total_transactions"),
         bitmaps.total_size("customers").alias("active_customers"),
+        money.grand_total("spend").alias("total_spend"),
+        money.mean_amount(F.sum("spend"), F.sum("debits")).alias("avg_transaction_size"),
+        money.grand_total("income").alias("total_income_received"),
+        F.sum("debits").alias("spending_transactions"),
+        F.sum("credits").alias("income_transactions"),
     )
-    return trend_report(months).orderBy("month")
 
 
 def monthly_growth(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Each category's spending in every month, against the month and the year before, and for the year to date."""
-    cells = fact.groupBy("category_key", month_of("txn_date").alias("month")).agg(money.total(money.spent()).alias("spend"))
+    cells = fact.groupBy("category_key", month_of("txn_date").alias("month")).agg(
+        money.total(money.spent()).alias("spend")
+    )
     # One row per category and month is left, so the overall range of months can come from a window.
     all_cells = Window.partitionBy()
+    spend_by_month = F.map_from_entries(F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "spend"))))
     series = (
         cells.unionByName(dim_category.select("category_key", "category_name"), allowMissingColumns=True)
         .withColumns({"first_month": F.min("month").over(all_cells), "last_month": F.max("month").over(all_cells)})
         .groupBy("category_key", "first_month", "last_month")
-        .agg(
-            F.max("category_name").alias("category_name"),
-            F.map_from_entries(F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "spend")))).alias("spend"),
-        )
+        .agg(F.max("category_name").alias("category_name"), spend_by_month.alias("spend"))
         .where(F.col("category_name").isNotNull())
         .withColumn("month", F.explode(months_from_to("first_month", "last_month")))
         .withColumn("total_spend", money.or_zero(F.try_element_at("spend", "month")))

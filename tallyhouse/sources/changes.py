@@ -30,6 +30,7 @@ class Change:
     def __init__(self, root: Folder, name: str | None = None):
         self._root = root
         self._folder = root / _STAGED / (name or uuid.uuid4().hex)
+        self._is_unnamed = name is None
         self._steps = {_describe(step)[1]: step for step in self._folder.children()}
 
     def has(self, entry: str) -> bool:
@@ -59,6 +60,11 @@ class Change:
             self._folder.move_to(self._root / _COMMITTED / self._folder.name)
             finish_committed(self._root)
 
+    def abandon(self) -> None:
+        """Remove what an unnamed change has staged and not committed. A named one is left to be resumed."""
+        if self._is_unnamed:
+            self._folder.remove()
+
     def _stage(self, action: str, entry: str, rows: DataFrame) -> DataFrame:
         if self.has(entry):
             raise ValueError(f"{entry} is already part of this change")

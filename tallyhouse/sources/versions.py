@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import unseen
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import write_once
 
@@ -58,6 +59,14 @@ class BatchTable:
         """Store a batch's rows, unless they are stored already, and return them as stored."""
         return write_once(rows, self._folder / f"batch={batch_id}")
 
+    def append_unseen(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """Store one of each row that no earlier batch has. ``key`` narrows the search for earlier ones.
+
+        A stream's ``dropDuplicates`` would send all copies of a row to one task, and keep every row in its state.
+        """
+        earlier = [no for no in self.batch_ids() if no < batch_id]
+        return self.append(unseen(rows, self.read(earlier), key) if earlier else rows.distinct(), batch_id)
+
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids

@@ -49,11 +49,6 @@ class StreamJob(ABC):
         """The stored result as of the last batch."""
 
 
-def run_for_state(batch: DataFrame) -> None:
-    """Compute a batch whose output is stored already, because Spark saves a batch's state only when it runs."""
-    batch.write.format("noop").mode("append").save()
-
-
 def read_deliveries(spark: SparkSession, table: Table, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, facts
-from tallyhouse.operators.joins import absent_from, possible_matches
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.schema import CALENDAR, Calendar
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.versions import BatchTable, MergedTable
@@ -30,19 +30,13 @@ class FactLoad(StreamJob):
         self.quarantine = BatchTable(self.folder / "quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._loaded.batch_ids()
-        if batch_id in earlier:
-            return
         warehouse = self._warehouse
-        with cached(facts.screen_transactions(batch, warehouse.customers, warehouse.categories, self._calendar)) as screened:
+        screened = facts.screen_transactions(batch, warehouse.customers, warehouse.categories, self._calendar)
+        with cached(screened):
             self.quarantine.append(facts.refused(screened), batch_id)
-            offered = facts.accepted(screened)
-            content = F.struct(*facts.CONTENT_COLUMNS).alias("content")
-            new_rows = absent_from(offered, warehouse.fact, "transaction_id").select(content).distinct()
-            if earlier:
-                seen = possible_matches(self._loaded.read(earlier), offered, "transaction_id")
-                new_rows = new_rows.join(seen.select(content), "content", "left_anti")
-            self._loaded.append(new_rows.select("content.*"), batch_id)
+            unstored = absent_from(facts.accepted(screened), warehouse.fact, "transaction_id")
+            with cached(unstored):
+                self._loaded.append_unseen(unstored, batch_id, "transaction_id")
 
     def result(self) -> DataFrame:
         return self._loaded.read()

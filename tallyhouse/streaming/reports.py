@@ -15,15 +15,15 @@ from tallyhouse.operators.facts import in_calendar
 from tallyhouse.operators.frames import of_customers, union_all
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.versions import MergedTable, VersionedTable
+from tallyhouse.sources.versions import BatchTable, MergedTable, VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.base import StreamJob, run_for_state
+from tallyhouse.streaming.base import StreamJob
 
 
 class MonthlyTrends(StreamJob):
     """Monthly volume, exact active customers, spending and income of the transaction feed.
 
-    The state holds one entry per month and one per customer and month, but no transactions.
+    The state holds one entry per month and block of customers, and no transactions.
     """
 
     output_mode = "complete"
@@ -35,47 +35,38 @@ class MonthlyTrends(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(F.col("amount").isNotNull() & in_calendar(self._calendar))
-        by_month = counted.select(month_of("txn_date").alias("month"), "customer_id", "amount")
-        # A stream cannot count distinct values, but it can count each value's first appearance.
-        first_appearances = by_month.drop("amount").dropDuplicates()
-        return (
-            by_month.drop("customer_id")
-            .unionByName(first_appearances, allowMissingColumns=True)
-            .groupBy("month")
-            .agg(*trends.volume_measures(), F.count("customer_id").alias("active_customers"))
-        )
+        return trends.monthly_blocks(counted, customer="customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._report.has_reached(batch_id):
-            run_for_state(batch)
+            # Spark saves a batch's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
         else:
-            self._report.write(trends.trend_report(batch), batch_id)
+            self._report.write(trends.trends_of_blocks(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._report.read().orderBy("month")
 
 
 class SegmentSpend(StreamJob):
-    """Weekly spending per income segment, in which a redelivered row counts once however late it comes again.
-
-    That takes a state entry per distinct debit, so use a state store that is not on the heap.
-    """
+    """Weekly spending per income segment, in which a redelivered row counts once however late it comes again."""
 
     def __init__(self, warehouse: Warehouse, path: str, calendar: Calendar = CALENDAR):
         super().__init__(warehouse.spark, path)
         self._warehouse = warehouse
         self._calendar = calendar
+        self._counted = BatchTable(self.folder / "counted")
         self._report = VersionedTable(self.folder / "report")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         debits = stream.where(money.is_spending() & in_calendar(self._calendar) & F.col("customer_id").isNotNull())
-        return debits.select(*TRANSACTION_FILE.columns).dropDuplicates()
+        return debits.select(*TRANSACTION_FILE.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(spending.spend_by(batch, monday_of("txn_date").alias("week_start"), "customer_id")) as per_customer:
-            run_for_state(per_customer)
-            added = per_customer.join(self._warehouse.customers.select("customer_id", "segment"), "customer_id")
-            self._report.merge(added.drop("customer_id"), batch_id, self._weekly)
+        new_debits = self._counted.append_unseen(batch, batch_id, "transaction_id")
+        per_customer = spending.spend_by(new_debits, monday_of("txn_date").alias("week_start"), "customer_id")
+        added = per_customer.join(self._warehouse.customers.select("customer_id", "segment"), "customer_id")
+        self._report.merge(added.drop("customer_id"), batch_id, self._weekly)
 
     def result(self) -> DataFrame:
         return self._report.read().orderBy("week_start", "segment")
@@ -150,7 +141,7 @@ class CohortRetention(StreamJob):
 
     def _cells(self, bits: DataFrame, sign: int) -> DataFrame:
         cells = cohorts.retention_cells(cohorts.retention_counts(self._grid.members(bits)))
-        return cells.select("cohort_month", "month_number", (F.col("active_customers") * sign).alias("active_customers"))
+        return cells.drop("total_customers").withColumn("active_customers", F.col("active_customers") * sign)
 
     @staticmethod
     def _restated(cells: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def test_nothing_is_published_if_a_constraint_fails(spark, warehouse, tmp_path):
     with pytest.raises(ConstraintViolation) as failure:
         load_rows(warehouse, customer_lines(spark, {"customer_id": 102}), feed(spark, delivered(2)), too_long_a_name)
     assert failure.value.violations == {("dim_category", "category_name", "max_length"): 1}
-    assert data_files(tmp_path / "copy") == set()
+    assert not list((tmp_path / "copy").rglob("part-*"))
 
 
 def test_a_later_load_can_bring_categories_and_a_longer_calendar(spark, warehouse):
