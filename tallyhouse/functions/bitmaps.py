@@ -22,7 +22,8 @@ def block_of(number: ColumnOrName) -> Column:
 
 def bit_of(number: ColumnOrName) -> Column:
     """A word with only the number's own bit set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(number).bitwiseAND(WORD_BITS - 1).cast("int"))
+    place = as_column(number).bitwiseAND(WORD_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
 def members(number: ColumnOrName) -> Column:

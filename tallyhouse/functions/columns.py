@@ -34,6 +34,14 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def deviation(value: ColumnOrName) -> Column:
+    """An aggregate: the population standard deviation, or null for a constant.
+
+    A constant is told from the extremes, since a variance computed in doubles need not come out as exactly zero.
+    """
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
 def too_long(limits: dict[str, int]) -> Column:
     """Whether any of the named text columns has more characters than its limit. Null text has none."""
     return F.coalesce(any_of(F.length(name) > limit for name, limit in limits.items()), F.lit(False))

@@ -18,9 +18,9 @@ CREDIT_TIERS = ("Poor", "Fair", "Good", "Very Good", "Exceptional")
 CREDIT_BOUNDS = (580, 670, 740, 800)
 
 # Churn statuses in order of risk, and the days of silence at which each after the first begins.
-CHURN_STATUSES = ("Active", "Slipping", "At Risk", "Churned")
+ACTIVE, SLIPPING, AT_RISK, CHURNED = "Active", "Slipping", "At Risk", "Churned"
+CHURN_STATUSES = (ACTIVE, SLIPPING, AT_RISK, CHURNED)
 CHURN_DAYS = (30, 60, 90)
-ACTIVE, SLIPPING, AT_RISK, CHURNED = CHURN_STATUSES
 
 # Loan lead priorities, each with its lowest credit score and annual income.
 LEAD_PRIORITIES = (
@@ -30,6 +30,10 @@ LEAD_PRIORITIES = (
 )
 BELOW_ALL_PRIORITIES = "Monitor"
 
+# The channels through which customers pay, and the label for a missing or unlisted one.
+CHANNELS = ("POS", "Online", "Mobile", "ATM", "Branch", "ACH")
+OTHER_CHANNEL = "Other"
+
 
 def band(value: ColumnOrName, bounds: Sequence[int], labels: Sequence[str]) -> Column:
     """The label of the band that holds ``value``. Each bound belongs to the band above it."""
@@ -70,3 +74,13 @@ def lead_priority(credit_score: ColumnOrName, annual_income: ColumnOrName) -> Co
         F.when((score >= min_score) & (income >= min_income), label) for label, min_score, min_income in LEAD_PRIORITIES
     ]
     return F.coalesce(*reached, F.when(score.isNotNull() & income.isNotNull(), BELOW_ALL_PRIORITIES))
+
+
+def channel_no(channel: ColumnOrName) -> Column:
+    """A channel's place in ``CHANNELS``, from 1, whatever its case and padding; 0 for any other."""
+    listed = F.lit([name.lower() for name in CHANNELS])
+    return F.coalesce(F.array_position(listed, F.lower(F.trim(channel))), F.lit(0)).cast("int")
+
+
+def channel_label(channel: ColumnOrName) -> Column:
+    return F.lit([OTHER_CHANNEL, *CHANNELS])[channel_no(channel)]

@@ -9,6 +9,7 @@ from tallyhouse.functions import money
 from tallyhouse.jobs.load import loading
 from tallyhouse.operators import facts, feeds
 from tallyhouse.operators.dimensions import acceptable_customers
+from tallyhouse.operators.frames import union_all
 from tallyhouse.schema import CALENDAR, REJECTED_TRANSACTIONS, Calendar
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import entry_name
@@ -24,9 +25,9 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame, calendar: Calendar =
     One broken row refuses its delivery, without stopping any other.
     """
     with loading(warehouse, calendar) as load:
-        judged = checkpoint(feeds.judge_rows(feed, warehouse.customers, warehouse.categories, calendar))
-        verdicts = checkpoint(feeds.judge_deliveries(judged))
-        inserted = checkpoint(feeds.rows_to_insert(judged, verdicts, warehouse.fact))
+        screened = checkpoint(feeds.screen_rows(feed, warehouse.customers, warehouse.categories, calendar))
+        verdicts = checkpoint(feeds.screen_deliveries(screened))
+        inserted = checkpoint(feeds.rows_to_insert(screened, verdicts, warehouse.fact))
         load.add_calendar()
         load.add_fact_rows(facts.fact_content(inserted), offered=inserted)
         load.publish()
@@ -44,11 +45,12 @@ def quarantine_transactions(
     warehouse: Warehouse, transaction_feed: DataFrame, customer_feed: DataFrame, calendar: Calendar = CALENDAR
 ) -> None:
     """Quarantine the transactions that a load of both feeds would refuse, without loading anything."""
-    ids = warehouse.customers.select("customer_id").unionByName(acceptable_customers(customer_feed).select("customer_id"))
+    ids = union_all(part.select("customer_id") for part in (warehouse.customers, acceptable_customers(customer_feed)))
     # Only whether a customer will be known matters here, so its id can stand in for its future key.
     known = checkpoint(ids.distinct().withColumn("customer_key", F.col("customer_id")))
+    refused = facts.rejected_transactions(transaction_feed, known, warehouse.categories, calendar)
     with loading(warehouse, calendar) as load:
-        load.quarantine(REJECTED_TRANSACTIONS, facts.rejected_transactions(transaction_feed, known, warehouse.categories, calendar))
+        load.quarantine(REJECTED_TRANSACTIONS, refused)
         load.publish()
 
 

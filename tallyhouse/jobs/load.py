@@ -64,6 +64,7 @@ class Load:
         self._change = change
         self._stored = {table: warehouse.read_or_empty(table) for table in (DIM_DATE, DIM_CATEGORY, DIM_CUSTOMER)}
         self._offered: dict[Table, DataFrame] = {}
+        self._refused: dict[Table, DataFrame] = {}
         self._staged: dict[Table, DataFrame] = {}
 
     def add_calendar(self) -> None:
@@ -75,54 +76,62 @@ class Load:
 
     def add_customers(self, lines: DataFrame) -> None:
         screened = write_table(dimensions.screen_customers(lines), self._work / "customers")
+        self._refused[DIM_CUSTOMER] = screened.where(F.col("reason").isNotNull())
         side_by_side(
             lines.sparkSession,
             lambda: self._stage(DIM_CUSTOMER, screened, dimensions.new_customers(self._stored[DIM_CUSTOMER], screened)),
-            lambda: self.quarantine(REJECTED_CUSTOMERS, screened.where(F.col("reason").isNotNull())),
+            lambda: self.quarantine(REJECTED_CUSTOMERS, self._refused[DIM_CUSTOMER]),
         )
 
     def add_transactions(self, rows: DataFrame) -> None:
         """Add the rows whose id is not stored yet. Rows that repeat each other within this load all go in."""
         screened = facts.screen_transactions(rows, self._whole(DIM_CUSTOMER), self._whole(DIM_CATEGORY), self._calendar)
         screened = write_table(screened, self._work / "transactions")
+        self._refused[FACT_TRANSACTION] = facts.refused(screened)
         side_by_side(
             rows.sparkSession,
             lambda: self.add_fact_rows(self._unstored(facts.accepted(screened)), offered=screened),
-            lambda: self.quarantine(REJECTED_TRANSACTIONS, facts.refused(screened)),
+            lambda: self.quarantine(REJECTED_TRANSACTIONS, self._refused[FACT_TRANSACTION]),
         )
 
-    def add_fact_rows(self, rows: DataFrame, offered: DataFrame) -> DataFrame:
-        """Key and stage rows that are ready for the fact table. Returns them as staged."""
+    def add_fact_rows(self, rows: DataFrame, offered: DataFrame) -> None:
+        """Key and stage rows that are ready for the fact table."""
         start = next_key(self._warehouse.read_or_empty(FACT_TRANSACTION), "transaction_key")
-        return self._stage(FACT_TRANSACTION, offered, assign_unique_keys(cluster_by_date(rows), "transaction_key", start))
+        self._stage(FACT_TRANSACTION, offered, assign_unique_keys(cluster_by_date(rows), "transaction_key", start))
 
-    def quarantine(self, table: Table, rows: DataFrame) -> None:
+    def quarantine(self, table: Table, refused: DataFrame) -> None:
         """Add refused rows to a quarantine table, except those that an earlier load put there."""
-        if "invalid_text" in rows.columns:
-            unread = F.when(F.col("invalid_fields") > 0, F.to_json("invalid_text"))
-            rows = rows.withColumn("unread_text", F.coalesce("malformed_line", unread))
-        absent = {field.name: F.lit(None).cast(field.data_type) for field in table.fields if field.name not in rows.columns}
-        rows = rows.withColumns(absent).select(*table.columns)
-        rows = rows.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*table.columns)), 256))
+        rows = _as_quarantined(refused, table)
         if self._warehouse.has(table):
             rows = absent_from(rows, self._warehouse.read(table), "fingerprint")
         self._change.append(entry_name(table), rows)
 
     def publish(self) -> list[TableLoad]:
-        """Check the staged rows against the schema's rules and, only if none is broken, make them visible."""
-        if not self._staged:
-            self._change.commit()
-            return []
-        _, report = side_by_side(self._warehouse.spark, self._validate, self._report)
+        """Check the staged rows against the schema's rules and, only if none is broken, make them visible.
+
+        The report counts the published tables before and after, so it shows what was really added.
+        """
+        tables = [table for table in STAR_SCHEMA if table in self._staged]
+        _, offered, refused, before = side_by_side(
+            self._warehouse.spark,
+            self._validate,
+            lambda: row_counts(self._offered),
+            lambda: row_counts(self._refused),
+            lambda: self._stored_counts(tables),
+        )
         self._change.commit()
-        for line in report:
-            logger.info("%s", line)
+        report = []
+        for table, stored in self._stored_counts(tables).items():
+            inserted, accepted = stored - before[table], offered[table] - refused.get(table, 0)
+            report.append(
+                TableLoad(table.name, offered[table], refused.get(table, 0), inserted, accepted - inserted, stored)
+            )
+            logger.info("%s", report[-1])
         return report
 
-    def _stage(self, table: Table, offered: DataFrame, new_rows: DataFrame) -> DataFrame:
+    def _stage(self, table: Table, offered: DataFrame, new_rows: DataFrame) -> None:
         self._offered[table] = offered
         self._staged[table] = self._change.append(entry_name(table), new_rows)
-        return self._staged[table]
 
     def _whole(self, table: Table) -> DataFrame:
         stored = self._stored[table]
@@ -140,23 +149,8 @@ class Load:
             stored={table.name: rows for table, rows in self._stored.items()},
         )
 
-    def _report(self) -> list[TableLoad]:
-        """Counts of what was written, and not of what was meant to be."""
-        counted = {}
-        for table, offered in self._offered.items():
-            counted[f"{table.name} offered"] = offered
-            counted[f"{table.name} staged"] = self._staged[table]
-            counted[f"{table.name} stored"] = self._warehouse.read_or_empty(table)
-            if "reason" in offered.columns:
-                counted[f"{table.name} refused"] = offered.where(F.col("reason").isNotNull())
-        counts = row_counts(counted)
-        report = []
-        for table in sorted(self._offered, key=STAR_SCHEMA.index):
-            offered, refused, staged, stored = (
-                counts.get(f"{table.name} {kind}", 0) for kind in ("offered", "refused", "staged", "stored")
-            )
-            report.append(TableLoad(table.name, offered, refused, staged, offered - refused - staged, stored + staged))
-        return report
+    def _stored_counts(self, tables: Sequence[Table]) -> dict[Table, int]:
+        return row_counts({table: self._warehouse.read_or_empty(table) for table in tables})
 
 
 @contextmanager
@@ -217,3 +211,16 @@ def load_audit(spark: SparkSession, runs: Sequence[Sequence[TableLoad]]) -> Data
     counts = ", ".join(f"{name} bigint" for name in TableLoad._fields[1:])
     rows = [(run_no, *line) for run_no, report in enumerate(runs, 1) for line in report]
     return literal_rows(spark, rows, f"run_no int, table_name string, {counts}")
+
+
+def _as_quarantined(refused: DataFrame, table: Table) -> DataFrame:
+    """Refused rows of a file or of a feed, with the columns of their quarantine table."""
+    if "invalid_text" in refused.columns:
+        unread = F.when(F.col("invalid_fields") > 0, F.to_json("invalid_text"))
+        refused = refused.withColumn("unread_text", F.coalesce("malformed_line", unread))
+    content = [
+        F.col(field.name) if field.name in refused.columns else F.lit(None).cast(field.data_type).alias(field.name)
+        for field in table.fields
+        if field.name != "fingerprint"
+    ]
+    return refused.select(*content, F.sha2(F.to_json(F.struct(*content)), 256).alias("fingerprint"))

@@ -48,7 +48,7 @@ def category_suggestion(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
 
     scored = rows.where(~trains).select("transaction_key", "category_key", *clues)
     for clue_no, name in enumerate(clues):
-        seen = counts.where(F.col("clue_no") == clue_no).select(F.col("value").alias(name), F.col("counts").alias(f"{name}_counts"))
+        seen = counts.where(F.col("clue_no") == clue_no).drop("clue_no").toDF(name, f"{name}_counts")
         scored = lookup(scored, seen, name)
 
     priors = F.lit([weight / sum(weights) for weight in weights])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import deviation
 from tallyhouse.functions.dates import Day
 from tallyhouse.operators.ranking import equal_count_buckets
 from tallyhouse.operators.rfm import rfm_metrics
@@ -36,16 +37,11 @@ def rfm_clusters(fact: DataFrame, as_of: Day | None = None, clusters: int = 5, m
 def _standardised(metrics: DataFrame) -> DataFrame:
     """Days, log count and log spend, each with mean 0 and deviation 1. A constant one becomes 0."""
     values = dict(zip(_AXES, [F.col("days_since_last_txn").cast("double"), F.log("frequency"), F.log("monetary")]))
-    spread = metrics.agg(
-        *[
-            F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))).alias(axis)
-            for axis, value in values.items()
-        ]
-    ).first()
+    spread = metrics.agg(*[F.array(F.avg(values[axis]), deviation(values[axis])).alias(axis) for axis in _AXES]).first()
 
     def scaled(axis: str) -> Column:
-        mean, deviation = spread[axis]
-        return ((values[axis] - mean) / deviation if deviation else F.lit(0.0)).alias(axis)
+        mean, scale = spread[axis]
+        return ((values[axis] - mean) / scale if scale else F.lit(0.0)).alias(axis)
 
     return metrics.select("customer_key", "cluster_no", *map(scaled, _AXES))
 
@@ -67,7 +63,9 @@ def _assigned_to_nearest(points: DataFrame, centres: Centres) -> DataFrame:
     def squared_distance(centre: list[float]) -> str:
         return " + ".join(f"({axis} - ({at!r}D)) * ({axis} - ({at!r}D))" for axis, at in zip(_AXES, centre))
 
-    distances = points.selectExpr("customer_key", *_AXES, *[f"{squared_distance(centres[no])} AS to_{no}" for no in numbers])
+    distances = points.withColumns({f"to_{no}": F.expr(squared_distance(centres[no])) for no in numbers})
     nearest = f"least({', '.join(f'to_{no}' for no in numbers)}, double('inf'))"
     choices = " ".join(f"WHEN to_{no} THEN {no}" for no in numbers)
-    return distances.selectExpr("customer_key", *_AXES, f"CASE {nearest} {choices} END AS cluster_no", f"sqrt({nearest}) AS distance")
+    return distances.selectExpr(
+        "customer_key", *_AXES, f"CASE {nearest} {choices} END AS cluster_no", f"sqrt({nearest}) AS distance"
+    )

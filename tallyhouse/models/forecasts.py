@@ -27,20 +27,22 @@ def category_spend_forecast(fact: DataFrame, dim_category: DataFrame, start: Day
     """
     start = month_start(start)
     relevant = within_dates(fact, month_start(start, -_SEASON_MONTHS), month_end(start, months - 1))
+    spent = spend_by(relevant, "category_key", month_of("txn_date").alias("month"))
     step, spend = F.col("step"), F.col("known_spend")
     in_order = Window.partitionBy("category_key").orderBy("step")
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def fitted_line(value: Column) -> Column:
         slope = F.coalesce(F.regr_slope(value, step).over(whole_series), F.lit(0.0))
-        return F.regr_avgy(value, step).over(whole_series) + slope * (step - F.regr_avgx(value, step).over(whole_series))
+        level, middle = (mean(value, step).over(whole_series) for mean in (F.regr_avgy, F.regr_avgx))
+        return level + slope * (step - middle)
 
     has_begun = F.count("total_spend").over(in_order) > 0
     same_month = Window.partitionBy("category_key", F.month("month"))
     return (
         dim_category.withColumn("step", F.explode(F.sequence(F.lit(-_SEASON_MONTHS), F.lit(months - 1))))
         .withColumn("month", F.add_months(F.lit(start), step))
-        .join(spend_by(relevant, "category_key", month_of("txn_date").alias("month")), ["category_key", "month"], "left")
+        .join(spent, ["category_key", "month"], "left")
         .withColumn("actual_spend", money.or_zero("total_spend"))
         .withColumn("known_spend", F.when((step < 0) & has_begun, F.col("actual_spend").cast("double")))
         .withColumn("rough_trend", fitted_line(spend))
@@ -58,32 +60,32 @@ def churn_projection(fact: DataFrame, first: Day, last: Day, months_ahead: int =
     A Markov chain whose rates are pooled over all monthly moves since ``first``. Nobody joins, and
     a status from which nobody was seen to start stays as it is.
     """
-    snapshot = F.col("snapshot_date")
+    snapshot, places = F.col("snapshot_date"), range(len(CHURN_STATUSES))
 
     def customers_by_status(condition: Column) -> Column:
-        counted = F.col("customers").cast("double")
-        return F.array(
-            *[F.coalesce(F.sum(F.when(condition & (F.col("churn_status") == to), counted)), F.lit(0.0)) for to in CHURN_STATUSES]
-        )
+        cases = [F.when(condition & (F.col("churn_status") == status), F.col("customers")) for status in CHURN_STATUSES]
+        return F.array(*[F.coalesce(F.sum(case), F.lit(0.0)) for case in cases])
 
-    def rates_from(moves: Column, origin: Column) -> Column:
-        cases = F.aggregate(moves, F.lit(0.0), lambda total, moved: total + moved)
-        return F.transform(moves, lambda moved, to: F.coalesce(F.try_divide(moved, cases), (to == origin).cast("double")))
+    def moves_from(status: str) -> Column:
+        return customers_by_status((snapshot > month_start(first)) & (F.col("previous_status") == status))
+
+    def as_rates(moves: Column, origin: Column) -> Column:
+        cases = sum_of(moves[to] for to in places)
+        return F.transform(moves, lambda moved, to: F.coalesce(F.try_divide(moved, cases), (to == origin).cast("int")))
 
     def with_next_month(mixes: Column, _: Column) -> Column:
-        mix = F.element_at(mixes, -1)
-        origins = range(len(CHURN_STATUSES))
-        following = F.transform(mix, lambda _, to: sum_of(mix[origin] * F.col("rates")[origin][to] for origin in origins))
+        mix, rates = F.element_at(mixes, -1), F.col("rates")
+        following = F.transform(mix, lambda _, to: sum_of(mix[origin] * rates[origin][to] for origin in places))
         return F.array_append(mixes, following)
 
-    is_move = snapshot > month_start(first)
     chain = churn_status_history(fact, first, last).agg(
         customers_by_status(snapshot == month_start(last)).alias("now"),
-        F.array(*[customers_by_status(is_move & (F.col("previous_status") == s)) for s in CHURN_STATUSES]).alias("moves"),
+        F.array(*map(moves_from, CHURN_STATUSES)).alias("moves"),
     )
     mixes = F.aggregate(F.array_repeat(F.lit(0), months_ahead), F.array("now"), with_next_month)
+    by_status = F.map_from_arrays(F.lit(list(CHURN_STATUSES)), "mix")
     return (
-        chain.withColumn("rates", F.transform("moves", rates_from))
+        chain.withColumn("rates", F.transform("moves", as_rates))
         .select(F.posexplode(mixes).alias("months_ahead", "mix"))
-        .select("months_ahead", F.explode(F.map_from_arrays(F.lit(list(CHURN_STATUSES)), "mix")).alias("churn_status", "expected_customers"))
+        .select("months_ahead", F.explode(by_status).alias("churn_status", "expected_customers"))
     )

@@ -29,7 +29,8 @@ class CellTree:
             is_right = points > medians
             right_sizes = is_right.sum(axis=0)
             smaller_side = np.minimum(right_sizes, len(points) - right_sizes)
-            merit = np.where(smaller_side >= min_points, np.abs(points - medians).mean(axis=0) * weights * smaller_side, 0)
+            spread = np.abs(points - medians).mean(axis=0) * weights
+            merit = np.where(smaller_side >= min_points, spread * smaller_side, 0)
             if merit.any():
                 axis = merit.argmax()
                 self.axes[node], self.cuts[node] = axis, medians[axis]
@@ -62,7 +63,9 @@ class CellTree:
         return rows, nodes
 
 
-def nearest(points: np.ndarray, candidates: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    points: np.ndarray, candidates: np.ndarray, weights: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the row numbers and distances of its ``count`` nearest candidates. Ties go to the earlier row."""
     count = min(count, len(candidates))
     found = np.zeros((len(points), count), dtype=np.int64)
@@ -71,7 +74,7 @@ def nearest(points: np.ndarray, candidates: np.ndarray, weights: np.ndarray, cou
     step = _BLOCK // (len(candidates) + 1) + 1
     for start in range(0, len(points), step):
         block = slice(start, start + step)
-        squared = sum(((points[block, axis, None] - values) * weights[axis]) ** 2 for axis, values in enumerate(by_axis))
+        squared = sum(((points[block, axis, None] - at) * weights[axis]) ** 2 for axis, at in enumerate(by_axis))
         rows = np.arange(len(squared))
         for place in range(count):
             best = squared.argmin(axis=1)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
+from tallyhouse.functions.columns import deviation
 from tallyhouse.models import geometry
 from tallyhouse.sources.scratch import checkpoint
 
@@ -65,8 +66,7 @@ def lookalike_borrowers(
 
 def _weights(covered: DataFrame) -> np.ndarray:
     """One over each measure's standard deviation, or 0 for a constant measure."""
-    deviations = covered.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in MEASURES]).first()
-    return np.array([1 / deviation if deviation else 0.0 for deviation in deviations])
+    return np.array([1 / scale if scale else 0.0 for scale in covered.agg(*map(deviation, MEASURES)).first()])
 
 
 def _cell_tree(borrowers: DataFrame, weights: np.ndarray, matches: int, borrowers_per_cell: int) -> geometry.CellTree:
@@ -98,7 +98,9 @@ def _in_nearby_cells(seekers: DataFrame, tree: geometry.CellTree) -> DataFrame:
     return seekers.mapInPandas(place, seekers.schema)
 
 
-def _search(seekers: DataFrame, borrowers: DataFrame, tree: geometry.CellTree, matches: int, seekers_per_search: int) -> DataFrame:
+def _search(
+    seekers: DataFrame, borrowers: DataFrame, tree: geometry.CellTree, matches: int, seekers_per_search: int
+) -> DataFrame:
     """Each seeker's nearest borrowers in its ``cell`` and within its ``radius``, which shrinks to the last of them.
 
     The seekers of a crowded cell are split into shards, each of which gets a copy of the cell's borrowers.

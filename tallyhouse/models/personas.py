@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
+from tallyhouse.functions import labels, money
 from tallyhouse.models import topics
 from tallyhouse.models.categories import listed_categories
 from tallyhouse.operators.frames import of_customers
@@ -19,8 +19,8 @@ from tallyhouse.sources.scratch import checkpoint
 # Tasks carry the topic code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(topics)
 
-# The channels that are told apart, in any case and padding. The first stands for all that are not listed.
-CHANNELS = ("other channels", "POS", "Online", "Mobile", "ATM", "Branch", "ACH")
+# Indexed by channel number.
+_CHANNELS = ("other channels", *labels.CHANNELS)
 
 # A customer weighs as at most this many debits, so that a pooled account does not get a persona to itself.
 _MAX_WEIGHT = 200.0
@@ -38,14 +38,14 @@ def spending_personas(
     common, and named for the habits that most set them apart.
     """
     categories = listed_categories(dim_category)
-    habits = [f"{category} by {channel}" for category in categories.values() for channel in CHANNELS]
+    habits = [f"{category} by {channel}" for category in categories.values() for channel in _CHANNELS]
     customers = checkpoint(
         _habit_counts(fact, list(categories))
         .join(dim_customer, "customer_key")
         .select("customer_id", "segment", "habits", "debits")
     )
     usage = topics.fit(_co_occurrence(customers, len(habits)), personas, seed)
-    names = F.lit([", ".join(habits[no] for no in numbers) for numbers in topics.telling_habits(usage, _HABITS_IN_NAME)])
+    names = F.lit([", ".join(habits[no] for no in row) for row in topics.telling_habits(usage, _HABITS_IN_NAME)])
 
     @F.pandas_udf("array<double>")
     def mix(own_habits: pd.Series, debits: pd.Series) -> pd.Series:
@@ -68,12 +68,11 @@ def spending_personas(
 def _habit_counts(fact: DataFrame, category_keys: Sequence[int]) -> DataFrame:
     """Per customer, its habits' numbers and their debits. The lists have at most one entry per category and channel."""
     category_no = F.array_position(F.lit(list(category_keys)).cast("array<bigint>"), F.col("category_key")) - 1
-    listed = F.lit([name.lower() for name in CHANNELS[1:]])
-    channel_no = F.coalesce(F.array_position(listed, F.lower(F.trim("channel"))), F.lit(0))
+    habit = category_no.cast("int") * len(_CHANNELS) + labels.channel_no("channel")
     return (
         of_customers(fact)
         .where(money.is_spending() & F.col("category_key").isin(*category_keys))
-        .groupBy("customer_key", (category_no * len(CHANNELS) + channel_no).cast("int").alias("habit"))
+        .groupBy("customer_key", habit.alias("habit"))
         .count()
         .groupBy("customer_key")
         .agg(F.collect_list(F.struct("habit", "count")).alias("usage"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -16,6 +16,8 @@ from tallyhouse.functions.dates import Day, days_since, to_day
 from tallyhouse.functions.labels import CHURN_DAYS
 from tallyhouse.models.regression import fit_and_score, is_held_out
 from tallyhouse.operators.frames import of_customers
+from tallyhouse.operators.lifecycle import cross_sell
+from tallyhouse.operators.ranking import assign_surrogate_keys, equal_count_buckets
 
 # The kinds of employment and of account that get a feature of their own.
 EMPLOYMENT_STATUSES = ("Employed", "Self-Employed", "Unemployed", "Retired", "Student")
@@ -50,7 +52,8 @@ def customer_spend_prediction(fact: DataFrame, dim_customer: DataFrame, start: D
 
     def spend_between(first_month: int, end_month: int) -> Column:
         first, end = F.add_months(F.lit(start), first_month), F.add_months(F.lit(start), end_month)
-        return money.or_zero(money.total(F.when((F.col("txn_date") >= first) & (F.col("txn_date") < end), money.spent())))
+        within = (F.col("txn_date") >= first) & (F.col("txn_date") < end)
+        return money.or_zero(money.total(F.when(within, money.spent())))
 
     outcomes = [spend_between(-months, 0).alias("previous_spend"), spend_between(0, months).alias("actual_spend")]
     customers = _history(fact, dim_customer, start - timedelta(days=1), *outcomes)
@@ -67,6 +70,37 @@ def loan_propensity(dim_customer: DataFrame) -> DataFrame:
     return scored.withColumnRenamed("prediction", "propensity")
 
 
+def ranked_leads(fact: DataFrame, dim_customer: DataFrame, as_of: Day | None = None) -> DataFrame:
+    """The loan leads as one call list: by priority, and within a priority by propensity."""
+    leads = cross_sell(fact, dim_customer, as_of).join(loan_propensity(dim_customer), "customer_id")
+    shown = leads.select("customer_id", "customer_name", "cross_sell_priority", "propensity")
+    order = ["cross_sell_priority", "reluctance", "customer_id"]
+    ranked = assign_surrogate_keys(shown.withColumn("reluctance", -F.col("propensity")), "call_order", order)
+    return ranked.drop("reluctance")
+
+
+def lift_by_decile(scored: DataFrame, chance: str, outcome: str) -> DataFrame:
+    """How well a predicted chance does on the held-out customers, per tenth of them, likeliest first.
+
+    ``predicted_rate`` beside ``actual_rate`` shows whether the chances can be taken at face value.
+    ``captured_pct`` is the share of all outcomes that contacting the tenths so far would reach.
+    """
+    held_out = scored.where(F.col("held_out") & F.col(outcome).isNotNull()).select("customer_id", chance, outcome)
+    deciles = (
+        equal_count_buckets(held_out, {"decile": -F.col(chance)}, "customer_id", 10)
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(outcome).alias("outcomes"),
+            F.avg(chance).alias("predicted_rate"),
+            F.avg(F.col(outcome).cast("int")).alias("actual_rate"),
+        )
+    )
+    # These windows see ten rows.
+    so_far, overall = (F.sum("outcomes").over(rows) for rows in (Window.orderBy("decile"), Window.partitionBy()))
+    return deciles.withColumn("captured_pct", money.percent(so_far, overall)).orderBy("decile")
+
+
 def _for_training(outcome: Column) -> Column:
     return F.when(~F.col("held_out"), outcome)
 

@@ -10,15 +10,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import deviation
 from tallyhouse.sources.scratch import cached, checkpoint
 
-# A feature is cut off this many standard deviations from its mean, so that a mistyped age or income cannot steer the fit.
+# A feature is cut off this many standard deviations from its mean, so that a mistyped income cannot steer the fit.
 _CLIP = 4.0
 _RIDGE = 0.001
 
 
 def is_held_out(identifier: str) -> Column:
-    """Every fifth id is kept from training, so that a model can be judged on rows that it has not seen."""
+    """Every fifth id is kept from training, so that a model can be measured on rows that it has not seen."""
     return F.col(identifier) % 5 == 0
 
 
@@ -44,7 +45,7 @@ def fit_and_score(
         examples.where(is_labelled)
         .unpivot([], ["label", *names], "name", "value")
         .groupBy("name")
-        .agg(F.avg("value").alias("mean"), F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("scale"))
+        .agg(F.avg("value").alias("mean"), deviation("value").alias("scale"))
     )
     spread = {row.name: row for row in one_row_per_column.collect()}
     varying = [name for name in names if name in spread and spread[name].scale]

@@ -48,7 +48,9 @@ def flags_of_activity(
     )
 
 
-def winback_list(fact: DataFrame, dim_customer: DataFrame, as_of: Day | None = None, per_segment: int = 100) -> DataFrame:
+def winback_list(
+    fact: DataFrame, dim_customer: DataFrame, as_of: Day | None = None, per_segment: int = 100
+) -> DataFrame:
     """The highest-spending at-risk customers of each income segment, in the order in which to call them."""
     at_risk = with_churn_status(customer_activity(fact), as_of).where(F.col("churn_status") == AT_RISK)
     # Spark applies a rank limit of up to 1,000 within each task, so a segment is never gathered whole.
@@ -92,10 +94,10 @@ def churn_status_history(fact: DataFrame, first: Day, last: Day, days: Sequence[
         .where(F.col("first_snapshot") <= F.col("last_snapshot"))
     )
     month_earlier = F.add_months(snapshot, -1)
-    previous_status = F.when(month_earlier > last_day, status_on(month_earlier, last_day)).otherwise(F.col("status_before"))
+    previous = F.when(month_earlier > last_day, status_on(month_earlier, last_day)).otherwise(F.col("status_before"))
     return (
         stretches.withColumn("snapshot_date", F.explode(months_from_to("first_snapshot", "last_snapshot")))
-        .groupBy(snapshot, previous_status.alias("previous_status"), status_on(snapshot, last_day).alias("churn_status"))
+        .groupBy(snapshot, previous.alias("previous_status"), status_on(snapshot, last_day).alias("churn_status"))
         .agg(F.sum("count").alias("customers"))
     )
 
@@ -115,11 +117,14 @@ def dormancy_spells(fact: DataFrame, as_of: Day | None = None, min_days: int = C
         .withColumn("returned_on", F.lead("first_active").over(in_order))
         .withColumn("silent_days", F.datediff(F.coalesce("returned_on", as_of_day(as_of)), "last_active"))
         .where(F.col("silent_days") >= min_days)
-        .select("customer_key", F.row_number().over(in_order).alias("spell_no"), "last_active", "returned_on", "silent_days")
+        .withColumn("spell_no", F.row_number().over(in_order))
+        .select("customer_key", "spell_no", "last_active", "returned_on", "silent_days")
     )
 
 
-def rolling_active_customers(fact: DataFrame, start: Day, end: Day, spans: Sequence[int] = (1, *CHURN_DAYS)) -> DataFrame:
+def rolling_active_customers(
+    fact: DataFrame, start: Day, end: Day, spans: Sequence[int] = (1, *CHURN_DAYS)
+) -> DataFrame:
     """For every day from ``start`` to ``end``, the exact number of customers active in the last ``spans`` days.
 
     A customer enters the count on an active day, and leaves it a span later or on its next active
@@ -140,7 +145,9 @@ def rolling_active_customers(fact: DataFrame, start: Day, end: Day, spans: Seque
     steps = visits.withColumn("span", each_span).select(
         "span", F.stack(F.lit(2), "txn_date", "count", leaves_on, -F.col("count")).alias("report_date", "step")
     )
-    every_day = days_from_to(fact.sparkSession, start, end, "report_date").withColumns({"span": each_span, "step": F.lit(0)})
+    every_day = days_from_to(fact.sparkSession, start, end, "report_date").withColumns(
+        {"span": each_span, "step": F.lit(0)}
+    )
     return (
         steps.unionByName(every_day)
         .groupBy("span", "report_date")

@@ -248,10 +248,11 @@ def growth_accounting(fact: DataFrame) -> DataFrame:
     # From here on there is one row per month. Each stands in for the empty months that follow it.
     last_covered = F.add_months(F.lead("activity_month").over(Window.orderBy("activity_month")), -1)
     covered = F.posexplode(months_from_to("activity_month", "last_covered")).alias("months_empty", "month")
+    is_own_month = F.col("months_empty") == 0
     every_month = (
         monthly.withColumn("last_covered", F.coalesce(last_covered, "activity_month"))
         .select("*", covered)
-        .select("month", *[F.when(F.col("months_empty") == 0, F.col(n)).otherwise(0).alias(n) for n in monthly.columns[1:]])
+        .select("month", *[F.when(is_own_month, F.col(name)).otherwise(0).alias(name) for name in monthly.columns[1:]])
     )
     active_before = F.lag("active_customers", default=0).over(Window.orderBy("month"))
     return every_month.withColumn("lapsed_customers", active_before - F.col("retained_customers")).orderBy("month")
@@ -266,9 +267,8 @@ def _per_customer_month(fact: DataFrame, *measures: Column) -> DataFrame:
 
 
 def _with_cohort(months: DataFrame) -> DataFrame:
-    return months.withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_key"))).withColumn(
-        "month_number", months_apart("cohort_month", "activity_month")
-    )
+    with_cohort = months.withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_key")))
+    return with_cohort.withColumn("month_number", months_apart("cohort_month", "activity_month"))
 
 
 def _month_columns(frame: DataFrame) -> list[str]:

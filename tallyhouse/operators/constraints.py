@@ -90,6 +90,8 @@ def enforce_constraints(
     tables: Mapping[str, DataFrame], rules: Sequence[Rule], stored: Mapping[str, DataFrame] | None = None
 ) -> None:
     """Raise ``ConstraintViolation`` if any rule is broken."""
+    if not rules:
+        return
     broken = check_constraints(tables, rules, stored).where(F.col("violations") > 0).collect()
     if broken:
         raise ConstraintViolation({(row.table_name, row.column_name, row.rule_name): row.violations for row in broken})

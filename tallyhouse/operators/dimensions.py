@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
@@ -114,7 +114,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     return picked.withColumns({name: F.col("_first")[name] for name in others}).select(*rows.columns)
 
 
-def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def insert_if_absent(
+    existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
     """The incoming rows to append to a table with unique keys: stored rows win, then each key's first row."""
     firsts = first_per_key(incoming, keys, order_by)
     return firsts.join(existing.select(*keys), list(keys), "left_anti").select(*incoming.columns)
@@ -156,3 +158,32 @@ def merge_customers(dim_customer: DataFrame, lines: DataFrame) -> DataFrame:
     absent = latest.join(dim_customer.select("customer_id"), "customer_id", "left_anti")
     inserted = assign_surrogate_keys(absent, "customer_key", ["customer_id"], next_key(dim_customer, "customer_key"))
     return stored.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
+
+
+def customer_history(dim_customer: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every version of every customer, with the days on which it was the one known to the bank.
+
+    The dimension keeps one version only, so it cannot say what segment or score somebody had at the
+    time of a transaction. ``valid_from`` is a delivery's day, or null for the stored version;
+    ``valid_until`` is the day of the next change, or null. Of a customer's acceptable lines in one
+    delivery the last counts, and one that changes nothing makes no version.
+    """
+    dated = acceptable_customers(lines).where(F.col("delivered_on").isNotNull())
+    conformed = conform_customers(dated, keep=["line_no", "delivered_on"])
+    delivered = first_per_key(conformed, ["customer_id", "delivered_on"], [-F.col("line_no")]).drop("line_no")
+
+    # The window holds at most one row per delivery.
+    in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("delivered_on"))
+    return (
+        delivered.unionByName(dim_customer.drop("customer_key"), allowMissingColumns=True)
+        .select("customer_id", "delivered_on", F.struct(*_CUSTOMER_ATTRIBUTES).alias("version"))
+        .withColumn("is_repeat", F.col("version").eqNullSafe(F.lag("version").over(in_order)))
+        .where(~F.col("is_repeat"))
+        .select(
+            "customer_id",
+            F.row_number().over(in_order).alias("version_no"),
+            F.col("delivered_on").alias("valid_from"),
+            F.lead("delivered_on").over(in_order).alias("valid_until"),
+            "version.*",
+        )
+    )

@@ -1,18 +1,22 @@
-"""Judging transaction deliveries: which commit, which rows must wait, and which contradict stored ones."""
+"""Screening transaction deliveries: which commit, which rows must wait, and which contradict stored ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import money
 from tallyhouse.functions.columns import too_long
+from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.facts import any_null, in_calendar, resolve_keys
 from tallyhouse.operators.joins import absent_from, lookup, possible_matches
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
 from tallyhouse.sources.scratch import checkpoint
 
 
-def judge_rows(feed: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def screen_rows(
+    feed: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """The rows that belong to a delivery, with their warehouse keys and a ``verdict``.
 
     A row of an unknown customer or category is merely ``skipped``, since that may be delivered
@@ -30,10 +34,10 @@ def judge_rows(feed: DataFrame, dim_customer: DataFrame, dim_category: DataFrame
     return resolve_keys(delivered, dim_customer, dim_category).withColumn("verdict", verdict)
 
 
-def judge_deliveries(judged_rows: DataFrame) -> DataFrame:
+def screen_deliveries(screened: DataFrame) -> DataFrame:
     """One row per delivery with its counts. It is ``committed`` if no row is fatal."""
     fatal = F.count_if(F.col("verdict") == "fatal")
-    return judged_rows.groupBy("delivered_on").agg(
+    return screened.groupBy("delivered_on").agg(
         (fatal == 0).alias("committed"),
         F.count("*").alias("rows_offered"),
         fatal.alias("rows_fatal"),
@@ -41,14 +45,14 @@ def judge_deliveries(judged_rows: DataFrame) -> DataFrame:
     )
 
 
-def rows_to_insert(judged_rows: DataFrame, deliveries: DataFrame, fact: DataFrame) -> DataFrame:
+def rows_to_insert(screened: DataFrame, deliveries: DataFrame, fact: DataFrame) -> DataFrame:
     """What loading the committed deliveries one after another, in date order, would insert.
 
     A delivery adds an id only if nothing before it did. That is the same as keeping each new id's
     rows from the first committed delivery that has it, so any number of deliveries takes one pass.
     """
     committed = deliveries.where("committed").select("delivered_on")
-    sound = lookup(judged_rows.where(F.col("verdict") == "sound"), committed, "delivered_on", "left_semi")
+    sound = lookup(screened.where(F.col("verdict") == "sound"), committed, "delivered_on", "left_semi")
     redelivered = checkpoint(
         sound.groupBy("transaction_id")
         .agg(F.min("delivered_on").alias("first_delivery"), F.max("delivered_on").alias("last_delivery"))
@@ -112,3 +116,29 @@ def reconcile_feed(feed: DataFrame, fact: DataFrame) -> DataFrame:
         .where(F.col("feed_rows") > 0)
         .withColumn("outcome", outcome)
     )
+
+
+def delivery_lateness(feed: DataFrame, calendar: Calendar = CALENDAR, due_days: int = 7) -> DataFrame:
+    """Per delivery, how long its transactions took to arrive, which says how long a month's figures keep moving.
+
+    A row is late after ``due_days``. ``months_reopened`` counts the months before the delivery's own
+    that its late rows fall into.
+    """
+    delay = F.datediff("delivered_on", "txn_date")
+    is_late = delay > due_days
+    reopened = F.when(is_late & (F.col("txn_date") < month_of("delivered_on")), month_of("txn_date"))
+    return (
+        feed.where(F.col("delivered_on").isNotNull() & in_calendar(calendar))
+        .groupBy("delivered_on", "txn_date")
+        .count()
+        .groupBy("delivered_on")
+        .agg(
+            F.sum("count").alias("transactions"),
+            F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late_transactions"),
+            F.percentile(delay, 0.5, F.col("count")).alias("median_delay"),
+            F.max(delay).alias("longest_delay"),
+            F.count_distinct(reopened).alias("months_reopened"),
+        )
+        .withColumn("late_pct", money.percent("late_transactions", "transactions"))
+        .orderBy("delivered_on")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import Day, month_start, to_day
 from tallyhouse.schema import MONTH_PARTITION
 
+Key = TypeVar("Key")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -36,10 +39,11 @@ def days_from_to(spark: SparkSession, start: Day, end: Day, name: str) -> DataFr
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+def row_counts(frames: Mapping[Key, DataFrame]) -> dict[Key, int]:
     """The number of rows of each DataFrame, from a single job."""
-    tagged = union_all(frame.select(F.lit(name).alias("name")) for name, frame in frames.items())
-    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
+    tagged = [frame.select(F.lit(no).alias("no")) for no, frame in enumerate(frames.values())]
+    counts = dict(union_all(tagged).groupBy("no").count().collect()) if tagged else {}
+    return {key: counts.get(no, 0) for no, key in enumerate(frames)}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,8 @@ MIN_TENURE = 6
 
 def with_tenure(customers: DataFrame, as_of: Day | None = None) -> DataFrame:
     """Add ``tenure_months``, ``avg_monthly_transactions`` and ``status`` to customers joined to their activity."""
-    return customers.withColumn("tenure_months", completed_months("account_created_date", as_of_day(as_of))).withColumns(
+    tenure = completed_months("account_created_date", as_of_day(as_of))
+    return customers.withColumn("tenure_months", tenure).withColumns(
         {
             "avg_monthly_transactions": money.ratio("total_transactions", F.greatest("tenure_months", F.lit(1)), 20, 1),
             "status": labels.churn_status(days_since("last_txn_date", as_of)),

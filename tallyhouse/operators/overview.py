@@ -65,7 +65,9 @@ def risk_value_overview(fact: DataFrame, dim_customer: DataFrame, as_of: Day | N
     )
 
 
-def customer_360(fact: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, as_of: Day | None = None) -> DataFrame:
+def customer_360(
+    fact: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, as_of: Day | None = None
+) -> DataFrame:
     """One row per customer with activity, cohort, top category, churn status, RFM segment and loan priority.
 
     All of it comes from one scan of the fact table. A customer that a report would leave out has

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import quoted, whole_quotient
+from tallyhouse.functions.columns import deviation, quoted, whole_quotient
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.quantiles import QUARTILES, describe, tally
 
@@ -36,7 +36,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``column_profile`` of each named table."""
-    return union_all(column_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    return union_all(column_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
 def missing_values(table: DataFrame) -> DataFrame:
@@ -134,7 +134,9 @@ def histogram(table: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
     )
 
 
-def customer_histograms(dim_customer: DataFrame, markers: Mapping[str, str] = HISTOGRAM_MARKERS, bins: int = 20) -> DataFrame:
+def customer_histograms(
+    dim_customer: DataFrame, markers: Mapping[str, str] = HISTOGRAM_MARKERS, bins: int = 20
+) -> DataFrame:
     """Customers per bin of each column in ``markers``, with that column's ``mean`` or ``median`` to mark."""
     by_median = F.col("column_name").isin([name for name, kind in markers.items() if kind == "median"])
     marker = central_tendency(dim_customer, list(markers)).select(
@@ -159,21 +161,19 @@ def value_counts(table: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlations(table: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson's correlation of each pair of columns, over the ``observations`` in which both are present.
 
-    It is null if either column is constant among them. That is told from the extremes, since a
-    variance computed in doubles need not come out as exactly zero.
+    It is null if either column is constant among them.
     """
     values = {name: _value(table, name).cast("double") for name in cols}
     pairs = [part for a, b in combinations(cols, 2) for part in (F.lit(a), F.lit(b), values[a], values[b])]
     stacked = table.select(F.stack(F.lit(len(pairs) // 4), *pairs).alias("measure_a", "measure_b", "a", "b"))
     x, y = F.when(F.col("b").isNotNull(), F.col("a")), F.when(F.col("a").isNotNull(), F.col("b"))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     every_pair = literal_rows(table.sparkSession, list(combinations(cols, 2)), "measure_a string, measure_b string")
     return (
         stacked.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("measure_a", "measure_b")
         .agg(
             F.count(x).alias("observations"),
-            F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("correlation"),
+            F.try_divide(F.covar_pop(x, y), deviation(x) * deviation(y)).alias("correlation"),
         )
     )
 

@@ -55,9 +55,10 @@ def equal_count_buckets(rows: DataFrame, measures: Mapping[str, Column], key: st
     """
     rows = checkpoint(rows)
     names = list(measures)
+    own_values = [F.when(F.col("_measure") == no, measures[name]).alias(name) for no, name in enumerate(names)]
     stacked = (
         rows.withColumn("_measure", F.explode(F.lit(list(range(len(names))))))
-        .select("_measure", *[F.when(F.col("_measure") == no, measures[name]).alias(name) for no, name in enumerate(names)], key)
+        .select("_measure", *own_values, key)
         .dropna(how="all", subset=names)
     )
     in_ranges = _sorted_into_ranges(stacked, stacked.columns)

@@ -62,7 +62,8 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = 1000) -> DataFrame:
     metrics = checkpoint(metrics)
     shares = [bucket / _BUCKETS for bucket in range(1, _BUCKETS)]
     values = {score: F.col(measure).cast("double") for score, measure in _MEASURES.items()}
-    cut_offs = metrics.agg(*[F.percentile_approx(values[score], shares, accuracy).alias(score) for score in values]).first()
+    estimates = [F.percentile_approx(value, shares, accuracy).alias(score) for score, value in values.items()]
+    cut_offs = metrics.agg(*estimates).first()
     buckets = {
         score: sum_of((value > cut_off).cast("int") for cut_off in cut_offs[score] or []) + 1
         for score, value in values.items()
@@ -138,7 +139,8 @@ def rfm_migration(fact: DataFrame, earlier: Day, later: Day) -> DataFrame:
 
     debits = of_customers(fact).where(money.is_spending() & (F.col("txn_date") < days["to"]))
     metrics = debits.groupBy("customer_key").agg(*measures("from"), *measures("to"))
-    buckets = equal_count_buckets(metrics, {name: F.col(name) for name in metrics.columns[1:]}, "customer_key", _BUCKETS)
+    in_place = {name: F.col(name) for name in metrics.drop("customer_key").columns}
+    buckets = equal_count_buckets(metrics, in_place, "customer_key", _BUCKETS)
     return buckets.groupBy(
         F.coalesce(segment("from"), F.lit("Unscored")).alias("from_segment"), segment("to").alias("to_segment")
     ).agg(F.count("*").alias("customers"))

@@ -10,8 +10,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
-from tallyhouse.functions.dates import Day
+from tallyhouse.functions import labels, money
+from tallyhouse.functions.dates import Day, month_of
 from tallyhouse.operators.frames import of_customers, within_dates
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import QUARTILES, describe, tally
@@ -91,6 +91,17 @@ def customer_category_mix(fact: DataFrame, dim_customer: DataFrame, dim_category
     )
 
 
+def channel_mix(fact: DataFrame) -> DataFrame:
+    """Each month's spending by channel, with the channel's shares. Variant spellings count as their channel."""
+    as_spelt = spend_by(fact, month_of("txn_date").alias("month"), "channel")
+    month = Window.partitionBy("month")
+    return (
+        regroup_spend(as_spelt, "month", labels.channel_label("channel").alias("channel"))
+        .withColumn("transactions_pct", money.percent("transactions", F.sum("transactions").over(month)))
+        .withColumn("spend_pct", money.percent("total_spend", F.sum("total_spend").over(month)))
+    )
+
+
 def spend_cube(fact: DataFrame, dim_customer: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Spending and exact customer counts by segment, category group and channel, with every subtotal.
 
@@ -142,7 +153,7 @@ def spend_concentration(fact: DataFrame) -> DataFrame:
         )
     )
     # These windows see ten rows.
-    overall, so_far = F.sum("total_spend").over(Window.partitionBy()), F.sum("total_spend").over(Window.orderBy("decile"))
+    overall, so_far = (F.sum("total_spend").over(rows) for rows in (Window.partitionBy(), Window.orderBy("decile")))
     return deciles.withColumns(
         {"share_pct": money.percent("total_spend", overall), "cumulative_pct": money.percent(so_far, overall)}
     ).orderBy("decile")

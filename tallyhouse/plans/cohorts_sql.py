@@ -66,7 +66,8 @@ GROUP BY customer_key, streak"""
 GROWTH_ACCOUNTING = f"""
 WITH active AS ({ACTIVE_MONTHS}),
 months AS (
-    SELECT unnest(generate_series(min(activity_month), max(activity_month), INTERVAL 1 MONTH))::DATE AS month FROM active
+    SELECT unnest(generate_series(min(activity_month), max(activity_month), INTERVAL 1 MONTH))::DATE AS month
+    FROM active
 ), states AS (
     SELECT month, cohort_month = month AS is_new, this.customer_key IS NOT NULL AS is_active,
            previous.customer_key IS NOT NULL AS was_active

@@ -68,6 +68,12 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert_customers(warehouse, warehouse.read(CUSTOMER_FEED))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's stored and delivered versions, with the days on which each held."""
+    warehouse = Warehouse(spark, data_dir)
+    return dimensions.customer_history(warehouse.customers, warehouse.read(CUSTOMER_FEED))
+
+
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of delivered customers that share an email or phone, directly or through others."""
     return households.linked_customers(Warehouse(spark, data_dir).read(CUSTOMER_FEED))

@@ -25,7 +25,8 @@ SELECT category_key::BIGINT AS category_key, category_name, category_group,
 FROM (VALUES {", ".join(str((key, *category)) for key, category in enumerate(DEFAULT_CATEGORIES, 1))})
     categories(category_key, category_name, category_group)"""
 
-INCOME_SEGMENT = f"SELECT line_no, customer_id, annual_income, {common_sql.INCOME_SEGMENT} AS segment FROM customer_feed"
+INCOME_SEGMENT = f"""
+SELECT line_no, customer_id, annual_income, {common_sql.INCOME_SEGMENT} AS segment FROM customer_feed"""
 
 CREDIT_TIER = """
 SELECT customer_id, credit_score,
@@ -50,7 +51,8 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no) = 1"""
 
 INSERT_NEW_CUSTOMERS = f"""
 SELECT * FROM dim_customer
-UNION ALL SELECT {_HIGHEST_KEY} + row_number() OVER (ORDER BY line_no), * EXCLUDE (line_no) FROM ({NEW_CUSTOMER_LINES})"""
+UNION ALL SELECT {_HIGHEST_KEY} + row_number() OVER (ORDER BY line_no), * EXCLUDE (line_no)
+FROM ({NEW_CUSTOMER_LINES})"""
 
 UPSERT_CUSTOMERS = f"""
 WITH latest AS (
@@ -64,6 +66,22 @@ UNION ALL SELECT *, 'unchanged' FROM dim_customer ANTI JOIN updated USING (custo
 UNION ALL SELECT {_HIGHEST_KEY} + row_number() OVER (ORDER BY customer_id), *, 'inserted'
 FROM latest ANTI JOIN dim_customer USING (customer_id)"""
 
+CUSTOMER_HISTORY = f"""
+WITH known AS (
+    SELECT NULL::DATE AS valid_from, * EXCLUDE (customer_key) FROM dim_customer
+    UNION ALL SELECT delivered_on, {_CONFORMED}
+    FROM customer_feed WHERE {CUSTOMER_LINE_FITS} AND delivered_on IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id, delivered_on ORDER BY line_no DESC) = 1
+), changes AS (
+    FROM known
+    EXCEPT SELECT lead(valid_from, 1, DATE 'infinity') OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST),
+                  * EXCLUDE (valid_from)
+    FROM known
+)
+SELECT customer_id, (row_number() OVER w)::INT AS version_no, valid_from, lead(valid_from) OVER w AS valid_until,
+       * EXCLUDE (customer_id, valid_from)
+FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)"""
+
 LINKED_CUSTOMERS = """
 WITH RECURSIVE contacts AS (
     SELECT customer_id,

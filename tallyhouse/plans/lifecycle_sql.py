@@ -119,7 +119,8 @@ SELECT customer_id, txn_date, transactions, net_amount,
        current_balance - sum(net_amount) OVER (PARTITION BY customer_key)
            + sum(net_amount) OVER (PARTITION BY customer_key ORDER BY txn_date) AS closing_balance
 FROM (
-    SELECT customer_key, txn_date, count(*) AS transactions, sum(amount) AS net_amount FROM fact_transaction GROUP BY ALL
+    SELECT customer_key, txn_date, count(*) AS transactions, sum(amount) AS net_amount
+    FROM fact_transaction GROUP BY ALL
 ) JOIN dim_customer USING (customer_key)"""
 
 CUSTOMER_360 = f"""

@@ -34,6 +34,12 @@ def loan_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.loan_propensity(Warehouse(spark, data_dir).customers)
 
 
+def ranked_leads(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DATE) -> DataFrame:
+    """The loan leads in the order in which to call them: by priority, then by propensity."""
+    warehouse = Warehouse(spark, data_dir)
+    return predictions.ranked_leads(warehouse.fact, warehouse.customers, as_of)
+
+
 def churn_prediction(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DATE) -> DataFrame:
     """Each customer's chance, as seen 90 days ago, of going silent, beside what happened."""
     warehouse = Warehouse(spark, data_dir)
@@ -41,6 +47,11 @@ def churn_prediction(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DAT
     return predictions.churn_prediction(warehouse.fact, warehouse.customers, cut_off)
 
 
+def churn_prediction_lift(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DATE) -> DataFrame:
+    """What share of those who went silent the churn model's likeliest tenths would have reached."""
+    return predictions.lift_by_decile(churn_prediction(spark, data_dir, as_of), "churn_probability", "churned")
+
+
 def customer_spend_prediction(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DATE) -> DataFrame:
     """Each customer's spending in the last three months as predicted before them, beside the actual."""
     warehouse = Warehouse(spark, data_dir)
@@ -59,6 +70,6 @@ def churn_projection(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DAT
 
 
 def category_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category for transactions without one, and for held-out ones to judge the model by."""
+    """A suggested category for transactions without one, and for held-out ones to measure the model by."""
     warehouse = Warehouse(spark, data_dir)
     return categories.category_suggestion(warehouse.fact, warehouse.categories)

@@ -48,6 +48,8 @@ def rfm_churn_matrix(spark: SparkSession, data_dir: str, as_of: Day = REPORT_DAT
     return rfm.rfm_churn_matrix(Warehouse(spark, data_dir).fact, as_of)
 
 
-def rfm_migration(spark: SparkSession, data_dir: str, earlier: Day = _A_YEAR_EARLIER, as_of: Day = REPORT_DATE) -> DataFrame:
+def rfm_migration(
+    spark: SparkSession, data_dir: str, earlier: Day = _A_YEAR_EARLIER, as_of: Day = REPORT_DATE
+) -> DataFrame:
     """How customers moved between segments from one day to another."""
     return rfm.rfm_migration(Warehouse(spark, data_dir).fact, earlier, as_of)

@@ -68,6 +68,11 @@ def customer_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.customer_category_mix(warehouse.fact, warehouse.customers, warehouse.categories)
 
 
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How spending moves between channels from month to month."""
+    return spending.channel_mix(Warehouse(spark, data_dir).fact)
+
+
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by income segment, category group and channel, with every subtotal."""
     warehouse = Warehouse(spark, data_dir)

@@ -85,6 +85,17 @@ FROM (
     WHERE amount < 0 GROUP BY ALL
 )"""
 
+CHANNEL_MIX = f"""
+SELECT *, {percent("transactions", "sum(transactions) OVER (PARTITION BY month)")} AS transactions_pct,
+       {percent("total_spend", "sum(total_spend) OVER (PARTITION BY month)")} AS spend_pct
+FROM (
+    SELECT {MONTH} AS month, coalesce(label, 'Other') AS channel, count(*) AS transactions, {SPEND} AS total_spend
+    FROM fact_transaction
+    LEFT JOIN (SELECT unnest(['POS', 'Online', 'Mobile', 'ATM', 'Branch', 'ACH']) AS label)
+        ON lower(label) = lower(trim(channel, ' '))
+    WHERE amount < 0 GROUP BY month, label
+)"""
+
 SPEND_CUBE = """
 SELECT grouping(segment, category_group, channel)::INT AS rolled_up, segment, category_group, channel,
        count(*) AS transactions, count(DISTINCT customer_key) AS customers, sum(-amount) AS total_spend

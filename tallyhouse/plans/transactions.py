@@ -89,6 +89,11 @@ def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.reconcile_feed(warehouse.read(TRANSACTION_FEED), warehouse.fact)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each delivery's transactions were, and how many past months they reopened."""
+    return feeds.delivery_lateness(Warehouse(spark, data_dir).read(TRANSACTION_FEED))
+
+
 def dedupe_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus copies that a repair removes from the fact table, each with the key of the row that stays."""
     warehouse = Warehouse(spark, data_dir).working_copy()

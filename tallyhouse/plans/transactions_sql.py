@@ -1,6 +1,6 @@
 """The results of the transaction plans, in DuckDB SQL."""
 
-from tallyhouse.plans.common_sql import DATE_KEY, IN_CALENDAR, MONTH, TRANSACTION_FITS
+from tallyhouse.plans.common_sql import DATE_KEY, IN_CALENDAR, MONTH, TRANSACTION_FITS, percent
 from tallyhouse.plans.dimensions_sql import BUILD_DIM_DATE, INSERT_NEW_CUSTOMERS
 from tallyhouse.plans.lifecycle_sql import activity_of
 from tallyhouse.plans.spending_sql import trends_of
@@ -15,7 +15,8 @@ def _loadable(customers: str) -> str:
 
 def _violations(table: str, column: str, rule: str, count: str) -> str:
     return f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule_name, {count} AS violations FROM {table}"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule_name, {count} AS violations
+    FROM {table}"""
 
 
 def _not_null(table: str, column: str) -> str:
@@ -31,7 +32,8 @@ def _max_length(table: str, column: str, limit: int) -> str:
 
 
 def _foreign_key(table: str, column: str, parents: str) -> str:
-    return _violations(table, column, "foreign_key", f"count({column})") + f" ANTI JOIN ({parents}) p(id) ON id = {column}"
+    all_values = _violations(table, column, "foreign_key", f"count({column})")
+    return f"{all_values} ANTI JOIN ({parents}) parents(id) ON id = {column}"
 
 
 CHECK_CONSTRAINTS = " UNION ALL ".join(
@@ -90,14 +92,14 @@ FROM ({_loadable("customers")}) JOIN customers USING (customer_key) ANTI JOIN fa
 NEW_TRANSACTIONS = f"SELECT * FROM ({_loadable('dim_customer')}) ANTI JOIN fact_transaction USING (transaction_id)"
 
 LOAD_DELIVERIES_ATOMIC = f"""
-WITH judged AS (
+WITH screened AS (
     SELECT *, customer_id IS NOT NULL AND txn_date IS NOT NULL
               AND (customer_key IS NULL OR category_key IS NULL) AS skipped,
            NOT skipped AND (customer_id IS NULL OR txn_date IS NULL OR NOT ({TRANSACTION_FITS})) AS fatal
     FROM transaction_feed LEFT JOIN dim_customer USING (customer_id) LEFT JOIN dim_category ON category = category_name
     WHERE delivered_on IS NOT NULL
 ), offered AS (
-    FROM judged WHERE NOT skipped AND delivered_on NOT IN (SELECT delivered_on FROM judged WHERE fatal)
+    FROM screened WHERE NOT skipped AND delivered_on NOT IN (SELECT delivered_on FROM screened WHERE fatal)
 ), inserted AS (
     SELECT delivered_on, count(*) AS inserted_rows, sum(amount) AS inserted_sum
     FROM offered o ANTI JOIN fact_transaction USING (transaction_id)
@@ -107,7 +109,7 @@ WITH judged AS (
 SELECT delivered_on, NOT bool_or(fatal) AS committed, count(*) AS rows_offered, count(*) FILTER (fatal) AS rows_fatal,
        count(*) FILTER (skipped) AS rows_skipped, coalesce(max(inserted_rows), 0) AS rows_inserted,
        coalesce(max(inserted_sum), 0) AS inserted_amount
-FROM judged LEFT JOIN inserted USING (delivered_on) GROUP BY delivered_on"""
+FROM screened LEFT JOIN inserted USING (delivered_on) GROUP BY delivered_on"""
 
 RETRY_SKIPPED_TRANSACTIONS = """
 SELECT transaction_id, customer_id, txn_date, amount, delivered_on, released_on,
@@ -119,7 +121,8 @@ WHERE customer_id IS NOT NULL AND delivered_on IS NOT NULL AND (released_on IS N
 RECONCILE_FEED = """
 WITH versions AS (
     SELECT transaction_id, count(*) AS copies, EXISTS (
-        FROM fact_transaction f WHERE f.transaction_id = d.transaction_id AND f.txn_date = d.txn_date AND f.amount = d.amount
+        FROM fact_transaction f
+        WHERE f.transaction_id = d.transaction_id AND f.txn_date = d.txn_date AND f.amount = d.amount
     ) AS seen
     FROM transaction_feed d WHERE transaction_id IS NOT NULL GROUP BY transaction_id, txn_date, amount
 ), ids AS (
@@ -132,6 +135,14 @@ SELECT *, CASE WHEN stored_rows = 0 THEN if(feed_versions = 1, 'new', 'conflicti
                ELSE if(unseen_versions = 0, 'resent', 'changed') END AS outcome
 FROM ids"""
 
+DELIVERY_LATENESS = f"""
+SELECT delivered_on, count(*) AS transactions, count(*) FILTER (delay > 7) AS late_transactions,
+       median(delay::DOUBLE) AS median_delay, max(delay)::INT AS longest_delay,
+       count(DISTINCT {MONTH}) FILTER (delay > 7 AND date_diff('month', txn_date, delivered_on) > 0) AS months_reopened,
+       {percent("late_transactions", "transactions")} AS late_pct
+FROM (SELECT *, delivered_on - txn_date AS delay FROM transaction_feed)
+WHERE delivered_on IS NOT NULL AND {IN_CALENDAR} GROUP BY delivered_on"""
+
 DEDUPE_FACT = """
 SELECT transaction_key,
        min(transaction_key) OVER (

@@ -96,4 +96,5 @@ def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
             reader.close()
 
     with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
-        return {file: line for file, line in pool.map(first_line, spark.read.text(path).inputFiles()) if line is not None}
+        lines = pool.map(first_line, spark.read.text(path).inputFiles())
+        return {file: line for file, line in lines if line is not None}

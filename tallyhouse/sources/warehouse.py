@@ -40,7 +40,7 @@ class Warehouse:
         return bool(self._holders(table))
 
     def read(self, table: Table | str) -> DataFrame:
-        """The table as stored now. A fact table stored by month also has that column, so that filters can prune by it."""
+        """The table as stored now. A fact table stored by month also has that column, for filters to prune by."""
         parts = [read_table(self.spark, table, root.path) for root in self._holders(table)]
         if not parts:
             raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import money
-from tallyhouse.functions.dates import Day, monday_of, month_of
+from tallyhouse.functions.dates import Day, monday_of
 from tallyhouse.operators import cohorts, spending, trends
 from tallyhouse.operators.activity import customer_activity
 from tallyhouse.operators.churn import with_churn_status

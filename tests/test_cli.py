@@ -1,7 +1,7 @@
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.schema import CUSTOMER_FEED, CUSTOMER_FILE, TRANSACTION_FEED
+from tallyhouse.schema import CUSTOMER_FEED, CUSTOMER_FILE, TRANSACTION_FEED, TRANSACTION_FILE
 from tallyhouse.sources.jdbc import embedded_database
 from tests.builders import column, delivered, store
 
@@ -17,7 +17,7 @@ def run(spark, capsys):
 
 def test_a_warehouse_from_its_first_load_to_its_export(spark, run, tmp_path):
     (tmp_path / "customers.csv").write_text(",".join(CUSTOMER_FILE.columns) + "\n101" + "," * 18)
-    (tmp_path / "transactions.csv").write_text("transaction_id,customer_id,category,txn_date,amount,channel\n1,101,Fees,2026-01-05,-2,")
+    (tmp_path / "transactions.csv").write_text(",".join(TRANSACTION_FILE.columns) + "\n1,101,Fees,2026-01-05,-2,")
     store(tmp_path / "customer_inbox", CUSTOMER_FEED, [{"line_no": 1, "customer_id": 101, "annual_income": 10}])
     store(tmp_path / "inbox", TRANSACTION_FEED, [delivered(2)])
     warehouse = tmp_path / "warehouse"

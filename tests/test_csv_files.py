@@ -17,8 +17,9 @@ READINGS = [
     (INT, {"2147483647": 2**31 - 1, "2147483648": None}),
     (MONEY, {"+5.10": Decimal("5.1"), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0.004" + "9" * 80: 0}),
     (MONEY, dict.fromkeys(["$5.00", "1,204.50", ".5", "5.", "9999999999.995", "9" * 4000, "Infinity", "1d", "(5)"])),
-    (DATE, dict.fromkeys(["2024-02-29", " 2024-02-29 ", "2024-02-29T23:59:00-11:00", "2024-02-29 a\nb"], date(2024, 2, 29))),
-    (DATE, dict.fromkeys(["2023-02-29", "2024-2-9", "03/15/2024", "2024-03", "2024-03-01x", "2024-03-01\n", "0000-01-01"])),
+    (DATE, dict.fromkeys(["2024-02-29", " 2024-02-29 ", "2024-02-29 a\nb"], date(2024, 2, 29))),
+    (DATE, {"2024-02-29T23:59:00-11:00": date(2024, 2, 29), "0000-01-01": None}),
+    (DATE, dict.fromkeys(["2023-02-29", "2024-2-9", "03/15/2024", "2024-03", "2024-03-01x", "2024-03-01\n"])),
     (BOOLEAN, {"TRUE": True, " y ": True, "1": True, "No": False, "f": False, "0": False, "maybe": None, "1.0": None}),
     (TEXT, {" NA": " NA", "NONE": "NONE", " ": " ", **dict.fromkeys(MISSING_MARKS)}),
 ]
@@ -33,7 +34,8 @@ def test_how_text_is_read(spark, settings, data_type, readings, ansi):
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "\n", " x ", '"', '""', '\\"', "a\\", "#x", "a\0b", "\ufeffx", ",", '",",', "𠮷é", "x" * 9000]
+    texts = ["a\r\nb", "\r", "\n", " x ", '"', '""', '\\"', "a\\", ",", '",",']
+    texts += ["#x", "a\0b", "\N{BOM}x", "𠮷é", "x" * 9000]
     rows = table(spark, TRANSACTION_FILE, [{"category": text, "channel": text} for text in [*texts, None]])
     write_csv(rows.select("category", *rows.drop("category").columns), str(tmp_path / "csv"), rows_per_file=2)
     read = read_transactions_csv(spark, str(tmp_path / "csv"))
@@ -43,7 +45,8 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 def test_columns_are_found_by_name_in_any_order_and_case(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + "1,7,Fees,2024-01-02,-3,ATM\n")
     (tmp_path / "b.csv").write_text(
-        "\ufeffAmount, CHANNEL ,my.note,Txn_Date,Category,Customer_ID,transaction_id\r\n-3,ATM,x,2024-01-02,Fees,7,1\r\n",
+        "\N{BOM}Amount, CHANNEL ,my.note,Txn_Date,Category,Customer_ID,transaction_id\r\n"
+        "-3,ATM,x,2024-01-02,Fees,7,1\r\n",
         encoding="utf-8",
     )
     first, second = read_transactions_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]).collect()
@@ -77,6 +80,7 @@ def test_lines_without_a_number_get_their_place_in_the_files(spark, settings, tm
     settings({"spark.sql.files.maxPartitionBytes": "600"})
     ids = list(range(90, 0, -1))
     for name, part in {"1.csv": ids[:10], "2.csv": ids[10:]}.items():
-        (tmp_path / name).write_text(",".join(CUSTOMER_FILE.columns).title() + "".join(f"\n{n}{',' * 18}" for n in part))
+        body = "".join(f"\n{customer_id}{',' * 18}" for customer_id in part)
+        (tmp_path / name).write_text(",".join(CUSTOMER_FILE.columns).title() + body)
     lines = read_customers_csv(spark, str(tmp_path), multiline).select("line_no", "customer_id")
     assert sorted(map(tuple, lines.collect())) == list(enumerate(ids, 1))

@@ -21,7 +21,8 @@ def evaluate(spark, schema, rows, expression) -> list:
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(amounts | st.sampled_from([LARGEST, -LARGEST]), min_size=1, max_size=200))
 def test_total_is_exact(spark, values):
-    assert evaluate(spark, "amount decimal(12,2)", [(value,) for value in values], money.total("amount")) == [sum(values)]
+    rows = [(value,) for value in values]
+    assert evaluate(spark, "amount decimal(12,2)", rows, money.total("amount")) == [sum(values)]
 
 
 def test_total_goes_beyond_a_machine_word(spark):

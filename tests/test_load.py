@@ -93,7 +93,8 @@ def test_first_load_accounts_for_every_row_and_a_second_adds_nothing(spark, csv_
         (1, 103, None, None, None, 0),
         (2, 101, 'Jo, "J"\nLee', "Affluent", False, 0),
     ]
-    assert sorted(rows_of(loaded.fact.select("transaction_id", "date_key", "customer_key", "category_key", "channel"))) == [
+    shown = ["transaction_id", "date_key", "customer_key", "category_key", "channel"]
+    assert sorted(rows_of(loaded.fact.select(shown))) == [
         (1, 20260602, 2, 2, "POS"),
         (1, 20260602, 2, 2, "POS"),
         (2, 20220101, 1, 2, None),
@@ -132,7 +133,8 @@ def test_a_later_load_can_bring_categories_and_a_longer_calendar(spark, warehous
         categories=build_dim_category(spark, [("Rent", "Spending"), ("Dining", "Income")]),
         calendar=Calendar(date(2027, 1, 1), date(2027, 12, 31)),
     )
-    assert sorted(rows_of(warehouse.categories)) == [*[tuple(row.values()) for row in CATEGORY_ROWS], (11, "Rent", "Spending")]
+    as_before = [tuple(row.values()) for row in CATEGORY_ROWS]
+    assert sorted(rows_of(warehouse.categories)) == [*as_before, (11, "Rent", "Spending")]
     assert column(warehouse.fact.where("transaction_id = 2"), "category_key") == [11]
 
 
@@ -176,7 +178,8 @@ def test_a_refused_delivery_leaves_nothing_and_stops_nothing(spark, warehouse):
         (True, 4, 0, 1, 2, -2),
         (True, 1, 0, 0, 0, 0),
     ]
-    assert rows_of(warehouse.fact.where("transaction_key > 10").select("transaction_id", "amount")) == [(2, -1), (2, -1)]
+    appended = warehouse.fact.where("transaction_key > 10")
+    assert rows_of(appended.select("transaction_id", "amount")) == [(2, -1), (2, -1)]
 
 
 def test_released_transactions_load_once_their_customer_has_come(spark, warehouse):
@@ -192,7 +195,7 @@ def test_released_transactions_load_once_their_customer_has_come(spark, warehous
 
 
 def test_upsert_stores_the_merge_and_a_second_run_changes_nothing(spark, warehouse, tmp_path):
-    lines = customer_lines(spark, {"customer_id": 101, "age": 41}, {"customer_id": 9}, {"customer_id": 101}, {"customer_id": 8})
+    lines = customer_lines(spark, {"customer_id": 101, "age": 41}, *[{"customer_id": no} for no in (9, 101, 8)])
     first = maintenance.upsert_customers(warehouse, lines)
     assert sorted(rows_of(first.select("customer_key", "customer_id", "age", "outcome"))) == [
         (5, 101, None, "updated"),
@@ -239,7 +242,7 @@ def test_summaries_follow_loads_and_ignore_a_repeated_feed(spark, warehouse, tmp
 
 
 def test_each_kind_of_rule_counts_its_own_rows(spark):
-    rows = [(-1, "ab", 1e10), (-1, "𠮷𠮷", 5.0), (63, "abc", None), (64, None, -1e10), (None, "ab", 0.0), (None, "ab", 0.0)]
+    rows = [(-1, "ab", 1e10), (-1, "𠮷𠮷", 5.0), (63, "abc", None), (64, None, -1e10), *[(None, "ab", 0.0)] * 2]
     rules = [
         Rule("t", "id", "not_null"),
         Rule("t", "id", "unique"),
@@ -248,6 +251,7 @@ def test_each_kind_of_rule_counts_its_own_rows(spark):
         Rule("t", "amount", "numeric_range", data_type="decimal(12,2)"),
         Rule("t", "id", "foreign_key", parents=("p.id",)),
     ]
-    tables = {"t": frame(spark, "id bigint, name string, amount double", rows), "p": frame(spark, "id int", [(63,), (63,)])}
+    parents = frame(spark, "id int", [(63,), (63,)])
+    tables = {"t": frame(spark, "id bigint, name string, amount double", rows), "p": parents}
     counts = {(row.column_name, row.rule_name): row.violations for row in check_constraints(tables, rules).collect()}
     assert [counts[rule.column, rule.kind] for rule in rules] == [2, 1, 2, 1, 2, 3]

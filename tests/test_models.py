@@ -11,9 +11,10 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.models import categories, clusters, forecasts, lookalikes, personas, predictions
 from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.plans import models
+from tallyhouse.plans.lifecycle_sql import CROSS_SELL
 from tallyhouse.plans.rfm_sql import RFM_METRICS
 from tallyhouse.sources.warehouse import Warehouse
-from tests.builders import column, customers, ledger
+from tests.builders import column, customers, frame, ledger
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -47,8 +48,8 @@ def test_lookalikes_with_ties_twins_a_constant_and_an_outlier(spark, borrowers):
     grid[::3] = [[2, 2, 2]] * 200
     grid[-1] = [2, 2, 10**6]
     rows = [
-        {"age": age, "credit_score": score, "annual_income": income, "current_balance": "0.1", "has_active_loan": no < borrowers}
-        for no, (age, score, income) in enumerate(grid)
+        {**dict(zip(lookalikes.MEASURES, [*point, "0.1"])), "has_active_loan": no < borrowers}
+        for no, point in enumerate(grid)
     ]
     dim_customer = customers(spark, *rows, {"has_active_loan": True}, {**rows[0], "has_active_loan": None})
     found = lookalikes.lookalike_borrowers(dim_customer, borrowers_per_cell=20)
@@ -101,6 +102,25 @@ def test_loan_propensity_beats_the_credit_score(spark, large_bank):
     assert area_under_curve(held_out.propensity, has_loan) > area_under_curve(held_out.credit_score, has_loan) + 0.1
 
 
+@pytest.mark.parametrize("bank", ["sample_bank", "odd_bank"])
+def test_ranked_leads_are_all_leads_in_order_of_priority_and_propensity(spark, request, bank):
+    data_dir = request.getfixturevalue(bank)
+    ranked = models.ranked_leads(spark, data_dir)
+    leads = f"SELECT customer_id, customer_name, cross_sell_priority FROM ({CROSS_SELL})"
+    assert_matches_sql(ranked.drop("call_order", "propensity"), leads, data_dir)
+    by_hand = sorted(ranked.collect(), key=lambda row: (row.cross_sell_priority, -row.propensity, row.customer_id))
+    assert [row.call_order for row in by_hand] == list(range(1, len(by_hand) + 1))
+
+
+def test_lift_counts_only_held_out_customers_with_a_known_outcome(spark):
+    rows = [(no, True, 1 - no / 20, no in (0, 1, 2, 19)) for no in range(20)]
+    rows += [(20, False, 1.0, True), (21, True, 1.0, None)]
+    scored = frame(spark, "customer_id bigint, held_out boolean, chance double, left boolean", rows)
+    lift = rows_of(predictions.lift_by_decile(scored, "chance", "left"))
+    assert_same_rows(lift[:3], [(1, 2, 2, 0.975, 1.0, 50), (2, 2, 1, 0.875, 0.5, 75), (3, 2, 0, 0.775, 0.0, 75)])
+    assert len(lift) == 10 and lift[-1][-1] == 100
+
+
 def test_spend_prediction_beats_repeating_the_last_quarter(spark, large_bank):
     scored = models.customer_spend_prediction(spark, large_bank)
     outcomes = """
@@ -130,7 +150,8 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, odd_bank):
 
     def predicted(rows, flags) -> list[tuple]:
         spend = predictions.customer_spend_prediction(rows, dim_customer, "2026-03-01")
-        return rows_of(predictions.loan_propensity(flags).join(spend, "customer_id").select("customer_id", "propensity", "predicted_spend"))
+        both = predictions.loan_propensity(flags).join(spend, "customer_id")
+        return rows_of(both.select("customer_id", "propensity", "predicted_spend"))
 
     assert_same_rows(predicted(without_their_future, with_other_flags), predicted(fact, dim_customer))
 
@@ -146,7 +167,8 @@ def test_forecast_beats_repeating_the_last_month(spark, large_bank):
     SELECT category_name, sum(-amount)::DOUBLE FROM fact_transaction JOIN dim_category USING (category_key)
     WHERE amount < 0 AND strftime(txn_date, '%Y-%m') = '2025-11' GROUP BY ALL"""
     forecast = models.category_spend_forecast(spark, large_bank).toPandas()
-    actual, repeated = forecast.actual_spend.astype(float), forecast.category_name.map(dict(run_sql(november, large_bank)[1]))
+    actual = forecast.actual_spend.astype(float)
+    repeated = forecast.category_name.map(dict(run_sql(november, large_bank)[1]))
     assert len(forecast) == 60
     assert (forecast.forecast_spend - actual).abs().sum() < 0.6 * (repeated - actual).abs().sum()
 
@@ -156,8 +178,9 @@ def test_forecast_carries_growth_and_season_forward_and_ignores_later_rows(spark
         return (1000 + 10 * step) * (1.5 if step % 12 == 0 else 1)
 
     history = [(1, month_start("2025-12-01", step), -spend(step), 1) for step in range(-36, 0)]
-    fact = ledger(spark, *history, (1, "2025-12-01", -10**9, 1), (1, "2026-05-31", -7, 2))
-    forecast = forecasts.category_spend_forecast(fact, build_dim_category(spark), "2025-12-01").orderBy("month").toPandas()
+    fact = ledger(spark, *history, (1, "2025-12-01", -(10**9), 1), (1, "2026-05-31", -7, 2))
+    forecast = forecasts.category_spend_forecast(fact, build_dim_category(spark), "2025-12-01").toPandas()
+    forecast = forecast.sort_values("month")
     groceries, dining = (forecast[forecast.category_name == name] for name in ("Groceries", "Dining"))
     assert list(groceries.forecast_spend) == pytest.approx([spend(step) for step in range(6)], rel=0.03)
     assert list(dining.forecast_spend) == [0] * 6 and list(dining.actual_spend) == [0, 0, 0, 0, 0, 7]
@@ -168,7 +191,8 @@ def test_category_suggestions_beat_the_commonest_category_of_the_channel(spark,
     WITH labelled AS (FROM fact_transaction JOIN dim_category USING (category_key)),
     guesses AS (SELECT channel, mode(category_key) AS guess FROM labelled WHERE transaction_id % 5 <> 0 GROUP BY ALL)
     SELECT count(*), avg((guess IS NOT DISTINCT FROM category_key)::INT)
-    FROM labelled LEFT JOIN guesses ON labelled.channel IS NOT DISTINCT FROM guesses.channel WHERE transaction_id % 5 = 0"""
+    FROM labelled LEFT JOIN guesses ON labelled.channel IS NOT DISTINCT FROM guesses.channel
+    WHERE transaction_id % 5 = 0"""
     _, [(held_out_rows, baseline_accuracy)] = run_sql(baseline, sample_bank)
     held_out = models.category_suggestion(spark, sample_bank).toPandas().dropna()
     assert len(held_out) == held_out_rows
@@ -194,7 +218,8 @@ def test_personas_recover_planted_habits(spark):
     traveller = [(4, "Online")] * 20 + [(8, None)] * 10
     habits = [shopper] * 30 + [traveller] * 15 + [shopper + traveller, [(None, "POS")]]
     fact = ledger(spark, *[(key, "2024-01-01", -1, *habit) for key, own in enumerate(habits, 1) for habit in own])
-    mixes = personas.spending_personas(fact, customers(spark, *[{}] * 48), build_dim_category(spark), personas=2).toPandas()
+    dim_customer = customers(spark, *[{}] * 48)
+    mixes = personas.spending_personas(fact, dim_customer, build_dim_category(spark), personas=2).toPandas()
 
     first_share = mixes[mixes.persona_no == 1].sort_values("customer_id").share
     assert list(first_share) == pytest.approx([1] * 30 + [0] * 15 + [0.5], abs=0.05)

@@ -80,7 +80,8 @@ def test_sketches_answer_any_range_of_months(spark, bank):
     sketches = trends.monthly_sketches(Warehouse(spark, bank).fact)
     estimate = trends.approx_active_between(sketches, "2023-11-01", "2024-02-01").first()
     in_range = "FROM fact_transaction WHERE txn_date BETWEEN '2023-11-01' AND '2024-02-29'"
-    _, [(transactions, customers)] = run_sql(f"SELECT count(customer_key), count(DISTINCT customer_key) {in_range}", bank)
+    exact = f"SELECT count(customer_key), count(DISTINCT customer_key) {in_range}"
+    _, [(transactions, customers)] = run_sql(exact, bank)
     assert tuple(estimate) == (transactions, pytest.approx(customers, rel=0.05, abs=2))
 
 
@@ -89,7 +90,7 @@ def test_estimated_percentiles_are_real_values_near_their_ranks(spark, bank):
     assert len(estimates) == 30
     for name in {row.column_name for row in estimates}:
         table = "fact_transaction" if name == "amount" else "dim_customer"
-        values = [value for (value,) in run_sql(f"SELECT {name}::DOUBLE x FROM {table} WHERE x = x ORDER BY x", bank)[1]]
+        _, [(values,)] = run_sql(f"SELECT list_sort(list({name}::DOUBLE)) FROM {table} WHERE {name} IS NOT NULL", bank)
         for row in (row for row in estimates if row.column_name == name):
             smaller, up_to = bisect_left(values, row.estimate), bisect_right(values, row.estimate)
             rank, slack = row.percentile_no / 100 * len(values), 0.001 * len(values) + 1
@@ -99,11 +100,13 @@ def test_estimated_percentiles_are_real_values_near_their_ranks(spark, bank):
 
 def test_estimated_scores_follow_the_share_of_smaller_values(spark, bank):
     scores = rfm.approx_rfm_scores(spark, bank)
-    assert_matches_sql(scores.select(scores.columns[:4]), f"SELECT * EXCLUDE last_txn_date FROM ({rfm_sql.RFM_METRICS})", bank)
+    exact_measures = f"SELECT * EXCLUDE last_txn_date FROM ({rfm_sql.RFM_METRICS})"
+    assert_matches_sql(scores.select(scores.columns[:4]), exact_measures, bank)
 
     table = scores.toPandas().astype(float)
     slack = 0.005 + 2 / len(table)
-    for measure, bucket in {"days_since_last_txn": 6 - table.r_score, "frequency": table.f_score, "monetary": table.m_score}.items():
+    buckets = {"days_since_last_txn": 6 - table.r_score, "frequency": table.f_score, "monetary": table.m_score}
+    for measure, bucket in buckets.items():
         share = (table[measure].rank(method="min") - 1) / len(table)
         assert bucket.between(1 + 5 * (share - slack) // 1, 1 + 5 * (share + slack) // 1).all()
         assert (bucket.groupby(table[measure]).nunique() == 1).all()

@@ -19,7 +19,8 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def test_buckets_equal_ntile(spark, count):
     chance = random.Random(count)
     keys = chance.sample(range(-5000, 5000), count)
-    rows = frame(spark, "k bigint, tied int, x decimal(22,2)", [(k, chance.randrange(3), chance.randrange(10**19)) for k in keys])
+    values = [(key, chance.randrange(3), chance.randrange(10**19)) for key in keys]
+    rows = frame(spark, "k bigint, tied int, x decimal(22,2)", values)
     measures = {"by_tied": F.col("tied"), "by_x_descending": -F.col("x")}
     expected = rows.withColumns({name: F.ntile(5).over(Window.orderBy(value, "k")) for name, value in measures.items()})
     assert_same_rows(rows_of(equal_count_buckets(rows, measures, "k", 5)), rows_of(expected))

@@ -33,11 +33,13 @@ def fact(spark):
 @pytest.fixture(scope="module")
 def dim_customer(spark):
     """The fourth customer never transacts."""
-    return customers(spark, {"segment": "Affluent", "credit_score": 700}, {"credit_score": 600}, {}, {"credit_score": 1})
+    affluent = {"segment": "Affluent", "credit_score": 700}
+    return customers(spark, affluent, {"credit_score": 600}, {}, {"credit_score": 1})
 
 
 def test_rfm_counts_only_spending(fact, dim_customer):
-    report = rfm.rfm_segments(fact, dim_customer, AS_OF).drop("customer_name", "segment", "credit_tier", "last_txn_date")
+    copied = ["customer_name", "segment", "credit_tier", "last_txn_date"]
+    report = rfm.rfm_segments(fact, dim_customer, AS_OF).drop(*copied)
     assert rows_of(report) == [
         (101, 29, 3, Decimal("35.01"), 5, 2, 1, 8, "Potential Loyalists"),
         (102, 101, 1, Decimal("40.00"), 4, 1, 2, 7, "Potential Loyalists"),
@@ -68,7 +70,12 @@ def test_retention_skips_months_without_anybody(fact):
 
 
 def test_cohorts_are_assigned_before_their_range_is_applied(spark):
-    days = {1: ["2022-05-31", "2022-06-01"], 2: ["2022-06-30"], 3: ["2025-06-30", "2026-06-30", "2026-07-01"], 4: ["2025-07-01"]}
+    days = {
+        1: ["2022-05-31", "2022-06-01"],
+        2: ["2022-06-30"],
+        3: ["2025-06-30", "2026-06-30", "2026-07-01"],
+        4: ["2025-07-01"],
+    }
     report = cohorts.cohort_retention(ledger(spark, *[(key, day, 0) for key in days for day in days[key]]))
     assert rows_of(report.select("cohort_month", "total_customers", "month_number")) == [
         (date(2022, 6, 1), 1, 0),
@@ -78,7 +85,8 @@ def test_cohorts_are_assigned_before_their_range_is_applied(spark):
 
 
 def test_retention_over_more_months_than_fit_in_one_word(spark):
-    fact = ledger(spark, *[(1, day, 0) for day in ("2005-03-09", "2005-04-01", "2005-05-01", "2010-09-30", "2011-02-01")])
+    days = ["2005-03-09", "2005-04-01", "2005-05-01", "2010-09-30", "2011-02-01"]
+    fact = ledger(spark, *[(1, day, 0) for day in days])
     report = cohorts.cohort_retention(fact, first="2000-01-01", last="2020-01-01", max_month=70)
     assert column(report, "month_number") == [0, 1, 2, 66]
 

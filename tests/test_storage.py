@@ -71,7 +71,8 @@ def test_append_adds_rows_by_name_and_refuses_other_columns(spark, tmp_path):
 def test_append_keeps_the_monthly_layout(spark, tmp_path):
     write_fact_clustered(ledger(spark, (1, "2024-01-31", -1)), str(tmp_path / "fact"))
     append_table(ledger(spark, (1, "2024-02-02", -1)), str(tmp_path / "fact"))
-    assert sorted(column(spark.read.parquet(str(tmp_path / "fact")), "txn_month")) == [date(2024, 1, 1), date(2024, 2, 1)]
+    months = column(spark.read.parquet(str(tmp_path / "fact")), "txn_month")
+    assert sorted(months) == [date(2024, 1, 1), date(2024, 2, 1)]
 
 
 def test_a_replacement_stopped_between_its_renames_is_finished(spark, tmp_path):

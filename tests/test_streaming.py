@@ -22,10 +22,10 @@ from tests.test_plans import SQL
 JOBS = {
     "stream_fact_load": (TRANSACTION_FEED, loads.FactLoad),
     "stream_new_customers": (CUSTOMER_FEED, loads.NewCustomers),
-    "stream_monthly_trends": (TRANSACTION_FEED, lambda warehouse, path: reports.MonthlyTrends(warehouse.spark, path)),
-    "stream_churn_flags": (TRANSACTION_FEED, lambda warehouse, path: reports.ChurnFlags(warehouse, path, "2026-12-01")),
+    "stream_monthly_trends": (TRANSACTION_FEED, lambda bank, path: reports.MonthlyTrends(bank.spark, path)),
+    "stream_churn_flags": (TRANSACTION_FEED, lambda bank, path: reports.ChurnFlags(bank, path, "2026-12-01")),
     "stream_segment_spend": (TRANSACTION_FEED, reports.SegmentSpend),
-    "stream_cohort_retention": (FACT_TRANSACTION, lambda warehouse, path: reports.CohortRetention(warehouse.spark, path)),
+    "stream_cohort_retention": (FACT_TRANSACTION, lambda bank, path: reports.CohortRetention(bank.spark, path)),
 }
 
 
@@ -63,7 +63,8 @@ def test_a_late_row_moves_a_customer_to_an_earlier_cohort(spark, tmp_path):
     january, march = date(2024, 1, 1), date(2024, 3, 1)
 
     def deliver(name: str, *rows: tuple) -> None:
-        store(tmp_path / "inbox" / name, FACT_TRANSACTION, [{"customer_key": key, "txn_date": day} for key, day in rows])
+        records = [{"customer_key": key, "txn_date": day} for key, day in rows]
+        store(tmp_path / "inbox" / name, FACT_TRANSACTION, records)
         catch_up(job, FACT_TRANSACTION, tmp_path / "inbox")
 
     deliver("first", (1, march), (2, march))
@@ -76,7 +77,8 @@ def test_a_late_row_moves_a_customer_to_an_earlier_cohort(spark, tmp_path):
 
 def test_invalid_rows_are_quarantined_once_despite_a_stop(spark, odd_bank, tmp_path):
     job = loads.FactLoad(Warehouse(spark, odd_bank), str(tmp_path / "job"))
-    store(tmp_path / "inbox", TRANSACTION_FEED, [delivered(9001, customer_id=1), delivered(9002, customer_id=-1), delivered(None)])
+    rows = [delivered(9001, customer_id=1), delivered(9002, customer_id=-1), delivered(None)]
+    store(tmp_path / "inbox", TRANSACTION_FEED, rows)
     with stopped_before(lambda path: path.endswith("loaded/batch=0")):
         catch_up(job, TRANSACTION_FEED, tmp_path / "inbox")
     catch_up(job, TRANSACTION_FEED, tmp_path / "inbox")
