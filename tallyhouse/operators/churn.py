@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import bitmaps
 from tallyhouse.functions.dates import Day, as_of_day, days_since, month_of, month_start, months_from_to, to_day
 from tallyhouse.functions.labels import AT_RISK, CHURN_DAYS, churn_status
 from tallyhouse.operators.activity import customer_activity
@@ -103,57 +104,67 @@ def churn_status_history(fact: DataFrame, first: Day, last: Day, days: Sequence[
 
 
 def dormancy_spells(fact: DataFrame, as_of: Day | None = None, min_days: int = CHURN_DAYS[-1]) -> DataFrame:
-    """Every silence of at least ``min_days``, with the day on which the customer came back, if any.
-
-    No such silence fits inside a period of ``min_days``, so only a customer's first and last day
-    in each period go through the shuffle.
-    """
-    period = F.floor(F.unix_date("txn_date") / min_days).alias("period")
-    in_order = Window.partitionBy("customer_key").orderBy("last_active")
+    """Every silence of at least ``min_days``, with the day on which the customer came back, if any."""
     return (
-        of_customers(fact)
-        .groupBy("customer_key", period)
-        .agg(F.min("txn_date").alias("first_active"), F.max("txn_date").alias("last_active"))
-        .withColumn("returned_on", F.lead("first_active").over(in_order))
+        _active_stretches(of_customers(fact), min_days)
         .withColumn("silent_days", F.datediff(F.coalesce("returned_on", as_of_day(as_of)), "last_active"))
         .where(F.col("silent_days") >= min_days)
-        .withColumn("spell_no", F.row_number().over(in_order))
+        .withColumn("spell_no", F.row_number().over(Window.partitionBy("customer_key").orderBy("last_active")))
         .select("customer_key", "spell_no", "last_active", "returned_on", "silent_days")
     )
 
 
-def rolling_active_customers(
-    fact: DataFrame, start: Day, end: Day, spans: Sequence[int] = (1, *CHURN_DAYS)
-) -> DataFrame:
-    """For every day from ``start`` to ``end``, the exact number of customers active in the last ``spans`` days.
+def rolling_active_customers(fact: DataFrame, start: Day, end: Day, spans: Sequence[int] = CHURN_DAYS) -> DataFrame:
+    """For every day from ``start`` to ``end``, the exact number of customers active on it and in each span up to it.
 
-    A customer enters the count on an active day, and leaves it a span later or on its next active
-    day, whichever comes first. A running sum of these steps replaces a distinct count per day.
+    A customer enters a span's count with a stretch of activity, and leaves it a span after the
+    stretch or with the next stretch, whichever comes first. A running sum of these steps replaces a
+    distinct count per day.
     """
-    start, end, longest = to_day(start), to_day(end), max(spans)
-    relevant = within_dates(of_customers(fact), start - timedelta(days=longest - 1), end)
-    next_day = F.lead("txn_date").over(Window.partitionBy("customer_key").orderBy("txn_date"))
-    visits = (
-        relevant.select("customer_key", "txn_date")
-        .distinct()
-        .select("txn_date", F.least(F.datediff(next_day, "txn_date"), F.lit(longest)).alias("days_to_next"))
-        .groupBy("txn_date", "days_to_next")
-        .count()
-    )
+    if min(spans) < 2:
+        raise ValueError("spans must be longer than the single day, which is always reported")
+    start, end = to_day(start), to_day(end)
+    relevant = within_dates(of_customers(fact), start - timedelta(days=max(spans) - 1), end)
     each_span = F.explode(F.lit(list(spans)))
-    leaves_on = F.date_add("txn_date", F.least("days_to_next", "span"))
-    steps = visits.withColumn("span", each_span).select(
-        "span", F.stack(F.lit(2), "txn_date", "count", leaves_on, -F.col("count")).alias("report_date", "step")
-    )
-    every_day = days_from_to(fact.sparkSession, start, end, "report_date").withColumns(
-        {"span": each_span, "step": F.lit(0)}
+    leaves_on = F.least("returned_on", F.date_add("last_active", "span"))
+    steps = (
+        _active_stretches(relevant, min(spans))
+        .withColumn("span", each_span)
+        .select("span", F.stack(F.lit(2), "first_active", F.lit(1), leaves_on, F.lit(-1)).alias("report_date", "step"))
     )
-    return (
-        steps.unionByName(every_day)
+    every_day = days_from_to(fact.sparkSession, start, end, "report_date")
+    within_spans = (
+        steps.unionByName(every_day.withColumns({"span": each_span, "step": F.lit(0)}))
         .groupBy("span", "report_date")
         .agg(F.sum("step").alias("step"))
         .withColumn("active", F.sum("step").over(Window.partitionBy("span").orderBy("report_date")))
+        .drop("step")
+    )
+    on_the_day = (
+        relevant.groupBy(F.col("txn_date").alias("report_date"), bitmaps.block_of("customer_key"))
+        .agg(F.bit_count(bitmaps.members("customer_key")).alias("active"))
+        .select(F.lit(1).alias("span"), "report_date", "active")
+    )
+
+    def active_within(span: int) -> Column:
+        return F.sum(F.when(F.col("span") == span, F.col("active")).otherwise(0)).alias(f"active_{span}")
+
+    return (
+        within_spans.unionByName(on_the_day)
         .where(F.col("report_date").between(start, end))
         .groupBy("report_date")
-        .agg(*[F.max(F.when(F.col("span") == span, F.col("active"))).alias(f"active_{span}") for span in spans])
+        .agg(*map(active_within, [1, *spans]))
+    )
+
+
+def _active_stretches(fact: DataFrame, days: int) -> DataFrame:
+    """A customer's first and last active day in each period of ``days``, and its next active day, if any.
+
+    No silence of that many days fits inside a period, so the days in between need not be shuffled.
+    """
+    in_order = Window.partitionBy("customer_key").orderBy("last_active")
+    return (
+        fact.groupBy("customer_key", F.floor(F.unix_date("txn_date") / days))
+        .agg(F.min("txn_date").alias("first_active"), F.max("txn_date").alias("last_active"))
+        .withColumn("returned_on", F.lead("first_active").over(in_order))
     )

@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled and hot keys are salted.
     """
     limit = _broadcast_limit(table)
-    if _estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit:
+    if limit >= 0 and (_estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, monday_of, month_of, month_start, months_from_to
 from tallyhouse.operators.frames import of_customers
+from tallyhouse.sources.scratch import checkpoint
 
 # How a day is labelled in each grain, as a date_format pattern.
 _MONTH_GRAINS = {"total": "'all'", "year": "yyyy", "quarter": "yyyy-'Q'Q", "month": "yyyy-MM"}
@@ -48,20 +49,13 @@ def trends_of_blocks(blocks: DataFrame) -> DataFrame:
 
 def monthly_growth(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Each category's spending in every month, against the month and the year before, and for the year to date."""
-    cells = fact.groupBy("category_key", month_of("txn_date").alias("month")).agg(
-        money.total(money.spent()).alias("spend")
-    )
-    # One row per category and month is left, so the overall range of months can come from a window.
-    all_cells = Window.partitionBy()
-    spend_by_month = F.map_from_entries(F.collect_list(F.when(F.col("month").isNotNull(), F.struct("month", "spend"))))
+    by_month = fact.groupBy("category_key", month_of("txn_date").alias("month"))
+    cells = checkpoint(by_month.agg(money.total(money.spent()).alias("spend")))
+    first, last = (F.lit(month).cast("date") for month in cells.agg(F.min("month"), F.max("month")).first())
     series = (
-        cells.unionByName(dim_category.select("category_key", "category_name"), allowMissingColumns=True)
-        .withColumns({"first_month": F.min("month").over(all_cells), "last_month": F.max("month").over(all_cells)})
-        .groupBy("category_key", "first_month", "last_month")
-        .agg(F.max("category_name").alias("category_name"), spend_by_month.alias("spend"))
-        .where(F.col("category_name").isNotNull())
-        .withColumn("month", F.explode(months_from_to("first_month", "last_month")))
-        .withColumn("total_spend", money.or_zero(F.try_element_at("spend", "month")))
+        dim_category.withColumn("month", F.explode(months_from_to(first, last)))
+        .join(cells, ["category_key", "month"], "left")
+        .withColumn("total_spend", money.or_zero("spend"))
     )
 
     def change_since(months: int) -> Column:

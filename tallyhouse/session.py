@@ -30,6 +30,11 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.ui.showConsoleProgress": "false",
+    # Hadoop starts a process for every local file that it creates or renames; these two need far fewer.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.schema import FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Rule
+from tallyhouse.schema import STAR_SCHEMA, Rule
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import entry_name
 
@@ -19,21 +19,23 @@ def create_star_schema(spark: SparkSession, namespace: str, location: str) -> No
     """Declare the namespace and its four typed tables over the warehouse folder at ``location``.
 
     Each table's rules are recorded in its properties. Existing tables and their rows are left as
-    they are, so run it again after a load to make the catalog see new files and months.
+    they are. Run it again after a load to make a running session see the new files.
     """
     root = Folder(spark, location).create().absolute()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(root.path)}")
     for table in STAR_SCHEMA:
         name = f"{_identifier(namespace)}.{table.name}"
-        partitioning = f"PARTITIONED BY ({MONTH_PARTITION} DATE)" if table is FACT_TRANSACTION else ""
+        files = root / entry_name(table)
+        if not files.exists():
+            files.create()
         rules = json.dumps([asdict(rule) for rule in table.rules])
+        # The fact table's month folders are layout and not a column. Its sorted files let a date filter skip them.
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet {partitioning}"
-            f" LOCATION {_literal((root / entry_name(table)).create().path)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
+            " USING parquet OPTIONS (recursiveFileLookup true)"
+            f" LOCATION {_literal(files.path)}"
             f" TBLPROPERTIES ({_literal(_RULES_PROPERTY)} = {_literal(rules)})"
         )
-        if partitioning:
-            spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
 
 
@@ -47,16 +49,12 @@ def recorded_rules(spark: SparkSession, namespace: str) -> list[Rule]:
 
 
 def describe_star_schema(spark: SparkSession, namespace: str) -> DataFrame:
-    """What the catalog says of each column: its place, its type and whether loads must refuse null in it.
-
-    The fact table's month folders are layout rather than content, and are not listed.
-    """
+    """What the catalog says of each column: its place, its type and whether loads must refuse null in it."""
     required = {(rule.table, rule.column) for rule in recorded_rules(spark, namespace) if rule.kind == "not_null"}
     columns = [
         (table.name, name, place, data_type, (table.name, name) in required)
         for table in STAR_SCHEMA
         for place, (name, data_type) in enumerate(spark.table(f"{_identifier(namespace)}.{table.name}").dtypes, 1)
-        if name != MONTH_PARTITION
     ]
     schema = "table_name string, column_name string, column_no int, data_type string, required boolean"
     return literal_rows(spark, columns, schema)

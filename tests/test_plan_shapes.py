@@ -21,9 +21,7 @@ SINGLE_SCAN = [
     "dormancy_spells",
     "growth_accounting",
     "heavy_customers",
-    "monthly_growth",
     "monthly_trends",
-    "rolling_active_customers",
     "segment_spend",
     "spend_cube",
     "spend_distribution",
@@ -52,6 +50,16 @@ def test_the_fact_is_scanned_once_with_no_python_and_no_product(executed, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["calendar_rollup", "rolling_active_customers"])
+def test_a_second_scan_spares_a_larger_shuffle_and_there_is_no_third(executed, name):
+    assert len(re.findall(r"FileScan .*fact_transaction", executed(name))) == 2
+
+
+@pytest.mark.parametrize("name", ["customer_360", "monthly_growth", "rfm_segments", "spend_concentration"])
+def test_a_checkpointed_summary_is_not_computed_again(executed, name):
+    assert "fact_transaction" not in executed(name)
+
+
 @pytest.mark.parametrize("name", ROW_PER_CUSTOMER)
 def test_large_results_never_pass_through_one_task(executed, name):
     assert "SinglePartition" not in executed(name)
