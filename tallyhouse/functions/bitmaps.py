@@ -36,5 +36,10 @@ def total_size(word: ColumnOrName) -> Column:
     return F.sum(F.bit_count(word))
 
 
+def holds(word: ColumnOrName, number: ColumnOrName) -> Column:
+    """Whether a number is in its block's word. A null word holds nothing."""
+    return F.coalesce(as_column(word).bitwiseAND(bit_of(number)), F.lit(0)) != 0
+
+
 def without(word: ColumnOrName, other: ColumnOrName) -> Column:
     return as_column(word).bitwiseAND(F.bitwise_not(other))

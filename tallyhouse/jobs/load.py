@@ -19,7 +19,7 @@ from tallyhouse.jobs.concurrency import side_by_side
 from tallyhouse.operators import dimensions, facts
 from tallyhouse.operators.constraints import enforce_constraints
 from tallyhouse.operators.frames import literal_rows, row_counts
-from tallyhouse.operators.joins import absent_from
+from tallyhouse.operators.joins import absent_from, lookup
 from tallyhouse.operators.ranking import assign_unique_keys, next_key
 from tallyhouse.schema import (
     CALENDAR,
@@ -103,8 +103,8 @@ class Load:
         """Add refused rows to a quarantine table, except those that an earlier load put there."""
         rows = _as_quarantined(refused, table)
         if self._warehouse.has(table):
-            rows = absent_from(rows, self._warehouse.read(table), "fingerprint")
-        self._change.append(entry_name(table), rows)
+            rows = lookup(rows, self._warehouse.read(table).select("fingerprint").distinct(), "fingerprint", "anti")
+        self._change.append(entry_name(table), rows.select(*table.columns))
 
     def publish(self) -> list[TableLoad]:
         """Check the staged rows against the schema's rules and, only if none is broken, make them visible.

@@ -9,7 +9,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.columns import too_long
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.facts import any_null, in_calendar, resolve_keys
-from tallyhouse.operators.joins import absent_from, lookup, possible_matches
+from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
 from tallyhouse.sources.scratch import checkpoint
 
@@ -53,14 +53,18 @@ def rows_to_insert(screened: DataFrame, deliveries: DataFrame, fact: DataFrame)
     """
     committed = deliveries.where("committed").select("delivered_on")
     sound = lookup(screened.where(F.col("verdict") == "sound"), committed, "delivered_on", "left_semi")
-    redelivered = checkpoint(
-        sound.groupBy("transaction_id")
-        .agg(F.min("delivered_on").alias("first_delivery"), F.max("delivered_on").alias("last_delivery"))
-        .where(F.col("first_delivery") < F.col("last_delivery"))
-        .drop("last_delivery")
+    stored = possible_matches(fact, sound, "transaction_id").select("transaction_id", F.lit(True).alias("stored"))
+    first, last, is_stored = F.min("delivered_on"), F.max("delivered_on"), F.count("stored") > 0
+    # Most ids are new and in one delivery only. Listing just the others keeps the table small.
+    exceptions = checkpoint(
+        sound.select("transaction_id", "delivered_on")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(F.when(is_stored, first).when(first < last, F.date_add(first, 1)).alias("taken_from"))
+        .where(F.col("taken_from").isNotNull())
     )
-    unstored = lookup(absent_from(sound, fact, "transaction_id"), redelivered, "transaction_id")
-    return unstored.where(F.col("delivered_on") == F.coalesce("first_delivery", "delivered_on")).drop("first_delivery")
+    is_free = F.col("taken_from").isNull() | (F.col("delivered_on") < F.col("taken_from"))
+    return lookup(sound, exceptions, "transaction_id").where(is_free).drop("taken_from")
 
 
 def held_transactions(transaction_feed: DataFrame, customer_feed: DataFrame, dim_customer: DataFrame) -> DataFrame:

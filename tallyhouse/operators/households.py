@@ -74,12 +74,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             if by_id:
                 links = stored(_as_local_stars(links))
             merges.append(stored(_first_neighbours(links, seed=None if by_id else len(merges))))
-            links = stored(_simplified(_relabelled(_relabelled(links, "low", merges[-1]), "high", merges[-1])))
+            links = stored(_simplified(_relabelled(links, merges[-1], "low", "high")))
 
         # Later merges are the smaller ones, so they are chained first.
         labels = merges.pop()
         while merges:
-            labels = stored(_relabelled(merges.pop(), "component", labels))
+            labels = stored(_relabelled(merges.pop(), labels, "component"))
         return checkpoint(labels)
 
 
@@ -103,10 +103,14 @@ def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
     return both_ways.groupBy("node").agg(first.otherwise(F.col("node")).alias("component"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in a column by its label, if it has one."""
-    renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, renames, column).withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace each node in the columns by its label, if it has one."""
+    result = rows
+    for column in columns:
+        renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        labelled = lookup(result, renames.where(F.col(column) != F.col("_label")), column, like=rows)
+        result = labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return result
 
 
 def _simplified(links: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions import bitmaps
 from tallyhouse.functions.columns import sum_of
 from tallyhouse.operators.frames import shuffle_partitions
+from tallyhouse.sources.scratch import checkpoint
 
 # Hot keys are looked for in this share of the rows. The sample decides only where rows are sent.
 _SAMPLE_FRACTION = 0.02
@@ -22,31 +24,17 @@ _SMALLEST_HOT_SHARE = 0.001
 _FIXED_WIDTH = (T.NumericType, T.DateType, T.BooleanType)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None) -> DataFrame:
     """Join each row to its match in ``table``, which has at most one row per key.
 
     The table is broadcast if the size of its files, or else its measured size, is within
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled and hot keys are salted.
+    Finding those takes a pass over the rows; if they are costly, name cheaper ones ``like`` them.
     """
     limit = _broadcast_limit(table)
     if limit >= 0 and (_estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join that spreads the rows of each hot key, null included, over all tasks.
-
-    The table's rows for those keys are repeated once per salt. A row's salt is the partition that
-    it comes from, which separates even identical rows and stays the same when a task is run again.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(key).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
-    hot_digests = sample.freqItems(["digest"], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
-    is_hot = F.xxhash64(key).isin(hot_digests)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, key, how, rows if like is None else like)
 
 
 def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -55,13 +43,26 @@ def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, repeats included, whose key is not in a stored table that may be far larger."""
+    """The rows, repeats included, whose whole-number key is not in a stored table that may be far larger.
+
+    Even a large batch usually has few keys in common with the table. Those are found first, as
+    bitmaps, so that the rows themselves are shuffled only if the overlap is large too.
+    """
     candidates, only_matches = _narrowed(stored.select(key), rows, key)
     if only_matches:
-        absent = rows.join(F.broadcast(candidates.distinct()), key, "left_anti")
-    else:
-        absent = salted_join(rows, candidates.distinct(), key, "left_anti")
-    return absent.select(*rows.columns)
+        return rows.join(F.broadcast(candidates.distinct()), key, "left_anti").select(*rows.columns)
+
+    def words(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(bitmaps.block_of(key).alias("_block")).agg(bitmaps.members(key).alias(name))
+
+    overlap = checkpoint(
+        words(rows, "offered")
+        .join(words(candidates, "stored"), "_block")
+        .select("_block", F.col("offered").bitwiseAND(F.col("stored")).alias("_taken"))
+        .where(F.col("_taken") != 0)
+    )
+    marked = lookup(rows.withColumn("_block", bitmaps.block_of(key)), overlap, "_block")
+    return marked.where(~bitmaps.holds("_taken", key)).select(*rows.columns)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -71,6 +72,21 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.distinct().select(whole_row).join(candidates.select(whole_row), "row", "left_anti").select("row.*")
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, like: DataFrame) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the rows of each hot key, null included, over all tasks.
+
+    The table's rows for those keys are repeated once per salt. A row's salt is the partition that
+    it comes from, which separates even identical rows and stays the same when a task is run again.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    sample = like.select(F.xxhash64(key).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    hot_digests = sample.freqItems(["digest"], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
+    is_hot = F.xxhash64(key).isin(hot_digests)
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def _narrowed(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
     """The stored rows that may match, and whether the keys of ``rows`` were few enough to broadcast.
 

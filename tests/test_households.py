@@ -26,7 +26,8 @@ def test_what_links_customers_and_what_does_not(spark):
     assert sorted(rows_of(linked_customers(lines))) == household + alone
 
 
-def test_long_chains_and_a_large_star_are_each_one_component(spark, as_if_large):
+def test_long_chains_and_a_large_star_are_each_one_component(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled, ascending, star = random.Random(0).sample(range(300), 300), range(1000, 1300), range(2000, 3000)
     links = [*zip(shuffled, shuffled[1:]), *zip(ascending, ascending[1:]), *[(leaf, star[-1]) for leaf in star]]
     members = {}

@@ -40,6 +40,13 @@ def test_only_a_table_within_the_threshold_is_broadcast(skewed, odd_numbers, set
     assert ("Broadcast" in capsys.readouterr().out) == broadcasts
 
 
+@pytest.mark.parametrize("threshold", ["-1", "20k", "10MB"])
+def test_absent_rows_equal_a_plain_anti_join(skewed, odd_numbers, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows, stored = (table.select((F.col("key") - 1000).alias("key")) for table in (skewed, odd_numbers))
+    assert_same_rows(rows_of(absent_from(rows, stored, "key")), rows_of(rows.join(stored, "key", "left_anti")))
+
+
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
 def test_absent_rows_keep_their_repeats_and_nulls(spark, settings, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
