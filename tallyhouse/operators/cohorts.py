@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, month_of, months_apart, months_from_to, to_day
-from tallyhouse.operators.frames import of_customers
+from tallyhouse.operators.frames import of_customers, sorted_summary
 
 # The cohorts and months that the retention reports show unless told otherwise.
 FIRST_COHORT = date(2022, 6, 1)
@@ -259,7 +259,8 @@ def growth_accounting(fact: DataFrame) -> DataFrame:
 
 
 def _retention_report(members: DataFrame) -> DataFrame:
-    return with_retention_pct(retention_cells(retention_counts(members))).orderBy("cohort_month", "month_number")
+    cells = retention_cells(retention_counts(members))
+    return sorted_summary(with_retention_pct(cells), "cohort_month", "month_number")
 
 
 def _per_customer_month(fact: DataFrame, *measures: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -39,6 +39,14 @@ def days_from_to(spark: SparkSession, start: Day, end: Day, name: str) -> DataFr
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
+def sorted_summary(summary: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a finished aggregate that has a row per label or month, and so does not grow with the data.
+
+    Merging its few rows in one task spares the sampling job and the shuffle of a distributed sort.
+    """
+    return summary.coalesce(1).orderBy(*order)
+
+
 def row_counts(frames: Mapping[Key, DataFrame]) -> dict[Key, int]:
     """The number of rows of each DataFrame, from a single job."""
     tagged = [frame.select(F.lit(no).alias("no")) for no, frame in enumerate(frames.values())]

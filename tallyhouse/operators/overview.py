@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import Day, month_of
 from tallyhouse.operators import profiling
 from tallyhouse.operators.activity import customer_activity, customer_summary, merge_summaries
 from tallyhouse.operators.churn import with_churn_status
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.frames import literal_rows, sorted_summary
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lifecycle import is_loan_lead, with_tenure
 from tallyhouse.operators.rfm import METRIC_COLUMNS, rfm_scores, with_rfm_measures
@@ -44,7 +44,7 @@ def credit_by_churn(churn: DataFrame, dim_customer: DataFrame) -> DataFrame:
         .unionByName(_every_status(churn.sparkSession, "churn_status"), allowMissingColumns=True)
         .groupBy("churn_status")
         .agg(F.avg("credit_score").alias("avg_credit_score"))
-        .orderBy(labels.risk_rank("churn_status"))
+        .transform(sorted_summary, labels.risk_rank("churn_status"))
     )
 
 
@@ -61,7 +61,7 @@ def risk_value_overview(fact: DataFrame, dim_customer: DataFrame, as_of: Day | N
         .unionByName(always_shown, allowMissingColumns=True)
         .groupBy("chart", "label")
         .agg(F.count("customer_key").alias("customers"), F.avg("credit_score").alias("avg_credit_score"))
-        .orderBy("chart", labels.risk_rank("label"), F.desc("customers"), "label")
+        .transform(sorted_summary, "chart", labels.risk_rank("label"), F.desc("customers"), "label")
     )
 
 
@@ -99,7 +99,7 @@ def customer_correlations(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
 
 
 def _customers_per(label: str, report: DataFrame) -> DataFrame:
-    return report.groupBy(label).agg(F.count("*").alias("customers")).orderBy(F.desc("customers"), label)
+    return sorted_summary(report.groupBy(label).agg(F.count("*").alias("customers")), F.desc("customers"), label)
 
 
 def _every_status(spark: SparkSession, column: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels, money
 from tallyhouse.functions.dates import Day, month_of
-from tallyhouse.operators.frames import of_customers, within_dates
+from tallyhouse.operators.frames import of_customers, sorted_summary, within_dates
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import QUARTILES, describe, tally
 from tallyhouse.operators.ranking import equal_count_buckets
@@ -41,7 +41,7 @@ def with_avg_spend(spend: DataFrame) -> DataFrame:
 def segment_spend(fact: DataFrame, dim_customer: DataFrame, start: Day, end: Day) -> DataFrame:
     """Spending per income segment from ``start`` to ``end``, both included, largest first."""
     per_customer = spend_by(within_dates(fact, start, end), "customer_key").join(dim_customer, "customer_key")
-    return with_avg_spend(regroup_spend(per_customer, "segment")).orderBy(F.desc("total_spend"), "segment")
+    return sorted_summary(with_avg_spend(regroup_spend(per_customer, "segment")), F.desc("total_spend"), "segment")
 
 
 def category_spend(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def category_spend(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
         with_avg_spend(spend_by(fact, "category_key"))
         .join(dim_category, "category_key")
         .select("category_name", "category_group", "transactions", "total_spend", "avg_spend")
-        .orderBy(F.desc("total_spend"), "category_name")
+        .transform(sorted_summary, F.desc("total_spend"), "category_name")
     )
 
 

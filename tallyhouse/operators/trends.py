@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, monday_of, month_of, month_start, months_from_to
-from tallyhouse.operators.frames import of_customers
+from tallyhouse.operators.frames import of_customers, sorted_summary
 from tallyhouse.sources.scratch import checkpoint
 
 # How a day is labelled in each grain, as a date_format pattern.
@@ -20,7 +20,7 @@ def monthly_trends(fact: DataFrame) -> DataFrame:
 
     A sum or mean of nothing is null; a count of nothing is 0.
     """
-    return trends_of_blocks(monthly_blocks(fact)).orderBy("month")
+    return sorted_summary(trends_of_blocks(monthly_blocks(fact)), "month")
 
 
 def monthly_blocks(transactions: DataFrame, customer: str = "customer_key") -> DataFrame:
