@@ -91,7 +91,6 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sub = command("load", _load, with_calendar=True)
     sub.add_argument("--customers", nargs="+", required=True, metavar="CSV")
     sub.add_argument("--transactions", nargs="+", required=True, metavar="CSV")
-    sub.add_argument("--single-line", action="store_true", help="no transaction spans lines, so files may be split")
 
     sub = command("load-feeds", _load_feeds, with_calendar=True)
     sub.add_argument("--customers", metavar="PARQUET")
@@ -138,14 +137,8 @@ def _declare(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load customer and transaction CSV files."""
-    report = load.load_warehouse(
-        warehouse.spark,
-        args.customers,
-        args.transactions,
-        args.warehouse,
-        calendar=_calendar(args),
-        multiline_transactions=not args.single_line,
-    )
+    files = (args.customers, args.transactions)
+    report = load.load_warehouse(warehouse.spark, *files, args.warehouse, calendar=_calendar(args))
     return load.load_audit(warehouse.spark, [report])
 
 

@@ -9,9 +9,9 @@ from tallyhouse.functions import money
 from tallyhouse.jobs.load import loading
 from tallyhouse.operators import facts, feeds
 from tallyhouse.operators.dimensions import acceptable_customers
-from tallyhouse.operators.frames import union_all
+from tallyhouse.primitives.frames import union_all
+from tallyhouse.primitives.scratch import checkpoint
 from tallyhouse.schema import CALENDAR, REJECTED_TRANSACTIONS, Calendar
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import entry_name
 from tallyhouse.sources.warehouse import Warehouse
 

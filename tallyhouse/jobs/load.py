@@ -15,12 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.concurrency import side_by_side
 from tallyhouse.operators import dimensions, facts
 from tallyhouse.operators.constraints import enforce_constraints
-from tallyhouse.operators.frames import literal_rows, row_counts
-from tallyhouse.operators.joins import absent_from, lookup
-from tallyhouse.operators.ranking import assign_unique_keys, next_key
+from tallyhouse.primitives.concurrency import side_by_side
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.frames import literal_rows, row_counts
+from tallyhouse.primitives.joins import absent_from, lookup
+from tallyhouse.primitives.ranking import assign_unique_keys, next_key
+from tallyhouse.primitives.scratch import temporary_folder
 from tallyhouse.schema import (
     CALENDAR,
     DIM_CATEGORY,
@@ -35,8 +37,6 @@ from tallyhouse.schema import (
 )
 from tallyhouse.sources.changes import Change
 from tallyhouse.sources.csv_files import Paths, read_customers_csv, read_transactions_csv
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import temporary_folder
 from tallyhouse.sources.tables import cluster_by_date, entry_name, write_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -191,16 +191,15 @@ def load_warehouse(
     target: str,
     categories: DataFrame | None = None,
     calendar: Calendar = CALENDAR,
-    multiline_transactions: bool = True,
 ) -> list[TableLoad]:
     """Load headed CSV files into the warehouse at ``target``, creating it if need be.
 
-    Without ``categories`` the standard ones are used. See ``read_transactions_csv`` on ``multiline``.
+    Without ``categories`` the standard ones are used.
     """
     return load_rows(
         Warehouse(spark, target),
         read_customers_csv(spark, customers_path),
-        read_transactions_csv(spark, transactions_path, multiline_transactions),
+        read_transactions_csv(spark, transactions_path),
         dimensions.build_dim_category(spark) if categories is None else categories,
         calendar,
     )

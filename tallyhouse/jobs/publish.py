@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import Day, month_of, to_day
-from tallyhouse.jobs.concurrency import shared, side_by_side
 from tallyhouse.jobs.load import load_warehouse
 from tallyhouse.operators import churn, cohorts, lifecycle, rfm, spending, trends
 from tallyhouse.operators.activity import customer_summary, merge_summaries
-from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.primitives.concurrency import shared, side_by_side
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.frames import literal_rows, union_all
+from tallyhouse.primitives.scratch import temporary_folder
 from tallyhouse.schema import DIM_DATE, STAR_SCHEMA
 from tallyhouse.sources.changes import Change, finish_committed, published_changes
 from tallyhouse.sources.csv_files import Paths
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import temporary_folder
 from tallyhouse.sources.tables import write_table
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.activity import customer_activity, merge_summaries
-from tallyhouse.operators.frames import within_months
-from tallyhouse.operators.ranking import next_key
+from tallyhouse.operators.filters import within_months
 from tallyhouse.operators.trends import monthly_trends
-from tallyhouse.sources.folders import Folder
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.ranking import next_key
 from tallyhouse.sources.versions import VersionedTable
 
 

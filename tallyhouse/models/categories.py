@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.models.regression import is_held_out
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.scratch import checkpoint
 
 # Each value of a clue starts with this many imaginary rows in the overall mix, so that a rare one says little.
 _SMOOTHING = 15.0

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import deviation
 from tallyhouse.functions.dates import Day
-from tallyhouse.operators.ranking import equal_count_buckets
 from tallyhouse.operators.rfm import rfm_metrics
-from tallyhouse.sources.scratch import cached
+from tallyhouse.primitives.ranking import equal_count_buckets
+from tallyhouse.primitives.scratch import cached
 
 _AXES = ("recency", "frequency", "monetary")
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import sum_of
 from tallyhouse.functions.dates import Day, month_end, month_of, month_start
 from tallyhouse.functions.labels import CHURN_STATUSES
 from tallyhouse.operators.churn import churn_status_history
-from tallyhouse.operators.frames import within_dates
+from tallyhouse.operators.filters import within_dates
 from tallyhouse.operators.spending import spend_by
 
 # Seasons are learned from this many months, and the growth that is carried forward from this many.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.columns import deviation
 from tallyhouse.models import geometry
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.primitives.scratch import checkpoint
 
 # Tasks carry the geometry code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(geometry)

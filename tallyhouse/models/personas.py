@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import labels, money
 from tallyhouse.models import topics
 from tallyhouse.models.categories import listed_categories
-from tallyhouse.operators.frames import of_customers
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.scratch import checkpoint
 
 # Tasks carry the topic code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(topics)

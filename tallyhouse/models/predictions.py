@@ -15,9 +15,9 @@ from tallyhouse.functions import money
 from tallyhouse.functions.dates import Day, days_since, to_day
 from tallyhouse.functions.labels import CHURN_DAYS
 from tallyhouse.models.regression import fit_and_score, is_held_out
-from tallyhouse.operators.frames import of_customers
+from tallyhouse.operators.filters import of_customers
 from tallyhouse.operators.lifecycle import cross_sell
-from tallyhouse.operators.ranking import assign_surrogate_keys, equal_count_buckets
+from tallyhouse.primitives.ranking import assign_surrogate_keys, equal_count_buckets
 
 # The kinds of employment and of account that get a feature of their own.
 EMPLOYMENT_STATUSES = ("Employed", "Self-Employed", "Unemployed", "Retired", "Student")

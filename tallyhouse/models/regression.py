@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import deviation
-from tallyhouse.sources.scratch import cached, checkpoint
+from tallyhouse.primitives.scratch import cached, checkpoint
 
 # A feature is cut off this many standard deviations from its mean, so that a mistyped income cannot steer the fit.
 _CLIP = 4.0

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.operators.frames import of_customers
+from tallyhouse.operators.filters import of_customers
 
 ACTIVITY_COLUMNS = ["customer_key", "first_txn_date", "last_txn_date", "total_transactions", "total_spend"]
 

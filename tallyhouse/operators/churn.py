@@ -16,7 +16,8 @@ from tallyhouse.functions import bitmaps
 from tallyhouse.functions.dates import Day, as_of_day, days_since, month_of, month_start, months_from_to, to_day
 from tallyhouse.functions.labels import AT_RISK, CHURN_DAYS, churn_status
 from tallyhouse.operators.activity import customer_activity
-from tallyhouse.operators.frames import days_from_to, of_customers, within_dates
+from tallyhouse.operators.filters import of_customers, within_dates
+from tallyhouse.primitives.frames import days_from_to
 
 NO_EARLIER_STATUS = "New"
 

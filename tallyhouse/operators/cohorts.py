@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, month_of, months_apart, months_from_to, to_day
-from tallyhouse.operators.frames import of_customers, sorted_summary
+from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.frames import sorted_summary
 
 # The cohorts and months that the retention reports show unless told otherwise.
 FIRST_COHORT = date(2022, 6, 1)

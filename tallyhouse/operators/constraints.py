@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.primitives.frames import union_all
 from tallyhouse.schema import Rule
 
 # For each rule that a single row can break, the condition under which it does.

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
 from tallyhouse.functions.columns import any_of, too_long
 from tallyhouse.functions.dates import Day, date_key, week_of_year
-from tallyhouse.operators.frames import days_from_to, literal_rows
-from tallyhouse.operators.ranking import assign_surrogate_keys, next_key
+from tallyhouse.primitives.frames import days_from_to, first_per_key, literal_rows
+from tallyhouse.primitives.ranking import assign_surrogate_keys, next_key
 from tallyhouse.schema import CALENDAR, CUSTOMER_FILE, DIM_CATEGORY, DIM_CUSTOMER
 
 # The standard transaction categories with their groups, in key order.
@@ -106,14 +106,6 @@ def conform_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return shaped.select(*[F.col(field.name).cast(field.data_type) for field in fields], *keep)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Each key's first row. As an aggregate, it thins out a much repeated key before the shuffle."""
-    first = F.min_by(F.struct(*rows.columns), F.struct(*order_by))
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(first.alias("_first"))
-    return picked.withColumns({name: F.col("_first")[name] for name in others}).select(*rows.columns)
-
-
 def insert_if_absent(
     existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.columns import any_of, too_long
 from tallyhouse.functions.dates import date_key, month_of
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import assign_surrogate_keys
+from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.ranking import assign_surrogate_keys
+from tallyhouse.primitives.scratch import checkpoint
 from tallyhouse.schema import CALENDAR, FACT_TRANSACTION, TRANSACTION_FILE, Calendar
-from tallyhouse.sources.scratch import checkpoint
 
 # Everything that a fact row says about its transaction.
 CONTENT_COLUMNS = [name for name in FACT_TRANSACTION.columns if name != "transaction_key"]

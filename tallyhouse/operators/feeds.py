@@ -9,9 +9,9 @@ from tallyhouse.functions import money
 from tallyhouse.functions.columns import too_long
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.facts import any_null, in_calendar, resolve_keys
-from tallyhouse.operators.joins import lookup, possible_matches
+from tallyhouse.primitives.joins import lookup, possible_matches
+from tallyhouse.primitives.scratch import checkpoint
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
-from tallyhouse.sources.scratch import checkpoint
 
 
 def screen_rows(

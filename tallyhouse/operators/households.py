@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 import string
-import uuid
-from collections.abc import Iterator
-from itertools import islice
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint, temporary_folder
-from tallyhouse.sources.tables import write_table
-
-# A task holds this many Arrow batches of links at a time: two million links at the default batch size.
-_BATCHES_IN_MEMORY = 200
+from tallyhouse.primitives.components import connected_components
+from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.scratch import checkpoint
 
 
 def linked_customers(lines: DataFrame) -> DataFrame:
@@ -51,38 +43,6 @@ def linked_customers(lines: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that a (``low``, ``high``) link joins to another, with a label of its ``component``.
-
-    Every pass merges each node into the first of its neighbours and itself, and goes on with the
-    smaller graph. Passes take turns at what comes first. One kind goes by id, after each task has
-    straightened the chains among its own links, which settles stars and small graphs at once. The
-    other goes by a fresh hash, so that any graph is expected to shrink by a constant factor and the
-    longest chain takes a logarithmic number of passes (randomised contraction: Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
-    """
-    with temporary_folder(links.sparkSession, "components") as work:
-
-        def stored(rows: DataFrame) -> DataFrame:
-            # Unlike a checkpoint, a table also resets the size estimate, which every join would multiply.
-            return write_table(rows, work / uuid.uuid4().hex)
-
-        merges = []
-        links = _simplified(links)
-        while not (merges and links.isEmpty()):
-            by_id = len(merges) % 2 == 0
-            if by_id:
-                links = stored(_as_local_stars(links))
-            merges.append(stored(_first_neighbours(links, seed=None if by_id else len(merges))))
-            links = stored(_simplified(_relabelled(links, merges[-1], "low", "high")))
-
-        # Later merges are the smaller ones, so they are chained first.
-        labels = merges.pop()
-        while merges:
-            labels = stored(_relabelled(merges.pop(), labels, "component"))
-        return checkpoint(labels)
-
-
 def _contacts(lines: DataFrame) -> DataFrame:
     """Each line's email, trimmed and with A-Z lowered, and its phone's digits. Empty ones and all zeros are none."""
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
@@ -92,45 +52,3 @@ def _contacts(lines: DataFrame) -> DataFrame:
         F.when(F.col("phone").rlike("[1-9]"), F.concat(F.lit("phone:"), phone)),
     )
     return lines.select("customer_id", F.explode(contacts).alias("contact")).where(F.col("contact").isNotNull())
-
-
-def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
-    def rank(name: str) -> Column:
-        return F.col(name) if seed is None else F.xxhash64(name, F.lit(seed))
-
-    both_ways = links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
-    first = F.when(F.min(rank("neighbour")) < rank("node"), F.min_by("neighbour", rank("neighbour")))
-    return both_ways.groupBy("node").agg(first.otherwise(F.col("node")).alias("component"))
-
-
-def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace each node in the columns by its label, if it has one."""
-    result = rows
-    for column in columns:
-        renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-        labelled = lookup(result, renames.where(F.col(column) != F.col("_label")), column, like=rows)
-        result = labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-    return result
-
-
-def _simplified(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("low") != F.col("high"))
-    return proper.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct()
-
-
-def _as_local_stars(links: DataFrame) -> DataFrame:
-    """The same components, with every node linked straight to the lowest that its task can connect it to."""
-
-    def straighten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
-            nodes, ends = np.unique(pd.concat(chunk).to_numpy().ravel(), return_inverse=True)
-            ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-            while (ends[:, 0] != ends[:, 1]).any():
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            is_leaf = root != np.arange(len(nodes))
-            yield pd.DataFrame({"low": nodes[root[is_leaf]], "high": nodes[is_leaf]})
-
-    return links.mapInPandas(straighten, links.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import labels, money
 from tallyhouse.functions.dates import Day, as_of_day, completed_months, days_since, month_of, months_apart
 from tallyhouse.operators.activity import customer_activity
-from tallyhouse.operators.frames import of_customers
+from tallyhouse.operators.filters import of_customers
 
 # What a loan lead needs at least: credit score, annual income and months with the bank.
 MIN_SCORE = 650

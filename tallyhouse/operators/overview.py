@@ -10,10 +10,10 @@ from tallyhouse.functions.dates import Day, month_of
 from tallyhouse.operators import profiling
 from tallyhouse.operators.activity import customer_activity, customer_summary, merge_summaries
 from tallyhouse.operators.churn import with_churn_status
-from tallyhouse.operators.frames import literal_rows, sorted_summary
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lifecycle import is_loan_lead, with_tenure
 from tallyhouse.operators.rfm import METRIC_COLUMNS, rfm_scores, with_rfm_measures
+from tallyhouse.primitives.frames import literal_rows, sorted_summary
+from tallyhouse.primitives.joins import lookup
 
 CORRELATED_MEASURES = (
     "age",

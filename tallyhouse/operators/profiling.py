@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import deviation, quoted, whole_quotient
-from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.quantiles import QUARTILES, describe, tally
+from tallyhouse.primitives.frames import literal_rows, union_all
+from tallyhouse.primitives.quantiles import QUARTILES, describe, tally
 
 # The customer columns that the standard profile summarises, draws and counts.
 CUSTOMER_MEASURES = ("age", "credit_score", "annual_income", "current_balance", "risk_score")

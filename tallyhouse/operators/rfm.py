@@ -13,9 +13,9 @@ from tallyhouse.functions import labels, money
 from tallyhouse.functions.columns import sum_of
 from tallyhouse.functions.dates import Day, days_since, to_day
 from tallyhouse.operators.activity import customer_summary
-from tallyhouse.operators.frames import of_customers
-from tallyhouse.operators.ranking import equal_count_buckets
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.ranking import equal_count_buckets
+from tallyhouse.primitives.scratch import checkpoint
 
 _BUCKETS = 5
 _MEASURES = {"r_score": "days_since_last_txn", "f_score": "frequency", "m_score": "monetary"}

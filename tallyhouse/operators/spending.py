@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels, money
 from tallyhouse.functions.dates import Day, month_of
-from tallyhouse.operators.frames import of_customers, sorted_summary, within_dates
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.quantiles import QUARTILES, describe, tally
-from tallyhouse.operators.ranking import equal_count_buckets
+from tallyhouse.operators.filters import of_customers, within_dates
+from tallyhouse.primitives.frames import sorted_summary
+from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.quantiles import QUARTILES, describe, tally
+from tallyhouse.primitives.ranking import equal_count_buckets
 
 
 def spend_by(transactions: DataFrame, *keys: str | Column) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.dates import Day, monday_of, month_of, month_start, months_from_to
-from tallyhouse.operators.frames import of_customers, sorted_summary
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.frames import sorted_summary
+from tallyhouse.primitives.scratch import checkpoint
 
 # How a day is labelled in each grain, as a date_format pattern.
 _MONTH_GRAINS = {"total": "'all'", "year": "yyyy", "quarter": "yyyy-'Q'Q", "month": "yyyy-MM"}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import Day
 from tallyhouse.operators import spending, trends
 from tallyhouse.plans.periods import SPEND_END, SPEND_START
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.primitives.scratch import new_folder
 from tallyhouse.sources.tables import write_table
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Day
 from tallyhouse.plans.periods import FEED_REPORT_DATE
+from tallyhouse.primitives.scratch import new_folder
 from tallyhouse.schema import CUSTOMER_FEED, FACT_TRANSACTION, TRANSACTION_FEED
-from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, reports
 from tallyhouse.streaming.base import replay

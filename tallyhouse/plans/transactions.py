@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import deliveries, maintenance, refresh
 from tallyhouse.jobs.load import load_rows
-from tallyhouse.operators import constraints, facts, feeds, ranking
+from tallyhouse.operators import constraints, facts, feeds
 from tallyhouse.operators.dimensions import build_dim_date
-from tallyhouse.operators.joins import lookup
+from tallyhouse.primitives import ranking
+from tallyhouse.primitives.joins import lookup
 from tallyhouse.schema import (
     CUSTOMER_FEED,
     DIM_CATEGORY,

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -80,21 +83,27 @@ class Folder:
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 
-def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
-    """The first line of each non-empty text file, compressed or not, that Spark would read at ``path``."""
+class TextFile(NamedTuple):
+    pattern: str
+    size: int
+    is_compressed: bool
+    first_line: str | None
+
+
+def text_files(spark: SparkSession, path: str) -> list[TextFile]:
+    """The files that Spark would read at ``path``, each with a ``pattern`` that matches it alone."""
     jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
     path_type, uri_type, io = getattr(jvm, "org.apache.hadoop.fs.Path"), jvm.java.net.URI, jvm.java.io
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration)
 
-    def first_line(uri: str) -> tuple[str, str | None]:
+    def look_at(uri: str) -> TextFile:
         location = path_type(uri_type(uri))
-        stream, codec = location.getFileSystem(configuration).open(location), codecs.getCodec(location)
-        reader = io.BufferedReader(io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-        try:
-            return location.toString(), reader.readLine()
-        finally:
-            reader.close()
+        file_system, codec = location.getFileSystem(configuration), codecs.getCodec(location)
+        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", location.toString())
+        size, stream = file_system.getFileStatus(location).getLen(), file_system.open(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as plain:
+            first_line = io.BufferedReader(io.InputStreamReader(plain, "UTF-8")).readLine()
+        return TextFile(pattern, size, codec is not None, first_line)
 
     with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
-        lines = pool.map(first_line, spark.read.text(path).inputFiles())
-        return {file: line for file, line in lines if line is not None}
+        return list(pool.map(look_at, spark.read.text(path).inputFiles()))

@@ -1,9 +1,8 @@
-"""Small general helpers for building DataFrames."""
+"""Small general helpers for DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 from functools import reduce
 from typing import TypeVar
 
@@ -11,9 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.functions.columns import any_of
-from tallyhouse.functions.dates import Day, month_start, to_day
-from tallyhouse.schema import MONTH_PARTITION
+from tallyhouse.functions.dates import Day, to_day
 
 Key = TypeVar("Key")
 
@@ -39,6 +36,14 @@ def days_from_to(spark: SparkSession, start: Day, end: Day, name: str) -> DataFr
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+    """Each key's first row. As an aggregate, it thins out a much repeated key before the shuffle."""
+    first = F.min_by(F.struct(*rows.columns), F.struct(*order_by))
+    others = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(first.alias("_first"))
+    return picked.withColumns({name: F.col("_first")[name] for name in others}).select(*rows.columns)
+
+
 def sorted_summary(summary: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a finished aggregate that has a row per label or month, and so does not grow with the data.
 
@@ -58,23 +63,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial or 0))
-
-
-def of_customers(fact: DataFrame) -> DataFrame:
-    """The transactions that name a customer."""
-    return fact.where(F.col("customer_key").isNotNull())
-
-
-def within_dates(fact: DataFrame, start: Day, end: Day) -> DataFrame:
-    """The transactions of a date range, both ends included. Of a table stored by month, only those months are read."""
-    start, end = to_day(start), to_day(end)
-    if MONTH_PARTITION in fact.columns:
-        fact = fact.where(F.col(MONTH_PARTITION).between(month_start(start), end))
-    return fact.where(F.col("txn_date").between(start, end))
-
-
-def within_months(fact: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The transactions of some months, given by their first days, as filters that reach the scan."""
-    if MONTH_PARTITION in fact.columns:
-        return fact.where(F.col(MONTH_PARTITION).isin(*months))
-    return fact.where(any_of(F.col("txn_date").between(month, F.last_day(F.lit(month))) for month in months))

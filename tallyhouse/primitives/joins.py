@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions import bitmaps
 from tallyhouse.functions.columns import sum_of
-from tallyhouse.operators.frames import shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.primitives.frames import shuffle_partitions
+from tallyhouse.primitives.scratch import checkpoint
 
 # Hot keys are looked for in this share of the rows. The sample decides only where rows are sent.
 _SAMPLE_FRACTION = 0.02

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_of
-from tallyhouse.operators.frames import shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.primitives.frames import shuffle_partitions
+from tallyhouse.primitives.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.primitives.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +49,22 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         folder.remove()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows for the length of a ``with`` block and returns them as stored.
+
+    In a loop it is better than a checkpoint, which keeps a size estimate that every join multiplies.
+    """
+    with temporary_folder(spark, purpose) as folder:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            path = (folder / uuid.uuid4().hex).path
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, held by the executors for the length of a ``with`` block. Lost parts are recomputed."""

@@ -7,9 +7,9 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.frames import literal_rows
 from tallyhouse.schema import STAR_SCHEMA, Rule
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import entry_name
 
 _RULES_PROPERTY = "tallyhouse.rules"

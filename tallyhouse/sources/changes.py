@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.primitives.folders import Folder
 from tallyhouse.schema import MONTH_PARTITION
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import is_unpartitioned, write_once
 
 _STAGED, _COMMITTED, _PUBLISHED = "_changes/staged", "_changes/committed", "_changes/published"

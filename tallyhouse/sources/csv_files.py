@@ -7,13 +7,13 @@ Besides those columns every row has:
 - ``invalid_fields``: how many such texts the row has (missing values are not invalid);
 - ``malformed_line``: the whole record if it has more or fewer fields than the header, or null.
 
-A path is a file, a folder or a pattern. Every file is read by its own header.
+A path is a file, a folder or a pattern. Every file is read by its own header. An outsized file is
+split among tasks, unless one of its quoted fields holds a line break.
 """
 
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_of
 from tallyhouse.functions.parsing import parse, unless_missing
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.ranking import assign_surrogate_keys
+from tallyhouse.primitives.folders import TextFile, text_files
+from tallyhouse.primitives.frames import union_all
+from tallyhouse.primitives.ranking import assign_surrogate_keys
 from tallyhouse.schema import CUSTOMER_FILE, LINE_NO, TEXT, TRANSACTION_FILE, Field
-from tallyhouse.sources.folders import first_lines
 
 Paths = str | Sequence[str]
 
@@ -34,17 +34,20 @@ ROWS_PER_FILE = 2_000_000
 
 # RFC 4180: a quote within a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
+_WHOLE_QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
+_SMALL_FILE_BYTES = 8 << 20
 
 _MALFORMED = "malformed_line"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_customers_csv(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
+def read_customers_csv(spark: SparkSession, paths: Paths) -> DataFrame:
     """Typed customer lines, led by ``line_no``: the files' own column, or else the line's place in them."""
     texts = [
         (path_no, text)
         for path_no, path in enumerate(_listed(paths))
-        for text in _read_text(spark, path, CUSTOMER_FILE.columns, multiline)
+        for text in _read_text(spark, path, CUSTOMER_FILE.columns)
     ]
     if all(LINE_NO.name in text.columns for _, text in texts):
         return _typed(union_all(text for _, text in texts), (LINE_NO, *CUSTOMER_FILE.fields))
@@ -53,13 +56,9 @@ def read_customers_csv(spark: SparkSession, paths: Paths, multiline: bool = True
     return assign_surrogate_keys(lines, LINE_NO.name, ["_place"]).drop("_place")
 
 
-def read_transactions_csv(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
-    """Typed transactions.
-
-    Where a quoted field may hold a line break, each file is read by one task. If none does, turn
-    ``multiline`` off and Spark splits large files among tasks.
-    """
-    texts = [text for path in _listed(paths) for text in _read_text(spark, path, TRANSACTION_FILE.columns, multiline)]
+def read_transactions_csv(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Typed transactions, repeats included."""
+    texts = [text for path in _listed(paths) for text in _read_text(spark, path, TRANSACTION_FILE.columns)]
     return _typed(union_all(text.drop(LINE_NO.name) for text in texts), TRANSACTION_FILE.fields)
 
 
@@ -74,33 +73,45 @@ def _listed(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _read_text(spark: SparkSession, path: str, needed: Sequence[str], multiline: bool) -> Iterator[DataFrame]:
-    """The needed fields, and ``line_no`` if there is one, as text: one DataFrame per distinct header.
+def _read_text(spark: SparkSession, path: str, needed: Sequence[str]) -> Iterator[DataFrame]:
+    """The needed fields, and ``line_no`` if there is one, as text: one DataFrame per kind of file.
 
     Spark by itself would apply one file's header to all, so the headers are looked at first.
     """
-    files_by_header = defaultdict(list)
-    for file, line in first_lines(spark, path).items():
-        files_by_header[line.removeprefix(_BYTE_ORDER_MARK).lower()].append(file)
-    if not files_by_header:
+    files = [file for file in text_files(spark, path) if file.first_line is not None]
+    if not files:
         raise ValueError(f"{path} holds no file with a header")
-    for header, files in files_by_header.items():
+    to_split = _worth_splitting(spark, files)
+    kinds = defaultdict(list)
+    for file in files:
+        kinds[file.first_line.removeprefix(_BYTE_ORDER_MARK).lower(), file in to_split].append(file.pattern)
+
+    for (header, split), patterns in kinds.items():
         headings = [heading.strip() for heading in next(csv.reader([header]))]
         absent = [name for name in needed if headings.count(name) != 1]
         if absent:
-            raise ValueError(f"the header of {files[0]} must name each of these columns once: {', '.join(absent)}")
+            raise ValueError(f"the header of {patterns[0]} must name each of these columns once: {', '.join(absent)}")
         wanted = [name for name in headings if name in (*needed, LINE_NO.name)]
         names = [name if name in wanted else f"_unused_{no}" for no, name in enumerate(headings)]
         # With column pruning the parser would not notice a record with too many or too few fields.
         reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, _MALFORMED])).options(
-            **_DIALECT, multiLine=multiline, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED
+            **_DIALECT, multiLine=not split, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED
         )
-        patterns = [path] if len(files_by_header) == 1 else list(map(_as_pattern, files))
-        yield reader.csv(patterns).select(*wanted, _MALFORMED)
-
-
-def _as_pattern(file: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+        yield reader.csv(path if len(kinds) == 1 else patterns).select(*wanted, _MALFORMED)
+
+
+def _worth_splitting(spark: SparkSession, files: Sequence[TextFile]) -> set[TextFile]:
+    """The files that would hold up the job in one task, and that a parallel scan finds safe to cut between lines."""
+    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    large = [file for file in files if file.size > max(2 * fair_share, _SMALL_FILE_BYTES) and not file.is_compressed]
+    if not large:
+        return set()
+    line = F.col("value")
+    may_run_on = line.contains('"') & F.regexp_replace(line, _WHOLE_QUOTED_FIELD, "").contains('"')
+    doubtful_lines = spark.read.text([file.pattern for file in large]).where(may_run_on)
+    # Sizes name the files here, since they need no decoding; a twin in size is merely left whole as well.
+    doubtful_sizes = {size for (size,) in doubtful_lines.select("_metadata.file_size").distinct().collect()}
+    return {file for file in large if file.size not in doubtful_sizes}
 
 
 def _with_place(text: DataFrame, path_no: int) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
+from tallyhouse.primitives.folders import Folder
 from tallyhouse.schema import MONTH_PARTITION, Table
-from tallyhouse.sources.folders import Folder
 
 
 def entry_name(table: Table | str) -> str:

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import unseen
-from tallyhouse.sources.folders import Folder
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.frames import union_all
+from tallyhouse.primitives.joins import unseen
 from tallyhouse.sources.tables import write_once
 
 

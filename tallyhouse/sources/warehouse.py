@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.frames import literal_rows, union_all
+from tallyhouse.primitives.scratch import new_folder
 from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Table
 from tallyhouse.sources.changes import Change, finish_committed, was_replaced
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.tables import entry_name, read_as_stored, read_table
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.primitives.folders import Folder
+from tallyhouse.primitives.scratch import temporary_folder
 from tallyhouse.schema import Table
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import temporary_folder
 
 
 class StreamJob(ABC):

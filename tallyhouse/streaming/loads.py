@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators import dimensions, facts
-from tallyhouse.operators.joins import absent_from
+from tallyhouse.primitives.frames import first_per_key
+from tallyhouse.primitives.joins import absent_from
+from tallyhouse.primitives.scratch import cached
 from tallyhouse.schema import CALENDAR, Calendar
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.versions import BatchTable, MergedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import StreamJob
@@ -61,4 +62,4 @@ class NewCustomers(StreamJob):
 
     @staticmethod
     def _first_lines(lines: DataFrame) -> DataFrame:
-        return dimensions.first_per_key(lines, ["customer_id"], ["line_no"])
+        return first_per_key(lines, ["customer_id"], ["line_no"])

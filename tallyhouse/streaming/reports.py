@@ -12,9 +12,10 @@ from tallyhouse.operators import cohorts, spending, trends
 from tallyhouse.operators.activity import customer_activity
 from tallyhouse.operators.churn import with_churn_status
 from tallyhouse.operators.facts import in_calendar
-from tallyhouse.operators.frames import of_customers, union_all
+from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.frames import union_all
+from tallyhouse.primitives.scratch import cached
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.versions import BatchTable, MergedTable, VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import StreamJob

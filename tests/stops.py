@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.primitives.folders import Folder
 
 
 @contextmanager

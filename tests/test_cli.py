@@ -23,7 +23,7 @@ def test_a_warehouse_from_its_first_load_to_its_export(spark, run, tmp_path):
     warehouse = tmp_path / "warehouse"
 
     files = ["--customers", tmp_path / "customers.csv", "--transactions", tmp_path / "transactions.csv"]
-    assert "|fact_transaction|1|0|1|0|1|" in run("load", warehouse, *files, "--single-line")
+    assert "|fact_transaction|1|0|1|0|1|" in run("load", warehouse, *files)
     assert "|updated|1|" in run("upsert", warehouse, "--customers", tmp_path / "customer_inbox")
     streamed = run("stream", warehouse, "segment_spend", "--inbox", tmp_path / "inbox", "--folder", tmp_path / "job")
     assert "|2026-06-01|MassMarket|1|5.00|5.00|" in streamed

@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from decimal import Decimal
 
@@ -5,8 +6,10 @@ import pytest
 
 from tallyhouse.functions.parsing import MISSING_MARKS, parse
 from tallyhouse.schema import BIGINT, BOOLEAN, CUSTOMER_FILE, DATE, INT, MONEY, TEXT, TRANSACTION_FILE
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import read_customers_csv, read_transactions_csv, write_csv
 from tests.builders import column, frame, table
+from tests.comparison import largest_partition
 
 HEADER = "transaction_id,customer_id,category,txn_date,amount,channel\n"
 
@@ -25,6 +28,19 @@ READINGS = [
 ]
 
 
+@pytest.fixture
+def small_splits(monkeypatch, settings):
+    """Treat files of a few hundred bytes as large."""
+    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 0)
+    settings({"spark.sql.files.maxPartitionBytes": "600"})
+
+
+@pytest.fixture(params=["whole", "split"])
+def any_splitting(request):
+    if request.param == "split":
+        request.getfixturevalue("small_splits")
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(("data_type", "readings"), READINGS)
 def test_how_text_is_read(spark, settings, data_type, readings, ansi):
@@ -59,28 +75,42 @@ def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path
     assert column(read_transactions_csv(spark, str(tmp_path)), "customer_id") == [7, 7]
 
 
+@pytest.mark.parametrize(
+    ("written", "channel", "is_split"),
+    [('"a,""b"""', 'a,"b"', True), ('"a\nb"', "a\nb", False), ('"a""\n""b"', 'a"\n"b', False)],
+)
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, small_splits, tmp_path, written, channel, is_split):
+    (tmp_path / "a.csv").write_text(HEADER + f'1,7,"Fees",2024-01-02,-3,{written}\n' * 100)
+    read = read_transactions_csv(spark, str(tmp_path))
+    assert column(read, "channel") == [channel] * 100
+    assert (largest_partition(read) < 100) == is_split
+
+
+def test_compressed_and_empty_files(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}1,7,,,,".encode()))
+    (tmp_path / "b.csv").touch()
+    assert column(read_transactions_csv(spark, str(tmp_path)), "customer_id") == [7]
+
+
 def test_a_header_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("amount", "sum"))
     with pytest.raises(ValueError, match="amount"):
         read_transactions_csv(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_missing_invalid_and_malformed_are_told_apart(spark, tmp_path, multiline):
+def test_missing_invalid_and_malformed_are_told_apart(spark, tmp_path, any_splitting):
     shifted = "3,7,Fees,2024-01-02,1,204.50,ATM"
     (tmp_path / "a.csv").write_text(f"{HEADER}1,NA,,nan,,None\n2,x,Fees,soon,$5,ATM\n{shifted}\n")
-    missing, invalid, malformed = read_transactions_csv(spark, str(tmp_path), multiline).collect()
+    missing, invalid, malformed = read_transactions_csv(spark, str(tmp_path)).collect()
     assert missing[:7] == (1, None, None, None, None, None, 0) and missing.malformed_line is None
     assert invalid.invalid_fields == 3 and tuple(invalid.invalid_text) == (None, "x", "soon", "$5")
     assert malformed.malformed_line == shifted
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_lines_without_a_number_get_their_place_in_the_files(spark, settings, tmp_path, multiline):
-    settings({"spark.sql.files.maxPartitionBytes": "600"})
+def test_lines_without_a_number_get_their_place_in_the_files(spark, tmp_path, any_splitting):
     ids = list(range(90, 0, -1))
     for name, part in {"1.csv": ids[:10], "2.csv": ids[10:]}.items():
         body = "".join(f"\n{customer_id}{',' * 18}" for customer_id in part)
         (tmp_path / name).write_text(",".join(CUSTOMER_FILE.columns).title() + body)
-    lines = read_customers_csv(spark, str(tmp_path), multiline).select("line_no", "customer_id")
+    lines = read_customers_csv(spark, str(tmp_path)).select("line_no", "customer_id")
     assert sorted(map(tuple, lines.collect())) == list(enumerate(ids, 1))

@@ -1,6 +1,7 @@
 import random
 
-from tallyhouse.operators.households import connected_components, linked_customers
+from tallyhouse.operators.households import linked_customers
+from tallyhouse.primitives.components import connected_components
 from tests.builders import customer_lines, frame
 from tests.comparison import rows_of
 

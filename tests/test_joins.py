@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import absent_from, lookup, possible_matches
+from tallyhouse.primitives.joins import absent_from, lookup, possible_matches
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows, largest_partition, rows_of
 

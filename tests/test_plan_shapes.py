@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.test_plans import PLANS
+from tests.catalogue import PLANS
 
 SINGLE_SCAN = [
     "account_activation",

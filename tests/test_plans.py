@@ -1,20 +1,11 @@
 """Every plan whose result SQL can state, against that SQL."""
 
-import importlib
-
 import pytest
 
-from tallyhouse.cli import plans_by_name
 from tallyhouse.plans import transactions, transactions_sql
+from tests.catalogue import PLANS, SQL
 from tests.comparison import assert_matches_sql, run_sql
 
-PLANS = plans_by_name()
-SQL = {
-    name: statement
-    for name, plan in PLANS.items()
-    if (statement := getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper(), None))
-}
-
 # The plans that fetch a count, bound or model before they build their result, or that add rows of their own.
 SENSITIVE_TO_EMPTINESS = [
     "approx_numeric_summary",

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quantiles import describe, tally
-from tallyhouse.operators.ranking import assign_surrogate_keys, assign_unique_keys, equal_count_buckets
+from tallyhouse.primitives.quantiles import describe, tally
+from tallyhouse.primitives.ranking import assign_surrogate_keys, assign_unique_keys, equal_count_buckets
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows, largest_partition, rows_of
 

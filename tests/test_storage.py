@@ -11,16 +11,17 @@ from tallyhouse.jobs.load import load_rows
 from tallyhouse.jobs.publish import CONTROL_COLUMNS, publish_reports, register_views
 from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.operators.spending import segment_spend
+from tallyhouse.primitives import scratch
+from tallyhouse.primitives.folders import Folder
 from tallyhouse.schema import DIM_CATEGORY, STAR_SCHEMA
-from tallyhouse.sources import catalog, scratch
+from tallyhouse.sources import catalog
 from tallyhouse.sources.changes import Change, finish_committed
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import append_table, cluster_by_date, read_table, write_fact_clustered
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import column, customer_lines, customers, data_files, delivered, feed, frame, ledger
+from tests.catalogue import SQL
 from tests.comparison import assert_matches_sql, assert_same_rows, largest_partition, rows_of
 from tests.stops import stopped_before
-from tests.test_plans import SQL
 
 
 def test_clustered_fact_keeps_every_row_in_sorted_monthly_files(spark, odd_bank, as_if_large, tmp_path):

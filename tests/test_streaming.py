@@ -8,16 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.primitives.folders import Folder
 from tallyhouse.schema import CUSTOMER_FEED, FACT_TRANSACTION, TRANSACTION_FEED
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.versions import MergedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, reports
 from tallyhouse.streaming.base import read_deliveries
 from tests.builders import column, delivered, frame, store
+from tests.catalogue import SQL
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.stops import stopped_before
-from tests.test_plans import SQL
 
 JOBS = {
     "stream_fact_load": (TRANSACTION_FEED, loads.FactLoad),
