@@ -34,8 +34,8 @@ def spending_personas(
 
     A habit is a category paid through a channel, and a persona is a set of habits that go together.
     One pass over all customers adds up how often each two habits meet; the personas are fitted to
-    that small matrix, and a second pass works out the mixes. Personas are numbered from the most
-    common, and named for the habits that most set them apart.
+    that small matrix, and a second pass works out the mixes. Personas are numbered by their share
+    of debits, and named for the habits that most set them apart.
     """
     categories = listed_categories(dim_category)
     habits = [f"{category} by {channel}" for category in categories.values() for channel in _CHANNELS]

@@ -1,4 +1,8 @@
-"""The NumPy side of persona discovery: a biterm topic model (Yan, Guo, Lan and Cheng, 2013)."""
+"""The NumPy side of persona discovery: a topic model fitted to how often two habits meet in one customer.
+
+If customers mix topics by a Dirichlet distribution, the topics determine those frequencies
+(Anandkumar and others, "A spectral algorithm for latent Dirichlet allocation", 2012).
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# The Dirichlet concentration. At 0 every customer would have a single topic.
+_MIXING = 1.0
 _RESTARTS = 6
-_FIT_STEPS = 400
+_FIT_STEPS = 1000
 _MIX_STEPS = 40
 _TINY = 1e-12
 
@@ -37,9 +43,10 @@ def fit(together: np.ndarray, topics: int, seed: int) -> np.ndarray:
     for _ in range(_RESTARTS):
         usage = chance.random((topics, len(together))) * together.sum(axis=0) + _TINY
         for _ in range(_FIT_STEPS):
-            habits = as_shares(usage)
-            expected = usage.T @ habits
-            usage = usage * (habits @ (together / expected)) + _TINY
+            habits, sizes = _as_shares(usage), usage.sum(axis=1) / usage.sum()
+            topics_together = (np.diag(sizes) + _MIXING * np.outer(sizes, sizes)) / (1 + _MIXING)
+            expected = habits.T @ topics_together @ habits
+            usage = habits * (topics_together @ habits @ (together / expected)) + _TINY
         fits.append(((together * np.log(expected)).sum(), usage))
     _, usage = max(fits, key=lambda scored: scored[0])
     return usage[np.argsort(-usage.sum(axis=1))]
@@ -47,18 +54,18 @@ def fit(together: np.ndarray, topics: int, seed: int) -> np.ndarray:
 
 def mixes(counts: np.ndarray, usage: np.ndarray) -> np.ndarray:
     """Each customer's shares of the topics. One imaginary average debit keeps a short history from looking certain."""
-    habits, average = as_shares(usage), usage.sum(axis=1) / usage.sum()
+    habits, average = _as_shares(usage), usage.sum(axis=1) / usage.sum()
     shares = np.tile(average, (len(counts), 1))
     for _ in range(_MIX_STEPS):
-        shares = as_shares(shares * ((counts / (shares @ habits)) @ habits.T) + average)
+        shares = _as_shares(shares * ((counts / (shares @ habits)) @ habits.T) + average)
     return shares
 
 
 def telling_habits(usage: np.ndarray, count: int) -> np.ndarray:
     """For each topic, the habits that add most to its divergence from everyone's mix."""
-    habits, overall = as_shares(usage), usage.sum(axis=0) / usage.sum()
+    habits, overall = _as_shares(usage), usage.sum(axis=0) / usage.sum()
     return np.argsort(-habits * np.log(habits / overall), axis=1)[:, :count]
 
 
-def as_shares(rows: np.ndarray) -> np.ndarray:
+def _as_shares(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

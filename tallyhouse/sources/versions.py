@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -96,15 +97,16 @@ class MergedTable:
         if self._snapshots.version() is None:
             self._snapshots.write(rows, self._SEED)
 
-    def update(self, rows: DataFrame, batch_id: int) -> None:
-        self._updates.append(rows, batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self.read(), batch_id)
+    def update(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, unless they are stored already, and return them as stored."""
+        if batch_id and batch_id % self._snapshot_every == 0:
+            self._snapshots.write(self._combine(union_all(self.parts(before=batch_id))), batch_id - 1)
+        return self._updates.append(rows, batch_id)
 
-    def parts(self) -> list[DataFrame]:
-        """The stored rows as they are, before ``combine``."""
+    def parts(self, before: float = math.inf) -> list[DataFrame]:
+        """The stored rows, not yet combined. ``before`` may name the latest batch, to leave that out."""
         version = self._snapshots.version()
-        later = [no for no in self._updates.batch_ids() if version is None or no > version]
+        later = [no for no in self._updates.batch_ids() if (version is None or version < no) and no < before]
         return ([] if version is None else [self._snapshots.read()]) + ([self._updates.read(later)] if later else [])
 
     def read(self) -> DataFrame:

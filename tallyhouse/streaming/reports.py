@@ -14,7 +14,6 @@ from tallyhouse.operators.churn import with_churn_status
 from tallyhouse.operators.facts import in_calendar
 from tallyhouse.operators.filters import of_customers
 from tallyhouse.primitives.frames import union_all
-from tallyhouse.primitives.scratch import cached
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
 from tallyhouse.sources.versions import BatchTable, MergedTable, VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -124,16 +123,13 @@ class CohortRetention(StreamJob):
         self._report = VersionedTable(self.folder / "report")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._grid.month_bits(of_customers(batch))) as arrived:
-            # The report goes first, because it needs the customers as they were before this batch.
-            self._report.merge(self._changes(arrived), batch_id, self._restated)
-            self._customers.update(arrived, batch_id)
+        arrived = self._customers.update(self._grid.month_bits(of_customers(batch)), batch_id)
+        self._report.merge(self._changes(arrived, self._customers.parts(before=batch_id)), batch_id, self._restated)
 
     def result(self) -> DataFrame:
         return self._report.read().orderBy("cohort_month", "month_number")
 
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        stored = self._customers.parts()
+    def _changes(self, arrived: DataFrame, stored: list[DataFrame]) -> DataFrame:
         if not stored:
             return self._cells(arrived, 1)
         before = self._grid.merge_bits(union_all(stored).join(arrived, "customer_key", "left_semi"))

@@ -69,7 +69,7 @@ def test_a_late_row_moves_a_customer_to_an_earlier_cohort(spark, tmp_path):
 
     deliver("first", (1, march), (2, march))
     assert rows_of(job.result()) == [(march, 2, 0, 2, 100)]
-    with stopped_before(lambda path: path.endswith("updates/batch=1")):
+    with stopped_before(lambda path: path.endswith("report/v1")):
         deliver("late", (1, january))
     deliver("before the first cohort", (2, "2022-01-01"))
     assert rows_of(job.result()) == [(january, 1, 0, 1, 100), (january, 1, 2, 1, 100)]
