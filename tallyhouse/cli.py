@@ -99,10 +99,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sub = command("load-deliveries", _load_deliveries, with_calendar=True)
     sub.add_argument("--transactions", required=True, metavar="PARQUET")
 
+    sub = command("hold", _hold)
+    sub.add_argument("--customers", required=True, metavar="PARQUET")
+    sub.add_argument("--transactions", required=True, metavar="PARQUET")
+
     sub = command("upsert", _upsert)
     sub.add_argument("--customers", required=True, metavar="PARQUET")
 
     command("dedupe", _dedupe)
+    command("recluster", _recluster)
+    command("validate", _validate)
 
     sub = command("publish", _publish)
     sub.add_argument("--output", required=True)
@@ -154,6 +160,12 @@ def _load_deliveries(warehouse: Warehouse, args: argparse.Namespace) -> DataFram
     return deliveries.load_deliveries(warehouse, _feed(warehouse, TRANSACTION_FEED, args.transactions), _calendar(args))
 
 
+def _hold(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Sort transactions that came before their customer into released and waiting ones."""
+    rows = _feed(warehouse, TRANSACTION_FEED, args.transactions)
+    deliveries.retry_skipped_transactions(warehouse, rows, _feed(warehouse, CUSTOMER_FEED, args.customers))
+
+
 def _upsert(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Merge a customer feed into the dimension."""
     merged = maintenance.upsert_customers(warehouse, _feed(warehouse, CUSTOMER_FEED, args.customers))
@@ -165,6 +177,16 @@ def _dedupe(warehouse: Warehouse, args: argparse.Namespace) -> None:
     maintenance.dedupe_fact(warehouse)
 
 
+def _recluster(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store the fact table anew in order of date and amount."""
+    maintenance.recluster_fact(warehouse)
+
+
+def _validate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fail if the stored tables break a type or a rule."""
+    maintenance.validate_warehouse(warehouse)
+
+
 def _publish(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Write the nine reports."""
     return publish.publish_reports(warehouse, args.as_of, args.output)

@@ -22,6 +22,10 @@ ACTIVE, SLIPPING, AT_RISK, CHURNED = "Active", "Slipping", "At Risk", "Churned"
 CHURN_STATUSES = (ACTIVE, SLIPPING, AT_RISK, CHURNED)
 CHURN_DAYS = (30, 60, 90)
 
+# RFM segments, each with its lowest score total; then, for totals below all these, each with its lowest recency score.
+SEGMENTS_BY_TOTAL = (("Champions", 13), ("Loyal Customers", 10), ("Potential Loyalists", 7))
+SEGMENTS_BY_RECENCY = (("New Customers", 4), ("Needs Attention", 3), ("Lost", 1))
+
 # Loan lead priorities, each with its lowest credit score and annual income.
 LEAD_PRIORITIES = (
     ("Priority 1 — Pre-Approve Now", 750, 75_000),
@@ -61,10 +65,9 @@ def rfm_label(r_score: ColumnOrName, rfm_total: ColumnOrName) -> Column:
     There is no "At Risk" segment: a lapsed customer with a total of seven or more is already
     labelled by that total. The churn status shows who is at risk.
     """
-    recency, total = as_column(r_score), as_column(rfm_total)
-    weakest = band(recency, (3, 4), ("Lost", "Needs Attention", "New Customers"))
-    others = band(total, (10, 13), ("Potential Loyalists", "Loyal Customers", "Champions"))
-    return F.when(total < 7, weakest).otherwise(others)
+    by_total = [F.when(as_column(rfm_total) >= lowest, label) for label, lowest in SEGMENTS_BY_TOTAL]
+    by_recency = [F.when(as_column(r_score) >= lowest, label) for label, lowest in SEGMENTS_BY_RECENCY]
+    return F.coalesce(*by_total, *by_recency)
 
 
 def lead_priority(credit_score: ColumnOrName, annual_income: ColumnOrName) -> Column:

@@ -43,8 +43,8 @@ def flags_of_activity(
         with_churn_status(activity, as_of, days)
         .join(dim_customer, "customer_key")
         .select(
-            *["customer_id", "customer_name", "segment", "credit_tier", "annual_income"],
-            *["last_txn_date", "days_since_last_txn", "total_transactions", "total_spend", "churn_status"],
+            "customer_id", "customer_name", "segment", "credit_tier", "annual_income",
+            "last_txn_date", "days_since_last_txn", "total_transactions", "total_spend", "churn_status",
         )
         .orderBy(F.desc("days_since_last_txn"), "customer_id")
     )

@@ -110,7 +110,7 @@ def customer_months(fact: DataFrame, min_txns: int = ENGAGED_TXNS) -> DataFrame:
     first_months = months.where((F.col("month_number") == 0) & (F.col("txn_count") > 0))
     one_row_per_month = cohort_sizes(first_months).withColumnRenamed("total_customers", "cohort_size")
     return months.join(F.broadcast(one_row_per_month), "cohort_month").select(
-        *["customer_key", "activity_month", "cohort_month", "month_number", "cohort_size", "txn_count"],
+        "customer_key", "activity_month", "cohort_month", "month_number", "cohort_size", "txn_count",
         (F.col("txn_count") >= min_txns).alias("engaged"),
     )
 
@@ -160,7 +160,7 @@ def retention_cells(counts: DataFrame) -> DataFrame:
 def with_retention_pct(cells: DataFrame) -> DataFrame:
     """The report's rows: the cells in which somebody was active, with their percentage."""
     return cells.where(F.col("active_customers") > 0).select(
-        *["cohort_month", "total_customers", "month_number", "active_customers"],
+        "cohort_month", "total_customers", "month_number", "active_customers",
         money.percent("active_customers", "total_customers").alias("retention_pct"),
     )
 

@@ -82,8 +82,8 @@ def with_dimensions(fact: DataFrame, dim_customer: DataFrame, dim_category: Data
     """Fact rows as people read them: with customer id, segment and category in place of the keys."""
     with_customer = lookup(fact, dim_customer.select("customer_key", "customer_id", "segment"), "customer_key")
     return lookup(with_customer, dim_category, "category_key").select(
-        *["transaction_id", "customer_id", "segment", "category_name", "category_group"],
-        *["date_key", "txn_date", "amount", "channel"],
+        "transaction_id", "customer_id", "segment", "category_name", "category_group",
+        "date_key", "txn_date", "amount", "channel",
     )
 
 

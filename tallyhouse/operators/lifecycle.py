@@ -70,8 +70,8 @@ def leads_of_activity(activity: DataFrame, dim_customer: DataFrame, as_of: Day |
         .withColumn("cross_sell_priority", labels.lead_priority("credit_score", "annual_income"))
         .withColumn("annual_income", F.round("annual_income"))
         .select(
-            *["customer_id", "customer_name", "credit_score", "credit_tier", "annual_income", "segment"],
-            *["tenure_months", "avg_monthly_transactions", "status", "cross_sell_priority"],
+            "customer_id", "customer_name", "credit_score", "credit_tier", "annual_income", "segment",
+            "tenure_months", "avg_monthly_transactions", "status", "cross_sell_priority",
         )
         .orderBy(F.desc("credit_score"), F.desc("annual_income"), "customer_id")
     )

@@ -81,10 +81,10 @@ def segments_of_scores(scores: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return (
         scores.join(dim_customer, "customer_key")
         .select(
-            *["customer_id", "customer_name", "segment", "credit_tier", "last_txn_date"],
+            "customer_id", "customer_name", "segment", "credit_tier", "last_txn_date",
             *_MEASURES.values(),
             *_MEASURES,
-            *["rfm_total", "rfm_segment"],
+            "rfm_total", "rfm_segment",
         )
         .orderBy(F.desc("rfm_total"), "customer_id")
     )

@@ -116,7 +116,7 @@ def spend_cube(fact: DataFrame, dim_customer: DataFrame, dim_category: DataFrame
     )
     per_segment = cells.groupingSets(
         [["segment", "category_group", "channel"], ["segment", "category_group"], ["segment", "channel"], ["segment"]],
-        *["segment", "category_group", "channel"],
+        "segment", "category_group", "channel",
     ).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("transactions").alias("transactions"),

@@ -25,8 +25,8 @@ def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     job = loads.NewCustomers(warehouse, new_folder(spark, "new-customers").path)
     return replay(job, warehouse.read(CUSTOMER_FEED), CUSTOMER_FEED, "delivered_on").select(
-        *["customer_id", "line_no", "customer_name", "segment", "credit_score", "credit_tier", "annual_income"],
-        *["has_active_loan", "mortgage_balance", "account_created_date"],
+        "customer_id", "line_no", "customer_name", "segment", "credit_score", "credit_tier", "annual_income",
+        "has_active_loan", "mortgage_balance", "account_created_date",
     )
 
 

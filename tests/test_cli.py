@@ -28,6 +28,13 @@ def test_a_warehouse_from_its_first_load_to_its_export(spark, run, tmp_path):
     streamed = run("stream", warehouse, "segment_spend", "--inbox", tmp_path / "inbox", "--folder", tmp_path / "job")
     assert "|2026-06-01|MassMarket|1|5.00|5.00|" in streamed
     assert "|fact_transaction|1|0|1|0|2|" in run("load-feeds", warehouse, "--transactions", tmp_path / "inbox")
+    assert "|2026-06-08|true|1|0|0|0|0.00|" in run("load-deliveries", warehouse, "--transactions", tmp_path / "inbox")
+    run("hold", warehouse, "--transactions", tmp_path / "inbox", "--customers", tmp_path / "customer_inbox")
+    for upkeep in ("dedupe", "recluster", "validate"):
+        run(upkeep, warehouse)
+    assert "|2026-01-01|1|1|2.00|" in run("refresh", warehouse, "--output", tmp_path / "summaries")
+    run("declare", warehouse, "--namespace", "from_the_command_line")
+    assert spark.table("from_the_command_line.fact_transaction").count() == 2
 
     run("query", warehouse, "churn_flags", "--as-of", "2026-08-15", "--output", tmp_path / "flags")
     assert column(spark.read.parquet(str(tmp_path / "flags")), "churn_status") == ["At Risk"]

@@ -9,7 +9,7 @@ from tallyhouse.jobs import deliveries, maintenance, refresh
 from tallyhouse.jobs.load import load_audit, load_rows, load_warehouse
 from tallyhouse.jobs.publish import csv_to_rfm_segments
 from tallyhouse.operators.activity import customer_activity
-from tallyhouse.operators.constraints import ConstraintViolation, check_constraints, enforce_constraints
+from tallyhouse.operators.constraints import ConstraintViolation, check_constraints
 from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.operators.trends import monthly_trends
 from tallyhouse.schema import (
@@ -86,8 +86,7 @@ def test_first_load_accounts_for_every_row_and_a_second_adds_nothing(spark, csv_
         (2, "fact_transaction", 8, 5, 0, 3, 3),
     ]
     loaded = Warehouse(spark, str(target))
-    loaded.check_types()
-    enforce_constraints({t.name: loaded.read(t) for t in STAR_SCHEMA}, [rule for t in STAR_SCHEMA for rule in t.rules])
+    maintenance.validate_warehouse(loaded)
     shown = ["customer_key", "customer_id", "customer_name", "segment", "has_active_loan", "mortgage_balance"]
     assert sorted(rows_of(loaded.customers.select(shown))) == [
         (1, 103, None, None, None, 0),
@@ -219,6 +218,12 @@ def test_repair_stores_the_kept_rows_and_a_second_finds_nothing(warehouse, tmp_p
     assert rows_of(warehouse.read(REMOVED_COPIES).select("transaction_key", "kept_key")) == [(9, 8)]
 
 
+def test_reclustering_keeps_the_rows_and_brings_month_folders(warehouse):
+    before = rows_of(warehouse.fact)
+    maintenance.recluster_fact(warehouse)
+    assert_same_rows(rows_of(warehouse.fact), [(*row, row[-1].replace(day=1)) for row in before])
+
+
 def test_summaries_follow_loads_and_ignore_a_repeated_feed(spark, warehouse, tmp_path):
     def refreshed():
         return (
