@@ -20,8 +20,8 @@ from tallyhouse.operators.constraints import enforce_constraints
 from tallyhouse.primitives.concurrency import side_by_side
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows, row_counts
-from tallyhouse.primitives.joins import absent_from, lookup
-from tallyhouse.primitives.ranking import assign_unique_keys, next_key
+from tallyhouse.primitives.joins import absent_from, lookup, possible_copies
+from tallyhouse.primitives.ranking import assign_unique_keys
 from tallyhouse.primitives.scratch import temporary_folder
 from tallyhouse.schema import (
     CALENDAR,
@@ -96,14 +96,15 @@ class Load:
 
     def add_fact_rows(self, rows: DataFrame, offered: DataFrame) -> None:
         """Key and stage rows that are ready for the fact table."""
-        start = next_key(self._warehouse.read_or_empty(FACT_TRANSACTION), "transaction_key")
+        start = self._warehouse.next_transaction_key()
         self._stage(FACT_TRANSACTION, offered, assign_unique_keys(cluster_by_date(rows), "transaction_key", start))
 
     def quarantine(self, table: Table, refused: DataFrame) -> None:
         """Add refused rows to a quarantine table, except those that an earlier load put there."""
         rows = _as_quarantined(refused, table)
         if self._warehouse.has(table):
-            rows = lookup(rows, self._warehouse.read(table).select("fingerprint").distinct(), "fingerprint", "anti")
+            earlier = possible_copies(self._warehouse.read(table), rows, key=table.columns[0])
+            rows = lookup(rows, earlier.select("fingerprint").distinct(), "fingerprint", "left_anti")
         self._change.append(entry_name(table), rows.select(*table.columns))
 
     def publish(self) -> list[TableLoad]:

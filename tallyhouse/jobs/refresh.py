@@ -22,7 +22,8 @@ from tallyhouse.sources.versions import VersionedTable
 def refresh_customer_activity(fact: DataFrame, path: str) -> DataFrame:
     """Write or update the per-customer activity summary at ``path``, and return it."""
     summary = VersionedTable(Folder(fact.sparkSession, path))
-    taken, highest = summary.version(), _highest_key(fact)
+    taken = summary.version()
+    highest = _highest_key(fact, taken)
     if taken is None:
         return summary.write(customer_activity(fact), highest)
     if highest > taken:
@@ -37,7 +38,8 @@ def refresh_monthly_trends(fact: DataFrame, path: str) -> DataFrame:
     and marked ``restated``. The other months are neither read nor changed.
     """
     report = VersionedTable(Folder(fact.sparkSession, path))
-    taken, highest = report.version(), _highest_key(fact)
+    taken = report.version()
+    highest = _highest_key(fact, taken)
     if taken is None:
         report.write(monthly_trends(fact).withColumn("restated", F.lit(False)), highest)
     elif highest > taken:
@@ -48,8 +50,8 @@ def refresh_monthly_trends(fact: DataFrame, path: str) -> DataFrame:
     return report.read().orderBy("month")
 
 
-def _highest_key(fact: DataFrame) -> int:
-    return next_key(fact, "transaction_key") - 1
+def _highest_key(fact: DataFrame, taken: int | None) -> int:
+    return next_key(fact, "transaction_key", at_least=None if taken is None else taken + 1) - 1
 
 
 def _above(fact: DataFrame, key: int) -> DataFrame:

@@ -42,7 +42,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole transaction feed with consecutive, reproducible keys that continue after the stored ones."""
     warehouse = Warehouse(spark, data_dir)
     order = ["transaction_id", "customer_id", "txn_date", "amount", "delivered_on", "category", "channel"]
-    start = ranking.next_key(warehouse.fact, "transaction_key")
+    start = warehouse.next_transaction_key()
     return ranking.assign_surrogate_keys(warehouse.read(TRANSACTION_FEED), "transaction_key", order, start)
 
 
@@ -62,7 +62,7 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that a load of both feeds appends, read back with their customers' ids."""
     warehouse = Warehouse(spark, data_dir).working_copy()
-    first_new_key = ranking.next_key(warehouse.fact, "transaction_key")
+    first_new_key = warehouse.next_transaction_key()
     load_rows(warehouse, warehouse.read(CUSTOMER_FEED), warehouse.read(TRANSACTION_FEED))
     appended = warehouse.fact.where(F.col("transaction_key") >= first_new_key)
     return lookup(appended, warehouse.customers.select("customer_key", "customer_id"), "customer_key").select(

@@ -42,6 +42,11 @@ def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return _narrowed(stored, rows, key)[0]
 
 
+def possible_copies(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``possible_matches`` where a null key may match too."""
+    return possible_matches(stored, rows, key).unionByName(stored.where(F.col(key).isNull()))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows, repeats included, whose whole-number key is not in a stored table that may be far larger.
 
@@ -68,7 +73,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One of each row that a stored table does not hold yet, comparing all columns and with null equal to null."""
     whole_row = F.struct(*rows.columns).alias("row")
-    candidates = possible_matches(stored, rows, key).unionByName(stored.where(F.col(key).isNull()))
+    candidates = possible_copies(stored, rows, key)
     return rows.distinct().select(whole_row).join(candidates.select(whole_row), "row", "left_anti").select("row.*")
 
 

@@ -9,17 +9,27 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import sum_of
+from tallyhouse.functions.columns import sum_of, whole_quotient
 from tallyhouse.primitives.frames import shuffle_partitions
 from tallyhouse.primitives.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# Consecutive keys compress well, in Parquet files and in bitmaps.
+_KEYS_PER_TURN = 4096
 
 
-def next_key(stored: DataFrame, key: str) -> int:
-    """The first free key above all stored ones; 1 for an empty table."""
-    return (stored.agg(F.max(key)).first()[0] or 0) + 1
+def next_key(stored: DataFrame, key: str, at_least: int | None = None) -> int:
+    """The first free key above all stored ones; 1 for an empty table.
+
+    Given a lower bound, Parquet's statistics skip every file that has only smaller keys.
+    """
+    if at_least is not None:
+        stored = stored.where(F.col(key) >= at_least)
+    highest = stored.agg(F.max(key)).first()[0]
+    if highest is None:
+        return 1 if at_least is None else at_least
+    return highest + 1
 
 
 def assign_surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
@@ -38,12 +48,13 @@ def assign_surrogate_keys(rows: DataFrame, key: str, order_by: Sequence[str], st
 def assign_unique_keys(rows: DataFrame, key: str, start: int) -> DataFrame:
     """Put unique keys from ``start`` up, with gaps, in front of rows that come straight from a shuffle.
 
-    Partitions take turns at the numbers, so nothing has to be counted or stored first, and the
+    Partitions take turns at runs of numbers, so nothing has to be counted or stored first, and the
     rows keep their order. Write the result before using it: another evaluation may number it anew.
     """
-    place = _place_in_partition(F.monotonically_increasing_id())
-    number = place * shuffle_partitions(rows.sparkSession) + F.spark_partition_id()
-    return rows.select((number + start).alias(key), *rows.columns)
+    place = _place_in_partition(F.col("_slot"))
+    turn = whole_quotient(place, _KEYS_PER_TURN) * shuffle_partitions(rows.sparkSession) + _range_no()
+    number = turn * _KEYS_PER_TURN + place % _KEYS_PER_TURN
+    return rows.withColumn("_slot", F.monotonically_increasing_id()).select((number + start).alias(key), *rows.columns)
 
 
 def equal_count_buckets(rows: DataFrame, measures: Mapping[str, Column], key: str, buckets: int) -> DataFrame:

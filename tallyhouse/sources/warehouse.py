@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows, union_all
+from tallyhouse.primitives.ranking import next_key
 from tallyhouse.primitives.scratch import new_folder
 from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Table
 from tallyhouse.sources.changes import Change, finish_committed, was_replaced
@@ -51,6 +52,20 @@ class Warehouse:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else literal_rows(self.spark, [], table.schema)
 
+    def next_transaction_key(self) -> int:
+        """The first free key of the fact table, found without reading the keys of its whole history.
+
+        Recent loads write mostly to the latest month, so few files have a key above that month's.
+        """
+        if not self.has(FACT_TRANSACTION):
+            return 1
+        fact = self.fact
+        if MONTH_PARTITION not in fact.columns:
+            return next_key(fact, "transaction_key")
+        latest_month = (self._holders(FACT_TRANSACTION)[0] / entry_name(FACT_TRANSACTION)).children()[-1]
+        recent = self.spark.read.schema(FACT_TRANSACTION.schema).parquet(latest_month.path)
+        return next_key(fact, "transaction_key", at_least=next_key(recent, "transaction_key"))
+
     def begin(self) -> Change:
         """Start a change, after finishing any that was stopped half-way."""
         finish_committed(self.root)

@@ -20,7 +20,6 @@ from tallyhouse.schema import (
     REJECTED_CUSTOMERS,
     REJECTED_TRANSACTIONS,
     REMOVED_COPIES,
-    STAR_SCHEMA,
     TRANSACTION_FILE,
     Calendar,
     Rule,

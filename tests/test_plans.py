@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state, against that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.plans import transactions, transactions_sql
@@ -31,11 +33,22 @@ SENSITIVE_TO_EMPTINESS = [
 ]
 
 
-@pytest.mark.parametrize("bank", ["sample_bank", "odd_bank"])
+@pytest.fixture(scope="module", params=["sample_bank", "odd_bank"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The selected plans' comparisons on one bank, run a few at a time since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql(spark, request, name, bank):
-    data_dir = request.getfixturevalue(bank)
-    assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)

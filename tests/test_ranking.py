@@ -46,8 +46,8 @@ def test_a_table_of_identical_rows_is_numbered_by_many_tasks(spark):
 
 
 def test_unique_keys_are_unique_and_not_below_the_start(spark):
-    keys = column(assign_unique_keys(spark.range(1000).repartition(F.col("id") % 7), "key", start=500), "key")
-    assert len(set(keys)) == 1000 and min(keys) >= 500
+    keys = column(assign_unique_keys(spark.range(50_000).repartition(F.col("id") % 7), "key", start=500), "key")
+    assert len(set(keys)) == 50_000 and min(keys) >= 500
 
 
 def test_quantiles_and_moments_equal_numpy(spark):

@@ -55,6 +55,12 @@ def test_a_date_range_does_not_open_other_months(spark, tmp_path):
     assert column(segment_spend(written, customers(spark, {}), "2024-02-05", "2024-02-29"), "total_spend") == [2]
 
 
+@pytest.mark.parametrize("days", [("2024-01-01", "2024-02-01"), ("2024-02-01", "2024-01-01")])
+def test_the_next_key_is_found_in_whichever_month_the_highest_is(spark, tmp_path, days):
+    write_fact_clustered(ledger(spark, *[(1, day, -1) for day in days]), str(tmp_path / "fact_transaction.parquet"))
+    assert Warehouse(spark, str(tmp_path)).next_transaction_key() == 3
+
+
 def test_one_busy_day_is_written_by_many_tasks(spark, as_if_large):
     copies = spark.range(4000, numPartitions=16).selectExpr("DATE '2024-01-01' AS txn_date", "-5 AS amount")
     assert largest_partition(cluster_by_date(copies)) <= 1500
