@@ -9,7 +9,7 @@ from tests.odd_bank import write_empty_bank, write_odd_bank
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores=4, memory="4g")
+    return local_session(cores=4, memory="4g", settings={"spark.stage.maxConsecutiveAttempts": "50"})
 
 
 @pytest.fixture(scope="session")

@@ -27,7 +27,7 @@ from tallyhouse.schema import (
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import CATEGORY_ROWS, column, customer_lines, data_files, delivered, feed, frame, store
 from tests.comparison import assert_same_rows, rows_of
-from tests.stops import stopped_before
+from tests.mishaps import stopped_before
 
 STORED_ROW = {"transaction_id": 1, "customer_key": 5, "category_key": 2, "amount": -9, "txn_date": "2026-04-20"}
 

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.plans import transactions, transactions_sql
 from tests.catalogue import PLANS, SQL
 from tests.comparison import assert_matches_sql, run_sql
+from tests.mishaps import losing_shuffle_output
 
 # The plans that fetch a count, bound or model before they build their result, or that add rows of their own.
 SENSITIVE_TO_EMPTINESS = [
@@ -65,6 +66,12 @@ def test_plan_gives_the_same_without_broadcasts(spark, odd_bank, as_if_large, na
     assert_matches_sql(PLANS[name](spark, odd_bank), SQL[name], odd_bank)
 
 
+@pytest.mark.parametrize("name", ["build_fact_transaction", "rfm_scores", "write_fact_clustered"])
+def test_plan_gives_the_same_when_shuffle_output_is_lost(spark, odd_bank, as_if_large, name):
+    with losing_shuffle_output(spark):
+        assert_matches_sql(PLANS[name](spark, odd_bank), SQL[name], odd_bank)
+
+
 @pytest.mark.parametrize("name", ["build_dim_date", "calendar_rollup", "churn_status_history", "write_jdbc"])
 def test_plan_gives_the_same_in_any_time_zone(spark, odd_bank, settings, name):
     settings({"spark.sql.session.timeZone": "America/Santiago"})

@@ -21,7 +21,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import column, customer_lines, customers, data_files, delivered, feed, frame, ledger
 from tests.catalogue import SQL
 from tests.comparison import assert_matches_sql, assert_same_rows, largest_partition, rows_of
-from tests.stops import stopped_before
+from tests.mishaps import stopped_before
 
 
 def test_clustered_fact_keeps_every_row_in_sorted_monthly_files(spark, odd_bank, as_if_large, tmp_path):

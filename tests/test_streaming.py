@@ -17,7 +17,7 @@ from tallyhouse.streaming.base import read_deliveries
 from tests.builders import column, delivered, frame, store
 from tests.catalogue import SQL
 from tests.comparison import assert_matches_sql, rows_of, run_sql
-from tests.stops import stopped_before
+from tests.mishaps import stopped_before
 
 JOBS = {
     "stream_fact_load": (TRANSACTION_FEED, loads.FactLoad),
