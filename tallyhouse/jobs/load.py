@@ -103,7 +103,7 @@ class Load:
         """Add refused rows to a quarantine table, except those that an earlier load put there."""
         rows = _as_quarantined(refused, table)
         if self._warehouse.has(table):
-            earlier = possible_copies(self._warehouse.read(table), rows, key=table.columns[0])
+            earlier = possible_copies(self._warehouse.read(table), rows, table.leading_column)
             rows = lookup(rows, earlier.select("fingerprint").distinct(), "fingerprint", "left_anti")
         self._change.append(entry_name(table), rows.select(*table.columns))
 

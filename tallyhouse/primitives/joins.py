@@ -84,9 +84,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, like: Da
     it comes from, which separates even identical rows and stays the same when a task is run again.
     """
     salts = shuffle_partitions(rows.sparkSession)
-    sample = like.select(F.xxhash64(key).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    # Equal keys hash alike only if they have the same type.
+    digest = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    sample = like.select(digest.alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
     hot_digests = sample.freqItems(["digest"], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
-    is_hot = F.xxhash64(key).isin(hot_digests)
+    is_hot = digest.isin(hot_digests)
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -84,6 +84,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def leading_column(self) -> str:
+        """The first column, which holds the table's key or, where it has none, the id of its rows."""
+        return self.fields[0].name
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])

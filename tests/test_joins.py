@@ -27,6 +27,11 @@ def test_lookup_equals_a_plain_join(skewed, odd_numbers, settings, threshold, ho
     assert_same_rows(rows_of(lookup(skewed, odd_numbers, "key", how)), rows_of(skewed.join(odd_numbers, "key", how)))
 
 
+def test_hot_keys_match_across_integer_types(skewed, odd_numbers, as_if_large):
+    narrow = skewed.select(F.col("key").cast("int"))
+    assert_same_rows(rows_of(lookup(narrow, odd_numbers, "key")), rows_of(narrow.join(odd_numbers, "key", "left")))
+
+
 def test_hot_and_null_keys_are_spread_over_all_tasks(skewed, odd_numbers, as_if_large, settings):
     settings({"spark.sql.shuffle.partitions": "32"})
     assert largest_partition(skewed.join(odd_numbers, "key", "left")) >= ROWS / 3
