@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,6 +25,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def first_that_holds(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first true condition, or null."""
+    return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])
+
+
 def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms, F.lit(0))
 

@@ -6,10 +6,14 @@ as an integer), so the shape of the text is checked first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.columns import any_of
+
 # Text that exporting tools write in place of a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -50,3 +54,14 @@ def parse(column: str, data_type: T.DataType) -> Column:
         word = f"lower({bare})"
         return F.expr(f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END")
     raise TypeError(f"no rule for reading {data_type.simpleString()} from text")
+
+
+def reading_faults(schema: T.StructType, forgiven: Sequence[str] = ()) -> dict[str, Column]:
+    """What can be wrong with a row that was read from a CSV file, by name. A typed feed has no such faults."""
+    if "invalid_text" not in schema.names:
+        return {}
+    checked = [name for name in schema["invalid_text"].dataType.names if name not in forgiven]
+    return {
+        "malformed_line": F.col("malformed_line").isNotNull(),
+        "invalid_field": any_of(F.col("invalid_text")[name].isNotNull() for name in checked),
+    }

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
-from tallyhouse.functions.columns import any_of, too_long
+from tallyhouse.functions.columns import first_that_holds, too_long
 from tallyhouse.functions.dates import Day, date_key, week_of_year
+from tallyhouse.functions.parsing import reading_faults
 from tallyhouse.primitives.frames import days_from_to, first_per_key, literal_rows
 from tallyhouse.primitives.ranking import assign_surrogate_keys, next_key
 from tallyhouse.schema import CALENDAR, CUSTOMER_FILE, DIM_CATEGORY, DIM_CUSTOMER
@@ -77,13 +78,13 @@ def credit_tier_audit(dim_customer: DataFrame) -> DataFrame:
 
 def screen_customers(lines: DataFrame) -> DataFrame:
     """Add ``reason``: why a line of a customer file or feed cannot be stored, or null if it can."""
-    reason = F.when(F.col("customer_id").isNull(), "missing_field")
-    if "invalid_text" in lines.columns:
+    faults = {
         # The last transaction's amount is not stored, so nothing depends on it.
-        checked = [name for name in lines.schema["invalid_text"].dataType.names if name != "last_transaction_amount"]
-        reason = reason.when(F.col("malformed_line").isNotNull(), "malformed_line")
-        reason = reason.when(any_of(F.col("invalid_text")[name].isNotNull() for name in checked), "invalid_field")
-    return lines.withColumn("reason", reason.when(too_long(CUSTOMER_FILE.text_limits), "text_too_long"))
+        **reading_faults(lines.schema, forgiven=["last_transaction_amount"]),
+        "missing_field": F.col("customer_id").isNull(),
+        "text_too_long": too_long(CUSTOMER_FILE.text_limits),
+    }
+    return lines.withColumn("reason", first_that_holds(faults))
 
 
 def acceptable_customers(lines: DataFrame) -> DataFrame:

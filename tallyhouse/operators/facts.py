@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import bitmaps, money
-from tallyhouse.functions.columns import any_of, too_long
+from tallyhouse.functions.columns import any_of, first_that_holds, too_long
 from tallyhouse.functions.dates import date_key, month_of
+from tallyhouse.functions.parsing import reading_faults
 from tallyhouse.primitives.joins import lookup
 from tallyhouse.primitives.ranking import assign_surrogate_keys
 from tallyhouse.primitives.scratch import checkpoint
@@ -38,16 +39,15 @@ def screen_transactions(
     raw: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Add the warehouse keys and ``reason``: the first thing that keeps a row from loading, or null."""
-    reason = F.when(any_null("transaction_id", "customer_id", "txn_date", "amount"), "missing_field")
-    if "malformed_line" in raw.columns:
-        reason = reason.when(F.col("malformed_line").isNotNull(), "malformed_line")
-    reason = (
-        reason.when(F.col("customer_key").isNull(), "unknown_customer")
-        .when(F.col("category_key").isNull(), "unknown_category")
-        .when(~in_calendar(calendar), "outside_calendar")
-        .when(too_long(TRANSACTION_FILE.text_limits), "channel_too_long")
-    )
-    return resolve_keys(raw, dim_customer, dim_category).withColumn("reason", reason)
+    faults = {
+        **reading_faults(raw.schema),
+        "missing_field": any_null("transaction_id", "customer_id", "txn_date", "amount"),
+        "unknown_customer": any_null("customer_key"),
+        "unknown_category": any_null("category_key"),
+        "outside_calendar": ~in_calendar(calendar),
+        "channel_too_long": too_long(TRANSACTION_FILE.text_limits),
+    }
+    return resolve_keys(raw, dim_customer, dim_category).withColumn("reason", first_that_holds(faults))
 
 
 def fact_content(keyed: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ This needs one writer at a time and a file system whose renames are atomic.
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +23,14 @@ from tallyhouse.sources.tables import is_unpartitioned, write_once
 _STAGED, _COMMITTED, _PUBLISHED = "_changes/staged", "_changes/committed", "_changes/published"
 
 
+class _Step(NamedTuple):
+    """What the name of a staged folder says."""
+
+    number: int
+    action: str
+    entry: str
+
+
 class Change:
     """Appends to and replacements of the tables in ``root``.
 
@@ -31,7 +41,9 @@ class Change:
         self._root = root
         self._folder = root / _STAGED / (name or uuid.uuid4().hex)
         self._is_unnamed = name is None
-        self._steps = {_describe(step)[1]: step for step in self._folder.children()}
+        self._steps = {_describe(step).entry: step for step in self._folder.children()}
+        last_number = max((_describe(step).number for step in self._steps.values()), default=0)
+        self._step_numbers = itertools.count(last_number + 1)
 
     def has(self, entry: str) -> bool:
         return entry in self._steps
@@ -68,7 +80,7 @@ class Change:
     def _stage(self, action: str, entry: str, rows: DataFrame) -> DataFrame:
         if self.has(entry):
             raise ValueError(f"{entry} is already part of this change")
-        step = self._folder / f"{len(self._steps):03d}-{action}-{entry}"
+        step = self._folder / f"{next(self._step_numbers):03d}-{action}-{entry}"
         staged = write_once(rows, step)
         self._steps[entry] = step
         return staged
@@ -78,7 +90,7 @@ def finish_committed(root: Folder) -> None:
     """Publish what is left of every committed change."""
     for change in (root / _COMMITTED).children():
         for step in change.children():
-            action, entry = _describe(step)
+            _, action, entry = _describe(step)
             table = root / entry
             if action == "replace":
                 _set_aside(table, change / "_replaced" / entry)
@@ -98,9 +110,9 @@ def was_replaced(root: Folder, entry: str) -> bool:
     return any((change / "_replaced" / entry).exists() for change in changes)
 
 
-def _describe(step: Folder) -> tuple[str, str]:
-    _, action, entry = step.name.split("-", 2)
-    return action, entry
+def _describe(step: Folder) -> _Step:
+    number, action, entry = step.name.split("-", 2)
+    return _Step(int(number), action, entry)
 
 
 def _set_aside(table: Folder, kept: Folder) -> None:

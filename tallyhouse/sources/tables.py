@@ -29,8 +29,9 @@ def read_table(spark: SparkSession, table: Table | str, folder: str | None = Non
 
 
 def read_as_stored(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """A declared table with the columns and types that its files really have."""
-    return read_table(spark, table.name, folder).drop(MONTH_PARTITION)
+    """A declared table with the columns and types that its files really have, if it has files."""
+    has_files = bool((Folder(spark, folder) / entry_name(table)).children())
+    return read_table(spark, table.name if has_files else table, folder).drop(MONTH_PARTITION)
 
 
 def append_table(rows: DataFrame, target: str) -> None:

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -106,11 +107,21 @@ def test_first_load_accounts_for_every_row_and_a_second_adds_nothing(spark, csv_
         (3, "unknown_customer", None),
         (4, "unknown_category", None),
         (5, "outside_calendar", None),
-        (6, "missing_field", '{"amount":"$5"}'),
+        (6, "invalid_field", '{"amount":"$5"}'),
         (7, "channel_too_long", None),
     ]
 
 
+def test_a_line_with_an_unquoted_comma_is_quarantined_whole(spark, csv_paths, tmp_path):
+    shifted = "9,101,Fees,2024-01-02,1,204.50,ATM"
+    Path(csv_paths[1]).write_text(f"{','.join(TRANSACTION_FILE.columns)}\n{shifted}\n")
+    load_warehouse(spark, *csv_paths, str(tmp_path / "warehouse"))
+    loaded = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert rows_of(loaded.read(REJECTED_TRANSACTIONS).select("reason", "unread_text")) == [("malformed_line", shifted)]
+    assert loaded.fact.isEmpty()
+    maintenance.validate_warehouse(loaded)
+
+
 def test_from_files_to_segments(spark, csv_paths, tmp_path):
     report = csv_to_rfm_segments(spark, *csv_paths, str(tmp_path / "warehouse"), as_of="2026-06-03")
     assert rows_of(report.select("customer_id", "frequency", "rfm_total")) == [(101, 2, 9), (103, 1, 6)]
