@@ -42,4 +42,5 @@ def holds(word: ColumnOrName, number: ColumnOrName) -> Column:
 
 
 def without(word: ColumnOrName, other: ColumnOrName) -> Column:
+    """The numbers of one word that another lacks."""
     return as_column(word).bitwiseAND(F.bitwise_not(other))

@@ -25,6 +25,7 @@ def month_start(day: Day, months_later: int = 0) -> date:
 
 
 def month_end(day: Day, months_later: int = 0) -> date:
+    """The last day of a date's month, or of one that many months later."""
     return month_start(day, months_later + 1) - timedelta(days=1)
 
 
@@ -39,10 +40,12 @@ def days_since(day: ColumnOrName, as_of: Day | None) -> Column:
 
 
 def month_of(day: ColumnOrName) -> Column:
+    """The first day of a date's month."""
     return F.trunc(day, "month")
 
 
 def monday_of(day: ColumnOrName) -> Column:
+    """The Monday on or before a date."""
     return F.trunc(day, "week")
 
 

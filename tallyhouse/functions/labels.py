@@ -51,6 +51,7 @@ def band(value: ColumnOrName, bounds: Sequence[int], labels: Sequence[str]) -> C
 
 
 def churn_status(silent_days: ColumnOrName, days: Sequence[int] = CHURN_DAYS) -> Column:
+    """The status after so many days of silence. A last transaction in the future counts as active."""
     return band(silent_days, days, CHURN_STATUSES)
 
 
@@ -86,4 +87,5 @@ def channel_no(channel: ColumnOrName) -> Column:
 
 
 def channel_label(channel: ColumnOrName) -> Column:
+    """A channel in its standard spelling."""
     return F.lit([OTHER_CHANNEL, *CHANNELS])[channel_no(channel)]

@@ -61,6 +61,7 @@ def grand_total(totals: ColumnOrName) -> Column:
 
 
 def or_zero(amount: ColumnOrName) -> Column:
+    """A total in which a sum of nothing is 0."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL_TYPE)
 
 

@@ -88,6 +88,7 @@ def screen_customers(lines: DataFrame) -> DataFrame:
 
 
 def acceptable_customers(lines: DataFrame) -> DataFrame:
+    """The lines that ``screen_customers`` finds no fault with."""
     return screen_customers(lines).where(F.col("reason").isNull()).drop("reason")
 
 

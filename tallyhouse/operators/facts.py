@@ -56,10 +56,12 @@ def fact_content(keyed: DataFrame) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The fact content of the rows that passed ``screen_transactions``."""
     return fact_content(screened.where(F.col("reason").isNull()))
 
 
 def refused(screened: DataFrame) -> DataFrame:
+    """The rows that failed ``screen_transactions``, as delivered and with their reason."""
     return screened.where(F.col("reason").isNotNull()).drop("customer_key", "category_key")
 
 
@@ -114,6 +116,8 @@ def load_totals(fact: DataFrame, first_new_key: int, first_new_customer: int) ->
 
 
 class Deduplicated(NamedTuple):
+    """A fact table in two parts that together hold every row once."""
+
     kept: DataFrame
     removed: DataFrame
 

@@ -96,6 +96,7 @@ def rfm_summary(fact: DataFrame, as_of: Day | None = None) -> DataFrame:
 
 
 def summary_of_scores(scores: DataFrame) -> DataFrame:
+    """``rfm_summary`` from ``rfm_scores`` that are at hand already."""
     all_six_segments = Window.partitionBy()
     return (
         scores.groupBy("rfm_segment")

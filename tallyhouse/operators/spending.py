@@ -36,6 +36,7 @@ def regroup_spend(spend: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def with_avg_spend(spend: DataFrame) -> DataFrame:
+    """Add the mean debit to rows of ``spend_by``."""
     return spend.withColumn("avg_spend", money.mean_amount("total_spend", "transactions"))
 
 

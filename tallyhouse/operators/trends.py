@@ -37,6 +37,7 @@ def monthly_blocks(transactions: DataFrame, customer: str = "customer_key") -> D
 
 
 def trends_of_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows of the monthly report, added up from ``monthly_blocks``."""
     return blocks.groupBy("month").agg(
         F.sum("transactions").alias("total_transactions"),
         bitmaps.total_size("customers").alias("active_customers"),

@@ -84,6 +84,8 @@ class Folder:
 
 
 class TextFile(NamedTuple):
+    """What can be told of a file without reading it through. An empty one has no first line."""
+
     pattern: str
     size: int
     is_compressed: bool

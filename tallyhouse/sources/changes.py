@@ -101,6 +101,7 @@ def finish_committed(root: Folder) -> None:
 
 
 def published_changes(root: Folder) -> list[Folder]:
+    """The folders that finished changes have left behind."""
     return (root / _PUBLISHED).children()
 
 
