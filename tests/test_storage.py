@@ -98,6 +98,22 @@ def test_a_replacement_stopped_between_its_renames_is_finished(spark, tmp_path):
     assert len(list(tmp_path.glob("_changes/published/*/_replaced/numbers/part-*"))) == 1
 
 
+def test_steps_keep_their_order_when_an_overlapping_empty_one_is_dropped(spark, tmp_path, monkeypatch):
+    change, one_row = Change(Folder(spark, str(tmp_path))), frame(spark, "n int", [(1,)])
+    (tmp_path / "existing").mkdir()
+
+    def empty_after_another_step(_) -> bool:
+        change.append("parents", one_row)
+        return True
+
+    monkeypatch.setattr(type(one_row), "isEmpty", empty_after_another_step)
+    change.append("existing", one_row.limit(0))
+    change.append("children", one_row)
+    with stopped_before(lambda path: path == f"{tmp_path}/children"):
+        change.commit()
+    assert (tmp_path / "parents").exists()
+
+
 def test_stored_types_are_checked_against_declared_ones(spark, tmp_path):
     frame(spark, "category_key int", [(1,)]).write.parquet(str(tmp_path / "dim_category.parquet"))
     with pytest.raises(TypeError, match=DIM_CATEGORY.name):

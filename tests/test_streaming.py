@@ -89,7 +89,8 @@ def test_invalid_rows_are_quarantined_once_despite_a_stop(spark, odd_bank, tmp_p
 def test_a_merged_table_folds_old_batches_into_a_snapshot(spark, tmp_path):
     table = MergedTable(Folder(spark, str(tmp_path)), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3)
     table.seed(frame(spark, "k int, v int", [(1, 0), (2, 50)]))
-    for batch_id in range(4):
+    for batch_id in (0, 1, 2, 3, 3):
         table.update(frame(spark, "k int, v int", [(1, batch_id), (2, batch_id)]), batch_id)
     assert sorted(rows_of(table.read())) == [(1, 3), (2, 50)]
     assert [part.count() for part in table.parts()] == [2, 2]
+    assert [sorted(rows_of(part)) for part in table.parts(before=3)] == [[(1, 2), (2, 50)]]
