@@ -7,8 +7,8 @@ Besides those columns every row has:
 - ``invalid_fields``: how many such texts the row has (missing values are not invalid);
 - ``malformed_line``: the whole record if it has more or fewer fields than the header, or null.
 
-A path is a file, a folder or a pattern. Every file is read by its own header. An outsized file is
-split among tasks, unless one of its quoted fields holds a line break.
+A path is a file, a folder or a pattern. Every file is read by its own header, and a record that
+repeats that header is skipped. ``csv_records`` says where records end.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_of
 from tallyhouse.functions.parsing import parse, unless_missing
-from tallyhouse.primitives.folders import TextFile, text_files
+from tallyhouse.primitives.folders import text_files
 from tallyhouse.primitives.frames import union_all
 from tallyhouse.primitives.ranking import assign_surrogate_keys
 from tallyhouse.schema import CUSTOMER_FILE, LINE_NO, TEXT, TRANSACTION_FILE, Field
+from tallyhouse.sources.csv_records import csv_records
 
 Paths = str | Sequence[str]
 
@@ -33,10 +34,7 @@ Paths = str | Sequence[str]
 ROWS_PER_FILE = 2_000_000
 
 # RFC 4180: a quote within a quoted field is doubled, and a backslash is an ordinary character.
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
-_WHOLE_QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
-
-_SMALL_FILE_BYTES = 8 << 20
+_DIALECT = {"quote": '"', "escape": '"'}
 
 _MALFORMED = "malformed_line"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -66,7 +64,7 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     """Write headed CSV files that keep all text as it is and are small enough to be read in parallel."""
     rows.write.options(
         **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=rows_per_file
-    ).csv(path)
+    ).csv(path, header=True)
 
 
 def _listed(paths: Paths) -> list[str]:
@@ -74,51 +72,34 @@ def _listed(paths: Paths) -> list[str]:
 
 
 def _read_text(spark: SparkSession, path: str, needed: Sequence[str]) -> Iterator[DataFrame]:
-    """The needed fields, and ``line_no`` if there is one, as text: one DataFrame per kind of file.
+    """The needed fields, and ``line_no`` if there is one, as text with its place: one DataFrame per header.
 
     Spark by itself would apply one file's header to all, so the headers are looked at first.
     """
     files = [file for file in text_files(spark, path) if file.first_line is not None]
     if not files:
         raise ValueError(f"{path} holds no file with a header")
-    to_split = _worth_splitting(spark, files)
-    kinds = defaultdict(list)
+    by_header = defaultdict(list)
     for file in files:
-        kinds[file.first_line.removeprefix(_BYTE_ORDER_MARK).lower(), file in to_split].append(file.pattern)
+        by_header[file.first_line.removeprefix(_BYTE_ORDER_MARK)].append(file.pattern)
 
-    for (header, split), patterns in kinds.items():
-        headings = [heading.strip() for heading in next(csv.reader([header]))]
+    for header, patterns in by_header.items():
+        headings = [heading.strip().lower() for heading in next(csv.reader([header]))]
         absent = [name for name in needed if headings.count(name) != 1]
         if absent:
             raise ValueError(f"the header of {patterns[0]} must name each of these columns once: {', '.join(absent)}")
         wanted = [name for name in headings if name in (*needed, LINE_NO.name)]
         names = [name if name in wanted else f"_unused_{no}" for no, name in enumerate(headings)]
-        # With column pruning the parser would not notice a record with too many or too few fields.
-        reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, _MALFORMED])).options(
-            **_DIALECT, multiLine=not split, columnPruning=False, columnNameOfCorruptRecord=_MALFORMED
-        )
-        yield reader.csv(path if len(kinds) == 1 else patterns).select(*wanted, _MALFORMED)
-
-
-def _worth_splitting(spark: SparkSession, files: Sequence[TextFile]) -> set[TextFile]:
-    """The files that would hold up the job in one task, and that a parallel scan finds safe to cut between lines."""
-    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    large = [file for file in files if file.size > max(2 * fair_share, _SMALL_FILE_BYTES) and not file.is_compressed]
-    if not large:
-        return set()
-    line = F.col("value")
-    may_run_on = line.contains('"') & F.regexp_replace(line, _WHOLE_QUOTED_FIELD, "").contains('"')
-    doubtful_lines = spark.read.text([file.pattern for file in large]).where(may_run_on)
-    # Sizes name the files here, since they need no decoding; a twin in size is merely left whole as well.
-    doubtful_sizes = {size for (size,) in doubtful_lines.select("_metadata.file_size").distinct().collect()}
-    return {file for file in large if file.size not in doubtful_sizes}
+        schema = ", ".join(f"{name} string" for name in [*names, _MALFORMED])
+        fields = F.from_csv("record", schema, {**_DIALECT, "columnNameOfCorruptRecord": _MALFORMED})
+        records = csv_records(spark, [path] if len(by_header) == 1 else patterns).where(F.col("record") != header)
+        parsed = records.select(fields.alias("fields"), "place")
+        yield parsed.select(*[f"fields.{name}" for name in [*wanted, _MALFORMED]], "place")
 
 
 def _with_place(text: DataFrame, path_no: int) -> DataFrame:
-    """Add a value that sorts lines as they stand in the files."""
-    within_block = F.monotonically_increasing_id().alias("line")
-    place = F.struct(F.lit(path_no).alias("path_no"), "_metadata.file_path", "_metadata.file_block_start", within_block)
-    return text.withColumn("_place", place)
+    """Add a value that sorts lines as they stand in the files of all paths."""
+    return text.withColumn("_place", F.struct(F.lit(path_no).alias("path_no"), "place"))
 
 
 def _typed(text: DataFrame, fields: Sequence[Field], *kept: str) -> DataFrame:

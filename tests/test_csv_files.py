@@ -1,4 +1,7 @@
+import csv
 import gzip
+import io
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -6,7 +9,6 @@ import pytest
 
 from tallyhouse.functions.parsing import MISSING_MARKS, parse
 from tallyhouse.schema import BIGINT, BOOLEAN, CUSTOMER_FILE, DATE, INT, MONEY, TEXT, TRANSACTION_FILE
-from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import read_customers_csv, read_transactions_csv, write_csv
 from tests.builders import column, frame, table
 from tests.comparison import largest_partition
@@ -29,9 +31,8 @@ READINGS = [
 
 
 @pytest.fixture
-def small_splits(monkeypatch, settings):
-    """Treat files of a few hundred bytes as large."""
-    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 0)
+def small_splits(settings):
+    """Split files of a few hundred bytes among tasks."""
     settings({"spark.sql.files.maxPartitionBytes": "600"})
 
 
@@ -76,14 +77,37 @@ def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("written", "channel", "is_split"),
-    [('"a,""b"""', 'a,"b"', True), ('"a\nb"', "a\nb", False), ('"a""\n""b"', 'a"\n"b', False)],
+    ("written", "channel"), [('"a,""b"""', 'a,"b"'), ('"a\nb"', "a\nb"), ('"a""\n""b"', 'a"\n"b'), ('5" disk', '5" disk')]
 )
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, small_splits, tmp_path, written, channel, is_split):
-    (tmp_path / "a.csv").write_text(HEADER + f'1,7,"Fees",2024-01-02,-3,{written}\n' * 100)
+def test_a_large_file_is_split_even_if_fields_span_lines(spark, small_splits, as_if_large, tmp_path, written, channel):
+    (tmp_path / "a.csv").write_text(HEADER + f'1,7,"Fees",2024-01-02,-3,{written}\n' * 200)
     read = read_transactions_csv(spark, str(tmp_path))
-    assert column(read, "channel") == [channel] * 100
-    assert (largest_partition(read) < 100) == is_split
+    assert column(read, "channel") == [channel] * 200
+    assert largest_partition(read) < 150
+
+
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.gz"])
+@pytest.mark.parametrize("letters", ['ab ,"', 'a,""\n\n\r'])
+def test_records_end_by_one_rule_however_a_file_is_stored_and_split(spark, tmp_path, any_splitting, name, letters):
+    chance, text = random.Random(0), ",".join(CUSTOMER_FILE.columns) + "\r\n"
+    names = ["".join(chance.choices(letters, k=chance.choice([1, 2, 3, 9]))) for _ in range(300)]
+    names[100], names[200] = letters.replace('"', "") * 400, letters * 300
+    for no, customer_name in enumerate(names):
+        csv.writer(record := io.StringIO()).writerow([no, customer_name, customer_name, *[""] * 16])
+        text += record.getvalue().removesuffix("\r\n") + chance.choice(["\n", "\r\n", "\r", "\n\n", "\r\n  \r\n"])
+    (tmp_path / name).write_bytes((gzip.compress if name.endswith("gz") else bytes)(text.encode()))
+
+    lines = read_customers_csv(spark, str(tmp_path)).select("line_no", "customer_id", "customer_name", "malformed_line")
+    assert sorted(map(tuple, lines.collect())) == [(no + 1, no, written, None) for no, written in enumerate(names)]
+
+
+@pytest.mark.parametrize("later_channel", ["POS", '"POS"'])
+@pytest.mark.parametrize("later_rows", [0, 90])
+def test_an_unclosed_quote_is_never_passed_over(spark, tmp_path, any_splitting, later_channel, later_rows):
+    row = "\n1,7,Fees,2024-01-02,-3,"
+    (tmp_path / "a.csv").write_text(HEADER.strip() + f"{row}POS" * 10 + f'{row}"ATM' + (row + later_channel) * later_rows)
+    with pytest.raises(Exception, match='a.csv has a quote that is not properly closed, in: .*"ATM'):
+        read_transactions_csv(spark, str(tmp_path)).count()
 
 
 def test_compressed_and_empty_files(spark, tmp_path):
