@@ -12,59 +12,62 @@ from tallyhouse.primitives.scratch import checkpoint
 
 # Each value of a clue starts with this many imaginary rows in the overall mix, so that a rare one says little.
 _SMOOTHING = 15.0
-# The models have a column per category, which suits a chart of accounts but not a list of merchants.
-_MAX_CATEGORIES = 200
-
-
-def listed_categories(dim_category: DataFrame) -> dict[int, str]:
-    """The category names by key, in key order. Raises if there are too many to model."""
-    rows = dim_category.orderBy("category_key").take(_MAX_CATEGORIES + 1)
-    if not 0 < len(rows) <= _MAX_CATEGORIES:
-        raise ValueError(f"a model needs 1 to {_MAX_CATEGORIES} categories")
-    return {row.category_key: row.category_name for row in rows}
 
 
 def category_suggestion(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """A ``suggested_category`` for each row without a known category, and for each held-out row beside its real one.
 
     This is naive Bayes over four clues: the channel, the look of the amount, the day of the month
-    and the customer. Training is one aggregation, and the counts per customer stay a distributed
-    table.
+    and the customer. Training is one aggregation. Each value of a clue keeps a map of just the
+    categories that it was seen with, and all maps stay in distributed tables, so the numbers of
+    categories and of customers are not limited. Ties go to the lowest category key.
     """
-    categories = listed_categories(dim_category)
-    keys, names = list(categories), F.lit(list(categories.values()))
-
     clues = _clues()
-    rows = fact.withColumns({name: F.xxhash64(*parts) for name, parts in clues.items()})
-    trains = F.coalesce(F.col("category_key").isin(keys) & ~is_held_out("transaction_id"), F.lit(False))
+    names = dim_category.select("category_key", "category_name")
+    rows = lookup(fact, names, "category_key").withColumns({name: F.xxhash64(*parts) for name, parts in clues.items()})
+    trains = F.col("category_name").isNotNull() & ~is_held_out("transaction_id")
     counts = checkpoint(
         rows.where(trains)
         .select("category_key", F.posexplode(F.array(*clues)).alias("clue_no", "value"))
+        .groupBy("clue_no", "value", "category_key")
+        .count()
+    )
+    totals = counts.where(F.col("clue_no") == 0).groupBy("category_key").agg(F.sum("count").alias("rows"))
+    weight = (F.zeroifnull("rows") + 1).alias("weight")
+    weights = checkpoint(names.join(totals, "category_key", "left").select("category_key", weight))
+    total_weight, top_weight, commonest = weights.agg(
+        F.sum("weight"), F.max("weight"), F.max_by("category_key", F.struct("weight", -F.col("category_key")))
+    ).first()
+
+    prior = F.col("weight") / F.lit(total_weight)
+    evidence = F.struct(F.log(prior).alias("prior"), F.log1p(F.col("count") / prior / _SMOOTHING).alias("gain"))
+    seen = checkpoint(
+        lookup(counts, weights, "category_key")
         .groupBy("clue_no", "value")
-        .agg(F.array(*[F.count_if(F.col("category_key") == key) for key in keys]).alias("counts"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("category_key", evidence))).alias("evidence"))
     )
-    totals = counts.where(F.col("clue_no") == 0).agg(*[F.sum(F.col("counts")[no]) for no in range(len(keys))]).first()
-    weights = [(total or 0) + 1 for total in totals]
 
-    scored = rows.where(~trains).select("transaction_key", "category_key", *clues)
+    # A category that no clue speaks for has only its prior, so of all those only the commonest can win.
+    fallback = F.struct(F.log(F.lit(top_weight) / F.lit(total_weight)).alias("prior"), F.lit(0.0).alias("gain"))
+    unlabelled = checkpoint(rows.where(~trains).select("transaction_key", F.col("category_name").alias("actual"), *clues))
+    scored, combined = unlabelled, F.create_map(F.lit(commonest).cast("bigint"), fallback)
     for clue_no, name in enumerate(clues):
-        seen = counts.where(F.col("clue_no") == clue_no).drop("clue_no").toDF(name, f"{name}_counts")
-        scored = lookup(scored, seen, name)
+        by_value = seen.where(F.col("clue_no") == clue_no).drop("clue_no").toDF(name, f"{name}_evidence")
+        scored = lookup(scored, by_value, name, like=unlabelled)
+        combined = F.map_zip_with(combined, F.coalesce(f"{name}_evidence", F.create_map()), _added)
+    ranks = F.transform_values(combined, lambda key, value: F.struct(-value["prior"] - value["gain"], key.alias("key")))
+    suggested = checkpoint(
+        scored.select("transaction_key", "actual", F.array_min(F.map_values(ranks))["key"].alias("category_key"))
+    )
+    return lookup(suggested, names, "category_key").select(
+        "transaction_key", F.col("actual").alias("actual_category"), F.col("category_name").alias("suggested_category")
+    )
 
-    priors = F.lit([weight / sum(weights) for weight in weights])
-    scores = priors
-    for name in clues:
-        evidence = F.zip_with(f"{name}_counts", priors, lambda count, prior: count / prior + _SMOOTHING)
-        # A value that training never met favours no category.
-        scores = F.zip_with(scores, F.coalesce(evidence, F.array_repeat(F.lit(1.0), len(keys))), lambda a, b: a * b)
 
-    actual_place = F.array_position(F.lit(keys).cast("array<bigint>"), F.col("category_key"))
-    best_place = F.array_position("scores", F.array_max("scores"))
-    return scored.withColumn("scores", scores).select(
-        "transaction_key",
-        F.get(names, actual_place.cast("int") - 1).alias("actual_category"),
-        F.get(names, best_place.cast("int") - 1).alias("suggested_category"),
-    )
+def _added(_: Column, one: Column, other: Column) -> Column:
+    """The evidence for a category from two sets of clues, of which one may say nothing about it."""
+    gain = F.zeroifnull(one["gain"]) + F.zeroifnull(other["gain"])
+    return F.struct(F.coalesce(one["prior"], other["prior"]).alias("prior"), gain.alias("gain"))
 
 
 def _clues() -> dict[str, list[Column]]:

@@ -10,44 +10,49 @@ from tallyhouse.functions.columns import sum_of
 from tallyhouse.functions.dates import Day, month_end, month_of, month_start
 from tallyhouse.functions.labels import CHURN_STATUSES
 from tallyhouse.operators.churn import churn_status_history
-from tallyhouse.operators.filters import within_dates
 from tallyhouse.operators.spending import spend_by
+from tallyhouse.primitives.scratch import checkpoint
 
-# Seasons are learned from this many months, and the growth that is carried forward from this many.
-_SEASON_MONTHS = 36
-_TREND_MONTHS = 18
 
-
-def category_spend_forecast(fact: DataFrame, dim_category: DataFrame, start: Day, months: int = 6) -> DataFrame:
+def category_spend_forecast(
+    fact: DataFrame, dim_category: DataFrame, start: Day, months: int = 6, half_life: float = 6.0
+) -> DataFrame:
     """Each category's forecast spending in the ``months`` from that of ``start``, beside what was really spent.
 
-    The forecast is a straight trend times a factor for the month of the year, both learned from
-    earlier months only. A factor is the median of three years, so one odd month does not come back
-    every year.
+    The forecast is a straight trend times a factor for the month of the year, both learned from all
+    earlier months in which the bank had any spending. A factor is the median over the years, so one odd
+    month does not come back every year. In the trend, a month's weight halves every ``half_life`` months.
     """
     start = month_start(start)
-    relevant = within_dates(fact, month_start(start, -_SEASON_MONTHS), month_end(start, months - 1))
-    spent = spend_by(relevant, "category_key", month_of("txn_date").alias("month"))
+    relevant = fact.where(F.col("txn_date") <= month_end(start, months - 1))
+    spent = checkpoint(spend_by(relevant, "category_key", month_of("txn_date").alias("month")))
+    history = [month for (month,) in spent.where(F.col("month") < start).select("month").distinct().collect()]
+    horizon = [month_start(start, ahead) for ahead in range(months)]
+
     step, spend = F.col("step"), F.col("known_spend")
     in_order = Window.partitionBy("category_key").orderBy("step")
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def fitted_line(value: Column) -> Column:
-        slope = F.coalesce(F.regr_slope(value, step).over(whole_series), F.lit(0.0))
-        level, middle = (mean(value, step).over(whole_series) for mean in (F.regr_avgy, F.regr_avgx))
-        return level + slope * (step - middle)
+    def fitted_line(value: Column, weight: Column) -> Column:
+        def mean(term: Column) -> Column:
+            known = F.when(value.isNotNull(), weight)
+            return F.try_divide(F.sum(known * term).over(whole_series), F.sum(known).over(whole_series))
+
+        spread = mean(step * step) - mean(step) ** 2
+        slope = F.when(spread > 1e-6, (mean(step * value) - mean(step) * mean(value)) / spread).otherwise(0.0)
+        return mean(value) + slope * (step - mean(step))
 
     has_begun = F.count("total_spend").over(in_order) > 0
     same_month = Window.partitionBy("category_key", F.month("month"))
     return (
-        dim_category.withColumn("step", F.explode(F.sequence(F.lit(-_SEASON_MONTHS), F.lit(months - 1))))
-        .withColumn("month", F.add_months(F.lit(start), step))
+        dim_category.withColumn("month", F.explode(F.lit(history + horizon)))
+        .withColumn("step", F.months_between("month", F.lit(start)))
         .join(spent, ["category_key", "month"], "left")
         .withColumn("actual_spend", money.or_zero("total_spend"))
         .withColumn("known_spend", F.when((step < 0) & has_begun, F.col("actual_spend").cast("double")))
-        .withColumn("rough_trend", fitted_line(spend))
+        .withColumn("rough_trend", fitted_line(spend, F.lit(1.0)))
         .withColumn("season", F.median(F.when(F.col("rough_trend") > 0, spend / F.col("rough_trend"))).over(same_month))
-        .withColumn("trend", fitted_line(F.when(step >= -_TREND_MONTHS, F.try_divide(spend, "season"))))
+        .withColumn("trend", fitted_line(F.try_divide(spend, "season"), F.pow(2.0, step / half_life)))
         .withColumn("forecast_spend", F.greatest(F.col("trend") * F.coalesce("season", F.lit(1.0)), F.lit(0.0)))
         .where(step >= 0)
         .select("category_name", "month", "actual_spend", "forecast_spend")

@@ -64,9 +64,41 @@ class CellTree:
 
 
 def nearest(
+    points: np.ndarray, candidates: np.ndarray, weights: np.ndarray, count: int, per_cell: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the row numbers and distances of its ``count`` nearest candidates. Ties go to the earlier row.
+
+    The candidates are cut into cells of up to about ``per_cell``, so a point meets few of them however many there are.
+    """
+    count = min(count, len(candidates))
+    tree = CellTree(candidates, weights, (len(candidates) // per_cell).bit_length(), count)
+    members = _by_cell(np.arange(len(candidates)), tree.home_cells(candidates))
+    found, squares = np.zeros((len(points), count), dtype=np.int64), np.full((len(points), count), np.inf)
+
+    def search(rows: np.ndarray, cells: np.ndarray) -> None:
+        for cell, own in _by_cell(rows, cells).items():
+            best, best_squares = _nearest_of_all(points[own], candidates[members[cell]], weights, count)
+            both, both_squares = np.hstack([found[own], members[cell][best]]), np.hstack([squares[own], best_squares])
+            order = np.lexsort((both, both_squares))[:, :count]
+            found[own], squares[own] = np.take_along_axis(both, order, 1), np.take_along_axis(both_squares, order, 1)
+
+    homes = tree.home_cells(points)
+    search(np.arange(len(points)), homes)
+    rows, cells = tree.cells_within(points, np.sqrt(squares[:, -1]))
+    search(rows[cells != homes[rows]], cells[cells != homes[rows]])
+    return found, np.sqrt(squares)
+
+
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct, np.split(rows[order], starts[1:])))
+
+
+def _nearest_of_all(
     points: np.ndarray, candidates: np.ndarray, weights: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the row numbers and distances of its ``count`` nearest candidates. Ties go to the earlier row."""
+    """Row numbers and squared distances of each point's nearest candidates, by comparing it with all."""
     count = min(count, len(candidates))
     found = np.zeros((len(points), count), dtype=np.int64)
     squares = np.zeros((len(points), count))
@@ -80,4 +112,4 @@ def nearest(
             best = squared.argmin(axis=1)
             found[block, place], squares[block, place] = best, squared[rows, best]
             squared[rows, best] = np.inf
-    return found, np.sqrt(squares)
+    return found, squares

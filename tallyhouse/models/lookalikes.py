@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,16 @@ cloudpickle.register_pickle_by_value(geometry)
 
 MEASURES = ["age", "credit_score", "annual_income", "current_balance"]
 
-# There are at most 2 ** 16 cells, cut by this many sampled borrowers each.
-_MAX_DEPTH = 16
+# Cells are cut by this many sampled borrowers each.
 _SAMPLE_PER_CELL = 24
 
 
 def lookalike_borrowers(
-    dim_customer: DataFrame, matches: int = 5, borrowers_per_cell: int = 512, seekers_per_search: int = 20_000
+    dim_customer: DataFrame,
+    matches: int = 5,
+    borrowers_per_cell: int = 512,
+    seekers_per_search: int = 20_000,
+    sample_size: int = 1_600_000,
 ) -> DataFrame:
     """The exact nearest borrowers of every non-borrower, by age, credit score, income and balance.
 
@@ -35,6 +39,9 @@ def lookalike_borrowers(
     out. Space is cut into cells with similar numbers of borrowers. A customer searches its own cell
     first; the last match there gives a radius, and only the cells within that radius are searched
     next. The work thus grows with the customers and not with their pairs.
+
+    The first cuts, which deal the work out to tasks, come from a sample of at most about ``sample_size``
+    borrowers. A task cuts a cell that is still full again, as deeply as it needs.
     """
     # Whole hundredths subtract exactly, so that equal distances come out equal.
     covered = dim_customer.dropna(subset=["has_active_loan", *MEASURES]).select(
@@ -48,13 +55,14 @@ def lookalike_borrowers(
         .where(F.col("place") <= matches)
         .select(F.col("customer_id").alias("borrower_id"), *MEASURES)
     )
-    tree = _cell_tree(borrowers, _weights(covered), matches, borrowers_per_cell)
+    tree = _cell_tree(borrowers, _weights(covered), matches, borrowers_per_cell, sample_size)
     borrowers = _in_home_cells(borrowers, tree)
+    nearest = partial(geometry.nearest, weights=tree.weights, count=matches, per_cell=2 * borrowers_per_cell)
 
     seekers = covered.where(~F.col("has_active_loan")).select("customer_id", *MEASURES, F.lit(math.inf).alias("radius"))
-    at_home = checkpoint(_search(_in_home_cells(seekers, tree), borrowers, tree, matches, seekers_per_search))
+    at_home = checkpoint(_search(_in_home_cells(seekers, tree), borrowers, nearest, seekers_per_search))
     with_radius = at_home.where(F.col("place") == 0).select(*seekers.columns, "cell")
-    elsewhere = _search(_in_nearby_cells(with_radius, tree), borrowers, tree, matches, seekers_per_search)
+    elsewhere = _search(_in_nearby_cells(with_radius, tree), borrowers, nearest, seekers_per_search)
 
     match_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("distance", "borrower_id"))
     return (
@@ -69,10 +77,12 @@ def _weights(covered: DataFrame) -> np.ndarray:
     return np.array([1 / scale if scale else 0.0 for scale in covered.agg(*map(deviation, MEASURES)).first()])
 
 
-def _cell_tree(borrowers: DataFrame, weights: np.ndarray, matches: int, borrowers_per_cell: int) -> geometry.CellTree:
+def _cell_tree(
+    borrowers: DataFrame, weights: np.ndarray, matches: int, borrowers_per_cell: int, sample_size: int
+) -> geometry.CellTree:
     """Cut space by a sample of bounded size. The sample affects how even the cells are, never the result."""
     count = borrowers.count()
-    depth = min((count // borrowers_per_cell).bit_length(), _MAX_DEPTH)
+    depth = min(count // borrowers_per_cell, sample_size // (2 * _SAMPLE_PER_CELL)).bit_length()
     fraction = min(1.0, _SAMPLE_PER_CELL * ((1 << depth) - 1) / max(count, 1))
     sample = borrowers.select(*MEASURES).sample(fraction, seed=0).toArrow().to_pandas().to_numpy()
     return geometry.CellTree(sample, weights, depth, matches)
@@ -98,9 +108,7 @@ def _in_nearby_cells(seekers: DataFrame, tree: geometry.CellTree) -> DataFrame:
     return seekers.mapInPandas(place, seekers.schema)
 
 
-def _search(
-    seekers: DataFrame, borrowers: DataFrame, tree: geometry.CellTree, matches: int, seekers_per_search: int
-) -> DataFrame:
+def _search(seekers: DataFrame, borrowers: DataFrame, nearest: Callable, seekers_per_search: int) -> DataFrame:
     """Each seeker's nearest borrowers in its ``cell`` and within its ``radius``, which shrinks to the last of them.
 
     The seekers of a crowded cell are split into shards, each of which gets a copy of the cell's borrowers.
@@ -119,9 +127,7 @@ def _search(
         if candidates.empty:
             return pd.DataFrame()
         candidates = candidates.sort_values("borrower_id")
-        found, distances = geometry.nearest(
-            searching[MEASURES].to_numpy(), candidates[MEASURES].to_numpy(), tree.weights, matches
-        )
+        found, distances = nearest(searching[MEASURES].to_numpy(), candidates[MEASURES].to_numpy())
         rows, places = np.nonzero(distances <= searching[["radius"]].to_numpy())
         return searching[kept].iloc[rows].assign(
             radius=distances[rows, -1],

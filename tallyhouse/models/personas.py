@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels, money
 from tallyhouse.models import topics
-from tallyhouse.models.categories import listed_categories
 from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.ranking import assign_surrogate_keys
 from tallyhouse.primitives.scratch import checkpoint
 
 # Tasks carry the topic code with them, so executors need not have this package installed.
@@ -22,34 +23,35 @@ cloudpickle.register_pickle_by_value(topics)
 # Indexed by channel number.
 _CHANNELS = ("other channels", *labels.CHANNELS)
 
-# A customer weighs as at most this many debits, so that a pooled account does not get a persona to itself.
-_MAX_WEIGHT = 200.0
+# A matrix of counts covers this many customers, and only the habits that they have.
+_CUSTOMERS_AT_ONCE = 256
 _HABITS_IN_NAME = 3
 
 
 def spending_personas(
     fact: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, personas: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each spending customer as a mix of personas: one row per customer and persona, with shares that add up to 1.
+    """Each customer as a mix of personas: one row per customer and persona, with shares that add up to 1.
 
     A habit is a category paid through a channel, and a persona is a set of habits that go together.
-    One pass over all customers adds up how often each two habits meet; the personas are fitted to
-    that small matrix, and a second pass works out the mixes. Personas are numbered by their share
-    of debits, and named for the habits that most set them apart.
+    One pass over all customers adds up how often habits meet, in a fixed number of sums per habit.
+    The personas are fitted to those, and a second pass works out the mixes. A customer without a
+    categorised debit gets the average mix. Personas are numbered by size, and named for the habits
+    that most set them apart.
     """
-    categories = listed_categories(dim_category)
-    habits = [f"{category} by {channel}" for category in categories.values() for channel in _CHANNELS]
+    categories = assign_surrogate_keys(dim_category, "category_no", ["category_key"], start=0)
+    no_habits = F.array().cast("array<bigint>")
     customers = checkpoint(
-        _habit_counts(fact, list(categories))
-        .join(dim_customer, "customer_key")
-        .select("customer_id", "segment", "habits", "debits")
+        dim_customer.join(_habit_counts(fact, categories), "customer_key", "left").select(
+            "customer_id", "segment", *[F.coalesce(name, no_habits).alias(name) for name in ("habits", "debits")]
+        )
     )
-    usage = topics.fit(_co_occurrence(customers, len(habits)), personas, seed)
-    names = F.lit([", ".join(habits[no] for no in row) for row in topics.telling_habits(usage, _HABITS_IN_NAME)])
+    usage = topics.fit(_co_occurrence(customers, max(categories.count(), 1) * len(_CHANNELS)), personas, seed)
+    names = F.lit(_names(topics.telling_habits(usage, _HABITS_IN_NAME), categories))
 
     @F.pandas_udf("array<double>")
-    def mix(own_habits: pd.Series, debits: pd.Series) -> pd.Series:
-        return pd.Series(list(topics.mixes(topics.count_matrix(own_habits, debits, len(habits)), usage)))
+    def mix(habits: pd.Series, debits: pd.Series) -> pd.Series:
+        return pd.Series([row for counts in _count_matrices(habits, debits) for row in topics.mixes(*counts, usage)])
 
     return (
         customers.select("customer_id", "segment", mix("habits", "debits").alias("shares"))
@@ -65,13 +67,12 @@ def spending_personas(
     )
 
 
-def _habit_counts(fact: DataFrame, category_keys: Sequence[int]) -> DataFrame:
+def _habit_counts(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Per customer, its habits' numbers and their debits. The lists have at most one entry per category and channel."""
-    category_no = F.array_position(F.lit(list(category_keys)).cast("array<bigint>"), F.col("category_key")) - 1
-    habit = category_no.cast("int") * len(_CHANNELS) + labels.channel_no("channel")
+    debits = of_customers(fact).where(money.is_spending())
+    habit = F.col("category_no") * len(_CHANNELS) + labels.channel_no("channel")
     return (
-        of_customers(fact)
-        .where(money.is_spending() & F.col("category_key").isin(*category_keys))
+        lookup(debits, categories.select("category_key", "category_no"), "category_key", "inner")
         .groupBy("customer_key", habit.alias("habit"))
         .count()
         .groupBy("customer_key")
@@ -80,16 +81,32 @@ def _habit_counts(fact: DataFrame, category_keys: Sequence[int]) -> DataFrame:
     )
 
 
+def _count_matrices(habits: pd.Series, debits: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first in range(0, len(habits), _CUSTOMERS_AT_ONCE):
+        some = slice(first, first + _CUSTOMERS_AT_ONCE)
+        yield topics.count_matrix(habits.iloc[some], debits.iloc[some])
+
+
 def _co_occurrence(customers: DataFrame, width: int) -> np.ndarray:
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((width, width))
+        total = np.zeros((width, topics.GROUPS))
         for batch in batches:
-            total += topics.co_occurrence(topics.count_matrix(batch["habits"], batch["debits"], width), _MAX_WEIGHT)
+            for used, counts in _count_matrices(batch["habits"], batch["debits"]):
+                total[used] += topics.co_occurrence(used, counts)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "weight": total.ravel()[cells]})
 
-    together = np.zeros(width * width)
     partial_sums = customers.select("habits", "debits").mapInPandas(per_partition, "cell bigint, weight double")
-    for cell, weight in partial_sums.groupBy("cell").sum("weight").collect():
-        together[cell] = weight
-    return together.reshape(width, width)
+    cells, weights = partial_sums.groupBy("cell").sum("weight").toArrow().columns
+    return np.bincount(cells.to_numpy(), weights.to_numpy(), width * topics.GROUPS).reshape(width, -1).astype(float)
+
+
+def _names(telling: np.ndarray, categories: DataFrame) -> list[str]:
+    """A name for each row of habit numbers."""
+    category_nos, channel_nos = np.divmod(telling, len(_CHANNELS))
+    named = categories.where(F.col("category_no").isin(category_nos.ravel().tolist()))
+    category_names = dict(named.select("category_no", "category_name").collect())
+    return [
+        ", ".join(f"{category_names.get(category, 'Nothing')} by {_CHANNELS[channel]}" for category, channel in zip(*row))
+        for row in zip(category_nos, channel_nos)
+    ]

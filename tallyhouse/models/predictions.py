@@ -19,9 +19,9 @@ from tallyhouse.operators.filters import of_customers
 from tallyhouse.operators.lifecycle import cross_sell
 from tallyhouse.primitives.ranking import assign_surrogate_keys, equal_count_buckets
 
-# The kinds of employment and of account that get a feature of their own.
-EMPLOYMENT_STATUSES = ("Employed", "Self-Employed", "Unemployed", "Retired", "Student")
-ACCOUNT_TYPES = ("Checking", "Savings", "Money Market", "Certificate of Deposit")
+# A kind of employment or of account gets a feature of its own if this share of the training rows have it.
+_LABEL_COLUMNS = ("employment_status", "account_type")
+_COMMON_LABEL_SHARE = 0.005
 
 # The numbers of recent days over which transactions are counted, and spending is summed.
 _COUNT_SPANS = (14, 30, 60, 90, 180, 365)
@@ -66,7 +66,9 @@ def loan_propensity(dim_customer: DataFrame) -> DataFrame:
     """Each customer's chance of holding a loan, going by attributes. High values without a loan are leads."""
     customers = dim_customer.withColumn("held_out", is_held_out("customer_id"))
     keep = ["customer_id", "has_active_loan", "held_out"]
-    scored = fit_and_score(customers, keep, _attributes(), _for_training(F.col("has_active_loan")), "binomial")
+    outcome = _for_training(F.col("has_active_loan"))
+    features = _attributes() + _label_features(customers.where(outcome.isNotNull()))
+    scored = fit_and_score(customers, keep, features, outcome, "binomial")
     return scored.withColumnRenamed("prediction", "propensity")
 
 
@@ -154,16 +156,18 @@ def _behaviour() -> list[Column]:
 def _attributes() -> list[Column]:
     """Features of a customer's attributes. Age bends at 35 and at 60; ``asinh`` is a logarithm that allows debts."""
     age = F.when(F.col("age").between(16, 110), F.col("age"))
-
-    def one_per_label(name: str, known: tuple[str, ...]) -> list[Column]:
-        return [F.lower(F.trim(name)) == label.lower() for label in known]
-
     return [
         age,
         *[F.abs(age - bend) for bend in (35, 60)],
         *[F.asinh(F.col(name) / 500) for name in ("annual_income", "current_balance", "mortgage_balance")],
         F.col("mortgage_balance") > 0,
         *map(F.col, ["credit_score", "risk_score", "overdraft_protection", "is_online_banking"]),
-        *one_per_label("employment_status", EMPLOYMENT_STATUSES),
-        *one_per_label("account_type", ACCOUNT_TYPES),
     ]
+
+
+def _label_features(training: DataFrame) -> list[Column]:
+    """One feature for each common label of the training rows, whatever its case and padding."""
+    tidied = [F.lower(F.trim(name)) for name in _LABEL_COLUMNS]
+    counts = training.select(F.posexplode(F.array(*tidied)).alias("column_no", "label")).groupBy("column_no", "label")
+    common = counts.count().dropna().where(F.col("count") >= _COMMON_LABEL_SHARE * training.count())
+    return [tidied[column_no] == label for column_no, label, _ in sorted(common.collect())]

@@ -2,6 +2,9 @@
 
 If customers mix topics by a Dirichlet distribution, the topics determine those frequencies
 (Anandkumar and others, "A spectral algorithm for latent Dirichlet allocation", 2012).
+
+The second habit of a pair is known only by its group, one of ``GROUPS`` chosen by a hash. That still
+tells the topics apart, and it keeps the matrix linear in the number of habits.
 """
 
 from __future__ import annotations
@@ -10,51 +13,53 @@ from collections.abc import Sequence
 
 import numpy as np
 
+GROUPS = 128
+
 # The Dirichlet concentration. At 0 every customer would have a single topic.
 _MIXING = 1.0
 _RESTARTS = 6
 _FIT_STEPS = 1000
+_REFINING_STEPS = 100
 _MIX_STEPS = 40
 _TINY = 1e-12
 
 
-def count_matrix(habits: Sequence[np.ndarray], debits: Sequence[np.ndarray], width: int) -> np.ndarray:
-    """A row of ``width`` counts per customer, from each customer's habit numbers and their debits."""
-    counts = np.zeros((len(habits), width))
-    rows = np.repeat(np.arange(len(habits)), [len(own) for own in habits])
-    counts[rows, np.concatenate(list(habits))] = np.concatenate(list(debits))
-    return counts
+def count_matrix(habits: Sequence[np.ndarray], debits: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The habits that some customers have, and a row of their counts per customer."""
+    used, columns = np.unique(np.concatenate(list(habits)).astype(int), return_inverse=True)
+    counts = np.zeros((len(habits), len(used)))
+    counts[np.repeat(np.arange(len(habits)), [len(own) for own in habits]), columns] = np.concatenate(list(debits))
+    return used, counts
 
 
-def co_occurrence(counts: np.ndarray, max_weight: float) -> np.ndarray:
-    """How often two different debits of one customer show each two habits, from a row of counts per customer.
+def co_occurrence(used: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often, of two different debits of one customer, one shows each used habit and the other each group.
 
-    A customer weighs as its number of debits, up to ``max_weight``.
+    A customer weighs as the square root of its debits, so a pooled account does not get a topic to itself.
     """
     debits = counts.sum(axis=1, keepdims=True)
-    weighted = counts * np.minimum(debits, max_weight) / np.maximum(debits * (debits - 1), 1)
-    return np.maximum(weighted.T @ counts - np.diag(weighted.sum(axis=0)), 0)
+    weighted = counts * np.sqrt(debits) / np.maximum(debits * (debits - 1), 1)
+    in_group = _group_of(used)[:, None] == np.arange(GROUPS)
+    return np.maximum(weighted.T @ (counts @ in_group) - weighted.sum(axis=0)[:, None] * in_group, 0)
 
 
 def fit(together: np.ndarray, topics: int, seed: int) -> np.ndarray:
-    """A row of habit weights per topic, heaviest topic first, by expectation-maximisation from several starts."""
-    chance = np.random.default_rng(seed)
-    fits = []
-    for _ in range(_RESTARTS):
-        usage = chance.random((topics, len(together))) * together.sum(axis=0) + _TINY
-        for _ in range(_FIT_STEPS):
-            habits, sizes = _as_shares(usage), usage.sum(axis=1) / usage.sum()
-            topics_together = (np.diag(sizes) + _MIXING * np.outer(sizes, sizes)) / (1 + _MIXING)
-            expected = habits.T @ topics_together @ habits
-            usage = habits * (topics_together @ habits @ (together / expected)) + _TINY
-        fits.append(((together * np.log(expected)).sum(), usage))
-    _, usage = max(fits, key=lambda scored: scored[0])
+    """A row of habit weights per topic, heaviest topic first, by expectation-maximisation.
+
+    The best of several fits to the groups alone is the start of a fit to all habits.
+    """
+    chance, together = np.random.default_rng(seed), together[:, : len(together)]
+    grouped = _by_group(together.T)
+    starts = chance.random((_RESTARTS, topics, len(grouped))) * grouped.sum(axis=0) + _TINY
+    _, usage = max((_improved(start, grouped, _FIT_STEPS) for start in starts), key=lambda scored: scored[0])
+    start = (usage / usage.sum(axis=0))[:, _group_of(np.arange(len(together)))] * together.sum(axis=1) + _TINY
+    _, usage = _improved(start, together, _REFINING_STEPS)
     return usage[np.argsort(-usage.sum(axis=1))]
 
 
-def mixes(counts: np.ndarray, usage: np.ndarray) -> np.ndarray:
+def mixes(used: np.ndarray, counts: np.ndarray, usage: np.ndarray) -> np.ndarray:
     """Each customer's shares of the topics. One imaginary average debit keeps a short history from looking certain."""
-    habits, average = _as_shares(usage), usage.sum(axis=1) / usage.sum()
+    habits, average = _as_shares(usage)[:, used], usage.sum(axis=1) / usage.sum()
     shares = np.tile(average, (len(counts), 1))
     for _ in range(_MIX_STEPS):
         shares = _as_shares(shares * ((counts / (shares @ habits)) @ habits.T) + average)
@@ -67,5 +72,26 @@ def telling_habits(usage: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-habits * np.log(habits / overall), axis=1)[:, :count]
 
 
+def _improved(usage: np.ndarray, together: np.ndarray, steps: int) -> tuple[float, np.ndarray]:
+    """The log-likelihood and the weights after so many steps."""
+    for _ in range(steps):
+        habits, sizes = _as_shares(usage), usage.sum(axis=1) / usage.sum()
+        company = (np.diag(sizes) + _MIXING * np.outer(sizes, sizes)) / (1 + _MIXING) @ _by_group(habits)
+        expected = habits.T @ company
+        usage = habits * (company @ (together / expected).T) + _TINY
+    return (together * np.log(expected)).sum(), usage
+
+
+def _group_of(habits: np.ndarray) -> np.ndarray:
+    """The first habits have a group each, and every further run of them is shifted by a scrambled amount."""
+    return (habits + ((habits // GROUPS) ** 2 * 0x9E3779B1 >> 16)) % GROUPS
+
+
+def _by_group(rows: np.ndarray) -> np.ndarray:
+    """Rows with a column per habit, added up to a column per group."""
+    groups = _group_of(np.arange(rows.shape[1]))
+    return np.array([np.bincount(groups, row) for row in rows])
+
+
 def _as_shares(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.models import categories, clusters, forecasts, lookalikes, personas, predictions
+from tallyhouse.models import categories, clusters, forecasts, geometry, lookalikes, personas, predictions
 from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.plans import models
 from tallyhouse.plans.lifecycle_sql import CROSS_SELL
@@ -36,12 +36,28 @@ def nearest_by_brute_force(dim_customer, matches: int) -> list[tuple]:
     return expected
 
 
-def test_lookalikes_equal_brute_force_across_many_cells_and_shards(spark, sample_bank):
+@pytest.mark.parametrize("sample_size", [10**6, 50])
+def test_lookalikes_equal_brute_force_across_many_cells_and_shards(spark, sample_bank, sample_size):
     dim_customer = Warehouse(spark, sample_bank).customers
-    found = lookalikes.lookalike_borrowers(dim_customer, borrowers_per_cell=16, seekers_per_search=10)
+    sizes = {"borrowers_per_cell": 16, "seekers_per_search": 10, "sample_size": sample_size}
+    found = lookalikes.lookalike_borrowers(dim_customer, **sizes)
     assert_same_rows(rows_of(found), nearest_by_brute_force(dim_customer, 5))
 
 
+def test_a_full_cell_is_cut_again_and_not_searched_all_with_all(monkeypatch):
+    pairs, nearest_of_all = [], geometry._nearest_of_all
+
+    def counting(points, candidates, *arguments):
+        pairs.append(len(points) * len(candidates))
+        return nearest_of_all(points, candidates, *arguments)
+
+    monkeypatch.setattr(geometry, "_nearest_of_all", counting)
+    points, candidates = np.split(np.random.default_rng(0).normal(size=(50_500, 4)), [500])
+    found, _ = geometry.nearest(points, candidates, np.ones(4), 5, per_cell=128)
+    assert (found == nearest_of_all(points, candidates, np.ones(4), 5)[0]).all()
+    assert sum(pairs) < 0.02 * len(points) * len(candidates)
+
+
 @pytest.mark.parametrize("borrowers", [0, 3, 400])
 def test_lookalikes_with_ties_twins_a_constant_and_an_outlier(spark, borrowers):
     grid = np.random.default_rng(1).integers(0, 5, (600, 3)).tolist()
@@ -186,6 +202,47 @@ def test_forecast_carries_growth_and_season_forward_and_ignores_later_rows(spark
     assert list(dining.forecast_spend) == [0] * 6 and list(dining.actual_spend) == [0, 0, 0, 0, 0, 7]
 
 
+def test_the_earliest_month_still_counts_in_a_forecast(spark):
+    def forecast(first_spend: int) -> float:
+        history = [(1, month_start("2025-12-01", step), -first_spend if step == -47 else -100, 1) for step in range(-47, 0)]
+        result = forecasts.category_spend_forecast(ledger(spark, *history), build_dim_category(spark), "2025-12-01")
+        return sum(column(result, "forecast_spend"))
+
+    assert forecast(100) == pytest.approx(600) and forecast(900) != pytest.approx(600)
+
+
+def test_both_category_models_take_a_thousand_categories(spark):
+    dim_category = spark.range(1000).selectExpr("id AS category_key", "concat('Shop ', id) AS category_name")
+    fact = spark.range(60_000).selectExpr(
+        "id AS transaction_key",
+        "id DIV 600 AS transaction_id",
+        "id % 600 + 1 AS customer_key",
+        "if(id % 600 < 400, 0, 500) + pmod(xxhash64(id), 500) AS category_key",
+        "-5.00 AS amount",
+        "concat('Till ', category_key) AS channel",
+        "DATE '2024-01-01' AS txn_date",
+    )
+    suggested = categories.category_suggestion(fact.where("transaction_id <= 10"), dim_category).toPandas()
+    assert len(suggested) == 1800 and (suggested.actual_category == suggested.suggested_category).mean() > 0.8
+
+    mixes = personas.spending_personas(fact, customers(spark, *[{}] * 600), dim_category, personas=2)
+    assert column(mixes.where("is_main").orderBy("customer_id"), "persona_no") == [1] * 400 + [2] * 200
+
+
+def test_loan_propensity_learns_labels_that_it_has_never_been_told_of(spark):
+    rows = [{"employment_status": " Seafarer" if no % 2 else "Poet", "has_active_loan": no % 2 == 1} for no in range(200)]
+    scored = predictions.loan_propensity(customers(spark, *rows)).where("held_out").toPandas()
+    assert ((scored.propensity > 0.5) == scored.has_active_loan).all()
+
+
+def test_the_churn_lift_covers_the_held_out_customers_likeliest_first(spark, sample_bank):
+    lift = models.churn_prediction_lift(spark, sample_bank).toPandas()
+    held_out = models.churn_prediction(spark, sample_bank).where("held_out").toPandas()
+    assert list(lift.decile) == list(range(1, 11)) and lift.predicted_rate.is_monotonic_decreasing
+    assert (lift.customers.sum(), lift.outcomes.sum()) == (len(held_out), held_out.churned.sum())
+    assert lift.captured_pct.iloc[-1] == 100 and lift.captured_pct.iloc[2] > 30
+
+
 def test_category_suggestions_beat_the_commonest_category_of_the_channel(spark, sample_bank):
     baseline = """
     WITH labelled AS (FROM fact_transaction JOIN dim_category USING (category_key)),
@@ -222,8 +279,9 @@ def test_personas_recover_planted_habits(spark):
     mixes = personas.spending_personas(fact, dim_customer, build_dim_category(spark), personas=2).toPandas()
 
     first_share = mixes[mixes.persona_no == 1].sort_values("customer_id").share
-    assert list(first_share) == pytest.approx([1] * 30 + [0] * 15 + [0.5], abs=0.05)
-    assert list(mixes.groupby("customer_id").share.sum()) == pytest.approx([1] * 46)
+    # The last two customers have no categorised debit, and get the average mix.
+    assert list(first_share) == pytest.approx([1] * 30 + [0] * 15 + [0.5] + [2 / 3] * 2, abs=0.05)
+    assert list(mixes.groupby("customer_id").share.sum()) == pytest.approx([1] * 48)
     assert (mixes.groupby("customer_id").is_main.sum() == 1).all()
     names = dict(zip(mixes.persona_no, mixes.persona))
     assert names[1].startswith("Groceries by POS, Dining by POS")
