@@ -194,8 +194,8 @@ def _publish(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Bring the stored customer summary and monthly report up to date."""
-    refresh.refresh_customer_activity(warehouse.fact, f"{args.output}/customer_activity")
-    return refresh.refresh_monthly_trends(warehouse.fact, f"{args.output}/monthly_trends")
+    refresh.refresh_customer_activity(warehouse, f"{args.output}/customer_activity")
+    return refresh.refresh_monthly_trends(warehouse, f"{args.output}/monthly_trends")
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

@@ -10,13 +10,15 @@ from tallyhouse.jobs.load import loading
 from tallyhouse.operators import facts, feeds
 from tallyhouse.operators.dimensions import acceptable_customers
 from tallyhouse.primitives.frames import union_all
+from tallyhouse.primitives.joins import absent_from
 from tallyhouse.primitives.scratch import checkpoint
-from tallyhouse.schema import CALENDAR, REJECTED_TRANSACTIONS, Calendar
+from tallyhouse.schema import CALENDAR, FACT_TRANSACTION, REJECTED_TRANSACTIONS, Calendar
 from tallyhouse.sources.tables import entry_name
 from tallyhouse.sources.warehouse import Warehouse
 
 RELEASED_TABLE = "released_transactions"
 WAITING_TABLE = "waiting_transactions"
+ARRIVALS_TABLE = "customer_arrivals"
 
 
 def load_deliveries(warehouse: Warehouse, feed: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -55,13 +57,26 @@ def quarantine_transactions(
 
 
 def retry_skipped_transactions(warehouse: Warehouse, transaction_feed: DataFrame, customer_feed: DataFrame) -> None:
-    """Sort the transactions that came before their customer into two tables, which are replaced together.
+    """Hold the transactions that came before their customer, and release those whose customer has come.
 
-    ``released_transactions`` can go to the next load as it is. ``waiting_transactions`` holds those
-    whose customer has still not come. Pass the feeds as delivered since the dimension was last loaded.
+    A row stays in ``waiting_transactions`` until its customer is delivered or loaded. It then stays in
+    ``released_transactions``, which can go to a load as it is, until the fact table has its id. The
+    feeds may be one delivery or many, and passing a delivery again changes nothing.
     """
     change = warehouse.begin()
-    held = checkpoint(feeds.held_transactions(transaction_feed, customer_feed, warehouse.customers))
-    change.replace(entry_name(RELEASED_TABLE), held.where(F.col("released_on").isNotNull()))
-    change.replace(entry_name(WAITING_TABLE), held.where(F.col("released_on").isNull()))
+    lines, held_before = customer_feed.select("customer_id", "delivered_on"), None
+    if warehouse.has(ARRIVALS_TABLE):
+        lines = lines.unionByName(warehouse.read(ARRIVALS_TABLE))
+    if warehouse.has(WAITING_TABLE):
+        held_before = warehouse.read(WAITING_TABLE).unionByName(warehouse.read(RELEASED_TABLE))
+    arrivals = change.replace(entry_name(ARRIVALS_TABLE), feeds.first_arrivals(lines))
+    held = checkpoint(feeds.held_transactions(transaction_feed, arrivals, warehouse.customers, held_before))
+
+    unknown = held.where(~F.col("stored"))
+    released = unknown.where(F.col("released_on").isNotNull())
+    if held_before is not None:
+        fact = warehouse.read_or_empty(FACT_TRANSACTION)
+        released = released.unionByName(absent_from(held.where("stored"), fact, "transaction_id"))
+    change.replace(entry_name(RELEASED_TABLE), released.drop("stored"))
+    change.replace(entry_name(WAITING_TABLE), unknown.where(F.col("released_on").isNull()).drop("stored"))
     change.commit()

@@ -20,7 +20,7 @@ from tallyhouse.operators.constraints import enforce_constraints
 from tallyhouse.primitives.concurrency import side_by_side
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows, row_counts
-from tallyhouse.primitives.joins import absent_from, lookup, possible_copies
+from tallyhouse.primitives.joins import absent_from, fits_broadcast, lookup, possible_copies
 from tallyhouse.primitives.ranking import assign_unique_keys
 from tallyhouse.primitives.scratch import temporary_folder
 from tallyhouse.schema import (
@@ -85,7 +85,11 @@ class Load:
 
     def add_transactions(self, rows: DataFrame) -> None:
         """Add the rows whose id is not stored yet. Rows that repeat each other within this load all go in."""
-        screened = facts.screen_transactions(rows, self._whole(DIM_CUSTOMER), self._whole(DIM_CATEGORY), self._calendar)
+        customers = self._whole(DIM_CUSTOMER).select("customer_id", "customer_key")
+        if not fits_broadcast(customers):
+            # The search for hot customers is a pass of its own, which should not parse the rows again.
+            rows = write_table(rows, self._work / "typed")
+        screened = facts.screen_transactions(rows, customers, self._whole(DIM_CATEGORY), self._calendar)
         screened = write_table(screened, self._work / "transactions")
         self._refused[FACT_TRANSACTION] = facts.refused(screened)
         side_by_side(
@@ -107,23 +111,25 @@ class Load:
             rows = lookup(rows, earlier.select("fingerprint").distinct(), "fingerprint", "left_anti")
         self._change.append(entry_name(table), rows.select(*table.columns))
 
-    def publish(self) -> list[TableLoad]:
-        """Check the staged rows against the schema's rules and, only if none is broken, make them visible.
+    def commit(self, name: str | None = None) -> None:
+        """Check the staged rows against the schema's rules and, only if none is broken, make them visible."""
+        self._validate()
+        self._change.commit(name)
 
-        The report counts the published tables before and after, so it shows what was really added.
-        """
-        tables = [table for table in STAR_SCHEMA if table in self._staged]
-        _, offered, refused, before = side_by_side(
+    def publish(self) -> list[TableLoad]:
+        """``commit``, with a report. The stored rows are counted afterwards, from the published tables."""
+        _, offered, refused, staged = side_by_side(
             self._warehouse.spark,
             self._validate,
             lambda: row_counts(self._offered),
             lambda: row_counts(self._refused),
-            lambda: self._stored_counts(tables),
+            lambda: row_counts(self._staged),
         )
         self._change.commit()
+        published = {table: self._warehouse.read(table) for table in STAR_SCHEMA if table in self._staged}
         report = []
-        for table, stored in self._stored_counts(tables).items():
-            inserted, accepted = stored - before[table], offered[table] - refused.get(table, 0)
+        for table, stored in row_counts(published).items():
+            inserted, accepted = staged[table], offered[table] - refused.get(table, 0)
             report.append(
                 TableLoad(table.name, offered[table], refused.get(table, 0), inserted, accepted - inserted, stored)
             )
@@ -150,9 +156,6 @@ class Load:
             stored={table.name: rows for table, rows in self._stored.items()},
         )
 
-    def _stored_counts(self, tables: Sequence[Table]) -> dict[Table, int]:
-        return row_counts({table: self._warehouse.read_or_empty(table) for table in tables})
-
 
 @contextmanager
 def loading(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> Iterator[Load]:

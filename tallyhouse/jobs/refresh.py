@@ -1,8 +1,8 @@
-"""Keeping stored summaries current as loads add to the fact table.
+"""Keeping stored summaries current as loads add to the fact table and repairs take copies out of it.
 
-Every load keys its rows above all stored ones. A summary's version is the highest key that it has
-taken in, so a refresh reads only the rows above it, and a second refresh finds none. After rows
-have been removed from the fact table, start a summary anew in another folder.
+Every load keys its rows above all keys issued before, and every repair takes a key of its own. A
+summary's version is the highest key that it has taken in. So a refresh reads only what happened above
+that key, and a second refresh finds nothing.
 """
 
 from __future__ import annotations
@@ -10,49 +10,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.activity import customer_activity, merge_summaries
-from tallyhouse.operators.filters import within_months
+from tallyhouse.operators.filters import months_of, within_months
 from tallyhouse.operators.trends import monthly_trends
 from tallyhouse.primitives.folders import Folder
-from tallyhouse.primitives.ranking import next_key
+from tallyhouse.schema import FACT_TRANSACTION, REMOVED_COPIES
 from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.warehouse import Warehouse
 
 
-def refresh_customer_activity(fact: DataFrame, path: str) -> DataFrame:
+def refresh_customer_activity(warehouse: Warehouse, path: str) -> DataFrame:
     """Write or update the per-customer activity summary at ``path``, and return it."""
-    summary = VersionedTable(Folder(fact.sparkSession, path))
-    taken = summary.version()
-    highest = _highest_key(fact, taken)
+    summary = VersionedTable(Folder(warehouse.spark, path))
+    taken, highest = summary.version(), _highest_key(warehouse)
     if taken is None:
-        return summary.write(customer_activity(fact), highest)
-    if highest > taken:
-        return summary.merge(customer_activity(_above(fact, taken)), highest, merge_summaries)
-    return summary.read()
+        return summary.write(customer_activity(warehouse.fact), highest)
+    if highest <= taken:
+        return summary.read()
+    added, removed = map(customer_activity, _changes_since(warehouse, taken))
+    # A removed row has a twin that stays, so it changes no first or last date.
+    taken_back = removed.withColumns({name: -F.col(name) for name in ("total_transactions", "total_spend")})
+    return summary.merge(added.unionByName(taken_back), highest, merge_summaries)
 
 
-def refresh_monthly_trends(fact: DataFrame, path: str) -> DataFrame:
+def refresh_monthly_trends(warehouse: Warehouse, path: str) -> DataFrame:
     """Write or update the monthly report at ``path``, and return it.
 
-    Distinct customers cannot be added up, so each month with a new or late row is computed again
-    and marked ``restated``. The other months are neither read nor changed.
+    Distinct customers cannot be added up, so each month with a new, late or removed row is computed
+    again and marked ``restated``. The other months are neither read nor changed.
     """
-    report = VersionedTable(Folder(fact.sparkSession, path))
-    taken = report.version()
-    highest = _highest_key(fact, taken)
+    report = VersionedTable(Folder(warehouse.spark, path))
+    taken, highest = report.version(), _highest_key(warehouse)
     if taken is None:
-        report.write(monthly_trends(fact).withColumn("restated", F.lit(False)), highest)
+        report.write(monthly_trends(warehouse.fact).withColumn("restated", F.lit(False)), highest)
     elif highest > taken:
-        months = [row[0] for row in _above(fact, taken).select(month_of("txn_date")).distinct().collect()]
+        added, removed = _changes_since(warehouse, taken)
+        months = months_of(added.unionByName(removed))
         kept = report.read().where(~F.col("month").isin(months)).withColumn("restated", F.lit(False))
-        restated = monthly_trends(within_months(fact, months)).withColumn("restated", F.lit(True))
+        restated = monthly_trends(within_months(warehouse.fact, months)).withColumn("restated", F.lit(True))
         report.write(kept.unionByName(restated), highest)
     return report.read().orderBy("month")
 
 
-def _highest_key(fact: DataFrame, taken: int | None) -> int:
-    return next_key(fact, "transaction_key", at_least=None if taken is None else taken + 1) - 1
+def _highest_key(warehouse: Warehouse) -> int:
+    """The last key issued. While a load is half published, it would cover rows that cannot be read yet."""
+    if warehouse.is_changing():
+        raise RuntimeError(f"a change to {warehouse.root} is not fully published; let it finish or run it again")
+    return warehouse.next_transaction_key() - 1
 
 
-def _above(fact: DataFrame, key: int) -> DataFrame:
-    return fact.where(F.col("transaction_key") > key)
+def _changes_since(warehouse: Warehouse, key: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that came after the key, and the earlier rows that have been removed after it."""
+    is_new = F.col("transaction_key") > key
+    removed = warehouse.read_or_empty(REMOVED_COPIES).where(~is_new & (F.col("repair_key") > key))
+    return warehouse.fact.where(is_new).select(*FACT_TRANSACTION.columns), removed.select(*FACT_TRANSACTION.columns)

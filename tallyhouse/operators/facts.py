@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import bitmaps, money
 from tallyhouse.functions.columns import any_of, first_that_holds, too_long
 from tallyhouse.functions.dates import date_key, month_of
 from tallyhouse.functions.parsing import reading_faults
-from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.joins import has_hot_digest, lookup
 from tallyhouse.primitives.ranking import assign_surrogate_keys
 from tallyhouse.primitives.scratch import checkpoint
 from tallyhouse.schema import CALENDAR, FACT_TRANSACTION, TRANSACTION_FILE, Calendar
@@ -125,17 +125,17 @@ class Deduplicated(NamedTuple):
 def dedupe_fact(fact: DataFrame) -> Deduplicated:
     """Of fact rows that differ only in their key, keep the lowest. Removed rows get its key as ``kept_key``.
 
-    Only the ids of all rows are shuffled; whole rows are compared just where an id is repeated.
-    Copies are collapsed by an aggregate, not a window, so even billions never meet in one task.
+    The rows are shuffled once, so that copies meet. Those of a much repeated row stay apart, and
+    learn their lowest key from an aggregate that has a row for each of the few hot contents.
     """
-    fact = fact.select(*FACT_TRANSACTION.columns)
-    repeated_ids = checkpoint(fact.groupBy("transaction_id").count().where(F.col("count") > 1).drop("count"))
-    suspects = checkpoint(lookup(fact, repeated_ids, "transaction_id", "left_semi"))
-    suspects = suspects.withColumn("content", F.struct(*CONTENT_COLUMNS))
-    keepers = checkpoint(suspects.groupBy("content").agg(F.min("transaction_key").alias("kept_key")))
-    removed = checkpoint(
-        lookup(suspects, keepers, "content")
-        .where(F.col("transaction_key") != F.col("kept_key"))
-        .select(*fact.columns, "kept_key")
+    rows = fact.select("transaction_key", F.struct(*CONTENT_COLUMNS).alias("content"))
+    is_hot = has_hot_digest(rows, F.xxhash64("content"))
+    hot_keys = rows.where(is_hot).groupBy("content").agg(F.min("transaction_key").alias("hot_key"))
+    lowest = F.coalesce("hot_key", F.min("transaction_key").over(Window.partitionBy("digest", "salt", "content")))
+    marked = checkpoint(
+        rows.join(F.broadcast(hot_keys), "content", "left")
+        .withColumns({"digest": F.xxhash64("content"), "salt": F.when(is_hot, F.spark_partition_id())})
+        .select("transaction_key", "content.*", lowest.alias("kept_key"))
     )
-    return Deduplicated(lookup(fact, removed.select("transaction_key"), "transaction_key", "left_anti"), removed)
+    stays = F.col("transaction_key") == F.col("kept_key")
+    return Deduplicated(marked.where(stays).drop("kept_key"), marked.where(~stays))

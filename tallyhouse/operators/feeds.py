@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -67,25 +67,33 @@ def rows_to_insert(screened: DataFrame, deliveries: DataFrame, fact: DataFrame)
     return lookup(sound, exceptions, "transaction_id").where(is_free).drop("taken_from")
 
 
-def held_transactions(transaction_feed: DataFrame, customer_feed: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """The transactions that were delivered before their customer.
+def first_arrivals(customer_feed: DataFrame) -> DataFrame:
+    """Each customer's earliest ``delivered_on``."""
+    return customer_feed.groupBy("customer_id").agg(F.min("delivered_on").alias("delivered_on")).dropna()
+
+
+def held_transactions(
+    transaction_feed: DataFrame, customer_feed: DataFrame, dim_customer: DataFrame, held_before: DataFrame | None = None
+) -> DataFrame:
+    """The transactions that were delivered before their customer, together with those ``held_before``.
 
     ``released_on`` is the day that the customer first arrived and ``days_held`` the wait; both are
-    null while the customer is still missing.
+    null until then. ``stored`` tells that an earlier row's customer is in the dimension by now. A row
+    that is both held before and delivered again counts once; repeats within a feed are all kept.
     """
     sightings = dim_customer.select("customer_id", F.lit(True).alias("stored")).unionByName(
         customer_feed.select("customer_id", "delivered_on"), allowMissingColumns=True
     )
-    arrivals = sightings.groupBy("customer_id").agg(
-        F.bool_or("stored").alias("stored"), F.min("delivered_on").alias("released_on")
-    )
-    delivered = transaction_feed.where(~any_null("customer_id", "delivered_on"))
-    days_held = F.datediff("released_on", "delivered_on")
-    return (
-        lookup(delivered, checkpoint(arrivals), "customer_id")
-        .where(F.col("stored").isNull() & (days_held.isNull() | (days_held > 0)))
-        .select(*transaction_feed.columns, "released_on", days_held.alias("days_held"))
+    arrivals = checkpoint(
+        sightings.groupBy("customer_id").agg(F.bool_or("stored").alias("stored"), F.min("delivered_on").alias("released_on"))
     )
+    columns, days_held = transaction_feed.columns, F.datediff("released_on", "delivered_on")
+    delivered = lookup(transaction_feed.where(~any_null("customer_id", "delivered_on")), arrivals, "customer_id")
+    held = delivered.where(F.col("stored").isNull() & (days_held.isNull() | (days_held > 0)))
+    if held_before is not None:
+        earlier = lookup(held_before.select(*columns), arrivals, "customer_id")
+        held = earlier.unionByName(held.exceptAll(earlier))
+    return held.select(*columns, "released_on", days_held.alias("days_held"), F.col("stored").isNotNull().alias("stored"))
 
 
 def reconcile_feed(feed: DataFrame, fact: DataFrame) -> DataFrame:
@@ -126,19 +134,24 @@ def delivery_lateness(feed: DataFrame, calendar: Calendar = CALENDAR, due_days:
     """Per delivery, how long its transactions took to arrive, which says how long a month's figures keep moving.
 
     A row is late after ``due_days``. ``months_reopened`` counts the months before the delivery's own
-    that its late rows fall into.
+    that its late rows fall into. Rows whose date is null or outside the calendar have no delay, and are
+    counted as ``undated_transactions`` only. Rows of no delivery have a line of their own.
     """
-    delay = F.datediff("delivered_on", "txn_date")
+    delay, is_dated = F.datediff("delivered_on", "txn_date"), F.col("txn_date").isNotNull()
     is_late = delay > due_days
     reopened = F.when(is_late & (F.col("txn_date") < month_of("delivered_on")), month_of("txn_date"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        feed.where(F.col("delivered_on").isNotNull() & in_calendar(calendar))
-        .groupBy("delivered_on", "txn_date")
+        feed.groupBy("delivered_on", F.when(in_calendar(calendar), F.col("txn_date")).alias("txn_date"))
         .count()
         .groupBy("delivered_on")
         .agg(
-            F.sum("count").alias("transactions"),
-            F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late_transactions"),
+            rows_where(is_dated).alias("transactions"),
+            rows_where(~is_dated).alias("undated_transactions"),
+            rows_where(is_late).alias("late_transactions"),
             F.percentile(delay, 0.5, F.col("count")).alias("median_delay"),
             F.max(delay).alias("longest_delay"),
             F.count_distinct(reopened).alias("months_reopened"),

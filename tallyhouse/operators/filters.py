@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
-from tallyhouse.functions.dates import Day, month_end, month_start, to_day
+from tallyhouse.functions.dates import Day, month_end, month_of, month_start, to_day
 from tallyhouse.schema import MONTH_PARTITION
 
 
@@ -29,5 +29,10 @@ def within_dates(fact: DataFrame, start: Day, end: Day) -> DataFrame:
 def within_months(fact: DataFrame, months: Sequence[date]) -> DataFrame:
     """The transactions of some months, given by their first days."""
     if MONTH_PARTITION in fact.columns:
-        return fact.where(F.col(MONTH_PARTITION).isin(*months))
+        fact = fact.where(F.col(MONTH_PARTITION).isin(*months))
     return fact.where(any_of(F.col("txn_date").between(month, month_end(month)) for month in months))
+
+
+def months_of(transactions: DataFrame) -> list[date]:
+    """The first days of the months that the transactions fall into."""
+    return sorted(month for (month,) in transactions.select(month_of("txn_date")).distinct().collect())

@@ -107,15 +107,15 @@ def refresh_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored summary of customer activity, after the transaction feed has been loaded and merged into it."""
     warehouse = Warehouse(spark, data_dir).working_copy()
     summary = (warehouse.root / "customer_activity").path
-    refresh.refresh_customer_activity(warehouse.fact, summary)
+    refresh.refresh_customer_activity(warehouse, summary)
     load_rows(warehouse, transactions=warehouse.read(TRANSACTION_FEED))
-    return refresh.refresh_customer_activity(warehouse.fact, summary)
+    return refresh.refresh_customer_activity(warehouse, summary)
 
 
 def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored monthly report, after the transaction feed has been loaded and its months restated."""
     warehouse = Warehouse(spark, data_dir).working_copy()
     report = (warehouse.root / "monthly_trends").path
-    refresh.refresh_monthly_trends(warehouse.fact, report)
+    refresh.refresh_monthly_trends(warehouse, report)
     load_rows(warehouse, transactions=warehouse.read(TRANSACTION_FEED))
-    return refresh.refresh_monthly_trends(warehouse.fact, report)
+    return refresh.refresh_monthly_trends(warehouse, report)

@@ -136,12 +136,15 @@ SELECT *, CASE WHEN stored_rows = 0 THEN if(feed_versions = 1, 'new', 'conflicti
 FROM ids"""
 
 DELIVERY_LATENESS = f"""
-SELECT delivered_on, count(*) AS transactions, count(*) FILTER (delay > 7) AS late_transactions,
+SELECT delivered_on, count(txn_date) AS transactions, count(*) - count(txn_date) AS undated_transactions,
+       count(*) FILTER (delay > 7) AS late_transactions,
        median(delay::DOUBLE) AS median_delay, max(delay)::INT AS longest_delay,
        count(DISTINCT {MONTH}) FILTER (delay > 7 AND date_diff('month', txn_date, delivered_on) > 0) AS months_reopened,
        {percent("late_transactions", "transactions")} AS late_pct
-FROM (SELECT *, delivered_on - txn_date AS delay FROM transaction_feed)
-WHERE delivered_on IS NOT NULL AND {IN_CALENDAR} GROUP BY delivered_on"""
+FROM (
+    SELECT *, delivered_on - txn_date AS delay
+    FROM (SELECT delivered_on, CASE WHEN {IN_CALENDAR} THEN txn_date END AS txn_date FROM transaction_feed)
+) GROUP BY delivered_on"""
 
 DEDUPE_FACT = """
 SELECT transaction_key,

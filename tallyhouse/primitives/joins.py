@@ -31,12 +31,24 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", like:
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled and hot keys are salted.
     Finding those takes a pass over the rows; if they are costly, name cheaper ones ``like`` them.
     """
-    limit = _broadcast_limit(table)
-    if limit >= 0 and (_estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return _salted_join(rows, table, key, how, rows if like is None else like)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``lookup`` would broadcast this table."""
+    limit = _broadcast_limit(table)
+    return limit >= 0 and (_estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit)
+
+
+def has_hot_digest(rows: DataFrame, digest: Column) -> Column:
+    """Whether a row's digest is one of the at most 1,000 that, going by a sample, could overfill a task."""
+    least_share = max(0.5 / shuffle_partitions(rows.sparkSession), _SMALLEST_HOT_SHARE)
+    sample = rows.select(digest.alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    return digest.isin(sample.freqItems(["digest"], least_share).first()[0])
+
+
 def possible_matches(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Cut a large stored table down, without shuffling it, to a part that holds all matches of ``rows``."""
     return _narrowed(stored, rows, key)[0]
@@ -85,10 +97,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, like: Da
     """
     salts = shuffle_partitions(rows.sparkSession)
     # Equal keys hash alike only if they have the same type.
-    digest = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
-    sample = like.select(digest.alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
-    hot_digests = sample.freqItems(["digest"], max(0.5 / salts, _SMALLEST_HOT_SHARE)).first()[0]
-    is_hot = digest.isin(hot_digests)
+    is_hot = has_hot_digest(like, F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)))
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -218,4 +218,6 @@ _QUARANTINE_FIELDS = (Field("reason", TEXT), Field("unread_text", TEXT), Field("
 REJECTED_CUSTOMERS = Table("rejected_customers", (*CUSTOMER_FEED.fields, *_QUARANTINE_FIELDS))
 REJECTED_TRANSACTIONS = Table("rejected_transactions", (*TRANSACTION_FEED.fields, *_QUARANTINE_FIELDS))
 
-REMOVED_COPIES = Table("removed_copies", (*FACT_TRANSACTION.fields, Field("kept_key", BIGINT)))
+# A removed copy names the row that stays, and the key that its repair took from the fact table's sequence.
+_REPAIR_FIELDS = (Field("kept_key", BIGINT), Field("repair_key", BIGINT))
+REMOVED_COPIES = Table("removed_copies", (*FACT_TRANSACTION.fields, *_REPAIR_FIELDS))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ from tallyhouse.schema import MONTH_PARTITION
 from tallyhouse.sources.tables import is_unpartitioned, write_once
 
 _STAGED, _COMMITTED, _PUBLISHED = "_changes/staged", "_changes/committed", "_changes/published"
+_PARALLEL_MOVES = 16
 
 
 class _Step(NamedTuple):
@@ -67,9 +70,14 @@ class Change:
         """Stage the whole new content of a table. The returned rows can be read until the commit."""
         return self._stage("replace", entry, rows)
 
-    def commit(self) -> None:
+    def replace_months(self, entry: str, rows: DataFrame) -> DataFrame:
+        """Stage the whole new content of some months of a table stored by month. Other months stay as they are."""
+        return self._stage("restate", entry, rows)
+
+    def commit(self, name: str | None = None) -> None:
+        """Make the change final. Under a ``name``, ``was_committed`` can tell a later run that it was."""
         if self._steps:
-            self._folder.move_to(self._root / _COMMITTED / self._folder.name)
+            self._folder.move_to(self._root / _COMMITTED / (name or self._folder.name))
             finish_committed(self._root)
 
     def abandon(self) -> None:
@@ -88,18 +96,30 @@ class Change:
 
 def finish_committed(root: Folder) -> None:
     """Publish what is left of every committed change."""
-    for change in (root / _COMMITTED).children():
+    for change in unfinished_changes(root):
         for step in change.children():
             _, action, entry = _describe(step)
             table = root / entry
             if action == "replace":
                 _set_aside(table, change / "_replaced" / entry)
+            elif action == "restate":
+                for month in step.children():
+                    _set_aside(table / month.name, change / "_restated" / entry / month.name)
             elif table.is_file():
                 table.move_to(step / "part-original.parquet")
             _move_files(step, table)
         change.move_to(root / _PUBLISHED / change.name)
 
 
+def unfinished_changes(root: Folder) -> list[Folder]:
+    """The changes that are committed and not yet fully published."""
+    return (root / _COMMITTED).children()
+
+
+def was_committed(root: Folder, name: str) -> bool:
+    return any((root / stage / name).exists() for stage in (_COMMITTED, _PUBLISHED))
+
+
 def published_changes(root: Folder) -> list[Folder]:
     """The folders that finished changes have left behind."""
     return (root / _PUBLISHED).children()
@@ -107,7 +127,7 @@ def published_changes(root: Folder) -> list[Folder]:
 
 def was_replaced(root: Folder, entry: str) -> bool:
     """Whether a change has replaced this table as a whole."""
-    changes = published_changes(root) + (root / _COMMITTED).children()
+    changes = published_changes(root) + unfinished_changes(root)
     return any((change / "_replaced" / entry).exists() for change in changes)
 
 
@@ -124,9 +144,16 @@ def _set_aside(table: Folder, kept: Folder) -> None:
 
 
 def _move_files(source: Folder, target: Folder) -> None:
-    """Merge one folder into another. Spark names files uniquely, so only folders can meet."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        moves = [pool.submit(origin.move_to, destination) for origin, destination in _merging_moves(source, target)]
+    for move in moves:
+        move.result()
+
+
+def _merging_moves(source: Folder, target: Folder) -> Iterator[tuple[Folder, Folder]]:
+    """The renames that merge one folder into another. Spark names files uniquely, so only folders can meet."""
     if target.exists():
         for child in source.children():
-            _move_files(child, target / child.name)
+            yield from _merging_moves(child, target / child.name)
     else:
-        source.move_to(target)
+        yield source, target

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows, union_all
 from tallyhouse.primitives.ranking import next_key
 from tallyhouse.primitives.scratch import new_folder
-from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Table
-from tallyhouse.sources.changes import Change, finish_committed, was_replaced
-from tallyhouse.sources.tables import entry_name, read_as_stored, read_table
+from tallyhouse.schema import (
+    DIM_CATEGORY,
+    DIM_CUSTOMER,
+    FACT_TRANSACTION,
+    MONTH_PARTITION,
+    REMOVED_COPIES,
+    STAR_SCHEMA,
+    Table,
+)
+from tallyhouse.sources.changes import Change, finish_committed, unfinished_changes, was_replaced
+from tallyhouse.sources.tables import entry_name, is_unpartitioned, read_as_stored, read_table
 
 
 class Warehouse:
@@ -45,26 +55,37 @@ class Warehouse:
         parts = [read_table(self.spark, table, root.path) for root in self._holders(table)]
         if not parts:
             raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")
-        if len(parts) == 1:
-            return parts[0]
-        return union_all(part.drop(MONTH_PARTITION) for part in parts)
+        if any(MONTH_PARTITION in part.columns for part in parts):
+            parts = [_with_month(part) for part in parts]
+        return union_all(parts)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else literal_rows(self.spark, [], table.schema)
 
     def next_transaction_key(self) -> int:
-        """The first free key of the fact table, found without reading the keys of its whole history.
+        """A key above all that were ever issued, found without reading the keys of the whole history.
 
-        Recent loads write mostly to the latest month, so few files have a key above that month's.
+        A repair takes a key above those that it removes. And recent loads write mostly to the latest
+        month, so few files have a key above that month's.
         """
         if not self.has(FACT_TRANSACTION):
             return 1
-        fact = self.fact
-        if MONTH_PARTITION not in fact.columns:
-            return next_key(fact, "transaction_key")
-        latest_month = (self._holders(FACT_TRANSACTION)[0] / entry_name(FACT_TRANSACTION)).children()[-1]
-        recent = self.spark.read.schema(FACT_TRANSACTION.schema).parquet(latest_month.path)
-        return next_key(fact, "transaction_key", at_least=next_key(recent, "transaction_key"))
+        floors = [next_key(self.read(REMOVED_COPIES), "repair_key")] if self.has(REMOVED_COPIES) else []
+        newest = self._holders(FACT_TRANSACTION)[-1] / entry_name(FACT_TRANSACTION)
+        if not is_unpartitioned(newest):
+            latest_month = [month.path for month in newest.children()[-1:]]
+            recent = self.spark.read.schema(FACT_TRANSACTION.schema).parquet(*latest_month)
+            floors.append(next_key(recent, "transaction_key"))
+        return next_key(self.fact, "transaction_key", at_least=max(floors, default=None))
+
+    def owns_months(self) -> bool:
+        """Whether all fact rows lie in month folders of this warehouse itself, so that single months can be replaced."""
+        is_own = self._holders(FACT_TRANSACTION) == [self.root]
+        return is_own and not is_unpartitioned(self.root / entry_name(FACT_TRANSACTION))
+
+    def is_changing(self) -> bool:
+        """Whether a committed change has files that are not in the tables yet."""
+        return bool(unfinished_changes(self.root))
 
     def begin(self) -> Change:
         """Start a change, after finishing any that was stopped half-way."""
@@ -75,6 +96,12 @@ class Warehouse:
         """A copy to try changes on. It costs nothing to make, and holds while this warehouse is unchanged."""
         return Warehouse(self.spark, path or new_folder(self.spark, "warehouse"), original=self)
 
+    def stored_schema(self, table: Table) -> StructType:
+        """The columns and types that a table's files really have."""
+        if not self.has(table):
+            raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")
+        return read_as_stored(self.spark, table, self._holders(table)[0].path).schema
+
     def check_types(self) -> None:
         """Raise if a stored table's columns or types are not the declared ones."""
         for table in STAR_SCHEMA:
@@ -94,3 +121,7 @@ class Warehouse:
         if self._original is None or (own and was_replaced(self.root, entry)):
             return own
         return self._original._holders(table) + own
+
+
+def _with_month(part: DataFrame) -> DataFrame:
+    return part if MONTH_PARTITION in part.columns else part.withColumn(MONTH_PARTITION, month_of("txn_date"))

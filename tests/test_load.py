@@ -5,15 +5,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import deliveries, maintenance, refresh
 from tallyhouse.jobs.load import load_audit, load_rows, load_warehouse
 from tallyhouse.jobs.publish import csv_to_rfm_segments
+from tallyhouse.operators import facts
 from tallyhouse.operators.activity import customer_activity
 from tallyhouse.operators.constraints import ConstraintViolation, check_constraints
 from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.operators.trends import monthly_trends
 from tallyhouse.schema import (
+    CUSTOMER_FEED,
     CUSTOMER_FILE,
     DIM_CATEGORY,
     DIM_CUSTOMER,
@@ -21,13 +24,15 @@ from tallyhouse.schema import (
     REJECTED_CUSTOMERS,
     REJECTED_TRANSACTIONS,
     REMOVED_COPIES,
+    TRANSACTION_FEED,
     TRANSACTION_FILE,
     Calendar,
     Rule,
 )
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import CATEGORY_ROWS, column, customer_lines, data_files, delivered, feed, frame, store
-from tests.comparison import assert_same_rows, rows_of
+from tests.catalogue import SQL
+from tests.comparison import assert_matches_sql, assert_same_rows, largest_partition, rows_of
 from tests.mishaps import stopped_before
 
 STORED_ROW = {"transaction_id": 1, "customer_key": 5, "category_key": 2, "amount": -9, "txn_date": "2026-04-20"}
@@ -203,6 +208,59 @@ def test_released_transactions_load_once_their_customer_has_come(spark, warehous
     assert load_rows(warehouse, lines, released)[-1].rows_inserted == 1
 
 
+def test_deliveries_held_one_at_a_time_end_as_when_held_all_at_once(spark, sample_bank, tmp_path):
+    warehouse = Warehouse(spark, sample_bank).working_copy(str(tmp_path))
+    rows, lines = warehouse.read(TRANSACTION_FEED), warehouse.read(CUSTOMER_FEED)
+    days = sorted(column(rows.select("delivered_on").union(lines.select("delivered_on")).distinct(), "delivered_on"))
+    for day in [*days, days[3], days[-1]]:
+        is_due = F.col("delivered_on") == day
+        deliveries.retry_skipped_transactions(warehouse, rows.where(is_due), lines.where(is_due))
+    held = warehouse.read(deliveries.RELEASED_TABLE).union(warehouse.read(deliveries.WAITING_TABLE))
+    assert_matches_sql(held.drop("category", "channel"), SQL["retry_skipped_transactions"], sample_bank)
+
+
+def test_a_row_is_held_until_it_is_loaded(spark, warehouse):
+    def hold(*rows: dict, customers: tuple[int, ...] = ()) -> list[list[int]]:
+        lines = customer_lines(spark, *[{"customer_id": no, "delivered_on": "2026-06-15"} for no in customers])
+        deliveries.retry_skipped_transactions(warehouse, feed(spark, *rows), lines)
+        tables = (deliveries.WAITING_TABLE, deliveries.RELEASED_TABLE)
+        return [sorted(column(warehouse.read(table), "transaction_id")) for table in tables]
+
+    assert hold(*[delivered(2, customer_id=102)] * 2, delivered(3, customer_id=103)) == [[2, 2, 3], []]
+    assert hold(customers=(102,)) == hold() == [[3], [2, 2]]
+    both = customer_lines(spark, {"customer_id": 102}, {"customer_id": 103})
+    load_rows(warehouse, both, warehouse.read(deliveries.RELEASED_TABLE))
+    assert hold() == [[], [3]]
+
+
+def test_mixed_line_endings_load_and_an_unclosed_quote_publishes_nothing(spark, tmp_path):
+    customers_file, rows_file, target = (str(tmp_path / name) for name in ("customers.csv", "rows.csv", "bank"))
+    Path(customers_file).write_text(",".join(CUSTOMER_FILE.columns) + "\n7" + "," * 18)
+    rows = [f"{no},7,Dining,2024-01-02,-3,POS" + ("\r\n" if no < 500 else "\n") for no in range(1000)]
+    text = ",".join(TRANSACTION_FILE.columns) + "\r\n" + "".join(rows)
+
+    Path(rows_file).write_text(text.replace("\n10,7,", '\n10,7,"'), newline="")
+    with pytest.raises(Exception, match="not properly closed"):
+        load_warehouse(spark, customers_file, rows_file, target)
+    assert not data_files(Path(target))
+
+    Path(rows_file).write_text(text, newline="")
+    assert load_warehouse(spark, customers_file, rows_file, target)[-1] == ("fact_transaction", 1000, 0, 1000, 0, 1000)
+    assert set(column(Warehouse(spark, target).fact, "channel")) == {"POS"}
+
+
+def test_a_load_without_broadcasts_reads_its_transactions_once(spark, warehouse, as_if_large):
+    rows, rows_read = feed(spark, *map(delivered, range(2, 12))), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert load_rows(warehouse, transactions=rows.mapInArrow(counted, rows.schema))[-1].rows_inserted == 10
+    assert rows_read.value == 10
+
+
 def test_upsert_stores_the_merge_and_a_second_run_changes_nothing(spark, warehouse, tmp_path):
     lines = customer_lines(spark, {"customer_id": 101, "age": 41}, *[{"customer_id": no} for no in (9, 101, 8)])
     first = maintenance.upsert_customers(warehouse, lines)
@@ -228,6 +286,49 @@ def test_repair_stores_the_kept_rows_and_a_second_finds_nothing(warehouse, tmp_p
     assert rows_of(warehouse.read(REMOVED_COPIES).select("transaction_key", "kept_key")) == [(9, 8)]
 
 
+def test_repair_rewrites_only_months_with_copies_and_can_be_stopped(warehouse, tmp_path):
+    maintenance.recluster_fact(warehouse)
+    files = data_files(tmp_path / "copy")
+    with stopped_before(lambda path: path == f"{tmp_path}/copy/fact_transaction.parquet/txn_month=2026-04-01"):
+        maintenance.dedupe_fact(warehouse)
+    with pytest.raises(RuntimeError, match="not fully published"):
+        refresh.refresh_monthly_trends(warehouse, str(tmp_path / "trends"))
+    maintenance.dedupe_fact(warehouse)
+    assert sorted(column(warehouse.fact, "transaction_key")) == [8, 10]
+    assert {file.parent.name for file in files & data_files(tmp_path / "copy")} == {"txn_month=2026-05-01"}
+
+
+def test_repair_spreads_a_hot_row_and_shuffles_the_rows_once(spark, as_if_large, monkeypatch, capsys):
+    fact = spark.range(9000, numPartitions=12).selectExpr("id AS transaction_key", "least(id DIV 2, 999) AS transaction_id")
+    fact = fact.to(FACT_TRANSACTION.schema)
+    monkeypatch.setattr(facts, "checkpoint", lambda rows: rows)
+    kept, removed = facts.dedupe_fact(fact)
+    removed.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(digest") == 1
+    assert sorted(column(kept, "transaction_key")) == list(range(0, 2000, 2))
+    assert removed.where("kept_key = 2 * transaction_id").count() == 8000 and largest_partition(removed) < 4000
+
+
+@pytest.mark.parametrize("refresh_between", [False, True])
+def test_after_a_repair_no_key_is_issued_again_and_summaries_stay_right(spark, warehouse, tmp_path, refresh_between):
+    def assert_refreshed_as_fresh() -> None:
+        activity = refresh.refresh_customer_activity(warehouse, str(tmp_path / "activity"))
+        months = refresh.refresh_monthly_trends(warehouse, str(tmp_path / "trends"))
+        assert_same_rows(rows_of(activity), rows_of(customer_activity(warehouse.fact)))
+        assert rows_of(months.drop("restated")) == rows_of(monthly_trends(warehouse.fact))
+
+    load_rows(warehouse, transactions=feed(spark, *[delivered(2)] * 3))
+    assert_refreshed_as_fresh()
+    maintenance.dedupe_fact(warehouse)
+    if refresh_between:
+        assert_refreshed_as_fresh()
+    load_rows(warehouse, transactions=feed(spark, *[delivered(3, txn_date="2026-07-01")] * 2))
+    maintenance.dedupe_fact(warehouse)
+    assert_refreshed_as_fresh()
+    keys = column(warehouse.fact, "transaction_key") + column(warehouse.read(REMOVED_COPIES), "transaction_key")
+    assert len(set(keys)) == len(keys) == 8
+
+
 def test_reclustering_keeps_the_rows_and_brings_month_folders(warehouse):
     before = rows_of(warehouse.fact)
     maintenance.recluster_fact(warehouse)
@@ -237,8 +338,8 @@ def test_reclustering_keeps_the_rows_and_brings_month_folders(warehouse):
 def test_summaries_follow_loads_and_ignore_a_repeated_feed(spark, warehouse, tmp_path):
     def refreshed():
         return (
-            refresh.refresh_customer_activity(warehouse.fact, str(tmp_path / "summaries" / "activity")),
-            refresh.refresh_monthly_trends(warehouse.fact, str(tmp_path / "summaries" / "trends")),
+            refresh.refresh_customer_activity(warehouse, str(tmp_path / "summaries" / "activity")),
+            refresh.refresh_monthly_trends(warehouse, str(tmp_path / "summaries" / "trends")),
         )
 
     lines = customer_lines(spark, {"customer_id": 102})
