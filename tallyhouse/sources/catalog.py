@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows
-from tallyhouse.schema import STAR_SCHEMA, Rule
-from tallyhouse.sources.tables import entry_name
+from tallyhouse.schema import FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Rule
+from tallyhouse.sources.tables import entry_name, is_unpartitioned
+
+DATE_RANGE_FUNCTION = "transactions_between"
 
 _RULES_PROPERTY = "tallyhouse.rules"
 
 
-def create_star_schema(spark: SparkSession, namespace: str, location: str) -> None:
+def create_star_schema(
+    spark: SparkSession, namespace: str, location: str, like: Mapping[str, StructType] | None = None
+) -> None:
     """Declare the namespace and its four typed tables over the warehouse folder at ``location``.
 
-    Each table's rules are recorded in its properties. Existing tables and their rows are left as
-    they are. Run it again after a load to make a running session see the new files.
+    A table has its declared columns, or those that ``like`` gives under its name, and its rules are
+    recorded in its properties. The fact table is partitioned by month unless its files are not, and
+    after ``USE namespace``, ``transactions_between`` reads a date range of it. Existing tables and their
+    rows are left as they are. Run it again after a load to make the catalog see the new months.
     """
     root = Folder(spark, location).create().absolute()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(root.path)}")
@@ -28,15 +36,35 @@ def create_star_schema(spark: SparkSession, namespace: str, location: str) -> No
         files = root / entry_name(table)
         if not files.exists():
             files.create()
+        by_month = table is FACT_TRANSACTION and not is_unpartitioned(files)
+        layout = f"PARTITIONED BY ({MONTH_PARTITION} DATE)" if by_month else "OPTIONS (recursiveFileLookup true)"
         rules = json.dumps([asdict(rule) for rule in table.rules])
-        # The fact table's month folders are layout and not a column. Its sorted files let a date filter skip them.
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
-            " USING parquet OPTIONS (recursiveFileLookup true)"
-            f" LOCATION {_literal(files.path)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({(like or {}).get(table.name, table.schema).toDDL()})"
+            f" USING parquet {layout} LOCATION {_literal(files.path)}"
             f" TBLPROPERTIES ({_literal(_RULES_PROPERTY)} = {_literal(rules)})"
         )
+        if MONTH_PARTITION in spark.table(name).columns:
+            spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
+    declare_date_range(spark, f"{_identifier(namespace)}.{FACT_TRANSACTION.name}", namespace)
+
+
+def declare_date_range(spark: SparkSession, fact: str, namespace: str | None = None) -> None:
+    """Give SQL the table function ``transactions_between(first_day, last_day)`` over the relation ``fact``.
+
+    Both days are included, and only their months' files are opened. Without a namespace, the
+    function lasts for the session.
+    """
+    function = f"FUNCTION {_identifier(namespace)}." if namespace else "TEMPORARY FUNCTION "
+    condition = "txn_date BETWEEN first_day AND last_day"
+    if MONTH_PARTITION in spark.table(fact).columns:
+        condition += f" AND {MONTH_PARTITION} BETWEEN trunc(first_day, 'month') AND last_day"
+    columns = ", ".join(map(_identifier, spark.table(fact).drop(MONTH_PARTITION).columns))
+    spark.sql(
+        f"CREATE OR REPLACE {function}{DATE_RANGE_FUNCTION}(first_day DATE, last_day DATE)"
+        f" RETURNS TABLE RETURN SELECT {columns} FROM {fact} WHERE {condition}"
+    )
 
 
 def recorded_rules(spark: SparkSession, namespace: str) -> list[Rule]:
@@ -50,11 +78,16 @@ def recorded_rules(spark: SparkSession, namespace: str) -> list[Rule]:
 
 def describe_star_schema(spark: SparkSession, namespace: str) -> DataFrame:
     """What the catalog says of each column: its place, its type and whether loads must refuse null in it."""
+
+    def declared(table: str) -> DataFrame:
+        # The month is the name of a folder, and is in no file.
+        return spark.table(f"{_identifier(namespace)}.{table}").drop(MONTH_PARTITION)
+
     required = {(rule.table, rule.column) for rule in recorded_rules(spark, namespace) if rule.kind == "not_null"}
     columns = [
         (table.name, name, place, data_type, (table.name, name) in required)
         for table in STAR_SCHEMA
-        for place, (name, data_type) in enumerate(spark.table(f"{_identifier(namespace)}.{table.name}").dtypes, 1)
+        for place, (name, data_type) in enumerate(declared(table.name).dtypes, 1)
     ]
     schema = "table_name string, column_name string, column_no int, data_type string, required boolean"
     return literal_rows(spark, columns, schema)

@@ -13,13 +13,24 @@ from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.operators.spending import segment_spend
 from tallyhouse.primitives import scratch
 from tallyhouse.primitives.folders import Folder
-from tallyhouse.schema import DIM_CATEGORY, STAR_SCHEMA
+from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, STAR_SCHEMA
 from tallyhouse.sources import catalog
 from tallyhouse.sources.changes import Change, finish_committed
 from tallyhouse.sources.tables import append_table, cluster_by_date, read_table, write_fact_clustered
 from tallyhouse.sources.warehouse import Warehouse
-from tests.builders import column, customer_lines, customers, data_files, delivered, feed, frame, ledger
-from tests.catalogue import SQL
+from tests.builders import (
+    CATEGORY_ROWS,
+    column,
+    customer_lines,
+    customers,
+    data_files,
+    delivered,
+    feed,
+    frame,
+    ledger,
+    store,
+)
+from tests.catalogue import PLANS, SQL
 from tests.comparison import assert_matches_sql, assert_same_rows, largest_partition, rows_of
 from tests.mishaps import stopped_before
 
@@ -47,12 +58,36 @@ def assert_sorted_by_month(table: Path) -> None:
 
 
 def test_a_date_range_does_not_open_other_months(spark, tmp_path):
+    bank = tmp_path / "bank"
     fact = ledger(spark, (1, "2024-01-31", -1), (1, "2024-02-10", -2), (1, "2024-03-01", -4))
-    written = write_fact_clustered(fact, str(tmp_path / "fact"))
-    for file in (tmp_path / "fact").glob("txn_month=2024-0[13]-01/part-*"):
+    written = write_fact_clustered(fact, str(bank / "fact_transaction.parquet"))
+    store(bank, DIM_CUSTOMER, [{"customer_key": 1, "customer_id": 101}])
+    store(bank, DIM_CATEGORY, CATEGORY_ROWS)
+    catalog.create_star_schema(spark, "pruned", str(bank))
+    copy = Warehouse(spark, str(bank)).working_copy()
+    load_rows(copy, transactions=feed(spark, delivered(9, txn_date="2024-02-29")))
+    register_views(copy)
+    other_session = spark.newSession()
+    other_session.sql("USE pruned")
+    for file in bank.glob("*/txn_month=2024-0[13]-01/part-*"):
         # The damage is made up for the test: reading these files would fail.
         file.write_bytes(b"not parquet")
-    assert column(segment_spend(written, customers(spark, {}), "2024-02-05", "2024-02-29"), "total_spend") == [2]
+
+    for rows, spend in ((written, 2), (copy.fact, 7)):
+        assert column(segment_spend(rows, customers(spark, {}), "2024-02-05", "2024-02-29"), "total_spend") == [spend]
+    for session, amounts in ((other_session, [-2]), (spark, [-5, -2])):
+        in_range = session.sql("SELECT * FROM transactions_between(DATE '2024-02-05', DATE '2024-02-29')")
+        assert in_range.columns == fact.columns and sorted(column(in_range, "amount")) == amounts
+
+
+def test_the_star_schema_takes_its_columns_from_the_given_tables(spark, tmp_path):
+    store(tmp_path, DIM_CUSTOMER, [])
+    store(tmp_path, FACT_TRANSACTION, [])
+    with pytest.raises(FileNotFoundError, match="dim_category"):
+        PLANS["create_star_schema"](spark, str(tmp_path))
+    frame(spark, "category_key int, colour string", []).write.parquet(str(tmp_path / "dim_category.parquet"))
+    declared = PLANS["create_star_schema"](spark, str(tmp_path)).where("table_name = 'dim_category'")
+    assert rows_of(declared.drop("table_name")) == [("category_key", 1, "int", True), ("colour", 2, "string", False)]
 
 
 @pytest.mark.parametrize("days", [("2024-01-01", "2024-02-01"), ("2024-02-01", "2024-01-01")])
