@@ -7,10 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.filters import months_of, within_months
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import union_all
 from tallyhouse.primitives.joins import unseen
-from tallyhouse.sources.tables import write_once
+from tallyhouse.schema import MONTH_PARTITION
+from tallyhouse.sources.tables import cluster_by_date, write_once
 
 
 class VersionedTable:
@@ -27,10 +29,6 @@ class VersionedTable:
         """The current version, or None before the first write."""
         return max((int(child.name.removeprefix("v")) for child in self._folder.children()), default=None)
 
-    def has_reached(self, version: int) -> bool:
-        current = self.version()
-        return current is not None and current >= version
-
     def read(self) -> DataFrame:
         version = self.version()
         if version is None:
@@ -60,14 +58,6 @@ class BatchTable:
         """Store a batch's rows, unless they are stored already, and return them as stored."""
         return write_once(rows, self._folder / f"batch={batch_id}")
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """Store one of each row that no earlier batch has. ``key`` narrows the search for earlier ones.
-
-        A stream's ``dropDuplicates`` would send all copies of a row to one task, and keep every row in its state.
-        """
-        earlier = [no for no in self.batch_ids() if no < batch_id]
-        return self.append(unseen(rows, self.read(earlier), key) if earlier else rows.distinct(), batch_id)
-
     def read(self, batch_ids: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
@@ -76,10 +66,55 @@ class BatchTable:
         return self._folder.spark.read.parquet(*[(self._folder / f"batch={no}").path for no in batch_ids])
 
 
+class DistinctRows:
+    """One of each transaction row that a stream has brought, however late a repeat comes.
+
+    A stream's ``dropDuplicates`` would send all copies of a row to one task, and keep every row in its
+    state. Here the rows are stored by batch. Every ``fan_in`` batches are also merged into a run that
+    is stored by month, every ``fan_in`` such runs into a longer one, and so on. A batch thus looks into
+    a logarithmic number of runs, and only at its own months. ``key`` narrows that search further.
+    """
+
+    def __init__(self, folder: Folder, key: str, fan_in: int = 4):
+        self._batches, self._runs = BatchTable(folder), folder / "_runs"
+        self._key, self._fan_in = key, fan_in
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one of each row that no earlier batch has, unless this batch is stored, and return them as stored."""
+        if not batch_id:
+            return self._batches.append(rows.distinct(), batch_id)
+        months = months_of(rows)
+        earlier = union_all(within_months(part, months).select(*rows.columns) for part in self.parts(batch_id))
+        return self._batches.append(unseen(rows, earlier, self._key), batch_id)
+
+    def parts(self, before: int) -> list[DataFrame]:
+        """The rows of the batches from 0 up to ``before``, in as few runs as possible."""
+        parts, length = [], 1
+        while before:
+            if before % (length * self._fan_in):
+                before -= length
+                parts.append(self._run(before, length))
+            else:
+                length *= self._fan_in
+        return parts
+
+    def read(self) -> DataFrame:
+        return self._batches.read()
+
+    def _run(self, first: int, length: int) -> DataFrame:
+        if length == 1:
+            return self._batches.read([first])
+        folder, shorter = self._runs / f"{first}-{first + length - 1}", length // self._fan_in
+        if folder.exists():
+            return folder.spark.read.schema(self._batches.read([first]).schema).parquet(folder.path)
+        runs = [self._run(start, shorter).drop(MONTH_PARTITION) for start in range(first, first + length, shorter)]
+        return write_once(cluster_by_date(union_all(runs)), folder)
+
+
 class MergedTable:
-    """A table with one row per customer, to which a micro-batch adds only the customers that it touches.
+    """A table with one row per key, such as a customer, to which a micro-batch adds only the keys that it touches.
 
-    ``combine`` reduces each customer's rows to one, and must not mind their order or repeats. It
+    ``combine`` reduces each key's rows to one, and must not mind their order or repeats. It
     is applied on reading, and every ``snapshot_every`` batches its result is stored, so that a
     read never has more than that many batches to fold in.
     """
@@ -97,6 +132,9 @@ class MergedTable:
         if self._snapshots.version() is None:
             self._snapshots.write(rows, self._SEED)
 
+    def has(self, batch_id: int) -> bool:
+        return batch_id in self._updates.batch_ids()
+
     def update(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless they are stored already, and return them as stored."""
         if batch_id and batch_id % self._snapshot_every == 0:

@@ -1,64 +1,110 @@
-"""Continuous loads of transactions and customers."""
+"""Continuous loads of transactions and customers into the warehouse.
+
+A warehouse takes one writer at a time, so run the two in turn, customers first.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.jobs.load import loading
+from tallyhouse.jobs.maintenance import upsert_customers
 from tallyhouse.operators import dimensions, facts
-from tallyhouse.primitives.frames import first_per_key
-from tallyhouse.primitives.joins import absent_from
-from tallyhouse.primitives.scratch import cached
-from tallyhouse.schema import CALENDAR, Calendar
-from tallyhouse.sources.versions import BatchTable, MergedTable
+from tallyhouse.primitives.concurrency import side_by_side
+from tallyhouse.primitives.frames import first_per_key, union_all
+from tallyhouse.primitives.joins import absent_from, possible_matches
+from tallyhouse.primitives.scratch import cached, checkpoint
+from tallyhouse.schema import CALENDAR, REJECTED_TRANSACTIONS, Calendar
+from tallyhouse.sources.changes import was_committed
+from tallyhouse.sources.versions import BatchTable, DistinctRows, MergedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import StreamJob
 
 
 class FactLoad(StreamJob):
-    """Appends each delivered transaction once, with its warehouse keys, and quarantines invalid rows.
+    """Adds each delivered transaction to the fact table once, and invalid rows to the warehouse's quarantine.
 
-    A row is left out if the warehouse has its id, or if an identical row was loaded before. The
-    loaded table itself is the memory of that, so a quarantined row can still load if it is sent
-    again after its customer has been added.
+    A row is left out if another load has stored its id, or if this job has loaded an identical row.
+    So the result does not depend on how rows fall into batches, and a quarantined row can still
+    load if it is sent again after its customer has been added.
     """
 
     def __init__(self, warehouse: Warehouse, path: str, calendar: Calendar = CALENDAR):
         super().__init__(warehouse.spark, path)
         self._warehouse = warehouse
         self._calendar = calendar
-        self._loaded = BatchTable(self.folder / "loaded")
+        self._loaded = DistinctRows(self.folder / "loaded", "transaction_id")
         self.quarantine = BatchTable(self.folder / "quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse = self._warehouse
-        screened = facts.screen_transactions(batch, warehouse.customers, warehouse.categories, self._calendar)
-        with cached(screened):
-            self.quarantine.append(facts.refused(screened), batch_id)
-            unstored = absent_from(facts.accepted(screened), warehouse.fact, "transaction_id")
-            with cached(unstored):
-                self._loaded.append_unseen(unstored, batch_id, "transaction_id")
+        """Record the batch's rows in the job's own tables, then commit them to the warehouse under the batch's name."""
+        warehouse, name = self._warehouse, f"stream-{self._identity()}-{batch_id}"
+        with loading(warehouse, self._calendar) as load:
+            if was_committed(warehouse.root, name):
+                return
+            screened = facts.screen_transactions(batch, warehouse.customers, warehouse.categories, self._calendar)
+            with cached(screened):
+                refused = self.quarantine.append(facts.refused(screened), batch_id)
+                with cached(self._not_from_elsewhere(facts.accepted(screened), batch_id)) as unstored:
+                    loaded = self._loaded.add(unstored, batch_id)
+            side_by_side(warehouse.spark, load.add_calendar, lambda: load.quarantine(REJECTED_TRANSACTIONS, refused))
+            load.add_fact_rows(loaded, offered=loaded)
+            load.commit(name)
 
     def result(self) -> DataFrame:
         return self._loaded.read()
 
+    def _not_from_elsewhere(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stored_ids = self._warehouse.fact.select("transaction_id")
+        if own := self._loaded.parts(before=batch_id):
+            stored_ids = checkpoint(possible_matches(stored_ids, rows, "transaction_id"))
+            own_ids = union_all(part.select("transaction_id") for part in own)
+            stored_ids = absent_from(stored_ids, own_ids, "transaction_id")
+        return absent_from(rows, stored_ids, "transaction_id")
+
+    def _identity(self) -> str:
+        """A name that lasts as long as the job's folder, so that a job begun afresh is not taken for an earlier one."""
+        names = self.folder / "identity"
+        return (names.children() or [(names / uuid.uuid4().hex).create()])[0].name
+
 
 class NewCustomers(StreamJob):
-    """Collects the customers that the dimension lacks, each from its first acceptable line, whenever that arrives."""
+    """Adds the customers that the dimension lacks, each from its first acceptable line.
+
+    If that line arrives after a later one, the stored customer is corrected and keeps its key.
+    """
 
     def __init__(self, warehouse: Warehouse, path: str):
         super().__init__(warehouse.spark, path)
         self._warehouse = warehouse
-        self._customers = MergedTable(self.folder / "customers", self._first_lines)
+        self._lines = MergedTable(self.folder / "lines", self._first_lines)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dimensions.conform_customers(dimensions.acceptable_customers(stream), keep=["line_no"])
+        return dimensions.acceptable_customers(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        absent = dimensions.insert_if_absent(self._warehouse.customers, batch, ["customer_id"], ["line_no"])
-        self._customers.update(absent, batch_id)
+        """Record the lines that add or correct a customer, then apply them. Applying them twice changes nothing."""
+        lines = self._lines.update(self._useful_lines(batch, batch_id), batch_id)
+        with loading(self._warehouse) as load:
+            load.add_customers(lines.where(~F.col("corrects")).drop("corrects"))
+            load.commit()
+        if not lines.where("corrects").isEmpty():
+            upsert_customers(self._warehouse, lines.where("corrects").drop("corrects"))
 
     def result(self) -> DataFrame:
-        return self._customers.read()
+        return dimensions.conform_customers(self._lines.read(), keep=["line_no"])
+
+    def _useful_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        new = dimensions.insert_if_absent(self._warehouse.customers, batch, ["customer_id"], ["line_no"])
+        useful = new.withColumn("corrects", F.lit(False))
+        if earlier := self._lines.parts(before=batch_id):
+            taken = union_all(earlier).groupBy("customer_id").agg(F.min("line_no").alias("taken"))
+            better = self._first_lines(batch).join(taken, "customer_id").where(F.col("line_no") < F.col("taken"))
+            useful = useful.unionByName(better.drop("taken").withColumn("corrects", F.lit(True)))
+        return useful
 
     @staticmethod
     def _first_lines(lines: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from tallyhouse.operators.activity import customer_activity
 from tallyhouse.operators.churn import with_churn_status
 from tallyhouse.operators.facts import in_calendar
 from tallyhouse.operators.filters import of_customers
-from tallyhouse.primitives.frames import union_all
+from tallyhouse.primitives.frames import first_per_key, union_all
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
-from tallyhouse.sources.versions import BatchTable, MergedTable, VersionedTable
+from tallyhouse.sources.versions import DistinctRows, MergedTable, VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import StreamJob
 
@@ -23,14 +23,16 @@ from tallyhouse.streaming.base import StreamJob
 class MonthlyTrends(StreamJob):
     """Monthly volume, exact active customers, spending and income of the transaction feed.
 
-    The state holds one entry per month and block of customers, and no transactions.
+    The state holds one entry per month and block of customers, and no transactions. A batch emits
+    only the entries that it changes, and only their months are added up again.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, calendar: Calendar = CALENDAR):
         super().__init__(spark, path)
         self._calendar = calendar
+        self._blocks = MergedTable(self.folder / "blocks", self._latest)
         self._report = VersionedTable(self.folder / "report")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -38,15 +40,24 @@ class MonthlyTrends(StreamJob):
         return trends.monthly_blocks(counted, customer="customer_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._report.has_reached(batch_id):
+        if self._blocks.has(batch_id):
             # Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
-            self._report.write(trends.trends_of_blocks(batch), batch_id)
+        changed = self._blocks.update(batch, batch_id)
+        is_touched = F.col("month").isin([month for (month,) in changed.select("month").distinct().collect()])
+        report = trends.trends_of_blocks(self._blocks.read().where(is_touched))
+        if self._report.version() is not None:
+            report = report.unionByName(self._report.read().where(~is_touched))
+        self._report.write(report, batch_id)
 
     def result(self) -> DataFrame:
         return self._report.read().orderBy("month")
 
+    @staticmethod
+    def _latest(entries: DataFrame) -> DataFrame:
+        # An entry only ever gains transactions.
+        return first_per_key(entries, ["month", "block"], [-F.col("transactions")])
+
 
 class SegmentSpend(StreamJob):
     """Weekly spending per income segment, in which a redelivered row counts once however late it comes again."""
@@ -55,7 +66,7 @@ class SegmentSpend(StreamJob):
         super().__init__(warehouse.spark, path)
         self._warehouse = warehouse
         self._calendar = calendar
-        self._counted = BatchTable(self.folder / "counted")
+        self._counted = DistinctRows(self.folder / "counted", "transaction_id")
         self._report = VersionedTable(self.folder / "report")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ class SegmentSpend(StreamJob):
         return debits.select(*TRANSACTION_FILE.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new_debits = self._counted.append_unseen(batch, batch_id, "transaction_id")
+        new_debits = self._counted.add(batch, batch_id)
         per_customer = spending.spend_by(new_debits, monday_of("txn_date").alias("week_start"), "customer_id")
         added = per_customer.join(self._warehouse.customers.select("customer_id", "segment"), "customer_id")
         self._report.merge(added.drop("customer_id"), batch_id, self._weekly)

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.churn import churn_flags
 from tallyhouse.primitives.folders import Folder
-from tallyhouse.schema import CUSTOMER_FEED, FACT_TRANSACTION, TRANSACTION_FEED
-from tallyhouse.sources.versions import MergedTable
+from tallyhouse.schema import CUSTOMER_FEED, FACT_TRANSACTION, REJECTED_TRANSACTIONS, TRANSACTION_FEED
+from tallyhouse.sources.versions import DistinctRows, MergedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, reports
 from tallyhouse.streaming.base import read_deliveries
-from tests.builders import column, delivered, frame, store
+from tests.builders import column, delivered, feed, frame, store
 from tests.catalogue import SQL
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 from tests.mishaps import stopped_before
@@ -41,7 +42,8 @@ def test_shuffled_arrival_and_a_batch_that_runs_twice_change_nothing(spark, odd_
     for no, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)):
         pq.write_table(rows.take(part), tmp_path / "inbox" / f"{no}.parquet")
 
-    stopped = make_job(Warehouse(spark, odd_bank), str(tmp_path / "job"))
+    warehouse = Warehouse(spark, odd_bank).working_copy()
+    stopped = make_job(warehouse, str(tmp_path / "job"))
     store_batch = stopped.store
 
     def store_and_stop(batch, batch_id):
@@ -53,7 +55,7 @@ def test_shuffled_arrival_and_a_batch_that_runs_twice_change_nothing(spark, odd_
     with pytest.raises(Exception, match="stopped before"):
         catch_up(stopped, table, tmp_path / "inbox")
 
-    restarted = make_job(Warehouse(spark, odd_bank), str(tmp_path / "job"))
+    restarted = make_job(warehouse, str(tmp_path / "job"))
     catch_up(restarted, table, tmp_path / "inbox")
     assert_matches_sql(restarted.result().select(run_sql(SQL[name], odd_bank)[0]), SQL[name], odd_bank)
 
@@ -76,7 +78,7 @@ def test_a_late_row_moves_a_customer_to_an_earlier_cohort(spark, tmp_path):
 
 
 def test_invalid_rows_are_quarantined_once_despite_a_stop(spark, odd_bank, tmp_path):
-    job = loads.FactLoad(Warehouse(spark, odd_bank), str(tmp_path / "job"))
+    job = loads.FactLoad(Warehouse(spark, odd_bank).working_copy(), str(tmp_path / "job"))
     rows = [delivered(9001, customer_id=1), delivered(9002, customer_id=-1), delivered(None)]
     store(tmp_path / "inbox", TRANSACTION_FEED, rows)
     with stopped_before(lambda path: path.endswith("loaded/batch=0")):
@@ -86,6 +88,51 @@ def test_invalid_rows_are_quarantined_once_despite_a_stop(spark, odd_bank, tmp_p
     assert sorted(column(job.quarantine.read(), "reason")) == ["missing_field", "unknown_customer"]
 
 
+@pytest.mark.parametrize("stop_at", ["/_changes/committed/", "/_changes/published/"])
+def test_streamed_customers_and_transactions_reach_the_reports_once(spark, odd_bank, tmp_path, stop_at):
+    warehouse = Warehouse(spark, odd_bank).working_copy()
+    jobs = {CUSTOMER_FEED: loads.NewCustomers, TRANSACTION_FEED: loads.FactLoad}
+
+    def deliver(table, name: str, *rows: dict) -> None:
+        store(tmp_path / table.name / name, table, rows)
+        job = jobs[table](warehouse, str(tmp_path / "jobs" / table.name))
+        with stopped_before(lambda path: stop_at in path):
+            catch_up(job, table, tmp_path / table.name)
+        catch_up(job, table, tmp_path / table.name)
+
+    deliver(CUSTOMER_FEED, "first", {"line_no": 9, "customer_id": 7007, "customer_name": "From a later line"})
+    row = delivered(9001, customer_id=7007)
+    deliver(TRANSACTION_FEED, "first", row, row, delivered(None))
+    deliver(CUSTOMER_FEED, "second", {"line_no": 2, "customer_id": 7007, "customer_name": "From the first line"})
+    deliver(TRANSACTION_FEED, "second", row, {**row, "amount": -2})
+
+    flags = churn_flags(warehouse.fact, warehouse.customers, "2026-06-10").where("customer_id = 7007")
+    assert rows_of(flags.select("customer_name", "total_transactions", "total_spend")) == [("From the first line", 2, 7)]
+    assert column(warehouse.read(REJECTED_TRANSACTIONS), "reason") == ["missing_field"]
+
+
+def test_a_batch_looks_into_few_runs_and_only_its_own_months(spark, tmp_path):
+    seen = DistinctRows(Folder(spark, str(tmp_path)), "transaction_id")
+    for batch_id in range(50):
+        seen.add(feed(spark, delivered(batch_id, txn_date=date(2026, batch_id % 12 + 1, 1))), batch_id)
+        assert len(seen.parts(batch_id)) <= 8
+    unneeded = [file for file in tmp_path.glob("_runs/*/*/part-*") if "2026-01-01" not in file.parent.name]
+    for file in [*unneeded, *tmp_path.glob("batch=[1-9]/part-*")]:
+        # The damage is made up for the test: reading these files would fail.
+        file.write_bytes(b"not parquet")
+    very_late = feed(spark, delivered(0, txn_date="2026-01-01"), delivered(12, txn_date="2026-01-02"))
+    assert column(seen.add(very_late, 50), "transaction_id") == [12]
+
+
+def test_monthly_trends_emit_and_restate_only_what_a_batch_touches(spark, tmp_path):
+    job = reports.MonthlyTrends(spark, str(tmp_path / "job"))
+    for name, days in {"first": ["2022-01-05", "2026-06-02"], "very late": ["2022-01-09"]}.items():
+        store(tmp_path / "inbox" / name, TRANSACTION_FEED, [delivered(1, txn_date=day) for day in days])
+        catch_up(job, TRANSACTION_FEED, tmp_path / "inbox")
+    assert rows_of(job.result().select("total_transactions", "active_customers")) == [(2, 1), (1, 1)]
+    assert column(spark.read.parquet(str(tmp_path / "job/blocks/updates/batch=1")), "month") == [date(2022, 1, 1)]
+
+
 def test_a_merged_table_folds_old_batches_into_a_snapshot(spark, tmp_path):
     table = MergedTable(Folder(spark, str(tmp_path)), lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 3)
     table.seed(frame(spark, "k int, v int", [(1, 0), (2, 50)]))
