@@ -67,7 +67,7 @@ def archived_pages(
 
     def records(record_type: str, columns: str) -> DataFrame:
         schema = f"record_type string, page_id bigint, target_uri string, {columns}"
-        found = read_warc(spark, folder, schema, **options).where(F.col("record_type") == record_type)
+        found = read_warc(spark, folder, schema, F.col("record_type") == record_type, **options)
         return found.withColumnRenamed("target_uri", "url")
 
     responses = records("response", "record_id string, payload binary")

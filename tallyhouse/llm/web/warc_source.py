@@ -21,8 +21,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -72,9 +73,17 @@ _NULL_SAFE_TESTS = (source.IsNull, source.IsNotNull, source.EqualNullSafe)
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 << 20
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, partition_bytes: int = 128 << 20) -> DataFrame:
-    """The records of an archive, or of all archives under a folder. A damaged file is an error, never a short read."""
-    return _registered(spark).read.format("warc").schema(schema).load(path, partition_bytes=partition_bytes)
+def read_warc(
+    spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true", partition_bytes: int = 128 << 20
+) -> DataFrame:
+    """The records that meet a condition, of an archive or of all under a folder. A damaged file is an error.
+
+    Only ``where`` is pushed down. Spark 4.1 keeps one set of pushed conditions per ``load``, and lets one
+    query's leak into the next on the same DataFrame. So later filters are kept from the source.
+    """
+    records = _registered(spark).read.format("warc").schema(schema).load(path, partition_bytes=partition_bytes)
+    # Spark moves no filter past a non-deterministic one, even if that is always true.
+    return records.where(where).where(F.monotonically_increasing_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 128 << 20, compression_level: int = 3) -> None:
