@@ -21,7 +21,8 @@ from tallyhouse.llm.classifiers.passages import FEATURES, passage_features
 from tallyhouse.llm.classifiers.sample import labelled_sample
 from tallyhouse.llm.columns import in_runs, text_or_empty
 
-_BAGS_PER_STEP = 32
+# A training step takes this many documents, or fewer once they have this many passages.
+_BAGS_PER_STEP, _PASSAGES_PER_STEP = 32, 512
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-4
 # Features are bytes; dividing by this brings their spread near to 1.
@@ -68,12 +69,12 @@ def fit_quality(
 
     data, byte_offsets = flat_bytes(bags["bag"].combine_chunks())
     features, offsets, marks = data.reshape(-1, FEATURES), byte_offsets // FEATURES, bags["label"].to_numpy()
-    model = replace(model, centre=features.mean(axis=0))
+    model, sizes = replace(model, centre=features.mean(axis=0)), np.diff(offsets)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for drawn in random.integers(len(marks), size=(steps, _BAGS_PER_STEP)):
-            sizes = offsets[drawn + 1] - offsets[drawn]
-            yield model.inputs(features[ranges(offsets[drawn], sizes)]), offsets_of(sizes), marks[drawn]
+            taken = drawn[offsets_of(sizes[drawn])[:-1] < _PASSAGES_PER_STEP]
+            yield model.inputs(features[ranges(offsets[taken], sizes[taken])]), offsets_of(sizes[taken]), marks[taken]
 
     rates = np.linspace(_LEARNING_RATE, 0, steps, endpoint=False)
     return replace(model, weights=trained(model.weights, batches(), rates, _WEIGHT_DECAY))

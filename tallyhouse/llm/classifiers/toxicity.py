@@ -19,11 +19,14 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import sum_of
 from tallyhouse.llm.arrays import bounded_runs, flat_code_points, list_array, offsets_of, run_starts
 from tallyhouse.llm.classifiers.sample import labelled_sample
 from tallyhouse.llm.columns import in_runs, text_or_empty
 
-_SHORTEST, _LONGEST = 3, 6
+_SHORTEST, _LONGEST = 3, 8
+# The G statistic that an n-gram unrelated to the label exceeds once in 10,000 times.
+_SIGNIFICANT = 15.1
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _RUN_BYTES = 1 << 18
@@ -48,11 +51,11 @@ def fit_toxicity(
     max_documents: int = 20_000,
     max_bytes: int = 64 << 20,
     max_features: int = 1 << 14,
-    penalty: float = 10.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_documents`` labelled texts and ``max_bytes``, which stays on the executors.
 
-    The ``max_features`` n-grams with the strongest ratios are the features, and ``penalty`` weighs the
+    The features are the ``max_features`` n-grams that depend most on the label, and ``penalty`` weighs the
     squared weights against the summed log loss. Without examples of both classes, the model gives
     every text the smoothed share of label 1.
     """
@@ -77,15 +80,19 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
 
 def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose ratio lies furthest from zero after two standard errors are taken off, and those ratios."""
+    """The buckets that a likelihood-ratio test ties most surely to the label, and their log-count ratios."""
     counts = sample.mapInArrow(_bucket_counts, "bucket int, clean long, toxic long").groupBy("bucket")
+    in_toxic, in_clean, texts = F.sum("toxic"), F.sum("clean"), toxic + clean
+
+    def log_likelihood(hits: Column, trials: int) -> Column:
+        return sum_of(count * F.log(F.greatest(count, F.lit(1)) / trials) for count in (hits, trials - hits))
+
+    gain = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean) - log_likelihood(in_toxic + in_clean, texts)
     # Both classes are smoothed to the same share, so that an n-gram is not toxic merely for being rare.
-    prior = 2 / (toxic + clean)
-    ratio = F.log((F.sum("toxic") / toxic + prior) / (F.sum("clean") / clean + prior))
-    error = F.sqrt(1 / (F.sum("toxic") + 0.5) + 1 / (F.sum("clean") + 0.5))
+    ratio = F.log((in_toxic / toxic + 2 / texts) / (in_clean / clean + 2 / texts))
     strongest = (
-        counts.agg(ratio.alias("ratio"), (F.abs(ratio) - 2 * error).alias("strength"))
-        .where(F.col("strength") > 0)
+        counts.agg(ratio.alias("ratio"), (2 * gain).alias("strength"))
+        .where(F.col("strength") > _SIGNIFICANT)
         .orderBy(F.desc("strength"), "bucket")
         .limit(limit)
         .collect()
