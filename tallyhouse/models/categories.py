@@ -49,7 +49,8 @@ def category_suggestion(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
 
     # A category that no clue speaks for has only its prior, so of all those only the commonest can win.
     fallback = F.struct(F.log(F.lit(top_weight) / F.lit(total_weight)).alias("prior"), F.lit(0.0).alias("gain"))
-    unlabelled = checkpoint(rows.where(~trains).select("transaction_key", F.col("category_name").alias("actual"), *clues))
+    actual = F.col("category_name").alias("actual")
+    unlabelled = checkpoint(rows.where(~trains).select("transaction_key", actual, *clues))
     scored, combined = unlabelled, F.create_map(F.lit(commonest).cast("bigint"), fallback)
     for clue_no, name in enumerate(clues):
         by_value = seen.where(F.col("clue_no") == clue_no).drop("clue_no").toDF(name, f"{name}_evidence")

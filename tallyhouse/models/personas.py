@@ -103,10 +103,11 @@ def _co_occurrence(customers: DataFrame, width: int) -> np.ndarray:
 
 def _names(telling: np.ndarray, categories: DataFrame) -> list[str]:
     """A name for each row of habit numbers."""
-    category_nos, channel_nos = np.divmod(telling, len(_CHANNELS))
-    named = categories.where(F.col("category_no").isin(category_nos.ravel().tolist()))
+    named = categories.where(F.col("category_no").isin((telling // len(_CHANNELS)).ravel().tolist()))
     category_names = dict(named.select("category_no", "category_name").collect())
-    return [
-        ", ".join(f"{category_names.get(category, 'Nothing')} by {_CHANNELS[channel]}" for category, channel in zip(*row))
-        for row in zip(category_nos, channel_nos)
-    ]
+
+    def name(habit: int) -> str:
+        category_no, channel_no = divmod(habit, len(_CHANNELS))
+        return f"{category_names.get(category_no, 'Nothing')} by {_CHANNELS[channel_no]}"
+
+    return [", ".join(map(name, row)) for row in telling]

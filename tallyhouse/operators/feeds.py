@@ -84,16 +84,15 @@ def held_transactions(
     sightings = dim_customer.select("customer_id", F.lit(True).alias("stored")).unionByName(
         customer_feed.select("customer_id", "delivered_on"), allowMissingColumns=True
     )
-    arrivals = checkpoint(
-        sightings.groupBy("customer_id").agg(F.bool_or("stored").alias("stored"), F.min("delivered_on").alias("released_on"))
-    )
+    is_stored, first_seen = F.bool_or("stored").alias("stored"), F.min("delivered_on").alias("released_on")
+    arrivals = checkpoint(sightings.groupBy("customer_id").agg(is_stored, first_seen))
     columns, days_held = transaction_feed.columns, F.datediff("released_on", "delivered_on")
     delivered = lookup(transaction_feed.where(~any_null("customer_id", "delivered_on")), arrivals, "customer_id")
     held = delivered.where(F.col("stored").isNull() & (days_held.isNull() | (days_held > 0)))
     if held_before is not None:
         earlier = lookup(held_before.select(*columns), arrivals, "customer_id")
         held = earlier.unionByName(held.exceptAll(earlier))
-    return held.select(*columns, "released_on", days_held.alias("days_held"), F.col("stored").isNotNull().alias("stored"))
+    return held.select(*columns, "released_on", days_held.alias("days_held"), "stored").fillna(False, "stored")
 
 
 def reconcile_feed(feed: DataFrame, fact: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class Warehouse:
         return next_key(self.fact, "transaction_key", at_least=max(floors, default=None))
 
     def owns_months(self) -> bool:
-        """Whether all fact rows lie in month folders of this warehouse itself, so that single months can be replaced."""
+        """Whether all fact rows lie in this warehouse's own month folders, so that single months can be replaced."""
         is_own = self._holders(FACT_TRANSACTION) == [self.root]
         return is_own and not is_unpartitioned(self.root / entry_name(FACT_TRANSACTION))
 

@@ -77,7 +77,8 @@ def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("written", "channel"), [('"a,""b"""', 'a,"b"'), ('"a\nb"', "a\nb"), ('"a""\n""b"', 'a"\n"b'), ('5" disk', '5" disk')]
+    ("written", "channel"),
+    [('"a,""b"""', 'a,"b"'), ('"a\nb"', "a\nb"), ('"a""\n""b"', 'a"\n"b'), ('5" disk', '5" disk')],
 )
 def test_a_large_file_is_split_even_if_fields_span_lines(spark, small_splits, as_if_large, tmp_path, written, channel):
     (tmp_path / "a.csv").write_text(HEADER + f'1,7,"Fees",2024-01-02,-3,{written}\n' * 200)
@@ -105,7 +106,8 @@ def test_records_end_by_one_rule_however_a_file_is_stored_and_split(spark, tmp_p
 @pytest.mark.parametrize("later_rows", [0, 90])
 def test_an_unclosed_quote_is_never_passed_over(spark, tmp_path, any_splitting, later_channel, later_rows):
     row = "\n1,7,Fees,2024-01-02,-3,"
-    (tmp_path / "a.csv").write_text(HEADER.strip() + f"{row}POS" * 10 + f'{row}"ATM' + (row + later_channel) * later_rows)
+    channels = ["POS"] * 10 + ['"ATM'] + [later_channel] * later_rows
+    (tmp_path / "a.csv").write_text(row.join([HEADER.strip(), *channels]))
     with pytest.raises(Exception, match='a.csv has a quote that is not properly closed, in: .*"ATM'):
         read_transactions_csv(spark, str(tmp_path)).count()
 

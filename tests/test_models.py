@@ -204,7 +204,7 @@ def test_forecast_carries_growth_and_season_forward_and_ignores_later_rows(spark
 
 def test_the_earliest_month_still_counts_in_a_forecast(spark):
     def forecast(first_spend: int) -> float:
-        history = [(1, month_start("2025-12-01", step), -first_spend if step == -47 else -100, 1) for step in range(-47, 0)]
+        history = [(1, month_start("2022-01-01", no), -spend, 1) for no, spend in enumerate([first_spend] + [100] * 46)]
         result = forecasts.category_spend_forecast(ledger(spark, *history), build_dim_category(spark), "2025-12-01")
         return sum(column(result, "forecast_spend"))
 
@@ -230,7 +230,7 @@ def test_both_category_models_take_a_thousand_categories(spark):
 
 
 def test_loan_propensity_learns_labels_that_it_has_never_been_told_of(spark):
-    rows = [{"employment_status": " Seafarer" if no % 2 else "Poet", "has_active_loan": no % 2 == 1} for no in range(200)]
+    rows = [{"employment_status": job, "has_active_loan": job != "Poet"} for job in (" Seafarer", "Poet") * 100]
     scored = predictions.loan_propensity(customers(spark, *rows)).where("held_out").toPandas()
     assert ((scored.propensity > 0.5) == scored.has_active_loan).all()
 

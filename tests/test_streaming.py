@@ -107,7 +107,8 @@ def test_streamed_customers_and_transactions_reach_the_reports_once(spark, odd_b
     deliver(TRANSACTION_FEED, "second", row, {**row, "amount": -2})
 
     flags = churn_flags(warehouse.fact, warehouse.customers, "2026-06-10").where("customer_id = 7007")
-    assert rows_of(flags.select("customer_name", "total_transactions", "total_spend")) == [("From the first line", 2, 7)]
+    figures = flags.select("customer_name", "total_transactions", "total_spend")
+    assert rows_of(figures) == [("From the first line", 2, 7)]
     assert column(warehouse.read(REJECTED_TRANSACTIONS), "reason") == ["missing_field"]
 
 
