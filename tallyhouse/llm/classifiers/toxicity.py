@@ -76,7 +76,8 @@ def fit_toxicity(
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """The probability that the whole text is toxic. A null or empty text has no n-gram and scores the intercept."""
-    return in_runs(lambda: partial(_scores, _numbering(model.buckets), model), text_or_empty(text), "double", _RUN_BYTES)
+    texts = text_or_empty(text)
+    return in_runs(lambda: partial(_scores, _numbering(model.buckets), model), texts, "double", _RUN_BYTES)
 
 
 def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +88,8 @@ def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, limit: int) ->
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum_of(count * F.log(F.greatest(count, F.lit(1)) / trials) for count in (hits, trials - hits))
 
-    gain = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean) - log_likelihood(in_toxic + in_clean, texts)
+    pooled = log_likelihood(in_toxic + in_clean, texts)
+    gain = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean) - pooled
     # Both classes are smoothed to the same share, so that an n-gram is not toxic merely for being rare.
     ratio = F.log((in_toxic / toxic + 2 / texts) / (in_clean / clean + 2 / texts))
     strongest = (

@@ -19,6 +19,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def fingerprint(*values: Column | str) -> Column:
+    """A 128-bit hash of values of any type, as a struct of two numbers."""
+    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(f"half{half}") for half in (0, 1)])
+
+
 def in_runs(start: Callable[[], Kernel], values: Column, returns: DataType | str, run_size: int = 1 << 20) -> Column:
     """Apply a kernel to a column of texts or lists, so little at a time that its working arrays stay small.
 

@@ -75,7 +75,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates with the same label, at a cosine of 0.98, and its class."""
-    return embedding_dedup.embedding_duplicates(corpus_table(spark, data_dir, "embeddings"), within="label", cosine=0.98)
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return embedding_dedup.embedding_duplicates(embeddings, within="label", cosine=0.98)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_lists, list_array
-from tallyhouse.llm.columns import in_runs
+from tallyhouse.llm.columns import fingerprint, in_runs
 from tallyhouse.llm.similarity.classes import with_component_ids
 from tallyhouse.llm.similarity.lattice import LatticeTables, design_tables
 from tallyhouse.llm.similarity.tiles import in_each_tile, tiled
@@ -49,8 +49,8 @@ def embedding_duplicates(
     """
     group = F.lit(0) if within is None else F.col(within)
     rows = embeddings.select(F.col(key).alias("id"), group.alias("group"), F.col(vector).alias("vector"))
-    fingerprint = F.struct(*[F.xxhash64(F.lit(half), "group", "vector").alias(f"half{half}") for half in (0, 1)])
-    rows = rows.withColumn("fingerprint", F.when(F.col("group").isNotNull() & has_direction(F.col("vector")), fingerprint))
+    takes_part = F.col("group").isNotNull() & has_direction(F.col("vector"))
+    rows = rows.withColumn("fingerprint", F.when(takes_part, fingerprint("group", "vector")))
     points = checkpoint(
         rows.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint", "group", "vector")
@@ -68,7 +68,8 @@ def embedding_duplicates(
             "node long, links long, partner long",
         )
     )
-    counted = points.drop("group", "vector").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = points.drop("group", "vector").join(link_counts, "node", "left")
     nodes = with_component_ids(counted, found.select(F.col("partner").alias("low"), F.col("node").alias("high")))
     component_id = F.coalesce("component_id", "id")
     return lookup(rows.select("id", "fingerprint"), nodes, "fingerprint").select(
@@ -119,7 +120,8 @@ def _verified(cosine: float, dimension: int, probes: int, residents: pa.Table, v
 
     nodes = np.concatenate([own, other])
     links = np.concatenate([linked @ visitors["copies"].to_numpy(), residents["copies"].to_numpy() @ linked])
-    return pa.table({"node": nodes, "links": links, "partner": _earliest_connected(linked, own, other)}).filter(links > 0)
+    partners = _earliest_connected(linked, own, other)
+    return pa.table({"node": nodes, "links": links, "partner": partners}).filter(links > 0)
 
 
 def _earliest_connected(linked: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ import numpy as np
 
 # Lattice units are this many times the distance of two unit vectors that just reach the threshold.
 _CELL_WIDTH = 10
+# Wider cells would hardly tell any two unit vectors apart.
+_WIDEST_CELL = 4.0
 # Each table should send a vector to no more than this many unrelated ones.
 _CHANCE_MEETINGS = 0.05
 _SIMULATED_PAIRS = 2_000
@@ -69,12 +71,13 @@ def design_tables(dimension: int, rows: int, cosine: float, recall: float, probe
     """
     random, steps = np.random.default_rng(seed), shortest_steps()
     distance = np.sqrt(max(2 - 2 * cosine, 1e-6))
-    width = min(_CELL_WIDTH * distance, 4.0)
+    width = min(_CELL_WIDTH * distance, _WIDEST_CELL)
 
     def draw(tables: int, blocks: int) -> LatticeTables:
         shape = (tables, blocks, 8)
         directions = random.normal(0, 1 / width, (dimension, *shape))
-        return LatticeTables(directions, random.uniform(0, 2, shape), random.integers(1 << 63, size=shape), steps, probes)
+        shifts, factors = random.uniform(0, 2, shape), random.integers(1 << 63, size=shape)
+        return LatticeTables(directions, shifts, factors, steps, probes)
 
     def pairs(count: int, blocks: int, apart: float) -> tuple[np.ndarray, np.ndarray]:
         first = random.uniform(0, 2, (count, 1, blocks, 8))

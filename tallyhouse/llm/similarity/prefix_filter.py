@@ -87,7 +87,8 @@ class Tile:
 
         # All common tokens up to the earlier of the two prefixes' ends have been counted.
         onward = np.minimum(self._ranks[self._offsets[found] + self._indexed[found] - 1], prefix[-1]) + 1
-        ahead = np.minimum(len(own) - np.searchsorted(own, onward), self._offsets[found + 1] - self._places(found, onward))
+        their_rest = self._offsets[found + 1] - self._places(found, onward)
+        ahead = np.minimum(len(own) - np.searchsorted(own, onward), their_rest)
         can_reach = matches[found] + ahead >= self.threshold.least_overlap(size, self.sizes[found])
         return found[can_reach], matches[found][can_reach], onward[can_reach]
 

@@ -31,7 +31,8 @@ def tiled(residents: DataFrame, visitors: DataFrame, capacity: int) -> DataFrame
     shapes = members.groupBy("bucket").agg(parts(is_resident).alias("rows"), parts(~is_resident).alias("columns"))
     shaped = lookup(members, checkpoint(shapes.dropna()), "bucket", "inner")
     rows, columns = F.col("rows"), F.col("columns")
-    spread = shaped.withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_resident, columns).otherwise(rows) - 1)))
+    parts_to_face = F.when(is_resident, columns).otherwise(rows)
+    spread = shaped.withColumn("facing", F.explode(F.sequence(F.lit(0), parts_to_face - 1)))
     row = F.when(is_resident, F.pmod(F.xxhash64("node"), rows)).otherwise(F.col("facing"))
     column = F.when(is_resident, F.col("facing")).otherwise(F.pmod(F.xxhash64("node"), columns))
     return spread.withColumn("tile", row * columns + column).drop("rows", "columns", "facing", "weight")

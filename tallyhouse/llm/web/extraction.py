@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import boxed, in_runs, text_or_empty, unboxed
+from tallyhouse.llm.columns import boxed, fingerprint, in_runs, text_or_empty, unboxed
 from tallyhouse.llm.web.alignment import common_places
 from tallyhouse.llm.web.html_lines import Zone, page_lines
 from tallyhouse.llm.web.urls import url_host, url_path
@@ -49,8 +49,7 @@ def extract_main_text(
     table = new_folder(pages.sparkSession, "page-lines").path
     parsed.write.parquet(table, compression="zstd")
     parsed = pages.sparkSession.read.schema(parsed.schema).parquet(table)
-    halves = [F.xxhash64(F.lit(half), "host", "hashes", "sure").alias(f"half{half}") for half in (0, 1)]
-    parsed = parsed.withColumn("content", F.struct(*halves))
+    parsed = parsed.withColumn("content", fingerprint("host", "hashes", "sure"))
 
     shared = checkpoint(_shared_lines(parsed.where(F.col("host") != "").where(F.size("hashes") > 0), reach))
     kept = F.filter("texts", lambda _, place: ~F.get("is_shared", place).eqNullSafe(True))

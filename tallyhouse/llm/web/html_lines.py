@@ -39,10 +39,9 @@ _FURNITURE_WORDS = set(
     "alert popup modal dialog ad ads advert adverts advertisement sponsor sponsored promo comment comments".split()
 )
 
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
-)
+_TAG = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?"
+_MARKUP = re.compile(f"{_TAG}|{_COMMENT}", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -107,8 +106,14 @@ class _Page:
             self._end_line()
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS):
             return
-        is_unseen = tag in _UNSEEN or self._current.is_unseen
-        self._current = _Element(tag, self._current, tag in _FURNITURE, tag in ("article", "main"), is_unseen, tag == "h1")
+        self._current = _Element(
+            tag,
+            self._current,
+            is_furniture=tag in _FURNITURE,
+            is_article=tag in ("article", "main"),
+            is_unseen=tag in _UNSEEN or self._current.is_unseen,
+            holds_title=tag == "h1",
+        )
         if attributes and tag not in ("html", "body"):
             _read_attributes(self._current, attributes)
         self._elements.append(self._current)

@@ -28,7 +28,7 @@ class Rule(NamedTuple):
 
 
 def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z in lower case; empty if there is none."""
+    """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z in lower case, or else empty."""
     host = F.regexp_extract(url, "://([^/?#]*)", 1)
     return F.coalesce(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
 
@@ -47,9 +47,10 @@ def host_family(host: Column, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> tu
     longest = max((suffix.count(".") + 1 for suffix in suffixes), default=1)
     is_listed = {labels: F.substring_index(name, ".", -labels).isin(*suffixes) for labels in range(longest, 1, -1)}
 
-    def ending(extra_labels: int) -> Column:
-        endings = [F.when(found, F.substring_index(name, ".", -size - extra_labels)) for size, found in is_listed.items()]
-        return F.coalesce(*endings, F.substring_index(name, ".", -1 - extra_labels))
+    def ending(more: int) -> Column:
+        """The suffix and so many more labels."""
+        endings = [F.when(found, F.substring_index(name, ".", -size - more)) for size, found in is_listed.items()]
+        return F.coalesce(*endings, F.substring_index(name, ".", -1 - more))
 
     is_address = name.rlike(r"^(\[.*|[\d.]+)\z")
     return F.when(is_address, name).otherwise(ending(1)), F.when(is_address, "").otherwise(ending(0))

@@ -44,7 +44,8 @@ class Record(NamedTuple):
 
 def record_bytes(headers: Mapping[str, str], block: bytes) -> bytes:
     """One record. Control characters and outer blanks of a value are percent-encoded, so that it stays one line."""
-    lines = [f"{name}: {_UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), value)}" for name, value in headers.items()]
+    safe = {name: _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), value) for name, value in headers.items()}
+    lines = [f"{name}: {value}" for name, value in safe.items()]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
     return b"".join([head.encode(), block, b"\r\n\r\n"])
 

@@ -216,7 +216,8 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 
 def _header_name(column: str) -> str:
-    return _STANDARD_HEADERS.get(column) or "-".join("ID" if word == "id" else word.title() for word in column.split("_"))
+    words = ("ID" if word == "id" else word.title() for word in column.split("_"))
+    return _STANDARD_HEADERS.get(column) or "-".join(words)
 
 
 def _header_reader(field: StructField) -> Callable[[dict[str, str]], str | int | None]:

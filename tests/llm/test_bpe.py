@@ -71,7 +71,8 @@ def test_a_slice_is_encoded_once_and_a_full_cache_stays_right():
 
 def test_ids_offsets_and_round_trip_for_odd_texts_and_every_code_point(spark, vocabulary, library):
     characters = [chr(point) for point in range(0x32400) if not 0xD800 <= point < 0xE000]
-    texts = [*ODD_TEXTS, "<|endoftext|> it's  2 o'clock \n", "'s".join(characters), prose(random.Random(0), 400_000), "x"]
+    texts = [*ODD_TEXTS, "<|endoftext|> it's  2 o'clock \n", "'s".join(characters)]
+    texts += [prose(random.Random(0), 400_000), "x"]
     encoded = documents(spark, texts).select(bpe_encode(vocabulary).alias("tokens")).select("tokens.*")
     for text, (ids, offsets, decoded) in zip(texts, encoded.select("*", bpe_decode(vocabulary)).collect(), strict=True):
         assert ids == library.encode_ordinary(text or "")
@@ -89,4 +90,5 @@ def test_unknown_ids_decode_to_null(spark, vocabulary, ranks):
     letter = ranks[b"a"]
     lists = [None, [], [letter], [letter, None], [-1], [10**6, letter], [letter, letter]]
     rows = frame(spark, "ids array<int>", [(ids,) for ids in lists])
-    assert column(rows.select(bpe_decode(vocabulary).alias("data")), "data") == [None, b"", b"a", None, None, None, b"aa"]
+    decoded = rows.select(bpe_decode(vocabulary).alias("data"))
+    assert column(decoded, "data") == [None, b"", b"a", None, None, None, b"aa"]

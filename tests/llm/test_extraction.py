@@ -91,8 +91,9 @@ def test_markup_protects_a_shared_paragraph_but_not_a_shared_widget(spark):
 
 def test_null_empty_and_very_long_pages_and_clashing_columns(spark):
     lines = [f"line {no}" for no in range(50_000)]
-    pages = [(None, None), ("http://a.test/", ""), ("http://a.test/1", templated(*lines)), ("http://a.test/2", templated())]
-    rows = frame(spark, "url string, html string", pages).withColumns({name: F.lit(1) for name in ("host", "row", "text")})
+    pages = [(None, None), ("http://a.test/", ""), ("http://a.test/1", templated(*lines))]
+    rows = frame(spark, "url string, html string", [*pages, ("http://a.test/2", templated())])
+    rows = rows.withColumns({name: F.lit(1) for name in ("host", "row", "text")})
     found = extract_main_text(rows).orderBy("url")
     assert found.columns == ["url", "host", "row", "text"]
     assert [row[1:] for row in found.collect()] == [(1, 1, text) for text in ("", "", "\n".join(lines), "")]

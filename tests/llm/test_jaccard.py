@@ -72,7 +72,7 @@ def test_components_survive_lost_shuffle_output(spark, as_if_large):
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
-    texts = [" ".join(f"{family}{no}" for no in range(size)) for family, size in [("a", 20), ("a", 17), ("b", 20), ("b", 16)]]
+    texts = [" ".join(f"{family}{no}" for no in range(size)) for family, size in zip("aabb", (20, 17, 20, 16))]
     found = jaccard_components(documents(spark, texts), width=1, similarity=0.85)
     assert sorted(rows_of(found)) == [(0, 20, 0), (1, 17, 0), (2, 20, 2), (3, 16, 3)]
 

@@ -12,7 +12,8 @@ from tests.comparison import assert_same_rows, largest_partition, rows_of
 def labelled_pages(spark, hosts: dict[str, tuple[int, int]]):
     """For each made-up host, so many bad and good pages, and one without a label."""
     marks = {host: [True] * bad + [False] * good + [None] for host, (bad, good) in hosts.items()}
-    return frame(spark, "url string, bad boolean", [(f"http://{host}/a", mark) for host in hosts for mark in marks[host]])
+    pages = [(f"http://{host}/a", mark) for host in hosts for mark in marks[host]]
+    return frame(spark, "url string, bad boolean", pages)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -82,10 +83,12 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
 @pytest.mark.parametrize(("alpha", "beta"), [(0.5, 0.5), (1, 1), (3, 1), (2, 30), (40, 2), (5000, 5000)])
 def test_the_bound_is_the_quantile_of_the_beta_distribution(spark, alpha, beta):
     bound = spark.range(1).select(beta_lower_bound(F.lit(alpha), F.lit(beta), 0.95)).first()[0]
-    assert bound == pytest.approx(np.quantile(np.random.default_rng(0).beta(alpha, beta, 10**6), 0.05), abs=0.015 / min(alpha, beta) + 1e-4)
+    quantile = np.quantile(np.random.default_rng(0).beta(alpha, beta, 10**6), 0.05)
+    assert bound == pytest.approx(quantile, abs=0.015 / min(alpha, beta) + 1e-4)
 
 
 def test_a_hot_host_is_judged_by_many_tasks(spark, as_if_large, settings):
     settings({"spark.sql.shuffle.partitions": "24"})
-    pages = spark.range(9000, numPartitions=12).selectExpr("concat('http://h', least(id, 50), '.com/') AS url", "false AS bad")
+    pages = spark.range(9000, numPartitions=12).selectExpr("concat('http://h', least(id, 50), '.com/') AS url")
+    pages = pages.withColumn("bad", F.lit(False))
     assert largest_partition(judge_urls(pages, host_reputation(pages))) < 3000
