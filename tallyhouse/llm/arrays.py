@@ -54,6 +54,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, cuts, pa.py_buffer(data)])
 
 
+def in_order(parts: list[tuple[np.ndarray, pa.Array]]) -> pa.Array:
+    """One array from parts that each come with the places of their values."""
+    places, values = zip(*parts)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places)))
+
+
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of lists of numbers. A null list is empty."""
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -28,7 +28,7 @@ def bpe_encode(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     pretokenizer = Pretokenizer()
 
     def start() -> Kernel:
-        return partial(_encoded, pretokenizer, SliceCache(vocabulary.encode, _RUN_BYTES), vocabulary.lengths)
+        return partial(_encoded, pretokenizer, SliceCache(vocabulary.encode), vocabulary.lengths)
 
     return in_runs(start, text_or_empty(text), "ids array<int>, offsets array<int>", _RUN_BYTES)
 

@@ -16,7 +16,7 @@ class SliceCache:
     When it is full it keeps what came first, which holds nearly all frequent slices.
     """
 
-    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = 8 << 20):
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = 2 << 20):
         self._encode, self._max_bytes = encode, max_bytes
         self._slices, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 

@@ -1,7 +1,7 @@
-"""A byte-level vocabulary, and the merging of a slice's bytes into its tokens.
+"""Byte-pair merging, and byte-level vocabularies in which a token's id is its rank.
 
-A token's id is its rank. The adjacent pair that spells the token of lowest rank is merged first, the
-leftmost of equals, until no pair spells a token.
+Of a slice's adjacent pairs, the one of lowest rank is merged first, the leftmost of equals, until no
+pair has a rank.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import flat_bytes, list_array, offsets_of
+from tallyhouse.llm.arrays import flat_bytes, in_order, list_array, offsets_of
 
-_NO_TOKEN = (1 << 31) - 1
-# Slices up to this many bytes are merged side by side, in as many rounds at most. Longer ones use a heap.
+_NO_RANK = (1 << 31) - 1
+# Slices up to this many bytes are merged side by side, in as many passes at most. Longer ones use a heap.
 _SHORT_SLICE = 64
 
 
@@ -27,6 +27,46 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, entries)}
 
 
+class PairTable:
+    """Which pairs of ids merge, given as (left, right, rank, merged id)."""
+
+    def __init__(self, pairs: list[tuple[int, int, int, int]]):
+        left, right, ranks, merged = np.array(sorted(pairs), np.int64).reshape(-1, 4).T
+        self._keys, self._ranks = np.append(left << 32 | right, _NO_RANK << 32), np.append(ranks, _NO_RANK)
+        self._id_by_rank = np.zeros(ranks.max(initial=0) + 1, np.int64)
+        self._id_by_rank[ranks] = merged
+
+    def merge(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """The final ids of short slices, none of them empty. Each pass makes one merge in every unfinished slice."""
+        lengths, numbers = np.diff(offsets), np.arange(len(offsets) - 1)
+        finished = [(numbers[:0], pa.array([], pa.list_(pa.int32())))]
+        with_next = self._ranks_of(ids, np.roll(ids, -1))
+        while len(numbers):
+            with_next[offsets[1:] - 1] = _NO_RANK
+            best = np.minimum.reduceat(with_next << 32 | np.arange(len(ids)), offsets[:-1])
+            done = best >> 32 == _NO_RANK
+            leaving = np.repeat(done, lengths)
+            finished.append((numbers[done], list_array(ids[leaving].astype(np.int32), offsets_of(lengths[done]))))
+
+            ranks, places = best[~done] >> 32, best[~done] & 0xFFFFFFFF
+            leaving[places + 1] = True
+            places -= offsets[:-1][~done]
+            staying = np.flatnonzero(~leaving)
+            ids, with_next, numbers, lengths = ids[staying], with_next[staying], numbers[~done], lengths[~done] - 1
+            offsets = offsets_of(lengths)
+            places += offsets[:-1]
+            ids[places] = self._id_by_rank[ranks]
+            with_next[places] = self._ranks_of(ids[places], ids.take(places + 1, mode="wrap"))
+            with_next[places - 1] = self._ranks_of(ids[places - 1], ids[places])
+        return in_order(finished)
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = pa.array(left << 32 | right).dictionary_encode()
+        distinct = keys.dictionary.to_numpy()
+        places = np.searchsorted(self._keys, distinct)
+        return np.where(self._keys[places] == distinct, self._ranks[places], _NO_RANK)[keys.indices.to_numpy()]
+
+
 class Vocabulary:
     """Ranked tokens, which must include all 256 single bytes."""
 
@@ -36,13 +76,14 @@ class Vocabulary:
         self.tokens = pa.array([spellings.get(rank) for rank in range(max(spellings) + 1)], pa.binary())
         self.lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
-        pairs = [
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self._pair_keys, self._pair_ids = np.array([*sorted(pairs), (_NO_TOKEN << 32, _NO_TOKEN)]).T.copy()
+        self._pairs = PairTable(
+            [
+                (ranks[token[:cut]], ranks[token[cut:]], rank, rank)
+                for token, rank in ranks.items()
+                for cut in range(1, len(token))
+                if token[:cut] in ranks and token[cut:] in ranks
+            ]
+        )
 
     def encode(self, slices: pa.BinaryArray) -> pa.ListArray:
         """The ids of each slice. A slice that is a token is that token, whatever merging would make of it."""
@@ -51,39 +92,14 @@ class Vocabulary:
         is_short = pc.binary_length(slices).to_numpy() <= _SHORT_SLICE
         short, long = np.flatnonzero(~is_token & is_short), np.flatnonzero(~is_token & ~is_short)
 
-        parts = [(np.flatnonzero(is_token), list_array(own_ids.drop_null(), np.arange(is_token.sum() + 1)))]
-        parts += [(short[done], ids) for done, ids in self._merge_side_by_side(slices.take(short))]
-        parts += [(long, pa.array(map(self._merge_by_heap, slices.take(long).to_pylist()), pa.list_(pa.int32())))]
-        places, ids = zip(*parts)
-        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
-
-    def _merge_side_by_side(self, slices: pa.BinaryArray) -> list[tuple[np.ndarray, pa.ListArray]]:
-        """Make one merge in every slice per round. Gives the numbers and ids of the slices that each round ends."""
-        data, offsets = flat_bytes(slices)
-        ids, lengths, numbers, finished = self._byte_ids[data], np.diff(offsets), np.arange(len(slices)), []
-        with_next = self._merged(ids, np.roll(ids, -1))
-        while len(numbers):
-            with_next[offsets[1:] - 1] = _NO_TOKEN
-            best = np.minimum.reduceat(with_next << 32 | np.arange(len(ids)), offsets[:-1])
-            done = best >> 32 == _NO_TOKEN
-            leaving = np.repeat(done, lengths)
-            finished.append((numbers[done], list_array(ids[leaving].astype(np.int32), offsets_of(lengths[done]))))
-
-            places = best[~done] & 0xFFFFFFFF
-            ids[places], leaving[places + 1] = with_next[places], True
-            places -= offsets[:-1][~done]
-            ids, with_next, numbers, lengths = ids[~leaving], with_next[~leaving], numbers[~done], lengths[~done] - 1
-            offsets = offsets_of(lengths)
-            places += offsets[:-1]
-            with_next[places] = self._merged(ids[places], ids.take(places + 1, mode="wrap"))
-            with_next[places - 1] = self._merged(ids[places - 1], ids[places])
-        return finished
-
-    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = pa.array(left << 32 | right).dictionary_encode()
-        distinct = keys.dictionary.to_numpy()
-        places = np.searchsorted(self._pair_keys, distinct)
-        return np.where(self._pair_keys[places] == distinct, self._pair_ids[places], _NO_TOKEN)[keys.indices.to_numpy()]
+        data, offsets = flat_bytes(slices.take(short))
+        return in_order(
+            [
+                (np.flatnonzero(is_token), list_array(own_ids.drop_null(), np.arange(is_token.sum() + 1))),
+                (short, self._pairs.merge(self._byte_ids[data], offsets)),
+                (long, pa.array(map(self._merge_by_heap, slices.take(long).to_pylist()), pa.list_(pa.int32()))),
+            ]
+        )
 
     def _merge_by_heap(self, data: bytes) -> list[int]:
         """Merge one slice of any length in n log n steps. Parts are linked by where they start and end."""

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binary_array, flat_lists, list_array, offsets_of, ranges
-from tallyhouse.llm.columns import Kernel, boxed, in_runs, text_or_empty, unboxed
-from tallyhouse.llm.tokens.cache import SliceCache
+from tallyhouse.llm.arrays import binary_array, list_array, offsets_of, ranges
+from tallyhouse.llm.columns import boxed, in_runs, text_or_empty, unboxed
+from tallyhouse.llm.tokens.words import Encoder, encoder_maker
 
 ID_BYTES = 4
 
-_WORDS_PER_CALL = 256
 _RUN_BYTES = 4 << 20
-# A tokenizer that reads this text as it reads the words alone takes no notice of white space.
-_PROBE = " It's  2 of\t34,\n\n(so) they\r\nsay\x0b.\x0c. in New York "
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, text: str = "text") -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, text: str = "text"
+) -> DataFrame:
     """One row per piece: the document's columns but its text, and ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is its whole text's ids and then ``end_id``, so a null or empty text is one piece of
@@ -36,16 +29,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     little-endian unsigned 32-bit numbers. Special tokens that are spelt out in a text count as
     ordinary text. Repeated rows give repeated pieces.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-
-    def start() -> Kernel:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return partial(_cut, _encoder(tokenizer), capacity, end_id)
-
-    pieces = in_runs(start, text_or_empty(text), "array<binary>", _RUN_BYTES)
+    new_encoder = encoder_maker(Path(tokenizer_file).read_text(encoding="utf-8"))
+    pieces = in_runs(
+        lambda: partial(_cut, new_encoder(), capacity, end_id), text_or_empty(text), "array<binary>", _RUN_BYTES
+    )
     rows = boxed(documents, pieces=pieces).select("row", F.posexplode("pieces").alias("piece", "ids"))
     return unboxed(
         rows,
@@ -56,34 +43,6 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     ).drop(text)
 
 
-def _encoder(tokenizer: Tokenizer) -> Encoder:
-    """Encode word by word through a cache if that cannot change the ids, and else text by text."""
-    cache = SliceCache(partial(_word_ids, tokenizer))
-
-    def by_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
-        ids, offsets = cache.ids_of(words.flatten().cast(pa.binary()))
-        return ids, offsets[words.offsets.to_numpy()]
-
-    def whole(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def by_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return flat_lists(pa.array(map(whole, texts.to_pylist()), pa.list_(pa.int32())))
-
-    ignores_spaces = whole(_PROBE) == [token for word in _PROBE.split() for token in whole(word)]
-    return by_words if ignores_spaces else by_texts
-
-
-def _word_ids(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.ListArray:
-    ids, lengths = [], [np.zeros(0, int)]
-    for group in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(group)))
-    return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(lengths)))
-
-
 def _cut(encode: Encoder, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
     ids, offsets = encode(texts)
     ids, offsets = np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets))
