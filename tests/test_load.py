@@ -299,8 +299,8 @@ def test_repair_rewrites_only_months_with_copies_and_can_be_stopped(warehouse, t
 
 
 def test_repair_spreads_a_hot_row_and_shuffles_the_rows_once(spark, as_if_large, monkeypatch, capsys):
-    rows = spark.range(9000, numPartitions=12)
-    fact = rows.selectExpr("id AS transaction_key", "least(id DIV 2, 999) AS transaction_id").to(FACT_TRANSACTION.schema)
+    columns = "id AS transaction_key", "least(id DIV 2, 999) AS transaction_id"
+    fact = spark.range(9000, numPartitions=12).selectExpr(*columns).to(FACT_TRANSACTION.schema)
     monkeypatch.setattr(facts, "checkpoint", lambda rows: rows)
     kept, removed = facts.dedupe_fact(fact)
     removed.explain()
