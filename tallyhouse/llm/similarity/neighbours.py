@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,11 +112,7 @@ def leaves_for_recall(index: ForestIndex, queries: DataFrame, recall: float = 0.
     if not len(sample):
         return 1
 
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _TILE_VECTORS):
-                yield from _best_hits(k, forest.dimension, batch[start : start + _TILE_VECTORS], sample).to_batches()
-
+    brute_force = partial(_brute_force, k, forest.dimension, sample)
     truth = _ranked(index, index.points.select("ids", "vector").mapInArrow(brute_force, _HITS))
     filed = index.points.select(F.explode("ids").alias(index.key), "leaves").join(F.broadcast(truth), index.key)
     wanted = filed.groupBy("query_id", index.key).agg(F.min("leaves").alias("leaves")).toArrow()
@@ -155,38 +152,56 @@ def _best_hits(k: int, dimension: int, points: pa.Table | pa.RecordBatch, querie
     chosen = (scores >= bar) & is_other
     for row in np.flatnonzero(chosen.sum(axis=1) > k):
         chosen[row, np.flatnonzero(scores[row] == bar[row])[k - chosen[row].sum() :]] = False
-    cuts, (rows, columns) = offsets_of(chosen.sum(axis=1)), np.nonzero(chosen)
-    hits = [query_ids, list_array(ids[columns], cuts), list_array(scores[rows, columns], cuts)]
-    return pa.table(hits, ["query_id", "ids", "scores"])
+    rows, columns = np.nonzero(chosen)
+    return _hits(query_ids, ids[columns], scores[rows, columns], offsets_of(chosen.sum(axis=1)))
+
+
+def _brute_force(
+    k: int, dimension: int, queries: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best hits among all of a task's points."""
+    best = []
+    for batch in batches:
+        blocks = [batch[start : start + _TILE_VECTORS] for start in range(0, len(batch), _TILE_VECTORS)]
+        best = [_merged(k, best + [_best_hits(k, dimension, block, queries) for block in blocks])]
+    for hits in best:
+        yield from hits.to_batches()
 
 
 def _ranked(index: ForestIndex, hits: DataFrame) -> DataFrame:
     """Merge each query's lists of hits as they stream by, so that their number does not matter."""
-    in_order = hits.repartition("query_id").sortWithinPartitions("query_id")
-    ranked = in_order.mapInArrow(partial(_merged, index.k), "query_id long, rank int, id long, score double")
-    return ranked.withColumnRenamed("id", index.key)
+    k = index.k
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            merged = _merged(k, [*unfinished, pa.table(batch)])
+            unfinished = [merged[-1:]]
+            yield from merged[:-1].to_batches()
+        for last in unfinished:
+            yield from last.to_batches()
+
+    best = hits.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _HITS)
+    return best.select("*", F.posexplode("ids").alias("place", "id")).select(
+        "query_id",
+        (F.col("place") + 1).alias("rank"),
+        F.col("id").alias(index.key),
+        F.col("scores")[F.col("place")].alias("score"),
+    )
 
-def _merged(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def finished(query_ids: list[int]) -> Iterator[pa.RecordBatch]:
-        if query_ids:
-            ids, scores = zip(*map(best.pop, query_ids))
-            ranks = [np.arange(1, len(some) + 1, dtype=np.int32) for some in ids]
-            columns = [np.repeat(query_ids, [len(some) for some in ids]), *map(np.concatenate, (ranks, ids, scores))]
-            yield pa.record_batch(columns, ["query_id", "rank", "id", "score"])
+def _merged(k: int, parts: list[pa.Table]) -> pa.Table:
+    """One row per query, in order, with the ``k`` best distinct ids of all its rows."""
+    hits = pa.concat_tables(parts).sort_by("query_id")
+    query_ids, (ids, offsets) = hits["query_id"].to_numpy(), flat_lists(hits["ids"])
+    scores = flat_lists(hits["scores"])[0]
+    firsts, chosen = np.flatnonzero(run_starts(query_ids)), []
+    for start, end in pairwise([*offsets[firsts], len(ids)]):
+        order = start + np.lexsort((ids[start:end], -scores[start:end]))
+        chosen.append(order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]])
+    cuts, chosen = offsets_of([len(some) for some in chosen]), np.concatenate(chosen)
+    return _hits(query_ids[firsts], ids[chosen], scores[chosen], cuts)
 
-    for batch in batches:
-        query_ids = batch["query_id"].to_numpy()
-        (all_ids, offsets), all_scores = flat_lists(batch["ids"]), flat_lists(batch["scores"])[0]
-        firsts = np.flatnonzero(run_starts(query_ids))
-        cuts = offsets[firsts[1:]]
-        for query_id, ids, scores in zip(query_ids[firsts], np.split(all_ids, cuts), np.split(all_scores, cuts)):
-            if query_id in best:
-                ids, scores = np.append(ids, best[query_id][0]), np.append(scores, best[query_id][1])
-            order = np.lexsort((ids, -scores))
-            order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-            best[query_id] = ids[order], scores[order]
-        yield from finished(list(best)[:-1])
-    yield from finished(list(best))
+
+def _hits(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, cuts: np.ndarray) -> pa.Table:
+    return pa.table({"query_id": query_ids, "ids": list_array(ids, cuts), "scores": list_array(scores, cuts)})
