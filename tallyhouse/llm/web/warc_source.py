@@ -71,22 +71,32 @@ _COMPARISONS = {
 _NULL_SAFE_TESTS = (source.IsNull, source.IsNotNull, source.EqualNullSafe)
 
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 << 20
+# The default size of a written file and of what one task reads.
+_PORTION_BYTES = 128 << 20
+_GZIP_LEVEL = 3
 
 
 def read_warc(
-    spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true", partition_bytes: int = 128 << 20
+    spark: SparkSession,
+    path: str,
+    schema: str = SCHEMA,
+    where: Column | str = "true",
+    partition_bytes: int = _PORTION_BYTES,
 ) -> DataFrame:
     """The records that meet a condition, of an archive or of all under a folder. A damaged file is an error.
 
     Only ``where`` is pushed down. Spark 4.1 keeps one set of pushed conditions per ``load``, and lets one
     query's leak into the next on the same DataFrame. So later filters are kept from the source.
     """
-    records = _registered(spark).read.format("warc").schema(schema).load(path, partition_bytes=partition_bytes)
+    sizes = {"partition_bytes": partition_bytes, "least_partitions": spark.sparkContext.defaultParallelism}
+    records = _registered(spark).read.format("warc").schema(schema).load(path, **sizes)
     # Spark moves no filter past a non-deterministic one, even if that is always true.
     return records.where(where).where(F.monotonically_increasing_id() >= 0)
 
 
-def write_warc(records: DataFrame, folder: str, file_bytes: int = 128 << 20, compression_level: int = 3) -> None:
+def write_warc(
+    records: DataFrame, folder: str, file_bytes: int = _PORTION_BYTES, compression_level: int = _GZIP_LEVEL
+) -> None:
     """Add archives of about ``file_bytes`` to a folder. Level 0 writes plain files, and a null header is left out."""
     _registered(records.sparkSession)
     records.write.format("warc").mode("append").save(folder, file_bytes=file_bytes, compression_level=compression_level)
@@ -107,18 +117,21 @@ class WarcSource(source.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema, int(self.options.get("partition_bytes", 128 << 20)))
+        return WarcReader(self.options["path"], schema, **self._numbers("partition_bytes", "least_partitions"))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are only ever added to a folder; use the mode 'append'")
-        file_bytes, level = self.options.get("file_bytes", 128 << 20), self.options.get("compression_level", 3)
-        return WarcWriter(self.options["path"], int(file_bytes), int(level))
+        return WarcWriter(self.options["path"], **self._numbers("file_bytes", "compression_level"))
+
+    def _numbers(self, *names: str) -> dict[str, int]:
+        return {name: int(self.options[name]) for name in names if name in self.options}
 
 
 class WarcReader(source.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
-        self._path, self._schema, self._partition_bytes = _qualified(path), schema, partition_bytes
+    def __init__(self, path: str, schema: StructType, partition_bytes: int = _PORTION_BYTES, least_partitions: int = 1):
+        self._path, self._schema = _qualified(path), schema
+        self._partition_bytes, self._least_partitions = partition_bytes, least_partitions
         self._headers = {field.name: _header_reader(field) for field in schema if field.name not in _NOT_HEADERS}
         self._filters: list[source.Filter] = []
 
@@ -127,7 +140,7 @@ class WarcReader(source.DataSourceReader):
         return [condition for condition in filters if not self._can_test(condition)]
 
     def partitions(self) -> list[source.InputPartition]:
-        """Whole files, largest first, in groups of up to the partition size.
+        """Whole files, largest first, in groups of up to the partition size, or less if cores would stay idle.
 
         A file is not split, because a payload may itself look like the start of a record.
         """
@@ -136,11 +149,11 @@ class WarcReader(source.DataSourceReader):
         if not files[0].is_file:
             below = file_system.get_file_info(fs.FileSelector(root, recursive=True))
             files = [info for info in below if info.is_file and not _is_hidden(info.path.removeprefix(root))]
-        groups, room = [], -1
+        groups, room, fair_share = [], -1, sum(info.size for info in files) // self._least_partitions
         for info in sorted(files, key=lambda info: (-info.size, info.path)):
             if info.size > room:
                 groups.append([])
-                room = self._partition_bytes
+                room = min(self._partition_bytes, fair_share)
             groups[-1].append(info.path)
             room -= info.size
         return [source.InputPartition(group) for group in groups or [[]]]
@@ -183,8 +196,8 @@ class WrittenFiles(source.WriterCommitMessage):
 class WarcWriter(source.DataSourceArrowWriter):
     """Tasks write hidden files, and the commit reveals those of the attempts that counted."""
 
-    def __init__(self, folder: str, file_bytes: int, level: int):
-        self._folder, self._file_bytes, self._level = _qualified(folder), file_bytes, level
+    def __init__(self, folder: str, file_bytes: int = _PORTION_BYTES, compression_level: int = _GZIP_LEVEL):
+        self._folder, self._file_bytes, self._level = _qualified(folder), file_bytes, compression_level
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenFiles:
         file_system, root = fs.FileSystem.from_uri(self._folder)
