@@ -103,17 +103,8 @@ def _parsed(trust_markup: bool, pages: pa.Array) -> pa.Array:
     """Each page's candidate lines, and the places of those that markup makes sure of."""
     texts, sure = [], []
     for lines in map(page_lines, pages.to_pylist()):
-        lines = _within_markup(lines) if trust_markup else lines
+        lines = [(text, zone) for text, zone in lines if zone != Zone.FURNITURE or not trust_markup]
         texts.append([text for text, _ in lines])
         sure.append([place for place, (_, zone) in enumerate(lines) if trust_markup and zone == Zone.PROSE])
     columns = pa.array(texts, pa.list_(pa.string())), pa.array(sure, pa.list_(pa.int32()))
     return pa.StructArray.from_arrays(columns, ["texts", "sure"])
-
-
-def _within_markup(lines: list[tuple[str, Zone]]) -> list[tuple[str, Zone]]:
-    """The marked article or, if that is a mere teaser beside the unmarked text, all that is not furniture."""
-    article = [(text, zone) for text, zone in lines if zone >= Zone.ARTICLE]
-    unmarked = sum(len(text) for text, zone in lines if zone == Zone.UNMARKED)
-    if 10 * sum(len(text) for text, _ in article) >= unmarked:
-        return article
-    return [(text, Zone.UNMARKED) for text, zone in lines if zone != Zone.FURNITURE]

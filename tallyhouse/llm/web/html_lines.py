@@ -28,7 +28,8 @@ _BLOCKS = _PROSE | set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style title textarea noscript iframe noframes".split())
 _UNSEEN = set("template svg canvas object audio video select button datalist".split())
-_FURNITURE = set("nav aside footer form dialog menu".split())
+_NEVER_WRAPPERS = set("nav aside footer dialog menu".split())
+_FURNITURE = _NEVER_WRAPPERS | {"form"}
 # An open element that the start of another one ends.
 _ENDED_BY = {"p": _BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
@@ -50,6 +51,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
+_TEASER_SHARE = 0.25
+
 
 @dataclass(slots=True)
 class _Element:
@@ -58,7 +61,9 @@ class _Element:
     is_furniture: bool = False
     is_article: bool = False
     is_unseen: bool = False
+    is_link: bool = False
     holds_title: bool = False
+    holds_story: bool = False
     characters: int = 0
     zone: Zone = Zone.UNMARKED
 
@@ -112,6 +117,7 @@ class _Page:
             is_furniture=tag in _FURNITURE,
             is_article=tag in ("article", "main"),
             is_unseen=tag in _UNSEEN or self._current.is_unseen,
+            is_link=(tag == "a" or self._current.is_link) and tag not in _BLOCKS and not self._open_tags["h1"],
             holds_title=tag == "h1",
         )
         if attributes and tag not in ("html", "body"):
@@ -133,30 +139,35 @@ class _Page:
             self._current = self._current.parent
 
     def lines(self) -> list[tuple[str, Zone]]:
+        """What lies outside the article is furniture, unless that has no title and is a mere teaser beside the rest."""
         self._assign_zones()
-        lines = []
-        for pieces in filter(None, self._blocks):
-            zone = max((element.zone for text, element in pieces if text.strip()), default=None)
-            if zone is not None:
-                wanted = [text for text, element in pieces if element.zone or not zone]
-                lines.append((" ".join("".join(wanted).split()), zone))
-        return lines
+        lines = [line for pieces in self._blocks if (line := _line_of(pieces))]
+        article = sum(len(text) for text, zone in lines if zone >= Zone.ARTICLE)
+        unmarked = sum(len(text) for text, zone in lines if zone == Zone.UNMARKED)
+        if self._elements[0].holds_story or article >= _TEASER_SHARE * unmarked:
+            return [(text, Zone.FURNITURE if zone == Zone.UNMARKED else zone) for text, zone in lines]
+        return [(text, min(zone, Zone.UNMARKED)) for text, zone in lines]
 
     def _end_line(self) -> None:
         if self._blocks[-1]:
             self._blocks.append([])
 
     def _assign_zones(self) -> None:
-        """An element that holds the title and most of the page's text is a wrapper, whatever it is called."""
+        """An element that holds a titled article, or the title and most of the text, is no furniture by any name."""
         root, *elements = self._elements
         for element in reversed(elements):
+            element.holds_title &= element.tag not in _NEVER_WRAPPERS
+            element.holds_story = element.holds_title and (element.holds_story or element.is_article)
             element.parent.characters += element.characters
             element.parent.holds_title |= element.holds_title
+            element.parent.holds_story |= element.holds_story
         has_titled_article = any(element.tag == "article" and element.holds_title for element in elements)
         for element in elements:
             zone = element.parent.zone
             is_furniture = element.is_furniture or (element.tag == "header" and zone == Zone.UNMARKED)
-            if is_furniture and not (element.holds_title and 2 * element.characters > root.characters):
+            element.holds_story &= element.parent.holds_story and zone == Zone.UNMARKED
+            is_wrapper = element.holds_story or (element.holds_title and 2 * element.characters > root.characters)
+            if is_furniture and not is_wrapper:
                 zone = Zone.FURNITURE
             elif element.is_article and zone == Zone.UNMARKED:
                 is_the_article = not has_titled_article or (element.tag == "article" and element.holds_title)
@@ -164,6 +175,17 @@ class _Page:
             element.zone = Zone.PROSE if zone == Zone.ARTICLE and element.tag in _PROSE else zone
 
 
+def _line_of(pieces: list[tuple[str, _Element]]) -> tuple[str, Zone] | None:
+    """A block's text without any furniture inside it. An unmarked block whose only words are links is a menu."""
+    zone = max((element.zone for text, element in pieces if text.strip()), default=None)
+    if zone is None:
+        return None
+    line = " ".join("".join(text for text, element in pieces if element.zone or not zone).split())
+    if zone == Zone.UNMARKED and {element.is_link for text, element in pieces if any(map(str.isalnum, text))} == {True}:
+        zone = Zone.FURNITURE
+    return line, zone
+
+
 def _read_attributes(element: _Element, attributes: str) -> None:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(spellings)

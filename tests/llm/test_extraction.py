@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.web.alignment import common_places
 from tallyhouse.llm.web.extraction import extract_main_text
-from tallyhouse.llm.web.html_lines import page_lines
+from tallyhouse.llm.web.html_lines import Zone, page_lines
 from tests.builders import frame
 
 # All pages are made up for the test.
@@ -60,6 +60,20 @@ def test_marked_furniture_goes_and_blocks_are_decoded(spark):
     assert extracted(spark, [("http://a.test/", MARKED)]) == [article]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<form class=sidebar><article class=sponsored><h1>Title</h1>Text</article></form><p>" + "Other words " * 50,
+        "<main><h1>Title</h1><p>Text</main><aside><p>Other</aside>",
+        "<article><h1>Title</h1>Text<div id=comments><article><h1>Re</h1>No</article></div></article>",
+        "<article><h1>Title</h1>Text</article><aside><article><h1>Teaser</h1></article></aside>",
+        "<div><a>Home</a> | <a><b>News</b></a></div><h1><a>Title</a></h1><p>Te<a>xt</a>",
+    ],
+)
+def test_wrappers_teasers_and_menus_of_links_are_told_apart(html):
+    assert [text for text, zone in page_lines(html) if zone != Zone.FURNITURE] == ["Title", "Text"]
+
+
 def test_each_section_loses_its_own_template_on_a_host_of_many_blocks(spark, as_if_large):
     stories = [(section, no) for section in ("news", "shop") for no in range(150)]
     pages = [(f"http://a.test/{part}/{no:03d}", templated(f"{part} {no}", section=part)) for part, no in stories]
