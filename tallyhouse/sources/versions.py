@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.filters import months_of, within_months
 from tallyhouse.primitives.folders import Folder
@@ -46,10 +47,10 @@ class VersionedTable:
 
 
 class BatchTable:
-    """An append-only Parquet table with one ``batch=N`` folder per micro-batch."""
+    """An append-only Parquet table with one ``batch=N`` folder per micro-batch. A schema spares a look at the files."""
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, folder: Folder, schema: StructType | None = None):
+        self._folder, self._schema = folder, schema
 
     def batch_ids(self) -> list[int]:
         return sorted(int(child.name.removeprefix("batch=")) for child in self._folder.children())
@@ -63,7 +64,8 @@ class BatchTable:
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             raise FileNotFoundError(f"no batches to read in {self._folder}")
-        return self._folder.spark.read.parquet(*[(self._folder / f"batch={no}").path for no in batch_ids])
+        reader = self._folder.spark.read.schema(self._schema) if self._schema else self._folder.spark.read
+        return reader.parquet(*[(self._folder / f"batch={no}").path for no in batch_ids])
 
 
 class DistinctRows:
@@ -72,12 +74,12 @@ class DistinctRows:
     A stream's ``dropDuplicates`` would send all copies of a row to one task, and keep every row in its
     state. Here the rows are stored by batch. Every ``fan_in`` batches are also merged into a run that
     is stored by month, every ``fan_in`` such runs into a longer one, and so on. A batch thus looks into
-    a logarithmic number of runs, and only at its own months. ``key`` narrows that search further.
+    a logarithmic number of runs, and only at its own months. The first column narrows that search further.
     """
 
-    def __init__(self, folder: Folder, key: str, fan_in: int = 4):
-        self._batches, self._runs = BatchTable(folder), folder / "_runs"
-        self._key, self._fan_in = key, fan_in
+    def __init__(self, folder: Folder, schema: StructType, fan_in: int = 4):
+        self._batches, self._runs = BatchTable(folder, schema), folder / "_runs"
+        self._schema, self._fan_in = schema, fan_in
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one of each row that no earlier batch has, unless this batch is stored, and return them as stored."""
@@ -85,7 +87,7 @@ class DistinctRows:
             return self._batches.append(rows.distinct(), batch_id)
         months = months_of(rows)
         earlier = union_all(within_months(part, months).select(*rows.columns) for part in self.parts(batch_id))
-        return self._batches.append(unseen(rows, earlier, self._key), batch_id)
+        return self._batches.append(unseen(rows, earlier, self._schema.names[0]), batch_id)
 
     def parts(self, before: int) -> list[DataFrame]:
         """The rows of the batches from 0 up to ``before``, in as few runs as possible."""
@@ -106,7 +108,7 @@ class DistinctRows:
             return self._batches.read([first])
         folder, shorter = self._runs / f"{first}-{first + length - 1}", length // self._fan_in
         if folder.exists():
-            return folder.spark.read.schema(self._batches.read([first]).schema).parquet(folder.path)
+            return folder.spark.read.schema(self._schema).parquet(folder.path)
         runs = [self._run(start, shorter).drop(MONTH_PARTITION) for start in range(first, first + length, shorter)]
         return write_once(cluster_by_date(union_all(runs)), folder)
 

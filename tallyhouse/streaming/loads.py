@@ -17,7 +17,7 @@ from tallyhouse.primitives.concurrency import side_by_side
 from tallyhouse.primitives.frames import first_per_key, union_all
 from tallyhouse.primitives.joins import absent_from, possible_matches
 from tallyhouse.primitives.scratch import cached, checkpoint
-from tallyhouse.schema import CALENDAR, REJECTED_TRANSACTIONS, Calendar
+from tallyhouse.schema import CALENDAR, FACT_TRANSACTION, REJECTED_TRANSACTIONS, Calendar
 from tallyhouse.sources.changes import was_committed
 from tallyhouse.sources.versions import BatchTable, DistinctRows, MergedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ class FactLoad(StreamJob):
         super().__init__(warehouse.spark, path)
         self._warehouse = warehouse
         self._calendar = calendar
-        self._loaded = DistinctRows(self.folder / "loaded", "transaction_id")
+        self._loaded = DistinctRows(self.folder / "loaded", FACT_TRANSACTION.schema[1:])
         self.quarantine = BatchTable(self.folder / "quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

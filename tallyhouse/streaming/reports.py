@@ -66,7 +66,7 @@ class SegmentSpend(StreamJob):
         super().__init__(warehouse.spark, path)
         self._warehouse = warehouse
         self._calendar = calendar
-        self._counted = DistinctRows(self.folder / "counted", "transaction_id")
+        self._counted = DistinctRows(self.folder / "counted", TRANSACTION_FILE.schema)
         self._report = VersionedTable(self.folder / "report")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def test_streamed_customers_and_transactions_reach_the_reports_once(spark, odd_b
 
 
 def test_a_batch_looks_into_few_runs_and_only_its_own_months(spark, tmp_path):
-    seen = DistinctRows(Folder(spark, str(tmp_path)), "transaction_id")
+    seen = DistinctRows(Folder(spark, str(tmp_path)), TRANSACTION_FEED.schema)
     for batch_id in range(50):
         seen.add(feed(spark, delivered(batch_id, txn_date=date(2026, batch_id % 12 + 1, 1))), batch_id)
         assert len(seen.parts(batch_id)) <= 8
