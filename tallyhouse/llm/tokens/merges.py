@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import flat_bytes, in_order, list_array, offsets_of
+from tallyhouse.llm.arrays import flat_bytes, in_order, list_array
 
-_NO_RANK = (1 << 31) - 1
-# Slices up to this many bytes are merged side by side, in as many passes at most. Longer ones use a heap.
-_SHORT_SLICE = 64
+# Slices up to this many bytes are merged side by side. Longer ones use a heap.
+SHORT_SLICE = 64
+
+_NO_RANK = (1 << 31) // SHORT_SLICE - 1
+_SLOTS_PER_PAIR = 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -31,40 +33,64 @@ class PairTable:
     """Which pairs of ids merge, given as (left, right, rank, merged id)."""
 
     def __init__(self, pairs: list[tuple[int, int, int, int]]):
-        left, right, ranks, merged = np.array(sorted(pairs), np.int64).reshape(-1, 4).T
-        self._keys, self._ranks = np.append(left << 32 | right, _NO_RANK << 32), np.append(ranks, _NO_RANK)
-        self._id_by_rank = np.zeros(ranks.max(initial=0) + 1, np.int64)
+        left, right, ranks, merged = np.array(sorted(pairs), np.int32).reshape(-1, 4).T
+        self._keys = np.append(_pair_keys(left, right), np.iinfo(np.int64).max)
+        self._ranks = np.append(ranks, np.int32(_NO_RANK))
+        self._id_by_rank = np.zeros(ranks.max(initial=0) + 1, np.int32)
         self._id_by_rank[ranks] = merged
+        # A hash slot holds the number of the one pair in it, any number if it has none, and -1 if it has several.
+        self._slot_bits = (len(self._keys) * _SLOTS_PER_PAIR).bit_length()
+        slots = self._slots_of(self._keys)
+        self._pair_by_slot = np.zeros(1 << self._slot_bits, np.int32)
+        self._pair_by_slot[slots] = np.where(np.bincount(slots)[slots] == 1, np.arange(len(slots)), -1)
 
     def merge(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The final ids of short slices, none of them empty. Each pass makes one merge in every unfinished slice."""
-        lengths, numbers = np.diff(offsets), np.arange(len(offsets) - 1)
-        finished = [(numbers[:0], pa.array([], pa.list_(pa.int32())))]
-        with_next = self._ranks_of(ids, np.roll(ids, -1))
-        while len(numbers):
-            with_next[offsets[1:] - 1] = _NO_RANK
-            best = np.minimum.reduceat(with_next << 32 | np.arange(len(ids)), offsets[:-1])
-            done = best >> 32 == _NO_RANK
-            leaving = np.repeat(done, lengths)
-            finished.append((numbers[done], list_array(ids[leaving].astype(np.int32), offsets_of(lengths[done]))))
-
-            ranks, places = best[~done] >> 32, best[~done] & 0xFFFFFFFF
-            leaving[places + 1] = True
-            places -= offsets[:-1][~done]
-            staying = np.flatnonzero(~leaving)
-            ids, with_next, numbers, lengths = ids[staying], with_next[staying], numbers[~done], lengths[~done] - 1
-            offsets = offsets_of(lengths)
-            places += offsets[:-1]
-            ids[places] = self._id_by_rank[ranks]
-            with_next[places] = self._ranks_of(ids[places], ids.take(places + 1, mode="wrap"))
-            with_next[places - 1] = self._ranks_of(ids[places - 1], ids[places])
+        """The final ids of slices of 1 to ``SHORT_SLICE`` ids.
+
+        The slices that have equally many parts are the columns of one matrix. Each makes one merge,
+        and so joins those that began with one part fewer.
+        """
+        lengths = np.diff(offsets)
+        numbers, finished = lengths[:0], []
+        parts = ranks = np.zeros((lengths.max(initial=1), 0), np.int32)
+        for length in range(len(parts), 0, -1):
+            rows, joining = np.arange(length, dtype=np.int32)[:, None], np.flatnonzero(lengths == length)
+            fresh = ids[offsets[joining] + rows]
+            numbers, parts = np.append(numbers, joining), np.hstack([parts, fresh])
+            ranks = np.hstack([ranks, self._ranks_of(fresh, np.roll(fresh, -1, axis=0))])
+            ranks[-1] = _NO_RANK
+
+            best = (ranks * SHORT_SLICE + rows).min(axis=0)
+            goes_on = best < _NO_RANK * SHORT_SLICE
+            final = parts.compress(~goes_on, axis=1).T
+            finished.append((numbers[~goes_on], list_array(final.ravel(), np.arange(len(final) + 1) * length)))
+            numbers, best, parts, ranks = (some.compress(goes_on, axis=-1) for some in (numbers, best, parts, ranks))
+            parts, ranks = self._merged_once(parts, ranks, best // SHORT_SLICE, best % SHORT_SLICE)
         return in_order(finished)
 
+    def _merged_once(
+        self, parts: np.ndarray, ranks: np.ndarray, rank: np.ndarray, row: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Both matrices, one row shorter, after each column has merged its pair of that rank at that row."""
+        is_before = np.arange(len(parts) - 1, dtype=np.int32)[:, None] < row
+        parts, ranks = (values[1:] + (values[:-1] - values[1:]) * is_before for values in (parts, ranks))
+        width, merged = len(row), self._id_by_rank[rank]
+        places = row * width + np.arange(width)
+        # Neighbours wrap around at a column's ends, which touches only the last row's ranks. Nobody reads those.
+        parts.put(places, merged)
+        ranks.put(places, self._ranks_of(merged, parts.take(places + width, mode="wrap")))
+        ranks.put(places - width, self._ranks_of(parts.take(places - width), merged))
+        return parts, ranks
+
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = pa.array(left << 32 | right).dictionary_encode()
-        distinct = keys.dictionary.to_numpy()
-        places = np.searchsorted(self._keys, distinct)
-        return np.where(self._keys[places] == distinct, self._ranks[places], _NO_RANK)[keys.indices.to_numpy()]
+        keys = _pair_keys(left, right)
+        pairs = self._pair_by_slot.take(self._slots_of(keys)).astype(np.intp)
+        crowded = np.flatnonzero(pairs < 0)
+        pairs.put(crowded, np.searchsorted(self._keys, keys.take(crowded)))
+        return self._ranks.take(pairs) | (self._keys.take(pairs) != keys) * np.int32(_NO_RANK)
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> (64 - self._slot_bits)).view(np.int64)
 
 
 class Vocabulary:
@@ -75,7 +101,7 @@ class Vocabulary:
         spellings = dict(zip(ranks.values(), ranks))
         self.tokens = pa.array([spellings.get(rank) for rank in range(max(spellings) + 1)], pa.binary())
         self.lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
-        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._pairs = PairTable(
             [
                 (ranks[token[:cut]], ranks[token[cut:]], rank, rank)
@@ -89,7 +115,7 @@ class Vocabulary:
         """The ids of each slice. A slice that is a token is that token, whatever merging would make of it."""
         own_ids = pc.index_in(slices, value_set=self.tokens)
         is_token = own_ids.is_valid().to_numpy(zero_copy_only=False)
-        is_short = pc.binary_length(slices).to_numpy() <= _SHORT_SLICE
+        is_short = pc.binary_length(slices).to_numpy() <= SHORT_SLICE
         short, long = np.flatnonzero(~is_token & is_short), np.flatnonzero(~is_token & ~is_short)
 
         data, offsets = flat_bytes(slices.take(short))
@@ -121,3 +147,7 @@ class Vocabulary:
                 if start:
                     offer(start_before[start])
         return [self._ranks[data[start:end]] for start, end in enumerate(end_of[:-1]) if end]
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right

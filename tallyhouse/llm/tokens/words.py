@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import flat_bytes, flat_lists, in_order, list_array, offsets_of, run_starts
 from tallyhouse.llm.tokens.cache import SliceCache
-from tallyhouse.llm.tokens.merges import PairTable
+from tallyhouse.llm.tokens.merges import SHORT_SLICE, PairTable
 
 # A function from texts to all their ids in a row, and the offsets that cut those up by text.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -37,9 +37,9 @@ _WORD_END_STEPS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Words that those steps only put in lower case and cut where letters, digits and signs meet: short ones
+# Words that those steps only put in lower case and cut where letters, digits and signs meet: those
 # of printable ASCII but the apostrophe, and of composed Latin, Greek and Cyrillic letters.
-_PLAIN_WORD = "^[!-&(-~À-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]{1,64}$"
+_PLAIN_WORD = "^[!-&(-~À-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
 _WORDS_PER_CALL = 256
 
 
@@ -65,8 +65,8 @@ class _PlainWords:
         # A file spells a byte that has no visible character with the next unused one from U+0100 on.
         stand_ins = map(chr, count(0x100))
         spellings = [own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(256))]
-        self._inner_ids = np.array([ids[spelling] for spelling in spellings])
-        self._final_ids = np.array([ids[spelling + model["end_of_word_suffix"]] for spelling in spellings])
+        self._inner_ids = np.array([ids[spelling] for spelling in spellings], np.int32)
+        self._final_ids = np.array([ids[spelling + model["end_of_word_suffix"]] for spelling in spellings], np.int32)
 
     def encode(self, words: pa.StringArray) -> pa.ListArray:
         data, offsets = flat_bytes(pc.utf8_lower(words))
@@ -101,7 +101,8 @@ def _by_words(words_met: SliceCache, texts: pa.Array) -> tuple[np.ndarray, np.nd
 
 def _word_ids(plain: _PlainWords, tokenizer: Callable[[], Tokenizer], words: pa.BinaryArray) -> pa.ListArray:
     words = words.cast(pa.string())
-    is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    is_short = pc.binary_length(words).to_numpy() <= SHORT_SLICE
+    is_plain = is_short & pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
     parts = [(np.flatnonzero(is_plain), plain.encode(words.filter(is_plain)))]
     for places in map(np.array, batched(np.flatnonzero(~is_plain), _WORDS_PER_CALL)):
         encoding = tokenizer().encode(words.take(places).to_pylist(), is_pretokenized=True, add_special_tokens=False)

@@ -83,6 +83,7 @@ def test_words_merged_in_bulk_get_the_ids_that_the_library_gives(tokenizer_dir):
     chance, definition = random.Random(0), (tokenizer_dir / "word_bpe_49k.json").read_text()
     texts = [" ".join(f"{letter} a{letter} {letter}{letter}. 1{letter}E" for letter in map(chr, range(0x600)))]
     texts += ["".join(chance.choices("aaeehrsttTÉßΣя 07..!-'", k=chance.randint(0, 200))) for _ in range(3000)]
+    texts += ["".join(chance.choices("приветaé", k=letters)) for letters in range(25, 70)]
     ids, offsets = encoder_maker(definition)()(pa.array(texts))
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
