@@ -12,6 +12,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -78,7 +79,7 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
         file.seek(start)
         records = _plain_records(io.BufferedReader(_Member(file), buffer_size=1024), start)
         if field == _SKIP_FIELD and 0 < skip_length <= size - start:
-            yield next(records)
+            yield from islice(records, 1)
             start += skip_length
         else:
             yield from records

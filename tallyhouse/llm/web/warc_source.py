@@ -263,6 +263,8 @@ def _holds(condition: source.Filter, row: dict) -> bool | None:
 
 
 def _qualified(path: str) -> str:
+    """A path that means the same in every process. Spark writes local ones with a scheme but without escapes."""
+    path = path.removeprefix("file://").removeprefix("file:")
     return path if ":/" in path else os.path.abspath(path)
 
 

@@ -126,6 +126,6 @@ def test_files_are_packed_into_partitions_and_hidden_ones_left_out(spark, tmp_pa
 
 def test_records_can_be_copied_with_all_their_headers(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(LAYOUTS["plain"])
-    write_warc(read_warc(spark, str(tmp_path / "a.warc")), str(tmp_path / "the copy"))
+    write_warc(read_warc(spark, str(tmp_path / "a.warc")), f"file:{tmp_path}/the copy")
     original, copy = (local_rows(tmp_path / name) for name in ("a.warc", "the copy"))
     assert [(row["headers"], row["payload"]) for row in copy] == [(row["headers"], row["payload"]) for row in original]
