@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -13,6 +13,8 @@ from tallyhouse.llm.arrays import bounded_runs
 
 Kernel = Callable[[pa.Array], pa.Array]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
@@ -27,8 +29,11 @@ def fingerprint(*values: Column | str) -> Column:
 def in_runs(start: Callable[[], Kernel], values: Column, returns: DataType | str, run_size: int = 1 << 20) -> Column:
     """Apply a kernel to a column of texts or lists, so little at a time that its working arrays stay small.
 
-    ``start`` makes the kernel, once per task.
+    ``start`` makes the kernel, once per task. Spark and Python both hold several copies of an Arrow
+    batch, so a session that has not chosen a size for those is given a small one.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
