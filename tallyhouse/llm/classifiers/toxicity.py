@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sum_of
-from tallyhouse.llm.arrays import bounded_runs, flat_code_points, list_array, offsets_of, run_starts
+from tallyhouse.llm.arrays import (
+    binary_array,
+    bounded_runs,
+    flat_bytes,
+    flat_code_points,
+    list_array,
+    offsets_of,
+    run_starts,
+)
 from tallyhouse.llm.classifiers.sample import labelled_sample
 from tallyhouse.llm.columns import in_runs, text_or_empty
 
@@ -29,6 +37,7 @@ _SHORTEST, _LONGEST = 3, 8
 _SIGNIFICANT = 15.1
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+_COUNTING_BLOCKS = 64
 _RUN_BYTES = 1 << 18
 
 
@@ -82,8 +91,9 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
 def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that a likelihood-ratio test ties most surely to the label, and their log-count ratios."""
-    counts = sample.mapInArrow(_bucket_counts, "bucket int, clean long, toxic long").groupBy("bucket")
-    in_toxic, in_clean, texts = F.sum("toxic"), F.sum("clean"), toxic + clean
+    blocks = sample.mapInArrow(_block_counts, "block long, counts binary").groupBy("block")
+    counts = blocks.applyInArrow(_bucket_counts, "bucket long, clean long, toxic long")
+    in_toxic, in_clean, texts = F.col("toxic"), F.col("clean"), toxic + clean
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum_of(count * F.log(F.greatest(count, F.lit(1)) / trials) for count in (hits, trials - hits))
@@ -93,7 +103,7 @@ def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, limit: int) ->
     # Both classes are smoothed to the same share, so that an n-gram is not toxic merely for being rare.
     ratio = F.log((in_toxic / toxic + 2 / texts) / (in_clean / clean + 2 / texts))
     strongest = (
-        counts.agg(ratio.alias("ratio"), (2 * gain).alias("strength"))
+        counts.select("bucket", ratio.alias("ratio"), (2 * gain).alias("strength"))
         .where(F.col("strength") > _SIGNIFICANT)
         .orderBy(F.desc("strength"), "bucket")
         .limit(limit)
@@ -102,16 +112,23 @@ def _log_count_ratios(sample: DataFrame, toxic: int, clean: int, limit: int) ->
     return np.array([row.bucket for row in strongest], np.int32), np.array([row.ratio for row in strongest])
 
 
-def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's clean and toxic texts hold an n-gram of each bucket."""
+def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's clean and toxic texts hold an n-gram of each bucket, packed in blocks of buckets."""
     counts, every_bucket = np.zeros(2 * _BUCKETS, np.int32), np.arange(_BUCKETS, dtype=np.int32)
     for batch in batches:
         for label in (0, 1):
             for texts in bounded_runs([batch["text"].filter(pc.equal(batch["label"], label))], _RUN_BYTES):
-                np.add.at(counts, _features_present(every_bucket, texts)[1] + label * _BUCKETS, np.int32(1))
-    clean, toxic = counts.reshape(2, -1)
-    seen = np.flatnonzero(clean + toxic).astype(np.int32)
-    yield pa.record_batch({"bucket": seen, "clean": clean[seen].astype(int), "toxic": toxic[seen].astype(int)})
+                np.add.at(counts, 2 * _features_present(every_bucket, texts)[1] + label, np.int32(1))
+    for no, block in enumerate(np.split(counts, _COUNTING_BLOCKS)):
+        yield pa.record_batch({"block": [no], "counts": binary_array(block, [0, block.nbytes])})
+
+
+def _bucket_counts(block: pa.Table) -> pa.Table:
+    """One block's counts over all tasks."""
+    packed, _ = flat_bytes(block["counts"].combine_chunks())
+    clean, toxic = packed.view(np.int32).reshape(len(block), -1, 2).sum(axis=0).T
+    buckets = block["block"][0].as_py() * len(clean) + np.arange(len(clean))
+    return pa.table({"bucket": buckets, "clean": clean, "toxic": toxic}).filter(clean + toxic > 0)
 
 
 def _numbering(buckets: np.ndarray) -> np.ndarray:
