@@ -27,7 +27,8 @@ from tallyhouse.llm.similarity.tiles import in_each_tile, tiled
 from tallyhouse.llm.similarity.vectors import as_matrix, has_direction
 from tallyhouse.primitives.scratch import checkpoint
 
-_TILE_VECTORS = 1024
+_VECTORS_PER_RUN = 1024
+_SCORES_AT_ONCE = 1 << 20
 _HITS = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -75,17 +76,17 @@ def build_index(
         leaves = forest.leaves_of(as_matrix(vectors, forest.dimension))
         return list_array(leaves.ravel(), np.arange(len(vectors) + 1) * trees)
 
-    leaves = in_runs(lambda: leaves_of, F.col("vector"), "array<long>", _TILE_VECTORS * forest.dimension)
+    leaves = in_runs(lambda: leaves_of, F.col("vector"), "array<long>", _VECTORS_PER_RUN * forest.dimension)
     filed = points.withColumns({"node": F.monotonically_increasing_id(), "leaves": leaves})
     return ForestIndex(forest, checkpoint(filed), k, key, vector)
 
 
-def nearest_neighbours(index: ForestIndex, queries: DataFrame, leaves: int) -> DataFrame:
+def nearest_neighbours(index: ForestIndex, queries: DataFrame, leaves: int, tile_vectors: int = 16_384) -> DataFrame:
     """Each query's ``k`` best among the rows of its first ``leaves`` leaves, leaving out rows with its own id.
 
     Queries have the indexed table's id and vector columns. The result is (``query_id``, ``rank``, id,
     ``score``), with ties going to the smaller id. A query gets fewer than ``k`` rows only if the table
-    has no more.
+    has no more. A task's group holds about ``tile_vectors`` rows and as many queries, however full a leaf is.
     """
     forest, k = index.forest, index.k
 
@@ -93,12 +94,12 @@ def nearest_neighbours(index: ForestIndex, queries: DataFrame, leaves: int) -> D
         chosen = [forest.leaves_to_search(query, leaves, k + 1) for query in as_matrix(vectors, forest.dimension)]
         return pa.array(chosen, pa.list_(pa.int64()))
 
-    chosen = in_runs(lambda: leaves_of, F.col("vector"), "array<long>", _TILE_VECTORS * forest.dimension)
+    chosen = in_runs(lambda: leaves_of, F.col("vector"), "array<long>", _VECTORS_PER_RUN * forest.dimension)
     routed = checkpoint(_queries(index, queries).withColumn("leaves", chosen))
     residents, visitors = (
         side.withColumn("bucket", F.explode("leaves")).drop("leaves") for side in (index.points, routed)
     )
-    tiles = tiled(residents.withColumn("weight", F.size("ids")), visitors.withColumn("weight", F.lit(1)), _TILE_VECTORS)
+    tiles = tiled(residents.withColumn("weight", F.size("ids")), visitors.withColumn("weight", F.lit(1)), tile_vectors)
     return _ranked(index, in_each_tile(tiles, partial(_best_hits, k, forest.dimension), _HITS))
 
 
@@ -138,13 +139,20 @@ def _queries(index: ForestIndex, queries: DataFrame) -> DataFrame:
 
 def _best_hits(k: int, dimension: int, points: pa.Table | pa.RecordBatch, queries: pa.Table) -> pa.Table:
     """Each query's ``k`` best ids among the points, and their exact scores."""
-    query_ids, (ids, offsets) = queries["node"].to_numpy(), flat_lists(points["ids"])
-    by_id = np.argsort(ids)
-    scores = as_matrix(queries["vector"], dimension) @ as_matrix(points["vector"], dimension).T
-    ids, scores = ids[by_id], scores.take(owners(offsets)[by_id], axis=1)
-    if not (is_new := run_starts(ids)).all():
-        ids, scores = ids[is_new], np.maximum.reduceat(scores, np.flatnonzero(is_new), axis=1)
-
+    ids, offsets = flat_lists(points["ids"])
+    by_id, matrix, hits = np.argsort(ids), as_matrix(points["vector"], dimension), []
+    ids, point_of_id = ids[by_id], owners(offsets)[by_id]
+    firsts = np.flatnonzero(run_starts(ids))
+    for some in queries.to_batches(_SCORES_AT_ONCE // len(ids) + 1):
+        scores = (as_matrix(some["vector"], dimension) @ matrix.T).take(point_of_id, axis=1)
+        if len(firsts) < len(ids):
+            scores = np.maximum.reduceat(scores, firsts, axis=1)
+        hits.append(_highest(k, some["node"].to_numpy(), ids[firsts], scores))
+    return pa.concat_tables(hits)
+
+
+def _highest(k: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """The ``k`` highest scores of each query, from a matrix with a column for each of the ascending ids."""
     is_other = query_ids[:, None] != ids
     scores[~is_other] = -np.inf
     last = max(len(ids) - k, 0)
@@ -162,8 +170,7 @@ def _brute_force(
     """Each query's best hits among all of a task's points."""
     best = []
     for batch in batches:
-        blocks = [batch[start : start + _TILE_VECTORS] for start in range(0, len(batch), _TILE_VECTORS)]
-        best = [_merged(k, best + [_best_hits(k, dimension, block, queries) for block in blocks])]
+        best = [_merged(k, [*best, _best_hits(k, dimension, batch, queries)])]
     for hits in best:
         yield from hits.to_batches()
 

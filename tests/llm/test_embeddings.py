@@ -107,7 +107,8 @@ def test_ties_go_to_the_smaller_id_among_many_copies(spark, as_if_large, setting
     vectors = np.random.default_rng(3).integers(1, 4, (300, 5)).astype(np.float32)
     vectors[::3] = 3
     rows = table_of(spark, vectors)
-    found = nearest_neighbours(build_index(rows.union(rows), k=7, trees=2), rows.where("vec_id % 20 = 0"), leaves=1000)
+    index = build_index(rows.union(rows), k=7, trees=2)
+    found = nearest_neighbours(index, rows.where("vec_id % 20 = 0"), leaves=1000, tile_vectors=8)
     assert_same_rows(rows_of(found), [row for query in range(0, 300, 20) for row in true_neighbours(vectors, query, 7)])
 
 
