@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_BLOCKS_PER_DOUBLING = 64
+
 
 def tally(rows: DataFrame, group: str, value: str) -> DataFrame:
     """How often (``copies``) each non-null ``value`` occurs in each group."""
@@ -17,17 +19,27 @@ def tally(rows: DataFrame, group: str, value: str) -> DataFrame:
     return values.groupBy(group, "value").agg(F.count("*").alias("copies"))
 
 
+def block_of(value: Column, width: float = 256.0) -> Column:
+    """A label that never falls as the value rises, shared only by values within ``width`` and 1% of each other.
+
+    The first bound divides large amounts, and the second small ones such as shares between 0 and 1.
+    """
+    sign = F.signum(value)
+    magnitude = F.floor(F.log2(F.abs(value)) * _BLOCKS_PER_DOUBLING)
+    return F.struct(F.floor(value / width).alias("step"), sign.alias("sign"), (sign * magnitude).alias("scale"))
+
+
 def describe(tallies: DataFrame, group: str, quantiles: Mapping[str, float], block_width: float = 256.0) -> DataFrame:
     """Per group of a ``tally``: value_count, mean, stddev, min_value, the named quantiles and max_value.
 
     Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly. Spark's own
     ``percentile`` holds all of a group's distinct values in one task's memory. Here they are ranked
-    within blocks of ``block_width``, and only the blocks' totals meet. A block of money has at most
-    25,600 distinct values, however many rows there are.
+    within blocks of at most ``block_width``, and only the blocks' totals meet. A block of money has
+    at most 25,600 distinct values, however many rows there are.
     """
     value, copies = F.col("value").cast("double"), F.col("copies")
     # A struct compares null fields as equal, so a null group is joined like any other.
-    in_blocks = tallies.withColumn("block", F.struct(group, F.floor(value / block_width).alias("no")))
+    in_blocks = tallies.withColumn("block", F.struct(group, block_of(value, block_width).alias("no")))
 
     whole_group = Window.partitionBy(F.col("block")[group])
     blocks = (

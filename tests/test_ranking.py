@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.primitives.quantiles import describe, tally
+from tallyhouse.primitives.quantiles import block_of, describe, tally
 from tallyhouse.primitives.ranking import assign_surrogate_keys, assign_unique_keys, equal_count_buckets
 from tests.builders import column, frame
 from tests.comparison import assert_same_rows, largest_partition, rows_of
@@ -69,3 +69,11 @@ def test_quantiles_and_moments_equal_numpy(spark):
 def test_a_single_value_has_no_deviation(spark):
     summary = describe(tally(frame(spark, "g int, x int", [(1, 7)]), "g", "x"), "g", {"p50": 0.5})
     assert rows_of(summary) == [(1, 1, 7.0, None, 7, 7.0, 7)]
+
+
+def test_small_fractions_are_ranked_in_many_blocks(spark):
+    values = np.append(np.random.default_rng(0).uniform(-1, 1, 5000), [0.0, -0.0])
+    rows = frame(spark, "g int, x double", [(1, value) for value in values])
+    assert rows.groupBy(block_of(F.col("x"))).count().agg(F.max("count")).first()[0] < 50
+    quantiles = describe(tally(rows, "g", "x"), "g", {"low": 0.1, "high": 0.7}).first()
+    assert [quantiles.low, quantiles.high] == pytest.approx(np.quantile(values, [0.1, 0.7]))
