@@ -200,13 +200,13 @@ def load_warehouse(
 
     Without ``categories`` the standard ones are used.
     """
-    return load_rows(
-        Warehouse(spark, target),
-        read_customers_csv(spark, customers_path),
-        read_transactions_csv(spark, transactions_path),
-        dimensions.build_dim_category(spark) if categories is None else categories,
-        calendar,
+    customers, transactions = side_by_side(
+        spark,
+        lambda: read_customers_csv(spark, customers_path),
+        lambda: read_transactions_csv(spark, transactions_path),
     )
+    categories = dimensions.build_dim_category(spark) if categories is None else categories
+    return load_rows(Warehouse(spark, target), customers, transactions, categories, calendar)
 
 
 def load_audit(spark: SparkSession, runs: Sequence[Sequence[TableLoad]]) -> DataFrame:

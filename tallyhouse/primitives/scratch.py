@@ -5,6 +5,8 @@ It lies in the folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -16,13 +18,14 @@ from tallyhouse.primitives.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The configured working folder. Only a session on one machine may do without the setting."""
+    """The configured working folder. A session on one machine may do without, and gets one until its process ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
