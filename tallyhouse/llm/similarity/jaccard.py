@@ -46,7 +46,7 @@ def jaccard_components(
     """
     threshold = Threshold.of(similarity)
     members, sets = _members_and_sets(documents, key, text, width, threshold)
-    links = _connecting_links(sets.where(F.size("tokens") > 0), threshold, tile_tokens)
+    links = _connecting_links(sets, threshold, tile_tokens)
     nodes = with_component_ids(_named_nodes(members, sets), links)
     component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     return lookup(members, nodes, "text_key").select(
@@ -94,7 +94,7 @@ def drop_near_duplicates(
     """
     threshold = Threshold.of(similarity)
     members, sets = _members_and_sets(documents, key, text, width, threshold)
-    links = _connecting_links(sets.where(F.size("tokens") > 0), threshold, TILE_TOKENS)
+    links = _connecting_links(sets, threshold, TILE_TOKENS)
 
     def identity(number: Column, digest: Column) -> Column:
         return F.struct(number.isNull().alias("unnamed"), number.alias("number"), digest.alias("digest"))
@@ -137,38 +137,43 @@ def _named_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _connecting_links(sets: DataFrame, threshold: Threshold, tile_tokens: int) -> DataFrame:
     """Pairs of nodes that have the same components as all similar pairs."""
+    sets = sets.where(F.size("tokens") > 0)
+    teams = sets.groupBy("team").agg(F.sum(_weight()).alias("weight")).dropna()
+    crowded = checkpoint(teams.where(F.col("weight") > tile_tokens).select("team"))
+    if crowded.isEmpty():
+        return _spanning(_without_clans(sets), threshold, tile_tokens)
+    sets = checkpoint(_with_clans(sets, crowded, threshold, tile_tokens))
+    within_clans = sets.where("follows").select(F.col("clan").alias("low"), F.col("node").alias("high"))
+    return _spanning(sets, threshold, tile_tokens).unionByName(within_clans)
 
-    def spanning(some: DataFrame) -> DataFrame:
-        tiles = _candidate_tiles(some, threshold, tile_tokens)
-        return in_each_tile(tiles, partial(spanning_links, threshold), "low long, high long")
 
-    crowded = sets.groupBy("team").agg(F.sum(_weight()).alias("weight")).dropna().where(F.col("weight") > tile_tokens)
-    crowded = checkpoint(crowded.select("team"))
-    if crowded.isEmpty():
-        return spanning(_without_clans(sets))
-
-    # The tiles of a team number the square of its size. So a crowded team's sets are first compared with
-    # one leader. Those that match, and those of connected leaders, form a clan that needs no more comparing.
-    in_crowds = lookup(sets, crowded, "team", "inner")
-    typical_first = F.struct(F.col("size") - F.size("tokens") + F.array_position("tokens", F.col("team")), "node")
-    leaders = in_crowds.groupBy("team").agg(F.min_by(F.struct("node", "size", "tokens"), typical_first).alias("leader"))
-    leaders = checkpoint(leaders)
-    alliances = connected_components(spanning(_without_clans(leaders.select("team", "leader.*"))))
-    leaders = checkpoint(
-        leaders.join(alliances, F.col("leader.node") == F.col("node"), "left").select(
-            "team", "leader", F.coalesce("component", "leader.node").alias("alliance")
-        )
-    )
+def _spanning(sets: DataFrame, threshold: Threshold, tile_tokens: int) -> DataFrame:
+    tiles = _candidate_tiles(sets, threshold, tile_tokens)
+    return in_each_tile(tiles, partial(spanning_links, threshold), "low long, high long")
+
+
+def _with_clans(sets: DataFrame, crowded: DataFrame, threshold: Threshold, tile_tokens: int) -> DataFrame:
+    """The sets with their ``clan``, a node that they are known to be connected with, and whether one ``follows``.
+
+    The tiles of a team number the square of its size. So the sets of a crowded team are first compared
+    with its leader, the one with the fewest rare tokens. Those that match follow it. The followers of
+    connected leaders form one clan, within which nothing more has to be compared.
+    """
+    rarer_tokens = F.col("size") - F.size("tokens") + F.array_position("tokens", F.col("team"))
+    leader = F.min_by(F.struct("node", "size", "tokens"), F.struct(rarer_tokens, "node"))
+    leaders = checkpoint(lookup(sets, crowded, "team", "inner").groupBy("team").agg(leader.alias("leader")))
+    among_leaders = _spanning(_without_clans(leaders.select("team", "leader.*")), threshold, tile_tokens)
+    allied = leaders.join(connected_components(among_leaders), F.col("leader.node") == F.col("node"), "left")
+    leaders = checkpoint(allied.select("team", "leader", F.coalesce("component", "leader.node").alias("alliance")))
+
     overlap = F.size(F.array_intersect("tokens", "leader.tokens"))
-    follows = (overlap >= threshold.least_overlap(F.col("size"), F.col("leader.size"))).eqNullSafe(True)
-    sets = checkpoint(
+    return (
         lookup(sets, leaders, "team")
-        .withColumn("follows", follows)
+        .withColumn("follows", overlap >= threshold.least_overlap(F.col("size"), F.col("leader.size")))
+        .fillna(False, "follows")
         .withColumn("clan", F.when(F.col("follows"), F.col("alliance")).otherwise(F.col("node")))
         .drop("leader", "alliance")
     )
-    within_clans = sets.where("follows").select(F.col("clan").alias("low"), F.col("node").alias("high"))
-    return spanning(sets).unionByName(within_clans)
 
 
 def _without_clans(sets: DataFrame) -> DataFrame:
@@ -206,8 +211,8 @@ def _candidate_tiles(sets: DataFrame, threshold: Threshold, tile_tokens: int) ->
         & (F.least("ahead", "most_ahead") >= threshold.least_overlap(size, partner_size))
         & ~F.col("owner").eqNullSafe(F.col("clan"))
     )
-    probes = postings(threshold.probing_prefix(size))
-    visits = checkpoint(probes.join(index, "token").where(may_match).select("bucket", "node", "weight").distinct())
+    matches = lookup(postings(threshold.probing_prefix(size)), checkpoint(index), "token", "inner")
+    visits = checkpoint(matches.where(may_match).select("bucket", "node", "weight").distinct())
     residents = sets.where(F.col("team").isNotNull()).select(F.col("home").alias("bucket"), "node", "weight")
     return tiled(residents, visits, tile_tokens).join(sets.select("node", "size", "tokens", "clan"), "node")
 
