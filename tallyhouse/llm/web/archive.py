@@ -25,7 +25,8 @@ def archive_pages(
     The payload is the html in UTF-8, and empty for null. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest id and then URL is a ``response``; the others
     are ``revisit`` records that refer to it. Null ids come last, a null id or URL leaves its header
-    out, and repeated rows give repeated records. The options are those of ``write_warc``.
+    out, and repeated rows give repeated records. Other columns are ignored, and an empty table gives
+    an empty folder. The options are those of ``write_warc``.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"))

@@ -38,8 +38,9 @@ def extract_main_text(
     if there are no others. A page that is alone on its host, or has no host, loses no line this way.
 
     With ``trust_markup``, marked furniture such as menus, adverts and comments goes in any case, and
-    so does all that lies outside a marked article. That article's paragraphs, headings, lists and
-    tables always stay. Null html gives the empty text.
+    so does all that lies outside a marked main part. The paragraphs, headings, lists and tables of
+    an ``article`` element always stay. Null html gives the empty text. Every row is passed on with its
+    other columns.
     """
     lines = in_runs(lambda: partial(_parsed, trust_markup), text_or_empty(html), "texts array<string>, sure array<int>")
     parsed = boxed(pages, host=url_host(url), path=url_path(url), lines=lines).select(

@@ -10,7 +10,7 @@ from html import unescape
 
 
 class Zone(IntEnum):
-    """Where a line lies: in menus and the like, in unmarked parts, in the article, or in its running text."""
+    """Where a line lies: in menus and the like, in no marked part, in the main part, or in an article's running text."""
 
     FURNITURE = 0
     UNMARKED = 1
@@ -59,7 +59,9 @@ class _Element:
     tag: str
     parent: _Element | None
     is_furniture: bool = False
+    is_header: bool = False
     is_article: bool = False
+    is_prose: bool = False
     is_unseen: bool = False
     is_link: bool = False
     holds_title: bool = False
@@ -101,7 +103,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         if not self._current.is_unseen:
             self._current.characters += len(text.strip())
-            decoded = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
             self._blocks[-1].append((decoded, self._current))
 
     def open(self, tag: str, attributes: str) -> None:
@@ -116,6 +118,7 @@ class _Page:
             self._current,
             is_furniture=tag in _FURNITURE,
             is_article=tag in ("article", "main"),
+            is_prose=tag in _PROSE and self._open_tags["article"] > 0,
             is_unseen=tag in _UNSEEN or self._current.is_unseen,
             is_link=(tag == "a" or self._current.is_link) and tag not in _BLOCKS and not self._open_tags["h1"],
             holds_title=tag == "h1",
@@ -164,7 +167,8 @@ class _Page:
         has_titled_article = any(element.tag == "article" and element.holds_title for element in elements)
         for element in elements:
             zone = element.parent.zone
-            is_furniture = element.is_furniture or (element.tag == "header" and zone == Zone.UNMARKED)
+            is_header = element.tag == "header" or (element.is_header and not element.holds_title)
+            is_furniture = element.is_furniture or (is_header and zone == Zone.UNMARKED)
             element.holds_story &= element.parent.holds_story and zone == Zone.UNMARKED
             is_wrapper = element.holds_story or (element.holds_title and 2 * element.characters > root.characters)
             if is_furniture and not is_wrapper:
@@ -172,7 +176,7 @@ class _Page:
             elif element.is_article and zone == Zone.UNMARKED:
                 is_the_article = not has_titled_article or (element.tag == "article" and element.holds_title)
                 zone = Zone.ARTICLE if is_the_article else zone
-            element.zone = Zone.PROSE if zone == Zone.ARTICLE and element.tag in _PROSE else zone
+            element.zone = Zone.PROSE if zone == Zone.ARTICLE and element.is_prose else zone
 
 
 def _line_of(pieces: list[tuple[str, _Element]]) -> tuple[str, Zone] | None:
@@ -191,7 +195,9 @@ def _read_attributes(element: _Element, attributes: str) -> None:
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "role") or (name == "id" and element.tag not in _PROSE):
             names = " ".join(part for part in value.split() if not _DESCRIPTIVE.search(part))
-            element.is_furniture |= any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(names))
+            words = {word.lower() for word in _WORD.findall(names)}
+            element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
+            element.is_header |= "header" in words and element.tag not in _PROSE
         if (name, value) in (("role", "main"), ("itemprop", "articleBody")):
             element.is_article = True
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):

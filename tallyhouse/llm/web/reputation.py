@@ -71,6 +71,7 @@ def judge_urls(
 
     The longest fitting rule decides. Without one, a page is blocked if even the lower bound of its
     host's rate is above ``max_bad_rate``. A host that ``reputation`` does not list is allowed.
+    A null URL has the empty host and path. Every row is passed on with its other columns, repeated or not.
     """
     rows = boxed(pages, host=url_host(url), path=url_path(url))
     rated = lookup(rows, reputation.select("host", "bad_rate", "bad_rate_low"), "host")

@@ -64,6 +64,7 @@ def test_marked_furniture_goes_and_blocks_are_decoded(spark):
     "html",
     [
         "<form class=sidebar><article class=sponsored><h1>Title</h1>Text</article></form><p>" + "Other words " * 50,
+        "<div class=site-header>Site</div><div class=post-header><h1>Title</h1></div><h2 class=header>Text</h2>",
         "<main><h1>Title</h1><p>Text</main><aside><p>Other</aside>",
         "<article><h1>Title</h1>Text<div id=comments><article><h1>Re</h1>No</article></div></article>",
         "<article><h1>Title</h1>Text</article><aside><article><h1>Teaser</h1></article></aside>",
