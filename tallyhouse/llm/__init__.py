@@ -1,5 +1,9 @@
 """Operators that prepare text, web pages and embeddings for training language models.
 
+All of them read whole texts of any length, and make an empty result of an empty table. Extra columns
+may have any name: an operator either ignores them or passes them on, and where one has the name of a
+result column, the result replaces it. Each operator states what it does with nulls, ties and repeats.
+
 The rest of the library does not depend on this package.
 """
 

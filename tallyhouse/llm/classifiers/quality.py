@@ -81,7 +81,11 @@ def fit_quality(
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
-    """The probability that the whole text is good. A null or empty text is scored as one empty passage."""
+    """The probability that the whole text is good, from all its passages however many.
+
+    It depends on no other row or column, so repeated texts tie. A null or empty text is scored as one
+    empty passage.
+    """
 
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(_read(model, texts)[0].score)

@@ -84,7 +84,11 @@ def fit_toxicity(
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that the whole text is toxic. A null or empty text has no n-gram and scores the intercept."""
+    """The probability that the whole text, however long, is toxic.
+
+    It depends on no other row or column, so repeated texts tie. A null or empty text has no n-gram,
+    and scores the intercept.
+    """
     texts = text_or_empty(text)
     return in_runs(lambda: partial(_scores, _numbering(model.buckets), model), texts, "double", _RUN_BYTES)
 

@@ -42,7 +42,8 @@ def jaccard_components(
     """One row per input row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Rows that share an id are separate documents under one name. A null id names no component, so
-    ``component_id`` is null where a whole component lacks ids.
+    ``component_id`` is null where a whole component lacks ids. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     threshold = Threshold.of(similarity)
     members, sets = _members_and_sets(documents, key, text, width, threshold)

@@ -6,6 +6,7 @@ which are ranked exactly, in double precision and on the original vectors.
 
 Rows with a null id take no part, nor do vectors that are null, zero, or have a null or non-finite
 component. Shorter vectors are padded with zeros. Rows that share an id count as one, at their best score.
+Other columns are ignored, and an empty table has no neighbours.
 """
 
 from __future__ import annotations

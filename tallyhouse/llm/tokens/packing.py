@@ -29,6 +29,7 @@ def pack_pieces(
 
     Pieces of equal length are seated in the order of their keys, and each of several repeated rows
     gets a place of its own. A piece whose length is null or outside 1 to ``capacity`` gets nulls.
+    Other columns are passed on, and no pieces make no sequences.
     """
     usable = F.when(F.col(length).between(1, capacity), F.col(length).cast("int"))
     rows = checkpoint(boxed(pieces, length=usable, keys=F.struct(*keys)))
