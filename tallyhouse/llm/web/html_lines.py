@@ -10,7 +10,7 @@ from html import unescape
 
 
 class Zone(IntEnum):
-    """Where a line lies: in menus and the like, in no marked part, in the main part, or in an article's running text."""
+    """Where a line lies: in menus and the like, in no marked part, in the main part, or in an article's prose."""
 
     FURNITURE = 0
     UNMARKED = 1
