@@ -25,7 +25,7 @@ _FIXED_WIDTH = (T.NumericType, T.DateType, T.BooleanType)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None) -> DataFrame:
-    """Join each row to its match in ``table``, which has at most one row per key.
+    """Join each row to its matches in ``table``, which has one row per key, or very few.
 
     The table is broadcast if the size of its files, or else its measured size, is within
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled and hot keys are salted.
@@ -37,9 +37,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", like:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``lookup`` would broadcast this table."""
+    """Whether ``lookup`` would broadcast this table. One that is not read from files is always measured."""
     limit = _broadcast_limit(table)
-    return limit >= 0 and (_estimated_bytes(table) <= limit or table.agg(_bytes(table)).first()[0] <= limit)
+    if limit < 0:
+        return False
+    has_small_files = _estimated_bytes(table) <= limit and bool(table.inputFiles())
+    return has_small_files or table.agg(_bytes(table)).first()[0] <= limit
 
 
 def has_hot_digest(rows: DataFrame, digest: Column) -> Column:

@@ -115,10 +115,11 @@ def test_streamed_customers_and_transactions_reach_the_reports_once(spark, odd_b
 def test_a_batch_looks_into_few_runs_and_only_its_own_months(spark, tmp_path):
     seen = DistinctRows(Folder(spark, str(tmp_path)), TRANSACTION_FEED.schema)
     for batch_id in range(50):
-        seen.add(feed(spark, delivered(batch_id, txn_date=date(2026, batch_id % 12 + 1, 1))), batch_id)
+        row = delivered(batch_id, txn_date=date(2026, batch_id % 12 + 1, 1))
+        store(tmp_path / f"batch={batch_id}", TRANSACTION_FEED, [row])
         assert len(seen.parts(batch_id)) <= 8
     unneeded = [file for file in tmp_path.glob("_runs/*/*/part-*") if "2026-01-01" not in file.parent.name]
-    for file in [*unneeded, *tmp_path.glob("batch=[1-9]/part-*")]:
+    for file in [*unneeded, *tmp_path.glob("batch=[0-9]/*.parquet")]:
         # The damage is made up for the test: reading these files would fail.
         file.write_bytes(b"not parquet")
     very_late = feed(spark, delivered(0, txn_date="2026-01-01"), delivered(12, txn_date="2026-01-02"))
