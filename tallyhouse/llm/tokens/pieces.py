@@ -33,7 +33,8 @@ def token_pieces(
     pieces = in_runs(
         lambda: partial(_cut, new_encoder(), capacity, end_id), text_or_empty(text), "array<binary>", _RUN_BYTES
     )
-    rows = boxed(documents, pieces=pieces).select("row", F.posexplode("pieces").alias("piece", "ids"))
+    # For an inner explode, Spark would tokenise every text a second time to see that it has pieces.
+    rows = boxed(documents, pieces=pieces).select("row", F.posexplode_outer("pieces").alias("piece", "ids"))
     return unboxed(
         rows,
         piece=F.col("piece"),

@@ -108,6 +108,11 @@ def test_sequences_hold_every_documents_ids_whole_and_in_order(spark, tokenizer_
     assert sum(map(len, sequences.values())) == sum(map(len, rebuilt))
 
 
+def test_a_text_is_tokenised_once(spark, tokenizer_dir, capsys):
+    token_pieces(documents(spark, ["a"]), str(tokenizer_dir / "word_bpe_49k.json"), 8, 0).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_and_unusable_pieces_and_clashing_columns(spark):
     rows = [(1, 0, 5, "a"), (1, 0, 5, "a"), (None, None, 10, "b"), (2, 0, None, "c"), (3, 0, 11, "c"), (4, 0, 0, "c")]
     pieces = frame(spark, "doc_id bigint, piece int, length int, row string", rows)
