@@ -1,7 +1,9 @@
 """Near duplicates among embeddings, found through E8 lattice cells and verified by their cosine.
 
-Equal vectors are collapsed first. Only cell numbers take part in the join, and a vector is sent only
-to the cells in which it meets another. Pairs exist only inside tiles, as matrix products.
+Equal vectors are collapsed first. Only cell numbers take part in the join, and it never lists pairs.
+Each vector resides in one team, that of the earliest vector in any cell it probes, and visits every
+team that has a member in those cells. So a pair is verified once, however many tables bring it
+together, and only inside a tile, as part of a matrix product.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import flat_lists, list_array
+from tallyhouse.llm.arrays import list_array
 from tallyhouse.llm.columns import fingerprint, in_runs
 from tallyhouse.llm.similarity.classes import with_component_ids
 from tallyhouse.llm.similarity.lattice import LatticeTables, design_tables
@@ -61,13 +63,8 @@ def embedding_duplicates(
     largest_group, dimension = groups.agg(F.max("rows"), F.max("dimension")).first()
     tables = design_tables(dimension or 1, largest_group or 0, cosine, recall, probes, seed)
 
-    found = checkpoint(
-        in_each_tile(
-            _candidate_tiles(points, tables, tile_vectors),
-            partial(_verified, cosine, dimension, probes),
-            "node long, links long, partner long",
-        )
-    )
+    tiles, verify = _candidate_tiles(points, tables, tile_vectors), partial(_verified, cosine, dimension)
+    found = checkpoint(in_each_tile(tiles, verify, "node long, links long, partner long"))
     link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = points.drop("group", "vector").join(link_counts, "node", "left")
     nodes = with_component_ids(counted, found.select(F.col("partner").alias("low"), F.col("node").alias("high")))
@@ -80,44 +77,47 @@ def embedding_duplicates(
     )
 
 
-def _candidate_tiles(points: DataFrame, tables: LatticeTables, tile_vectors: int) -> DataFrame:
-    """Each point as a resident of its own cells, and as a visitor of those it probes that have an earlier node."""
-    dimension, per_table = len(tables.directions), 1 + tables.probes
+def _probed_cells(points: DataFrame, tables: LatticeTables) -> DataFrame:
+    """Each ``node`` with every ``cell`` that it probes within its group, and whether that ``is_own``."""
+    dimension = len(tables.directions)
 
     def cells_of(vectors: pa.Array) -> pa.Array:
         cells = tables.cells(unit_rows(as_matrix(vectors, dimension)))
         return list_array(cells.ravel(), np.arange(len(cells) + 1) * cells[0].size)
 
     cells = in_runs(lambda: cells_of, F.col("vector"), "array<long>", _VECTORS_PER_RUN * dimension)
-    hashed = checkpoint(points.select("node", "group", "vector", "copies", cells.alias("cells")))
-    entries = hashed.select("node", "group", F.posexplode("cells").alias("place", "cell")).select(
-        F.xxhash64("group", "cell").alias("bucket"), "node", "place", F.lit(1).alias("weight")
+    hashed = checkpoint(points.select("node", "group", cells.alias("cells")))
+    return hashed.select("node", "group", F.posexplode("cells").alias("place", "cell")).select(
+        "node", F.xxhash64("group", "cell").alias("cell"), (F.col("place") % (1 + tables.probes) == 0).alias("is_own")
+    )
+
+
+def _candidate_tiles(points: DataFrame, tables: LatticeTables, tile_vectors: int) -> DataFrame:
+    """Tiles in which each point meets every earlier one whose own cell it probes, and that one's team."""
+    probed, earliest = _probed_cells(points, tables), F.min("node").alias("earliest")
+    own_cells, comes_later = probed.where("is_own"), F.col("node") > F.col("earliest")
+    occupied = checkpoint(own_cells.groupBy("cell").agg(earliest))
+    hits = checkpoint(lookup(probed.drop("is_own"), occupied, "cell", "inner").where(comes_later))
+
+    teams = hits.groupBy("node").agg(F.min("earliest").alias("team"))
+    hosts = lookup(own_cells, hits.select("cell").distinct(), "cell", "inner").join(teams, "node", "left")
+    hosts = checkpoint(hosts.select("cell", "node", F.coalesce("team", "node").alias("bucket")))
+    visits = lookup(hits.drop("earliest"), hosts.groupBy("cell", "bucket").agg(earliest), "cell", "inner")
+    residents, visitors = (
+        checkpoint(side.select("bucket", "node", F.lit(1).alias("weight")).distinct())
+        for side in (hosts, visits.where(comes_later))
     )
-    residents = entries.where(F.col("place") % per_table == 0)
-    occupied = residents.groupBy("bucket").agg(F.min("node").alias("earliest"))
-    visits = lookup(entries.drop("place"), checkpoint(occupied), "bucket", "inner")
-    visits = checkpoint(visits.where(F.col("earliest") < F.col("node")).drop("earliest"))
-    return tiled(residents, visits, tile_vectors).join(hashed.drop("group"), "node")
+    return tiled(residents, visitors, tile_vectors).join(points.select("node", "vector", "copies"), "node")
 
 
-def _verified(cosine: float, dimension: int, probes: int, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-    """The number of rows that each node newly links with in this tile, and one node that it is connected with.
+def _verified(cosine: float, dimension: int, residents: pa.Table, visitors: pa.Table) -> pa.Table:
+    """The number of rows that each node links with in this tile, and one node that it is connected with.
 
-    A pair counts with its earlier node as the resident, in the first table that brings the two together.
+    A pair counts only with its earlier node as the resident.
     """
     own, other = residents["node"].to_numpy(), visitors["node"].to_numpy()
     own_units, other_units = (unit_rows(as_matrix(side["vector"], dimension)) for side in (residents, visitors))
     linked = (own_units @ other_units.T >= cosine) & (own[:, None] < other)
-
-    earlier = residents["place"][0].as_py()
-    homes = flat_lists(residents["cells"])[0].reshape(len(own), -1)
-    probed = flat_lists(visitors["cells"])[0].reshape(len(other), -1)
-    for place in range(0, earlier, 1 + probes):
-        if not linked.any():
-            break
-        distinct, home_no = np.unique(homes[:, place], return_inverse=True)
-        linked &= ~(distinct[:, None, None] == probed[:, place : place + 1 + probes]).any(axis=2)[home_no]
-
     nodes = np.concatenate([own, other])
     links = np.concatenate([linked @ visitors["copies"].to_numpy(), residents["copies"].to_numpy() @ linked])
     partners = _earliest_connected(linked, own, other)
