@@ -1,7 +1,7 @@
 """The sets of word shingles of a corpus, each in one global order that puts rare shingles first.
 
-Shingles are counted over all distinct texts, in bulk. The texts are dealt into chunks of a few megabytes.
-Each chunk sends every counting range one packed array of the shingles that it has in that
+Shingles are counted over all distinct texts, in bulk. The texts are dealt into chunks of a few
+megabytes. Each chunk sends every counting range one packed array of the shingles that it has in that
 range, and gets back a byte for each: its level, which grows with the number of texts that hold it.
 So a shingle that is in every text costs one entry per chunk, and no group is hot.
 
