@@ -23,8 +23,6 @@ cloudpickle.register_pickle_by_value(topics)
 # Indexed by channel number.
 _CHANNELS = ("other channels", *labels.CHANNELS)
 
-# A matrix of counts covers this many customers, and only the habits that they have.
-_CUSTOMERS_AT_ONCE = 256
 _HABITS_IN_NAME = 3
 
 
@@ -51,7 +49,8 @@ def spending_personas(
 
     @F.pandas_udf("array<double>")
     def mix(habits: pd.Series, debits: pd.Series) -> pd.Series:
-        return pd.Series([row for counts in _count_matrices(habits, debits) for row in topics.mixes(*counts, usage)])
+        matrices = topics.count_matrices(habits, debits)
+        return pd.Series([row for used, counts in matrices for row in topics.mixes(used, counts, usage)])
 
     return (
         customers.select("customer_id", "segment", mix("habits", "debits").alias("shares"))
@@ -81,17 +80,11 @@ def _habit_counts(fact: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _count_matrices(habits: pd.Series, debits: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for first in range(0, len(habits), _CUSTOMERS_AT_ONCE):
-        some = slice(first, first + _CUSTOMERS_AT_ONCE)
-        yield topics.count_matrix(habits.iloc[some], debits.iloc[some])
-
-
 def _co_occurrence(customers: DataFrame, width: int) -> np.ndarray:
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((width, topics.GROUPS))
         for batch in batches:
-            for used, counts in _count_matrices(batch["habits"], batch["debits"]):
+            for used, counts in topics.count_matrices(batch["habits"], batch["debits"]):
                 total[used] += topics.co_occurrence(used, counts)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "weight": total.ravel()[cells]})

@@ -9,7 +9,8 @@ tells the topics apart, and it keeps the matrix linear in the number of habits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 
@@ -17,6 +18,7 @@ GROUPS = 128
 
 # The Dirichlet concentration. At 0 every customer would have a single topic.
 _MIXING = 1.0
+_CUSTOMERS_AT_ONCE = 256
 _RESTARTS = 6
 _FIT_STEPS = 1000
 _REFINING_STEPS = 100
@@ -24,12 +26,17 @@ _MIX_STEPS = 40
 _TINY = 1e-12
 
 
-def count_matrix(habits: Sequence[np.ndarray], debits: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The habits that some customers have, and a row of their counts per customer."""
-    used, columns = np.unique(np.concatenate(list(habits)).astype(int), return_inverse=True)
-    counts = np.zeros((len(habits), len(used)))
-    counts[np.repeat(np.arange(len(habits)), [len(own) for own in habits]), columns] = np.concatenate(list(debits))
-    return used, counts
+def count_matrices(
+    habits: Iterable[np.ndarray], debits: Iterable[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few customers at a time: the habits that any of them has, and a row of those habits' counts for each."""
+    for customers in batched(zip(habits, debits), _CUSTOMERS_AT_ONCE):
+        their_habits, their_debits = zip(*customers)
+        used, columns = np.unique(np.concatenate(their_habits).astype(int), return_inverse=True)
+        rows = np.repeat(np.arange(len(customers)), [len(own) for own in their_habits])
+        counts = np.zeros((len(customers), len(used)))
+        counts[rows, columns] = np.concatenate(their_debits)
+        yield used, counts
 
 
 def co_occurrence(used: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,16 @@ from tests.odd_bank import write_empty_bank, write_odd_bank
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session(cores=4, memory="4g", settings={"spark.stage.maxConsecutiveAttempts": "50"})
+def spark(tmp_path_factory):
+    # Started from elsewhere, Python workers cannot import the library, just as on a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        return local_session(cores=4, memory="4g", settings={"spark.stage.maxConsecutiveAttempts": "50"})
 
 
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / name)
 
 
 @pytest.fixture(scope="session")
