@@ -26,16 +26,13 @@ from tallyhouse.primitives.folders import text_files
 from tallyhouse.primitives.frames import union_all
 from tallyhouse.primitives.ranking import assign_surrogate_keys
 from tallyhouse.schema import CUSTOMER_FILE, LINE_NO, TEXT, TRANSACTION_FILE, Field
-from tallyhouse.sources.csv_records import csv_records
+from tallyhouse.sources.csv_records import csv_records, fields_of
 
 Paths = str | Sequence[str]
 
 # About 100 MB of transactions.
 ROWS_PER_FILE = 2_000_000
 
-# RFC 4180: a quote within a quoted field is doubled, and a backslash is an ordinary character.
-_DIALECT = {"quote": '"', "escape": '"'}
-
 _MALFORMED = "malformed_line"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -62,9 +59,8 @@ def read_transactions_csv(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files that keep all text as it is and are small enough to be read in parallel."""
-    rows.write.options(
-        **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=rows_per_file
-    ).csv(path, header=True)
+    unchanged = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(**unchanged, header=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def _listed(paths: Paths) -> list[str]:
@@ -88,13 +84,11 @@ def _read_text(spark: SparkSession, path: str, needed: Sequence[str]) -> Iterato
         absent = [name for name in needed if headings.count(name) != 1]
         if absent:
             raise ValueError(f"the header of {patterns[0]} must name each of these columns once: {', '.join(absent)}")
-        wanted = [name for name in headings if name in (*needed, LINE_NO.name)]
-        names = [name if name in wanted else f"_unused_{no}" for no, name in enumerate(headings)]
-        schema = ", ".join(f"{name} string" for name in [*names, _MALFORMED])
-        fields = F.from_csv("record", schema, {**_DIALECT, "columnNameOfCorruptRecord": _MALFORMED})
-        records = csv_records(spark, [path] if len(by_header) == 1 else patterns).where(F.col("record") != header)
-        parsed = records.select(fields.alias("fields"), "place")
-        yield parsed.select(*[f"fields.{name}" for name in [*wanted, _MALFORMED]], "place")
+        names, record = (*needed, LINE_NO.name), F.col("record")
+        wanted = [F.get("fields", no).alias(name) for no, name in enumerate(headings) if name in names]
+        records = csv_records(spark, [path] if len(by_header) == 1 else patterns).where(record != header)
+        malformed = F.when(F.size("fields") != len(headings), record)
+        yield records.withColumn("fields", fields_of(record)).select(*wanted, malformed.alias(_MALFORMED), "place")
 
 
 def _with_place(text: DataFrame, path_no: int) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Where the records of CSV files begin and end.
+"""Where the records of CSV files, and their fields, begin and end.
 
 One rule holds for every file, whatever its size: a record ends at an LF, CRLF or CR that is not inside a
-quoted field. A quote opens a field only at that field's start. Blank records are skipped.
+quoted field. A quote opens a field only at that field's start, and inside one it is doubled (RFC 4180).
+A backslash is an ordinary character. Blank records are skipped.
 
 Files are always split among tasks at line feeds. Whether a line ends inside quotes depends only on the
 line and on whether it began there. These small functions compose, first over the lines of a block and
@@ -49,6 +50,17 @@ def csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def fields_of(record: Column) -> Column:
+    """The texts of a record's fields. Unlike ``from_csv``, it reserves no character and carries nothing over."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(record, ","))
+
+
 def _ends_open(text: Column) -> Column:
     return text.contains('"') & text.rlike(_ENDS_OPEN)
 

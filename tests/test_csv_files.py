@@ -52,7 +52,7 @@ def test_how_text_is_read(spark, settings, data_type, readings, ansi):
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     texts = ["a\r\nb", "\r", "\n", " x ", '"', '""', '\\"', "a\\", ",", '",",']
-    texts += ["#x", "a\0b", "\N{BOM}x", "𠮷é", "x" * 9000]
+    texts += ["#x", "a\0b", "\N{BOM}x", "𠮷é", "a\uffffb", "a\u2028", "x" * 9000]
     rows = table(spark, TRANSACTION_FILE, [{"category": text, "channel": text} for text in [*texts, None]])
     write_csv(rows.select("category", *rows.drop("category").columns), str(tmp_path / "csv"), rows_per_file=2)
     read = read_transactions_csv(spark, str(tmp_path / "csv"))
