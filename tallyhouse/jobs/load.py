@@ -2,12 +2,14 @@
 
 A first load and a later one are the same job: whatever is acceptable and not yet stored is added,
 and whatever is not acceptable is quarantined with a reason. Stored rows never change, so running a
-load again adds nothing, and running it again after a stop completes it.
+load again adds nothing, and running it again after a stop completes it. The table ``loads`` records
+the keys that each load issued, under a name by which it can be undone.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -29,6 +31,7 @@ from tallyhouse.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
     FACT_TRANSACTION,
+    LOADS,
     REJECTED_CUSTOMERS,
     REJECTED_TRANSACTIONS,
     STAR_SCHEMA,
@@ -113,14 +116,15 @@ class Load:
 
     def commit(self, name: str | None = None) -> None:
         """Check the staged rows against the schema's rules and, only if none is broken, make them visible."""
-        self._validate()
+        side_by_side(self._warehouse.spark, self._validate, lambda: self._record(name))
         self._change.commit(name)
 
-    def publish(self) -> list[TableLoad]:
+    def publish(self, name: str | None = None) -> list[TableLoad]:
         """``commit``, with a report. The stored rows are counted afterwards, from the published tables."""
-        _, offered, refused, staged = side_by_side(
+        *_, offered, refused, staged = side_by_side(
             self._warehouse.spark,
             self._validate,
+            lambda: self._record(name),
             lambda: row_counts(self._offered),
             lambda: row_counts(self._refused),
             lambda: row_counts(self._staged),
@@ -149,6 +153,17 @@ class Load:
             return rows
         return absent_from(rows, self._warehouse.fact, "transaction_id")
 
+    def _record(self, name: str | None) -> None:
+        """Stage this load's line in ``loads``. A load without a name gets one, unless it adds no transaction."""
+        if FACT_TRANSACTION in self._staged:
+            line = self._staged[FACT_TRANSACTION].agg(
+                F.lit(name or f"load-{uuid.uuid4().hex}").alias("load_name"),
+                F.min("transaction_key").alias("first_key"),
+                F.max("transaction_key").alias("last_key"),
+                F.count("*").alias("transactions"),
+            )
+            self._change.append(entry_name(LOADS), line if name else line.where(F.col("transactions") > 0))
+
     def _validate(self) -> None:
         enforce_constraints(
             {table.name: rows for table, rows in self._staged.items()},
@@ -174,6 +189,7 @@ def load_rows(
     transactions: DataFrame | None = None,
     categories: DataFrame | None = None,
     calendar: Calendar = CALENDAR,
+    name: str | None = None,
 ) -> list[TableLoad]:
     """Load typed categories, customer lines and transactions, or any of the three, as one batch."""
     with loading(warehouse, calendar) as load:
@@ -185,7 +201,7 @@ def load_rows(
         side_by_side(warehouse.spark, *[step for needed_for, step in steps if needed_for is not None])
         if transactions is not None:
             load.add_transactions(transactions)
-        return load.publish()
+        return load.publish(name)
 
 
 def load_warehouse(
@@ -195,6 +211,7 @@ def load_warehouse(
     target: str,
     categories: DataFrame | None = None,
     calendar: Calendar = CALENDAR,
+    name: str | None = None,
 ) -> list[TableLoad]:
     """Load headed CSV files into the warehouse at ``target``, creating it if need be.
 
@@ -206,7 +223,7 @@ def load_warehouse(
         lambda: read_transactions_csv(spark, transactions_path),
     )
     categories = dimensions.build_dim_category(spark) if categories is None else categories
-    return load_rows(Warehouse(spark, target), customers, transactions, categories, calendar)
+    return load_rows(Warehouse(spark, target), customers, transactions, categories, calendar, name)
 
 
 def load_audit(spark: SparkSession, runs: Sequence[Sequence[TableLoad]]) -> DataFrame:

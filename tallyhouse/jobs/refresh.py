@@ -1,4 +1,4 @@
-"""Keeping stored summaries current as loads add to the fact table and repairs take copies out of it.
+"""Keeping stored summaries current as loads add to the fact table and repairs remove or correct its rows.
 
 Every load keys its rows above all keys issued before, and every repair takes a key of its own. A
 summary's version is the highest key that it has taken in. So a refresh reads only what happened above
@@ -11,16 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.activity import customer_activity, merge_summaries
+from tallyhouse.operators.corrections import touched_days
 from tallyhouse.operators.filters import months_of, within_months
 from tallyhouse.operators.trends import monthly_trends
 from tallyhouse.primitives.folders import Folder
-from tallyhouse.schema import FACT_TRANSACTION, REMOVED_COPIES
+from tallyhouse.primitives.joins import possible_matches
+from tallyhouse.primitives.scratch import checkpoint
+from tallyhouse.schema import CORRECTIONS, FACT_TRANSACTION, REMOVED_COPIES, UNDONE_TRANSACTIONS
 from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def refresh_customer_activity(warehouse: Warehouse, path: str) -> DataFrame:
-    """Write or update the per-customer activity summary at ``path``, and return it."""
+    """Write or update the per-customer activity summary at ``path``, and return it.
+
+    New rows and removed copies are merged in. A first or last date cannot be taken back, so the customers
+    with an undone or corrected row are summarised afresh.
+    """
     summary = VersionedTable(Folder(warehouse.spark, path))
     taken, highest = summary.version(), _highest_key(warehouse)
     if taken is None:
@@ -28,16 +35,22 @@ def refresh_customer_activity(warehouse: Warehouse, path: str) -> DataFrame:
     if highest <= taken:
         return summary.read()
     added, removed = map(customer_activity, _changes_since(warehouse, taken))
-    # A removed row has a twin that stays, so it changes no first or last date.
+    # A removed copy has a twin that stays, so it changes no first or last date.
     taken_back = removed.withColumns({name: -F.col(name) for name in ("total_transactions", "total_spend")})
-    return summary.merge(added.unionByName(taken_back), highest, merge_summaries)
+    merged = merge_summaries(added.unionByName(taken_back).unionByName(summary.read()))
+    altered = _altered_since(warehouse, taken)
+    if not altered.isEmpty():
+        stale = checkpoint(altered.select("customer_key").distinct())
+        afresh = customer_activity(possible_matches(warehouse.fact, stale, "customer_key")).join(stale, "customer_key")
+        merged = merged.join(stale, "customer_key", "left_anti").unionByName(afresh)
+    return summary.write(merged, highest)
 
 
 def refresh_monthly_trends(warehouse: Warehouse, path: str) -> DataFrame:
     """Write or update the monthly report at ``path``, and return it.
 
-    Distinct customers cannot be added up, so each month with a new, late or removed row is computed
-    again and marked ``restated``. The other months are neither read nor changed.
+    Distinct customers cannot be added up, so each month with a new, late, corrected or removed row is
+    computed again and marked ``restated``. The other months are neither read nor changed.
     """
     report = VersionedTable(Folder(warehouse.spark, path))
     taken, highest = report.version(), _highest_key(warehouse)
@@ -45,7 +58,8 @@ def refresh_monthly_trends(warehouse: Warehouse, path: str) -> DataFrame:
         report.write(monthly_trends(warehouse.fact).withColumn("restated", F.lit(False)), highest)
     elif highest > taken:
         added, removed = _changes_since(warehouse, taken)
-        months = months_of(added.unionByName(removed))
+        altered = _altered_since(warehouse, taken)
+        months = months_of(added.unionByName(removed).select(*altered.columns).unionByName(altered))
         kept = report.read().where(~F.col("month").isin(months)).withColumn("restated", F.lit(False))
         restated = monthly_trends(within_months(warehouse.fact, months)).withColumn("restated", F.lit(True))
         report.write(kept.unionByName(restated), highest)
@@ -60,7 +74,14 @@ def _highest_key(warehouse: Warehouse) -> int:
 
 
 def _changes_since(warehouse: Warehouse, key: int) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that came after the key, and the earlier rows that have been removed after it."""
+    """The stored rows that came after the key, and the earlier copies that have been removed after it."""
     is_new = F.col("transaction_key") > key
     removed = warehouse.read_or_empty(REMOVED_COPIES).where(~is_new & (F.col("repair_key") > key))
     return warehouse.fact.where(is_new).select(*FACT_TRANSACTION.columns), removed.select(*FACT_TRANSACTION.columns)
+
+
+def _altered_since(warehouse: Warehouse, key: int) -> DataFrame:
+    """The customers and days of the rows up to the key that have been undone or corrected after it."""
+    is_news = (F.col("transaction_key") <= key) & (F.col("repair_key") > key)
+    undone = warehouse.read_or_empty(UNDONE_TRANSACTIONS).where(is_news).select("customer_key", "txn_date")
+    return undone.unionByName(touched_days(warehouse.read_or_empty(CORRECTIONS).where(is_news)))

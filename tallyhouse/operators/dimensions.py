@@ -116,6 +116,11 @@ def insert_if_absent(
     return firsts.join(existing.select(*keys), list(keys), "left_anti").select(*incoming.columns)
 
 
+def one_per_customer(dim_customer: DataFrame) -> DataFrame:
+    """The dimension with one row per ``customer_id``. If an id was stored twice, its lowest key counts."""
+    return first_per_key(dim_customer, ["customer_id"], ["customer_key"])
+
+
 def new_categories(dim_category: DataFrame, offered: DataFrame) -> DataFrame:
     """Dimension rows for the offered categories whose names are not stored yet.
 
@@ -169,7 +174,7 @@ def customer_history(dim_customer: DataFrame, lines: DataFrame) -> DataFrame:
     # The window holds at most one row per delivery.
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("delivered_on"))
     return (
-        delivered.unionByName(dim_customer.drop("customer_key"), allowMissingColumns=True)
+        delivered.unionByName(one_per_customer(dim_customer).drop("customer_key"), allowMissingColumns=True)
         .select("customer_id", "delivered_on", F.struct(*_CUSTOMER_ATTRIBUTES).alias("version"))
         .withColumn("is_repeat", F.col("version").eqNullSafe(F.lag("version").over(in_order)))
         .where(~F.col("is_repeat"))

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.jobs import deliveries, maintenance, refresh
 from tallyhouse.jobs.load import load_rows
-from tallyhouse.operators import constraints, facts, feeds
-from tallyhouse.operators.dimensions import build_dim_date
+from tallyhouse.operators import constraints, facts, feeds, history
+from tallyhouse.operators.dimensions import build_dim_date, customer_history
 from tallyhouse.primitives import ranking
+from tallyhouse.primitives.concurrency import side_by_side
+from tallyhouse.primitives.frames import union_all
 from tallyhouse.primitives.joins import lookup
+from tallyhouse.primitives.scratch import checkpoint
 from tallyhouse.schema import (
+    CORRECTIONS,
     CUSTOMER_FEED,
     DIM_CATEGORY,
     DIM_CUSTOMER,
@@ -119,3 +124,69 @@ def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_monthly_trends(warehouse, report)
     load_rows(warehouse, transactions=warehouse.read(TRANSACTION_FEED))
     return refresh.refresh_monthly_trends(warehouse, report)
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions that redeliveries change: recorded old values beside the corrected table's new ones."""
+    warehouse = Warehouse(spark, data_dir).working_copy()
+    maintenance.apply_corrections(warehouse, warehouse.read(TRANSACTION_FEED))
+    record = warehouse.read(CORRECTIONS).drop("transaction_id", "customer_key", "new_txn_date", "new_amount")
+    now = warehouse.fact.withColumnsRenamed({"txn_date": "new_txn_date", "amount": "new_amount"})
+    return lookup(now, record, "transaction_key", "inner").select(
+        "transaction_key", "transaction_id", "customer_id",
+        "old_txn_date", "new_txn_date", "old_amount", "new_amount", "date_key", "delivered_on",
+    )
+
+
+def point_in_time_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored and delivered transaction with its customer's segment, score and loan status on that day."""
+    warehouse = Warehouse(spark, data_dir)
+    feed, customers = warehouse.read(TRANSACTION_FEED), warehouse.customers
+    versions = customer_history(customers, warehouse.read(CUSTOMER_FEED))
+    return history.point_in_time_transactions(warehouse.fact, feed, customers, versions)
+
+
+def repair_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored summaries, by month, after each stage of a recovery: load, undo, remove copies, load again."""
+    warehouse = Warehouse(spark, data_dir).working_copy()
+    feed = warehouse.read(TRANSACTION_FEED)
+    stages = [
+        lambda: load_rows(warehouse, transactions=feed, name="first attempt"),
+        lambda: maintenance.undo_load(warehouse, "first attempt"),
+        lambda: maintenance.dedupe_fact(warehouse),
+        lambda: load_rows(warehouse, transactions=feed, name="second attempt"),
+    ]
+    _refreshed_summaries(warehouse)
+    figures = []
+    for stage_no, stage in enumerate(stages, 1):
+        first_new_key = warehouse.next_transaction_key()
+        stage()
+        figures.append(_monthly_figures(warehouse, first_new_key).select(F.lit(stage_no).alias("stage_no"), "*"))
+    return union_all(figures)
+
+
+def _refreshed_summaries(warehouse: Warehouse) -> list[DataFrame]:
+    return side_by_side(
+        warehouse.spark,
+        lambda: refresh.refresh_monthly_trends(warehouse, (warehouse.root / "monthly_trends").path),
+        lambda: refresh.refresh_customer_activity(warehouse, (warehouse.root / "customer_activity").path),
+    )
+
+
+def _monthly_figures(warehouse: Warehouse, first_new_key: int) -> DataFrame:
+    """The refreshed summaries and the range of new keys per month, read before the next change moves their files."""
+    trends, activity = _refreshed_summaries(warehouse)
+    last_seen = activity.groupBy(month_of("last_txn_date").alias("month")).agg(
+        F.count("*").alias("last_seen_customers"), F.sum("total_transactions").alias("last_seen_transactions")
+    )
+    new_keys = (
+        warehouse.fact.where(F.col("transaction_key") >= first_new_key)
+        .groupBy(month_of("txn_date").alias("month"))
+        .agg(F.min("transaction_key").alias("first_new_key"), F.max("transaction_key").alias("last_new_key"))
+    )
+    return checkpoint(
+        trends.select("month", "total_transactions", "active_customers", "total_spend")
+        .join(last_seen, "month", "left")
+        .fillna(0, subset=["last_seen_customers", "last_seen_transactions"])
+        .join(new_keys, "month", "left")
+    )

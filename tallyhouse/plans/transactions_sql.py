@@ -1,7 +1,7 @@
 """The results of the transaction plans, in DuckDB SQL."""
 
 from tallyhouse.plans.common_sql import DATE_KEY, IN_CALENDAR, MONTH, TRANSACTION_FITS, percent
-from tallyhouse.plans.dimensions_sql import BUILD_DIM_DATE, INSERT_NEW_CUSTOMERS
+from tallyhouse.plans.dimensions_sql import BUILD_DIM_DATE, CUSTOMER_HISTORY, INSERT_NEW_CUSTOMERS
 from tallyhouse.plans.lifecycle_sql import activity_of
 from tallyhouse.plans.spending_sql import trends_of
 
@@ -160,3 +160,46 @@ REFRESH_CUSTOMER_ACTIVITY = activity_of(_STORED_AND_NEW)
 
 REFRESH_MONTHLY_TRENDS = f"""
 SELECT *, month IN (SELECT {MONTH} FROM ({NEW_TRANSACTIONS})) AS restated FROM ({trends_of(_STORED_AND_NEW)})"""
+
+APPLY_CORRECTIONS = f"""
+WITH latest AS (
+    SELECT *, {DATE_KEY} AS date_key FROM transaction_feed
+    WHERE amount IS NOT NULL AND delivered_on IS NOT NULL AND {IN_CALENDAR}
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id, customer_id ORDER BY delivered_on DESC, txn_date DESC, amount
+    ) = 1
+)
+SELECT transaction_key, transaction_id, customer_id, f.txn_date AS old_txn_date, latest.txn_date AS new_txn_date,
+       f.amount AS old_amount, latest.amount AS new_amount, latest.date_key, delivered_on
+FROM fact_transaction f JOIN dim_customer USING (customer_key) JOIN latest USING (transaction_id, customer_id)
+WHERE f.txn_date <> latest.txn_date OR f.amount <> latest.amount"""
+
+POINT_IN_TIME_TRANSACTIONS = f"""
+WITH history AS ({CUSTOMER_HISTORY}), transactions AS (
+    SELECT 'stored' AS source, transaction_id, customer_id, txn_date, amount
+    FROM fact_transaction LEFT JOIN dim_customer USING (customer_key)
+    UNION ALL SELECT 'feed', transaction_id, customer_id, txn_date, amount FROM transaction_feed
+)
+SELECT t.*, v.version_no, v.segment, v.credit_score, v.has_active_loan, latest.segment AS current_segment
+FROM transactions t
+LEFT JOIN history v ON v.customer_id = t.customer_id
+    AND coalesce(v.valid_from, DATE '-infinity') <= txn_date AND txn_date < coalesce(v.valid_until, DATE 'infinity')
+LEFT JOIN (FROM history WHERE valid_until IS NULL) latest ON latest.customer_id = t.customer_id"""
+
+_REPAIRED = f"SELECT * FROM fact_transaction ANTI JOIN ({DEDUPE_FACT}) USING (transaction_key)"
+
+# Fresh summaries after each stage of a recovery, without the new keys, which a load is free to choose.
+SUMMARIES_THROUGH_RECOVERY = " UNION ALL ".join(
+    f"""
+    SELECT {stage_no} AS stage_no, month, total_transactions, active_customers, total_spend,
+           coalesce(customers, 0) AS last_seen_customers, coalesce(transactions, 0)::BIGINT AS last_seen_transactions
+    FROM ({trends_of(fact)}) LEFT JOIN (
+        SELECT date_trunc('month', last_txn_date)::DATE AS month, count(*) AS customers,
+               sum(total_transactions) AS transactions
+        FROM ({activity_of(fact)}) GROUP BY ALL
+    ) USING (month)"""
+    for stage_no, fact in enumerate(
+        [_STORED_AND_NEW, "fact_transaction", f"({_REPAIRED})", f"({_REPAIRED} UNION ALL BY NAME {NEW_TRANSACTIONS})"],
+        start=1,
+    )
+)

@@ -51,6 +51,12 @@ class Folder:
         file_system.mkdirs(location)
         return self
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path, which must not exist yet, a small file."""
+        file_system, location = self._open()
+        with closing(file_system.create(location, False)) as file:
+            file.write(content)
+
     def children(self) -> list[Folder]:
         """What the folder holds, by name, without the entries that Spark treats as hidden."""
         file_system, location = self._open()

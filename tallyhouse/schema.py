@@ -218,6 +218,24 @@ _QUARANTINE_FIELDS = (Field("reason", TEXT), Field("unread_text", TEXT), Field("
 REJECTED_CUSTOMERS = Table("rejected_customers", (*CUSTOMER_FEED.fields, *_QUARANTINE_FIELDS))
 REJECTED_TRANSACTIONS = Table("rejected_transactions", (*TRANSACTION_FEED.fields, *_QUARANTINE_FIELDS))
 
-# A removed copy names the row that stays, and the key that its repair took from the fact table's sequence.
-_REPAIR_FIELDS = (Field("kept_key", BIGINT), Field("repair_key", BIGINT))
-REMOVED_COPIES = Table("removed_copies", (*FACT_TRANSACTION.fields, *_REPAIR_FIELDS))
+# The range of transaction keys that each load issued. No other row has a key within it.
+_LOAD_NAME = Field("load_name", TEXT)
+LOADS = Table("loads", (_LOAD_NAME, *[Field(name, BIGINT) for name in ("first_key", "last_key", "transactions")]))
+
+# Every repair records the rows that it touched, under a key that it takes from the fact table's sequence.
+_REPAIR_KEY = Field("repair_key", BIGINT)
+REMOVED_COPIES = Table("removed_copies", (*FACT_TRANSACTION.fields, Field("kept_key", BIGINT), _REPAIR_KEY))
+UNDONE_TRANSACTIONS = Table("undone_transactions", (*FACT_TRANSACTION.fields, _LOAD_NAME, _REPAIR_KEY))
+CORRECTIONS = Table(
+    "corrections",
+    (
+        *[Field(name, BIGINT) for name in ("transaction_key", "transaction_id", "customer_key", "customer_id")],
+        Field("old_txn_date", DATE),
+        Field("new_txn_date", DATE),
+        Field("old_amount", MONEY),
+        Field("new_amount", MONEY),
+        _DELIVERED_ON,
+        _REPAIR_KEY,
+    ),
+)
+REPAIR_RECORDS = (REMOVED_COPIES, UNDONE_TRANSACTIONS, CORRECTIONS)

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.schema import MONTH_PARTITION
-from tallyhouse.sources.tables import is_unpartitioned, write_once
+from tallyhouse.sources.tables import SCHEMA_FILE, is_unpartitioned, write_empty_file, write_once
 
 _STAGED, _COMMITTED, _PUBLISHED = "_changes/staged", "_changes/committed", "_changes/published"
 _PARALLEL_MOVES = 16
@@ -70,9 +71,14 @@ class Change:
         """Stage the whole new content of a table. The returned rows can be read until the commit."""
         return self._stage("replace", entry, rows)
 
-    def replace_months(self, entry: str, rows: DataFrame) -> DataFrame:
-        """Stage the whole new content of some months of a table stored by month. Other months stay as they are."""
-        return self._stage("restate", entry, rows)
+    def replace_months(self, entry: str, rows: DataFrame, months: Sequence[date]) -> DataFrame:
+        """Stage the whole new content of some months of a table stored by month, which may be no rows at all."""
+        staged = self._stage("restate", entry, rows)
+        for month in months:
+            folder = self._steps[entry] / f"{MONTH_PARTITION}={month}"
+            if not folder.exists():
+                write_empty_file(rows.schema, folder / "part-empty.parquet")
+        return staged
 
     def commit(self, name: str | None = None) -> None:
         """Make the change final. Under a ``name``, ``was_committed`` can tell a later run that it was."""
@@ -90,6 +96,8 @@ class Change:
             raise ValueError(f"{entry} is already part of this change")
         step = self._folder / f"{next(self._step_numbers):03d}-{action}-{entry}"
         staged = write_once(rows, step)
+        if MONTH_PARTITION in rows.columns:
+            write_empty_file(rows.schema, step / SCHEMA_FILE)
         self._steps[entry] = step
         return staged
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.schema import MONTH_PARTITION, Table
 
+# Parquet's name for a file with a table's schema alone. A reader that finds it opens no data file to learn the columns.
+SCHEMA_FILE = "_common_metadata"
+
 
 def entry_name(table: Table | str) -> str:
     """What a table's file or folder is called within a folder of tables."""
@@ -74,6 +81,13 @@ def write_once(rows: DataFrame, target: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
+def write_empty_file(schema: StructType, file: Folder) -> None:
+    """Write a Parquet file without rows. The month is left out, as it is only ever the name of a folder."""
+    columns, content = StructType([field for field in schema if field.name != MONTH_PARTITION]), io.BytesIO()
+    pq.write_metadata(to_arrow_schema(columns), content)
+    file.write_bytes(content.getvalue())
+
+
 def cluster_by_date(fact: DataFrame) -> DataFrame:
     """Arrange transactions in even ranges of date and amount, and add their month.
 
@@ -95,4 +109,7 @@ def write_fact_clustered(fact: DataFrame, path: str) -> DataFrame:
     There is one folder per month, and each file is in order of date, then amount, which keeps the
     ranges in Parquet's row-group and page statistics narrow.
     """
-    return write_table(cluster_by_date(fact), Folder(fact.sparkSession, path))
+    target = Folder(fact.sparkSession, path)
+    written = write_table(cluster_by_date(fact), target)
+    write_empty_file(fact.schema, target / SCHEMA_FILE)
+    return written

@@ -15,7 +15,7 @@ from tallyhouse.schema import (
     DIM_CUSTOMER,
     FACT_TRANSACTION,
     MONTH_PARTITION,
-    REMOVED_COPIES,
+    REPAIR_RECORDS,
     STAR_SCHEMA,
     Table,
 )
@@ -70,7 +70,7 @@ class Warehouse:
         """
         if not self.has(FACT_TRANSACTION):
             return 1
-        floors = [next_key(self.read(REMOVED_COPIES), "repair_key")] if self.has(REMOVED_COPIES) else []
+        floors = [next_key(self.read(record), "repair_key") for record in REPAIR_RECORDS if self.has(record)]
         newest = self._holders(FACT_TRANSACTION)[-1] / entry_name(FACT_TRANSACTION)
         if not is_unpartitioned(newest):
             latest_month = [month.path for month in newest.children()[-1:]]

@@ -11,6 +11,7 @@ from tests.mishaps import losing_shuffle_output
 
 # The plans that fetch a count, bound or model before they build their result, or that add rows of their own.
 SENSITIVE_TO_EMPTINESS = [
+    "apply_corrections",
     "approx_numeric_summary",
     "approx_rfm_scores",
     "assign_surrogate_keys",
@@ -33,6 +34,15 @@ SENSITIVE_TO_EMPTINESS = [
     "write_fact_clustered",
 ]
 
+SENSITIVE_TO_JOIN_METHOD = [
+    "apply_corrections",
+    "dedupe_fact",
+    "load_deliveries_atomic",
+    "point_in_time_transactions",
+    "reconcile_feed",
+    "rfm_segments",
+]
+
 
 @pytest.fixture(scope="module", params=["sample_bank", "odd_bank"])
 def comparisons(spark, request) -> dict[str, Future]:
@@ -61,7 +71,7 @@ def test_plan_takes_empty_tables(spark, empty_bank, name):
         assert len(result.collect()) == {"approx_numeric_summary": 30, "category_spend_forecast": 60}.get(name, 0)
 
 
-@pytest.mark.parametrize("name", ["rfm_segments", "dedupe_fact", "load_deliveries_atomic", "reconcile_feed"])
+@pytest.mark.parametrize("name", SENSITIVE_TO_JOIN_METHOD)
 def test_plan_gives_the_same_without_broadcasts(spark, odd_bank, as_if_large, name):
     assert_matches_sql(PLANS[name](spark, odd_bank), SQL[name], odd_bank)
 
