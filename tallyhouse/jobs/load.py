@@ -31,6 +31,7 @@ from tallyhouse.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
     FACT_TRANSACTION,
+    HELD_TRANSACTIONS,
     LOADS,
     REJECTED_CUSTOMERS,
     REJECTED_TRANSACTIONS,
@@ -114,6 +115,10 @@ class Load:
             rows = lookup(rows, earlier.select("fingerprint").distinct(), "fingerprint", "left_anti")
         self._change.append(entry_name(table), rows.select(*table.columns))
 
+    def hold(self, rows: DataFrame) -> None:
+        """Make these the transactions that wait for their customer, in place of those that waited before."""
+        self._change.replace(entry_name(HELD_TRANSACTIONS), rows.select(*HELD_TRANSACTIONS.columns))
+
     def commit(self, name: str | None = None) -> None:
         """Check the staged rows against the schema's rules and, only if none is broken, make them visible."""
         side_by_side(self._warehouse.spark, self._validate, lambda: self._record(name))

@@ -33,7 +33,7 @@ class _Tally(NamedTuple):
     """What one row says about one rule, as SQL expressions.
 
     A value is a ``number`` or a ``text``. Its ``suspects`` are violations unless some row has it as
-    a parent, and each distinct one of its ``bits`` excuses one of them.
+    a parent, and each distinct one of its ``bits`` that no stored row has ``taken`` excuses one of them.
     """
 
     rule_no: str
@@ -41,6 +41,7 @@ class _Tally(NamedTuple):
     text: str = "string(NULL)"
     suspects: str = "0"
     bits: str = "0L"
+    taken: str = "0L"
     is_parent: str = "false"
 
 
@@ -71,10 +72,11 @@ def check_constraints(
     def per_rule(values: list[str]) -> Column:
         return F.split(F.lit("\n".join(values)), "\n")[F.col("rule_no")]
 
+    excused = "bit_count(bit_or(bits) & ~bit_or(taken))"
     return (
         union_all(tallies)
         .groupBy("rule_no", "number", "text")
-        .agg(F.expr("if(bool_or(is_parent), 0, sum(suspects) - bit_count(bit_or(bits)))").alias("violations"))
+        .agg(F.expr(f"if(bool_or(is_parent), 0, sum(suspects) - {excused})").alias("violations"))
         .groupBy("rule_no")
         .agg(F.sum("violations").alias("violations"))
         .select(
@@ -116,7 +118,8 @@ def _key_tallies(name: str, table: DataFrame, rules: Sequence[Rule], is_checked:
     for no, rule in enumerate(rules):
         present = f"int(`{rule.column}` IS NOT NULL)"
         if rule.table == name and rule.kind == "unique":
-            tallies.append(_as_bitmap(_value(no, table, rule.column)._replace(suspects=present)))
+            tally = _as_bitmap(_value(no, table, rule.column)._replace(suspects=present))
+            tallies.append(tally if is_checked else tally._replace(suspects="0", bits="0L", taken=tally.bits))
         if rule.table == name and rule.kind == "foreign_key" and is_checked:
             tallies.append(_value(no, table, rule.column)._replace(suspects=present))
         for parent_table, parent_column in (parent.split(".") for parent in rule.parents):

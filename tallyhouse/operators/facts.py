@@ -19,6 +19,8 @@ from tallyhouse.schema import CALENDAR, FACT_TRANSACTION, TRANSACTION_FILE, Cale
 # Everything that a fact row says about its transaction.
 CONTENT_COLUMNS = [name for name in FACT_TRANSACTION.columns if name != "transaction_key"]
 
+UNKNOWN_CUSTOMER = "unknown_customer"
+
 
 def in_calendar(calendar: Calendar = CALENDAR) -> Column:
     return F.col("txn_date").between(calendar.start, calendar.end)
@@ -36,17 +38,26 @@ def resolve_keys(raw: DataFrame, dim_customer: DataFrame, dim_category: DataFram
 
 
 def screen_transactions(
-    raw: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, calendar: Calendar = CALENDAR
+    raw: DataFrame,
+    dim_customer: DataFrame,
+    dim_category: DataFrame,
+    calendar: Calendar = CALENDAR,
+    customer_last: bool = False,
 ) -> DataFrame:
-    """Add the warehouse keys and ``reason``: the first thing that keeps a row from loading, or null."""
+    """Add the warehouse keys and ``reason``: the first thing that keeps a row from loading, or null.
+
+    With ``customer_last``, an unknown customer is the reason only for rows that have no other fault.
+    """
     faults = {
         **reading_faults(raw.schema),
         "missing_field": any_null("transaction_id", "customer_id", "txn_date", "amount"),
-        "unknown_customer": any_null("customer_key"),
+        UNKNOWN_CUSTOMER: any_null("customer_key"),
         "unknown_category": any_null("category_key"),
         "outside_calendar": ~in_calendar(calendar),
         "channel_too_long": too_long(TRANSACTION_FILE.text_limits),
     }
+    if customer_last:
+        faults[UNKNOWN_CUSTOMER] = faults.pop(UNKNOWN_CUSTOMER)
     return resolve_keys(raw, dim_customer, dim_category).withColumn("reason", first_that_holds(faults))
 
 

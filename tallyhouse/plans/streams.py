@@ -10,7 +10,8 @@ from tallyhouse.primitives.scratch import new_folder
 from tallyhouse.schema import CUSTOMER_FEED, FACT_TRANSACTION, TRANSACTION_FEED
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, reports
-from tallyhouse.streaming.base import replay
+from tallyhouse.streaming.base import replay, replay_feeds
+from tallyhouse.streaming.warehouse import WarehouseLoad
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,14 @@ def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_warehouse(spark: SparkSession, data_dir: str, as_of: Day = FEED_REPORT_DATE) -> DataFrame:
+    """Each stored, added or awaited customer's activity and churn status, once both feeds have been streamed in."""
+    warehouse = Warehouse(spark, data_dir).working_copy()
+    job = WarehouseLoad(warehouse, new_folder(spark, "warehouse-load").path, as_of)
+    feeds = {table: warehouse.read(table) for table in (CUSTOMER_FEED, TRANSACTION_FEED)}
+    return replay_feeds(job, feeds, "delivered_on")
+
+
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's monthly volume, customers, spending and income, kept current batch by batch."""
     job = reports.MonthlyTrends(spark, new_folder(spark, "monthly-trends").path)

@@ -1,7 +1,7 @@
 """The final results of the streaming plans, in DuckDB SQL."""
 
 from tallyhouse.plans.cohorts_sql import COHORT_RETENTION
-from tallyhouse.plans.common_sql import IN_CALENDAR, SPEND_MEASURES, churn_status
+from tallyhouse.plans.common_sql import IN_CALENDAR, SPEND, SPEND_MEASURES, TRANSACTION_FITS, churn_status
 from tallyhouse.plans.dimensions_sql import NEW_CUSTOMER_LINES
 from tallyhouse.plans.spending_sql import trends_of
 from tallyhouse.plans.transactions_sql import NEW_TRANSACTIONS
@@ -13,6 +13,25 @@ SELECT customer_id, line_no, customer_name, segment, credit_score, credit_tier,
        has_active_loan, mortgage_balance, account_created_date
 FROM ({NEW_CUSTOMER_LINES})"""
 
+STREAM_WAREHOUSE = f"""
+WITH customers AS (
+    SELECT customer_id, 'stored' AS state, segment FROM dim_customer
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_key) = 1
+    UNION ALL SELECT customer_id, 'added', segment FROM ({NEW_CUSTOMER_LINES})
+), sound AS (
+    SELECT DISTINCT * EXCLUDE (delivered_on) FROM transaction_feed ANTI JOIN fact_transaction USING (transaction_id)
+    WHERE {TRANSACTION_FITS} AND customer_id IS NOT NULL AND category IN (SELECT category_name FROM dim_category)
+), transactions AS (
+    SELECT customer_id, txn_date, amount FROM fact_transaction JOIN dim_customer USING (customer_key)
+    UNION ALL SELECT customer_id, txn_date, amount FROM sound
+)
+SELECT customer_id, state, segment, max(txn_date) AS last_txn_date, count(txn_date) AS total_transactions,
+       {SPEND} AS total_spend, {churn_status("DATE '2026-12-01' - last_txn_date")} AS churn_status, 0 AS waiting_rows
+FROM customers LEFT JOIN transactions USING (customer_id) GROUP BY customer_id, state, segment
+UNION ALL
+SELECT customer_id, 'awaited', NULL, NULL, 0, NULL, NULL, count(*)
+FROM sound ANTI JOIN customers USING (customer_id) GROUP BY customer_id"""
+
 STREAM_MONTHLY_TRENDS = trends_of(
     f"(SELECT *, customer_id AS customer_key FROM transaction_feed WHERE amount IS NOT NULL AND {IN_CALENDAR})"
 )

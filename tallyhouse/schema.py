@@ -218,6 +218,9 @@ _QUARANTINE_FIELDS = (Field("reason", TEXT), Field("unread_text", TEXT), Field("
 REJECTED_CUSTOMERS = Table("rejected_customers", (*CUSTOMER_FEED.fields, *_QUARANTINE_FIELDS))
 REJECTED_TRANSACTIONS = Table("rejected_transactions", (*TRANSACTION_FEED.fields, *_QUARANTINE_FIELDS))
 
+# Sound transactions that a continuous load keeps until their customer arrives.
+HELD_TRANSACTIONS = Table("held_transactions", TRANSACTION_FEED.fields)
+
 # The range of transaction keys that each load issued. No other row has a key within it.
 _LOAD_NAME = Field("load_name", TEXT)
 LOADS = Table("loads", (_LOAD_NAME, *[Field(name, BIGINT) for name in ("first_key", "last_key", "transactions")]))

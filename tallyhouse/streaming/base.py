@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.scratch import temporary_folder
 from tallyhouse.schema import Table
 
+_INBOX = "inbox"
+
 
 class StreamJob(ABC):
     """A job that keeps its progress, state and tables in one folder, and resumes from what it finds there.
@@ -56,6 +61,20 @@ def read_deliveries(spark: SparkSession, table: Table, inbox: str, files_per_bat
     return reader.option("maxFileAge", "36500d").parquet(inbox)
 
 
+def read_feeds(spark: SparkSession, inboxes: Mapping[Table, str], files_per_batch: int = 1000) -> DataFrame:
+    """The deliveries of several inboxes as one stream, with a column per feed, of which each row fills one."""
+    streams = [
+        read_deliveries(spark, table, inbox, files_per_batch).select(F.struct("*").alias(table.name))
+        for table, inbox in inboxes.items()
+    ]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), streams)
+
+
+def rows_of_feed(batch: DataFrame, table: Table) -> DataFrame:
+    """One feed's rows in a batch of ``read_feeds``."""
+    return batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+
+
 def replay(job: StreamJob, rows: DataFrame, table: Table, arrival: str, deliveries: int = 3) -> DataFrame:
     """Run a new job over stored rows as if they were arriving now, and return its result.
 
@@ -63,14 +82,32 @@ def replay(job: StreamJob, rows: DataFrame, table: Table, arrival: str, deliveri
     job is stopped after each part and resumes from its saved progress for the next.
     """
     spark = rows.sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        for _ in _deliver(rows, table, arrival, deliveries, folder):
+            job.start(read_deliveries(spark, table, (folder / _INBOX).path)).awaitTermination()
+    return job.result()
+
+
+def replay_feeds(job: StreamJob, feeds: Mapping[Table, DataFrame], arrival: str, deliveries: int = 3) -> DataFrame:
+    """``replay`` for a job that takes several feeds as one stream."""
+    spark = job.folder.spark
+    with temporary_folder(spark, "replay") as folder:
+        inboxes = {table: (folder / table.name / _INBOX).path for table in feeds}
+        parts = [_deliver(rows, table, arrival, deliveries, folder / table.name) for table, rows in feeds.items()]
+        for _ in zip_longest(*parts):
+            job.start(read_feeds(spark, inboxes)).awaitTermination()
+    return job.result()
+
+
+def _deliver(rows: DataFrame, table: Table, arrival: str, deliveries: int, folder: Folder) -> Iterator[None]:
+    """With each step, one more part of the rows arrives in the folder's inbox."""
     order = F.unix_date(arrival) if dict(rows.dtypes)[arrival] == "date" else F.col(arrival)
     lowest, highest = rows.agg(F.min(order), F.max(order)).first()
     part_no = F.least(F.width_bucket(order, F.lit(lowest), F.lit(highest), deliveries), F.lit(deliveries))
-    with temporary_folder(spark, "replay") as folder:
-        rows.select(*table.columns, part_no.alias("part")).write.partitionBy("part").parquet((folder / "waiting").path)
-        if not (folder / "waiting").children():
-            rows.select(*table.columns).write.parquet((folder / "waiting" / "part=1").path)
-        for part in sorted((folder / "waiting").children(), key=lambda child: int(child.name.removeprefix("part="))):
-            part.move_to(folder / "inbox" / part.name)
-            job.start(read_deliveries(spark, table, (folder / "inbox").path)).awaitTermination()
-    return job.result()
+    waiting = folder / "waiting"
+    rows.select(*table.columns, part_no.alias("part")).write.partitionBy("part").parquet(waiting.path)
+    if not waiting.children():
+        rows.select(*table.columns).write.parquet((waiting / "part=1").path)
+    for part in sorted(waiting.children(), key=lambda child: int(child.name.removeprefix("part="))):
+        part.move_to(folder / _INBOX / part.name)
+        yield

@@ -1,6 +1,6 @@
 """Continuous loads of transactions and customers into the warehouse.
 
-A warehouse takes one writer at a time, so run the two in turn, customers first.
+A warehouse takes one writer at a time, so run the two in turn, customers first, or together as a ``WarehouseLoad``.
 """
 
 from __future__ import annotations
@@ -10,14 +10,21 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.load import loading
+from tallyhouse.jobs.load import Load, loading
 from tallyhouse.jobs.maintenance import upsert_customers
 from tallyhouse.operators import dimensions, facts
 from tallyhouse.primitives.concurrency import side_by_side
 from tallyhouse.primitives.frames import first_per_key, union_all
 from tallyhouse.primitives.joins import absent_from, possible_matches
 from tallyhouse.primitives.scratch import cached, checkpoint
-from tallyhouse.schema import CALENDAR, FACT_TRANSACTION, REJECTED_TRANSACTIONS, Calendar
+from tallyhouse.schema import (
+    CALENDAR,
+    FACT_TRANSACTION,
+    HELD_TRANSACTIONS,
+    REJECTED_TRANSACTIONS,
+    TRANSACTION_FILE,
+    Calendar,
+)
 from tallyhouse.sources.changes import was_committed
 from tallyhouse.sources.versions import BatchTable, DistinctRows, MergedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -45,9 +52,8 @@ class FactLoad(StreamJob):
         with loading(warehouse, self._calendar) as load:
             if was_committed(warehouse.root, name):
                 return
-            screened = facts.screen_transactions(batch, warehouse.customers, warehouse.categories, self._calendar)
-            with cached(screened):
-                refused = self.quarantine.append(facts.refused(screened), batch_id)
+            with cached(self._screen(batch)) as screened:
+                refused = self.quarantine.append(self._set_aside(facts.refused(screened), load, batch_id), batch_id)
                 with cached(self._not_from_elsewhere(facts.accepted(screened), batch_id)) as unstored:
                     loaded = self._loaded.add(unstored, batch_id)
             side_by_side(warehouse.spark, load.add_calendar, lambda: load.quarantine(REJECTED_TRANSACTIONS, refused))
@@ -57,6 +63,13 @@ class FactLoad(StreamJob):
     def result(self) -> DataFrame:
         return self._loaded.read()
 
+    def _screen(self, batch: DataFrame) -> DataFrame:
+        return facts.screen_transactions(batch, self._warehouse.customers, self._warehouse.categories, self._calendar)
+
+    def _set_aside(self, refused: DataFrame, load: Load, batch_id: int) -> DataFrame:
+        """Stage whichever refused rows get another chance, and return those that go to quarantine."""
+        return refused
+
     def _not_from_elsewhere(self, rows: DataFrame, batch_id: int) -> DataFrame:
         stored_ids = self._warehouse.fact.select("transaction_id")
         if own := self._loaded.parts(before=batch_id):
@@ -71,10 +84,34 @@ class FactLoad(StreamJob):
         return (names.children() or [(names / uuid.uuid4().hex).create()])[0].name
 
 
+class HoldingFactLoad(FactLoad):
+    """A ``FactLoad`` in which a row that lacks only its customer waits in the warehouse's ``held_transactions``.
+
+    Every batch offers the held rows again. The commit that publishes a row also takes it out of that
+    table, so a stop leaves it in exactly one of the two. Identical rows wait as one, since they load as one.
+    Where a dimension repeats an id or a name, its lowest key is used.
+    """
+
+    def _screen(self, batch: DataFrame) -> DataFrame:
+        warehouse = self._warehouse
+        rows = batch.unionByName(warehouse.read_or_empty(HELD_TRANSACTIONS))
+        named = possible_matches(warehouse.customers, rows, "customer_id")
+        customers = checkpoint(named.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key")))
+        categories = warehouse.categories.groupBy("category_name").agg(F.min("category_key").alias("category_key"))
+        return facts.screen_transactions(rows, customers, categories, self._calendar, customer_last=True)
+
+    def _set_aside(self, refused: DataFrame, load: Load, batch_id: int) -> DataFrame:
+        waits = F.col("reason") == facts.UNKNOWN_CUSTOMER
+        held = refused.where(waits).groupBy(*TRANSACTION_FILE.columns).agg(F.min("delivered_on").alias("delivered_on"))
+        load.hold(self._not_from_elsewhere(checkpoint(held), batch_id))
+        return refused.where(~waits)
+
+
 class NewCustomers(StreamJob):
     """Adds the customers that the dimension lacks, each from its first acceptable line.
 
     If that line arrives after a later one, the stored customer is corrected and keeps its key.
+    Lines that are not acceptable go to the warehouse's quarantine.
     """
 
     def __init__(self, warehouse: Warehouse, path: str):
@@ -82,14 +119,12 @@ class NewCustomers(StreamJob):
         self._warehouse = warehouse
         self._lines = MergedTable(self.folder / "lines", self._first_lines)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return dimensions.acceptable_customers(stream)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Record the lines that add or correct a customer, then apply them. Applying them twice changes nothing."""
-        lines = self._lines.update(self._useful_lines(batch, batch_id), batch_id)
+        lines = self._lines.update(self._useful_lines(dimensions.acceptable_customers(batch), batch_id), batch_id)
+        faulty = dimensions.screen_customers(batch).where(F.col("reason").isNotNull()).drop("reason")
         with loading(self._warehouse) as load:
-            load.add_customers(lines.where(~F.col("corrects")).drop("corrects"))
+            load.add_customers(lines.where(~F.col("corrects")).drop("corrects").unionByName(faulty))
             load.commit()
         if not lines.where("corrects").isEmpty():
             upsert_customers(self._warehouse, lines.where("corrects").drop("corrects"))
