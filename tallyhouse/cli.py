@@ -24,12 +24,13 @@ from tallyhouse.plans import (
     streams,
     transactions,
 )
-from tallyhouse.schema import CALENDAR, CUSTOMER_FEED, FACT_TRANSACTION, TRANSACTION_FEED, Calendar, Table
+from tallyhouse.schema import CALENDAR, CUSTOMER_FEED, FACT_TRANSACTION, LOADS, TRANSACTION_FEED, Calendar, Table
 from tallyhouse.session import build_session, local_session
-from tallyhouse.sources import catalog
+from tallyhouse.sources import catalog, views
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, reports
-from tallyhouse.streaming.base import read_deliveries
+from tallyhouse.streaming.base import read_deliveries, read_feeds
+from tallyhouse.streaming.warehouse import WarehouseLoad
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -91,10 +92,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sub = command("load", _load, with_calendar=True)
     sub.add_argument("--customers", nargs="+", required=True, metavar="CSV")
     sub.add_argument("--transactions", nargs="+", required=True, metavar="CSV")
+    sub.add_argument("--name", help="a name by which the load can be undone")
 
     sub = command("load-feeds", _load_feeds, with_calendar=True)
     sub.add_argument("--customers", metavar="PARQUET")
     sub.add_argument("--transactions", metavar="PARQUET")
+    sub.add_argument("--name", help="a name by which the load can be undone")
 
     sub = command("load-deliveries", _load_deliveries, with_calendar=True)
     sub.add_argument("--transactions", required=True, metavar="PARQUET")
@@ -106,6 +109,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sub = command("upsert", _upsert)
     sub.add_argument("--customers", required=True, metavar="PARQUET")
 
+    sub = command("correct", _correct, with_calendar=True)
+    sub.add_argument("--transactions", required=True, metavar="PARQUET")
+
+    command("loads", _loads)
+    sub = command("undo", _undo)
+    sub.add_argument("name", help="the load's name, as the command loads shows it")
+
+    sub = command("copy", _copy, with_calendar=True)
+    sub.add_argument("--output", required=True)
+
     command("dedupe", _dedupe)
     command("recluster", _recluster)
     command("validate", _validate)
@@ -119,6 +132,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     sub = command("export", _export)
     sub.add_argument("--connection", required=True, help="an INI file whose [database] has url, user and so on")
+    sub.add_argument("--enforce", action="store_true", help="declare every rule, and set aside the rows that break one")
 
     sub = command("stream", _stream, with_calendar=True)
     sub.add_argument("job", choices=_STREAMS)
@@ -127,6 +141,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sub.add_argument("--every", help='keep running, with a batch at an interval such as "5 minutes"')
     sub.add_argument("--as-of", type=day)
 
+    sub = command("stream-warehouse", _stream_warehouse, with_calendar=True)
+    sub.add_argument("--customers", required=True, metavar="INBOX")
+    sub.add_argument("--transactions", required=True, metavar="INBOX")
+    sub.add_argument("--folder", required=True, help="where the job keeps its progress")
+    sub.add_argument("--every", help='keep running, with a batch at an interval such as "5 minutes"')
+
+    sub = command("sql", _sql)
+    sub.add_argument("statement")
+    sub.add_argument("--as-of", type=day)
+
     sub = command("query", _query)
     sub.add_argument("name", choices=sorted(plans_by_name()), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
@@ -144,7 +168,7 @@ def _declare(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load customer and transaction CSV files."""
     files = (args.customers, args.transactions)
-    report = load.load_warehouse(warehouse.spark, *files, args.warehouse, calendar=_calendar(args))
+    report = load.load_warehouse(warehouse.spark, *files, args.warehouse, calendar=_calendar(args), name=args.name)
     return load.load_audit(warehouse.spark, [report])
 
 
@@ -152,7 +176,8 @@ def _load_feeds(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load typed feeds of customers, transactions or both."""
     customers = _feed(warehouse, CUSTOMER_FEED, args.customers)
     rows = _feed(warehouse, TRANSACTION_FEED, args.transactions)
-    return load.load_audit(warehouse.spark, [load.load_rows(warehouse, customers, rows, calendar=_calendar(args))])
+    report = load.load_rows(warehouse, customers, rows, calendar=_calendar(args), name=args.name)
+    return load.load_audit(warehouse.spark, [report])
 
 
 def _load_deliveries(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -172,6 +197,26 @@ def _upsert(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return merged.groupBy("outcome").count()
 
 
+def _correct(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Give stored transactions their redelivered amounts and dates."""
+    maintenance.apply_corrections(warehouse, _feed(warehouse, TRANSACTION_FEED, args.transactions), _calendar(args))
+
+
+def _loads(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """List the published loads of transactions, latest first."""
+    return warehouse.read(LOADS).orderBy("first_key", ascending=False)
+
+
+def _undo(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take one load's transactions out of the fact table."""
+    maintenance.undo_load(warehouse, args.name)
+
+
+def _copy(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store the star schema whole in a new warehouse."""
+    maintenance.copy_warehouse(warehouse, args.output, _calendar(args))
+
+
 def _dedupe(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Remove surplus copies from the fact table."""
     maintenance.dedupe_fact(warehouse)
@@ -204,7 +249,8 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     settings.optionxform = str
     with open(args.connection, encoding="utf-8") as file:
         settings.read_file(file)
-    return database.export_to_database(warehouse, **settings["database"])
+    export = database.export_enforced_schema if args.enforce else database.export_to_database
+    return export(warehouse, **settings["database"])
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -215,6 +261,20 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _stream_warehouse(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load both feeds as they arrive, holding transactions until their customer has."""
+    job = WarehouseLoad(warehouse, args.folder, calendar=_calendar(args))
+    feeds = read_feeds(warehouse.spark, {CUSTOMER_FEED: args.customers, TRANSACTION_FEED: args.transactions})
+    job.start(feeds, args.every).awaitTermination()
+    return job.result().groupBy("state").count()
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Run a statement on the warehouse's tables, report views and date-range functions."""
+    views.register_views(warehouse, args.as_of)
+    return warehouse.spark.sql(args.statement)
+
+
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query."""
     plan = plans_by_name()[args.name]

@@ -1,4 +1,4 @@
-"""The reporting run, and the warehouse's views for ad-hoc SQL."""
+"""The reporting run."""
 
 from __future__ import annotations
 
@@ -18,15 +18,12 @@ from tallyhouse.primitives.concurrency import shared, side_by_side
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows, union_all
 from tallyhouse.primitives.scratch import temporary_folder
-from tallyhouse.schema import DIM_DATE, STAR_SCHEMA
-from tallyhouse.sources.catalog import declare_date_range
 from tallyhouse.sources.changes import Change, finish_committed, published_changes
 from tallyhouse.sources.csv_files import Paths
 from tallyhouse.sources.tables import write_table
 from tallyhouse.sources.warehouse import Warehouse
 
 MANIFEST = "manifest"
-_FACT_AS_STORED = "_fact_as_stored"
 
 # The nine reports, each with the column whose sum the manifest gives as a control total.
 CONTROL_COLUMNS = {
@@ -69,26 +66,6 @@ def publish_reports(
     return spark.read.parquet((root / MANIFEST).path)
 
 
-def register_views(warehouse: Warehouse, as_of: Day | None = None) -> list[str]:
-    """Give the warehouse's tables and three report views names in this session's SQL; return the names.
-
-    They show the warehouse as it is now. Register them again after a load. To read a date range without
-    opening other months, select from ``transactions_between(first_day, last_day)``.
-    """
-    fact, customers = warehouse.fact, warehouse.customers
-    tables = [table for table in STAR_SCHEMA if table is not DIM_DATE or warehouse.has(table)]
-    relations = {table.name: warehouse.read(table).select(*table.columns) for table in tables} | {
-        "v_rfm_segments": rfm.rfm_segments(fact, customers, as_of),
-        "v_churn_flags": churn.churn_flags(fact, customers, as_of),
-        "v_monthly_trends": trends.monthly_trends(fact),
-    }
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-    fact.createOrReplaceTempView(_FACT_AS_STORED)
-    declare_date_range(warehouse.spark, _FACT_AS_STORED)
-    return list(relations)
-
-
 def csv_to_rfm_segments(
     spark: SparkSession,
     customers_path: Paths,

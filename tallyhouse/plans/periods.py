@@ -13,3 +13,6 @@ FIRST_SNAPSHOT = date(2022, 2, 1)
 
 # The last full year before the report date.
 SPEND_START, SPEND_END = date(2025, 1, 1), date(2025, 12, 31)
+
+# The last winter season before the report date.
+SEASON_START, SEASON_END = date(2025, 11, 15), date(2026, 2, 14)

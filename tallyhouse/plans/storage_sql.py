@@ -1,11 +1,13 @@
 """The results of the storage plans, in DuckDB SQL."""
 
 from tallyhouse.plans.cohorts_sql import COHORT_RETENTION, COHORT_RETENTION_STRICT
-from tallyhouse.plans.common_sql import MONTH, SPEND
-from tallyhouse.plans.lifecycle_sql import CHURN_FLAGS, CROSS_SELL
+from tallyhouse.plans.common_sql import MONTH, SPEND, churn_status
+from tallyhouse.plans.dimensions_sql import BUILD_DIM_DATE, INSERT_NEW_CUSTOMERS
+from tallyhouse.plans.lifecycle_sql import CHURN_FLAGS, CROSS_SELL, activity_of
 from tallyhouse.plans.profiling_sql import TABLE_PROFILE
-from tallyhouse.plans.rfm_sql import RFM_SEGMENTS, RFM_SUMMARY
-from tallyhouse.plans.spending_sql import CATEGORY_SPEND, MONTHLY_TRENDS, SEGMENT_SPEND
+from tallyhouse.plans.rfm_sql import RFM_SEGMENTS, RFM_SUMMARY, scores_of
+from tallyhouse.plans.spending_sql import CATEGORY_SPEND, MONTHLY_TRENDS, SEGMENT_SPEND, trends_of
+from tallyhouse.plans.transactions_sql import APPENDED_TRANSACTIONS
 
 CREATE_STAR_SCHEMA = f"""
 SELECT table_name, column_name, column_no, data_type,
@@ -68,3 +70,73 @@ REGISTER_VIEWS = " UNION ALL ".join(
         ("v_monthly_trends", 8, "sum(total_spend)", MONTHLY_TRENDS),
     ]
 )
+
+
+def _view_totals(stage: str, fact: str, customers: str) -> str:
+    return f"""
+    SELECT '{stage}' AS stage, 'v_rfm_segments' AS view_name, rfm_segment AS label, count(*) AS customers,
+           sum(frequency)::BIGINT AS transactions, sum(monetary)::DECIMAL(22, 2) AS total_spend
+    FROM ({scores_of(fact, "2026-12-01")}) JOIN {customers} USING (customer_key) GROUP BY rfm_segment
+    UNION ALL
+    SELECT '{stage}', 'v_churn_flags', {churn_status("DATE '2026-12-01' - last_txn_date")} AS status, count(*),
+           sum(total_transactions)::BIGINT, sum(total_spend)::DECIMAL(22, 2)
+    FROM ({activity_of(fact)}) JOIN {customers} USING (customer_key) GROUP BY status
+    UNION ALL
+    SELECT '{stage}', 'v_monthly_trends', strftime(month, '%Y-%m'), active_customers, total_transactions,
+           total_spend::DECIMAL(22, 2)
+    FROM ({trends_of(fact)})"""
+
+
+LIVE_REPORT_VIEWS = f"""
+WITH all_customers AS ({INSERT_NEW_CUSTOMERS}), all_rows AS (
+    FROM fact_transaction
+    UNION ALL BY NAME
+    SELECT customer_key, amount, txn_date FROM ({APPENDED_TRANSACTIONS}) JOIN all_customers USING (customer_id)
+)
+{_view_totals("before", "fact_transaction", "dim_customer")}
+UNION ALL {_view_totals("after", "all_rows", "all_customers")}"""
+
+SQL_DATE_RANGE = f"""
+SELECT transaction_key, transaction_id, txn_date, day_name, is_weekend,
+       customer_id, segment, category_name, amount, channel
+FROM fact_transaction LEFT JOIN ({BUILD_DIM_DATE}) USING (date_key)
+LEFT JOIN dim_customer USING (customer_key) LEFT JOIN dim_category USING (category_key)
+WHERE txn_date BETWEEN DATE '2025-11-15' AND DATE '2026-02-14'"""
+
+_EXPORT_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, column_name, (SELECT count(*) FROM {admitted}) AS rows_stored,
+           (SELECT count(*) FROM {offered}) - (SELECT count(*) FROM {admitted}) AS rows_refused, non_null_values
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {admitted}) ON COLUMNS(*) INTO NAME column_name VALUE non_null_values)
+    """
+    for name, offered, admitted in [
+        ("dim_date", "calendar", "calendar"),
+        ("dim_category", "dim_category", "categories"),
+        ("dim_customer", "dim_customer", "customers"),
+        ("fact_transaction", "fact_transaction", "transactions"),
+    ]
+)
+
+EXPORT_ENFORCED_SCHEMA = f"""
+WITH calendar AS ({BUILD_DIM_DATE}), categories AS (
+    FROM dim_category WHERE length(category_name) <= 50 AND coalesce(length(category_group), 0) <= 30
+    QUALIFY row_number() OVER (PARTITION BY category_name ORDER BY category_key) = 1
+), customers AS (
+    FROM dim_customer
+    WHERE coalesce(length(customer_name), 0) <= 100 AND coalesce(length(credit_tier), 0) <= 20
+      AND greatest(0, length(account_number), length(employment_status), length(segment), length(account_type)) <= 30
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_key) = 1
+), transactions AS (
+    FROM fact_transaction
+    WHERE coalesce(length(channel), 0) <= 20 AND (date_key IS NULL OR date_key IN (SELECT date_key FROM calendar))
+      AND (customer_key IS NULL OR customer_key IN (SELECT customer_key FROM customers))
+      AND (category_key IS NULL OR category_key IN (SELECT category_key FROM categories))
+)
+SELECT table_name, column_name, column_no = 1 AS primary_key,
+       column_no = 1 OR column_name IN ('customer_id', 'category_name') AS is_unique, required,
+       CASE WHEN column_name = 'customer_name' THEN 100 WHEN column_name = 'category_name' THEN 50
+            WHEN column_name IN ('credit_tier', 'channel') THEN 20
+            WHEN column_name IN ('month_name', 'day_name') THEN 10 WHEN data_type = 'string' THEN 30 END AS max_length,
+       CASE WHEN column_no > 1 AND column_name LIKE '%key' THEN 'dim_' || column_name[:-5] END AS refers_to,
+       rows_stored, rows_refused, non_null_values
+FROM ({CREATE_STAR_SCHEMA}) JOIN ({_EXPORT_COUNTS}) USING (table_name, column_name)"""

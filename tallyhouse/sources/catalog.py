@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.primitives.folders import Folder
 from tallyhouse.primitives.frames import literal_rows
 from tallyhouse.schema import FACT_TRANSACTION, MONTH_PARTITION, STAR_SCHEMA, Rule
-from tallyhouse.sources.tables import entry_name, is_unpartitioned
+from tallyhouse.sources.tables import SCHEMA_FILE, entry_name, is_unpartitioned, write_empty_file
 
 DATE_RANGE_FUNCTION = "transactions_between"
 
@@ -30,24 +30,24 @@ def create_star_schema(
     rows are left as they are. Run it again after a load to make the catalog see the new months.
     """
     root = Folder(spark, location).create().absolute()
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(root.path)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(namespace)} LOCATION {_literal(root.path)}")
     for table in STAR_SCHEMA:
-        name = f"{_identifier(namespace)}.{table.name}"
-        files = root / entry_name(table)
+        name = f"{identifier(namespace)}.{table.name}"
+        files, schema = root / entry_name(table), (like or {}).get(table.name, table.schema)
         if not files.exists():
-            files.create()
+            write_empty_file(schema, files / SCHEMA_FILE)
         by_month = table is FACT_TRANSACTION and not is_unpartitioned(files)
         layout = f"PARTITIONED BY ({MONTH_PARTITION} DATE)" if by_month else "OPTIONS (recursiveFileLookup true)"
         rules = json.dumps([asdict(rule) for rule in table.rules])
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({(like or {}).get(table.name, table.schema).toDDL()})"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()})"
             f" USING parquet {layout} LOCATION {_literal(files.path)}"
             f" TBLPROPERTIES ({_literal(_RULES_PROPERTY)} = {_literal(rules)})"
         )
         if MONTH_PARTITION in spark.table(name).columns:
             spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
-    declare_date_range(spark, f"{_identifier(namespace)}.{FACT_TRANSACTION.name}", namespace)
+    declare_date_range(spark, f"{identifier(namespace)}.{FACT_TRANSACTION.name}", namespace)
 
 
 def declare_date_range(spark: SparkSession, fact: str, namespace: str | None = None) -> None:
@@ -56,11 +56,11 @@ def declare_date_range(spark: SparkSession, fact: str, namespace: str | None = N
     Both days are included, and only their months' files are opened. Without a namespace, the
     function lasts for the session.
     """
-    function = f"FUNCTION {_identifier(namespace)}." if namespace else "TEMPORARY FUNCTION "
+    function = f"FUNCTION {identifier(namespace)}." if namespace else "TEMPORARY FUNCTION "
     condition = "txn_date BETWEEN first_day AND last_day"
     if MONTH_PARTITION in spark.table(fact).columns:
         condition += f" AND {MONTH_PARTITION} BETWEEN trunc(first_day, 'month') AND last_day"
-    columns = ", ".join(map(_identifier, spark.table(fact).drop(MONTH_PARTITION).columns))
+    columns = ", ".join(map(identifier, spark.table(fact).drop(MONTH_PARTITION).columns))
     spark.sql(
         f"CREATE OR REPLACE {function}{DATE_RANGE_FUNCTION}(first_day DATE, last_day DATE)"
         f" RETURNS TABLE RETURN SELECT {columns} FROM {fact} WHERE {condition}"
@@ -71,7 +71,7 @@ def recorded_rules(spark: SparkSession, namespace: str) -> list[Rule]:
     """The rules that ``create_star_schema`` recorded, ready for ``check_constraints``."""
     rules = []
     for table in STAR_SCHEMA:
-        shown = spark.sql(f"SHOW TBLPROPERTIES {_identifier(namespace)}.{table.name} ({_literal(_RULES_PROPERTY)})")
+        shown = spark.sql(f"SHOW TBLPROPERTIES {identifier(namespace)}.{table.name} ({_literal(_RULES_PROPERTY)})")
         rules += [Rule(**{**rule, "parents": tuple(rule["parents"])}) for rule in json.loads(shown.first().value)]
     return rules
 
@@ -81,7 +81,7 @@ def describe_star_schema(spark: SparkSession, namespace: str) -> DataFrame:
 
     def declared(table: str) -> DataFrame:
         # The month is the name of a folder, and is in no file.
-        return spark.table(f"{_identifier(namespace)}.{table}").drop(MONTH_PARTITION)
+        return spark.table(f"{identifier(namespace)}.{table}").drop(MONTH_PARTITION)
 
     required = {(rule.table, rule.column) for rule in recorded_rules(spark, namespace) if rule.kind == "not_null"}
     columns = [
@@ -93,7 +93,8 @@ def describe_star_schema(spark: SparkSession, namespace: str) -> DataFrame:
     return literal_rows(spark, columns, schema)
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """Any name or path, quoted for Spark SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -50,11 +50,16 @@ class Warehouse:
     def has(self, table: Table | str) -> bool:
         return bool(self._holders(table))
 
+    def locations(self, table: Table | str) -> list[Folder]:
+        """The files or folders that make up a table. Only in a working copy can there be more than one."""
+        holders = self._holders(table)
+        if not holders:
+            raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")
+        return [root / entry_name(table) for root in holders]
+
     def read(self, table: Table | str) -> DataFrame:
         """The table as stored now. A fact table stored by month also has that column, for filters to prune by."""
-        parts = [read_table(self.spark, table, root.path) for root in self._holders(table)]
-        if not parts:
-            raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")
+        parts = [read_table(self.spark, table, location.parent.path) for location in self.locations(table)]
         if any(MONTH_PARTITION in part.columns for part in parts):
             parts = [_with_month(part) for part in parts]
         return union_all(parts)
@@ -98,9 +103,7 @@ class Warehouse:
 
     def stored_schema(self, table: Table) -> StructType:
         """The columns and types that a table's files really have."""
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.root} has no {entry_name(table)}")
-        return read_as_stored(self.spark, table, self._holders(table)[0].path).schema
+        return read_as_stored(self.spark, table, self.locations(table)[0].parent.path).schema
 
     def check_types(self) -> None:
         """Raise if a stored table's columns or types are not the declared ones."""

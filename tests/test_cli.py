@@ -43,6 +43,24 @@ def test_a_warehouse_from_its_first_load_to_its_export(spark, run, tmp_path):
         assert "|10|Fees|1|1|-2.00|" in run("export", warehouse, "--connection", tmp_path / "database.ini")
 
 
+def test_a_copy_is_streamed_into_corrected_and_rid_of_a_load(run, empty_bank, tmp_path):
+    store(tmp_path / "customers", CUSTOMER_FEED, [{"line_no": 1, "customer_id": 101}])
+    store(tmp_path / "inbox", TRANSACTION_FEED, [delivered(1)])
+    store(tmp_path / "later", TRANSACTION_FEED, [delivered(1, amount=-6), delivered(2)])
+    warehouse = tmp_path / "warehouse"
+
+    run("copy", empty_bank, "--output", warehouse)
+    inboxes = ["--customers", tmp_path / "customers", "--transactions", tmp_path / "inbox"]
+    assert "|added|1|" in run("stream-warehouse", warehouse, *inboxes, "--folder", tmp_path / "job")
+    run("load-feeds", warehouse, "--transactions", tmp_path / "later", "--name", "mistake")
+    assert "|mistake|" in run("loads", warehouse)
+    run("undo", warehouse, "mistake")
+    run("correct", warehouse, "--transactions", tmp_path / "later")
+    assert "|2026-06-01|1|1|6.00|" in run("sql", warehouse, "SELECT * FROM v_monthly_trends")
+    with pytest.raises(FileExistsError):
+        run("copy", empty_bank, "--output", warehouse)
+
+
 def test_a_date_that_a_query_cannot_use_is_an_error(run, odd_bank):
     with pytest.raises(SystemExit, match="does not take as_of"):
         run("query", odd_bank, "monthly_trends", "--as-of", "2026-01-01")

@@ -22,7 +22,9 @@ SENSITIVE_TO_EMPTINESS = [
     "churn_projection",
     "customer_correlations",
     "customer_profile",
+    "export_enforced_schema",
     "linked_customers",
+    "live_report_views",
     "load_warehouse_incremental",
     "lookalike_borrowers",
     "monthly_growth",
@@ -30,7 +32,9 @@ SENSITIVE_TO_EMPTINESS = [
     "risk_value_overview",
     "rolling_active_customers",
     "spending_personas",
+    "sql_date_range",
     "stream_monthly_trends",
+    "stream_warehouse",
     "write_fact_clustered",
 ]
 
@@ -51,7 +55,8 @@ def comparisons(spark, request) -> dict[str, Future]:
     selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
 
     def compare(name: str) -> None:
-        assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir)
+        # Several plans define views of the same names, so each has a session of its own.
+        assert_matches_sql(PLANS[name](spark.newSession(), data_dir), SQL[name], data_dir)
 
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(compare, name) for name in sorted(selected)}

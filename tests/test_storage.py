@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs.load import load_rows
-from tallyhouse.jobs.publish import CONTROL_COLUMNS, publish_reports, register_views
+from tallyhouse.jobs.publish import CONTROL_COLUMNS, publish_reports
 from tallyhouse.operators.dimensions import build_dim_category
 from tallyhouse.operators.spending import segment_spend
 from tallyhouse.primitives import scratch
@@ -17,6 +17,7 @@ from tallyhouse.schema import DIM_CATEGORY, DIM_CUSTOMER, FACT_TRANSACTION, STAR
 from tallyhouse.sources import catalog
 from tallyhouse.sources.changes import Change, finish_committed
 from tallyhouse.sources.tables import append_table, cluster_by_date, read_table, write_fact_clustered
+from tallyhouse.sources.views import register_views
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import (
     CATEGORY_ROWS,
