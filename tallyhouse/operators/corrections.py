@@ -53,6 +53,13 @@ def find_corrections(
     )
 
 
+def not_superseded(corrections: DataFrame, applied: DataFrame) -> DataFrame:
+    """The corrections whose fact row has not been corrected by a later delivery already."""
+    latest = applied.groupBy("transaction_key").agg(F.max("delivered_on").alias("applied_on"))
+    is_current = F.coalesce(F.col("applied_on") <= F.col("delivered_on"), F.lit(True))
+    return corrections.join(latest, "transaction_key", "left").where(is_current).drop("applied_on")
+
+
 def corrected(fact: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every fact row, with the new date, date key and amount where ``find_corrections`` has some for it."""
     new_values = {

@@ -37,6 +37,7 @@ def register_views(warehouse: Warehouse, as_of: Day | None = None) -> list[str]:
     Two table functions take a first and a last day, both included, and open no other month's files.
     ``transactions_between`` returns fact rows. ``transaction_details_between``, which needs ``dim_date``,
     has their weekday, customer and category in place of the keys, or null where a key finds nothing.
+    To skip months they need a fact table that has month folders by now; otherwise they only filter.
     """
     spark = warehouse.spark
     tables = [table for table in STAR_SCHEMA if table is not DIM_DATE or warehouse.has(table)]

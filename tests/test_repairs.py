@@ -96,6 +96,14 @@ def test_a_correction_moves_a_row_to_its_month_once(spark, warehouse, tmp_path):
     assert_refreshes_are_right(warehouse, tmp_path)
 
 
+def test_an_old_delivery_does_not_take_back_a_later_correction(spark, warehouse):
+    old, new = (feed(spark, delivered(1, amount=-day, delivered_on=f"2026-06-{day}")) for day in (15, 22))
+    for delivery in (old, new, old):
+        maintenance.apply_corrections(warehouse, delivery)
+    assert column(warehouse.fact.where("transaction_id = 1"), "amount") == [-22]
+    assert_same_rows(rows_of(warehouse.read(CORRECTIONS).select("old_amount", "new_amount")), [(-5, -15), (-15, -22)])
+
+
 def test_one_refresh_takes_in_a_correction_and_the_removal_of_the_copy_that_it_made(spark, warehouse, tmp_path):
     load_rows(warehouse, transactions=feed(spark, delivered(3, txn_date="2026-07-01"), delivered(3, amount=8)))
     assert_refreshes_are_right(warehouse, tmp_path)
