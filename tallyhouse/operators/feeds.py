@@ -9,10 +9,13 @@ from tallyhouse.functions import money
 from tallyhouse.functions.columns import too_long
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.facts import any_null, in_calendar, resolve_keys
-from tallyhouse.primitives.joins import lookup, possible_matches
+from tallyhouse.primitives.frames import tasks_for
+from tallyhouse.primitives.joins import has_hot_digest, lookup, possible_matches
 from tallyhouse.primitives.scratch import checkpoint
 from tallyhouse.schema import CALENDAR, TRANSACTION_FILE, Calendar
 
+_VERSION = ["transaction_id", "txn_date", "amount"]
+
 
 def screen_rows(
     feed: DataFrame, dim_customer: DataFrame, dim_category: DataFrame, calendar: Calendar = CALENDAR
@@ -100,14 +103,23 @@ def reconcile_feed(feed: DataFrame, fact: DataFrame) -> DataFrame:
 
     A load skips every id that is stored already, so it would pass over a correction in silence.
     The ``outcome`` is ``new``, ``conflicting`` (new, in several versions), ``resent`` or ``changed``.
+
+    Most ids have a row or two, so grouping them before the shuffle would only fill memory. They are dealt out to
+    tasks of a bounded size first. The rows of a much repeated id are thinned out where they are read instead.
     """
-    version = ["transaction_id", "txn_date", "amount"]
     delivered = feed.where(F.col("transaction_id").isNotNull())
     stored = possible_matches(fact, delivered, "transaction_id")
-    both = delivered.select(*version, F.lit(True).alias("in_feed")).unionByName(
-        stored.select(*version, F.lit(False).alias("in_feed"))
+    both = delivered.select(*_VERSION, F.lit(True).alias("in_feed")).unionByName(
+        stored.select(*_VERSION, F.lit(False).alias("in_feed"))
     )
-    versions = both.groupBy(*version).agg(
+    is_hot = has_hot_digest(both, F.xxhash64("transaction_id"))
+    ordinary = both.where(~is_hot).repartition(tasks_for(both), "transaction_id")
+    return _outcomes(ordinary).unionByName(_outcomes(both.where(is_hot)))
+
+
+def _outcomes(rows: DataFrame) -> DataFrame:
+    """The result of ``reconcile_feed`` for some ids, from all their delivered and stored rows."""
+    versions = rows.groupBy(*_VERSION).agg(
         F.count_if("in_feed").alias("feed_copies"), F.count_if(~F.col("in_feed")).alias("stored_copies")
     )
     outcome = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import TypeVar
@@ -14,6 +15,9 @@ from tallyhouse.functions.dates import Day, to_day
 
 Key = TypeVar("Key")
 
+# So many narrow rows, such as transactions, take a few hundred megabytes to sort or to group.
+ROWS_PER_TASK = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -63,3 +67,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial or 0))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many partitions keep every core busy and give none more than about ``ROWS_PER_TASK`` of these rows.
+
+    With the session's fixed number, a task's memory grows with the table. The rows are counted, so pass cheap ones.
+    """
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
