@@ -9,6 +9,7 @@ from tallyhouse.functions import labels, money
 from tallyhouse.functions.dates import Day, as_of_day, completed_months, days_since, month_of, months_apart
 from tallyhouse.operators.activity import customer_activity
 from tallyhouse.operators.filters import of_customers
+from tallyhouse.primitives.frames import tasks_for
 
 # What a loan lead needs at least: credit score, annual income and months with the bank.
 MIN_SCORE = 650
@@ -116,10 +117,14 @@ def customer_survival(fact: DataFrame, dim_customer: DataFrame, as_of: Day | Non
 
 def daily_balances(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each customer's balance at the end of each active day, worked backwards from the current balance."""
+    tasks = tasks_for(fact)
+    # Most customers have a row or two in a day, so grouping before the shuffle would only fill memory.
     days = (
         of_customers(fact)
+        .repartition(tasks, "customer_key", "txn_date")
         .groupBy("customer_key", "txn_date")
         .agg(F.count("*").alias("transactions"), money.total("amount").alias("net_amount"))
+        .repartition(tasks, "customer_key")
     )
     # The window holds one row per day, however many transactions the customer has.
     latest_first = Window.partitionBy("customer_key").orderBy(F.desc("txn_date"))

@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.feeds import reconcile_feed
+from tallyhouse.operators.lifecycle import daily_balances
 from tallyhouse.primitives import frames
 from tests.comparison import assert_same_rows, largest_partition, rows_of
 
@@ -35,3 +37,13 @@ def test_reconciliation_counts_a_much_repeated_id_once(spark):
     outcomes = reconcile_feed(delivered, payments(spark, 3, "1000L AS transaction_id"))
     assert outcomes.count() == 1001
     assert rows_of(outcomes.where("outcome != 'new'")) == [(1000, 8000, 3, 4, 3, "changed")]
+
+
+@pytest.mark.parametrize("customers", [2000, 6000])
+def test_daily_balances_bound_the_days_of_a_task(spark, customers):
+    fact = payments(spark, 2 * customers, "id DIV 2 AS customer_key", day="id % 2")
+    accounts = spark.range(customers).selectExpr("id AS customer_key", "id AS customer_id", "20.00 AS current_balance")
+    balances = daily_balances(fact, accounts)
+    per_day = balances.groupBy(F.day("txn_date"), "closing_balance").count()
+    assert_same_rows(rows_of(per_day), [(1, 25, customers), (2, 20, customers)])
+    assert largest_partition(balances) < 1.5 * ROWS_PER_TASK
